@@ -1,0 +1,48 @@
+"""Finding the rows of a huge table that a batch concerns, without shuffling the table.
+
+A semi-join shuffles both sides as soon as the batch outgrows a broadcast. A Bloom filter of the batch's keys
+has a fixed greatest size, so it can always be broadcast. A larger batch only lets more unrelated keys through.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# At most this many 64-bit words are broadcast. That keeps false matches under 1% up to 20 million keys.
+FILTER_WORDS = 2**22
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """Passes every row whose ``on`` columns occur in ``keys`` (null equals null), and a few others.
+
+    Rows with equal keys pass or fail together, so the groups that pass are always whole.
+    """
+
+    keys: DataFrame
+    on: Sequence[str]
+    words: int = FILTER_WORDS
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._bitmap(), self._hit(), "left_semi")
+
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """Keep all rows and say in column ``name`` whether each would pass."""
+        probed = rows.join(self._bitmap(), self._hit(), "left")
+        return probed.withColumn(name, F.col("__bits").isNotNull()).drop("__word", "__bits")
+
+    def _word_and_mask(self) -> tuple[str, str]:
+        """SQL for the word a key falls in and for the three bits it sets there."""
+        digest = f"xxhash64({', '.join(f'`{column}`' for column in self.on)})"
+        bits = [f"shiftleft(1L, int(shiftright({digest}, {offset}) & 63))" for offset in (40, 46, 52)]
+        return f"pmod({digest}, {self.words})", f"({' | '.join(bits)})"
+
+    def _bitmap(self) -> DataFrame:
+        word, mask = self._word_and_mask()
+        return F.broadcast(self.keys.groupBy(F.expr(f"{word} AS __word")).agg(F.expr(f"bit_or({mask}) AS __bits")))
+
+    def _hit(self) -> Column:
+        word, mask = self._word_and_mask()
+        return F.expr(f"{word} = __word AND ({mask} & ~__bits) = 0")
