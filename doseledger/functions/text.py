@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _AFTER_WORD_BREAK = r"(?<=[\s\p{Punct}&&[^']])"
-_PLAIN_TITLE_CASE = r"\A(?:[A-Z][a-z]*+(?: |\z))*+\z"
+_PLAIN_TITLE_CASE = r"\A(?:[A-Z0-9][a-z0-9]*+(?:[ -]|\z))*+\z"
 
 
 def title_case(text: Column) -> Column:

@@ -21,6 +21,6 @@ def count_copies(condition: Column | None = None) -> Column:
     return F.coalesce(F.sum(copies), F.lit(0))
 
 
-def sum_copies(value: str) -> Column:
+def sum_copies(value: Column) -> Column:
     """The weighted form of ``sum``. Never null."""
-    return F.coalesce(F.sum(F.col(value) * F.col(COPIES)), F.lit(0))
+    return F.coalesce(F.sum(value * F.col(COPIES)), F.lit(0))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from doseledger.jobs.refresh import feeds_behind, is_up_to_date, refresh
+from doseledger.operators.partitioning import spread
 from doseledger.plans.register import Register, raw_path
-from doseledger.schemas import DERIVED_TABLES, FEEDS
+from doseledger.schemas import DERIVED_TABLES, FEEDS, Feed
 from doseledger.session import map_concurrently
 from doseledger.sources.landing import scan_files
 from doseledger.sources.tables import Snapshot, Warehouse
@@ -24,7 +25,11 @@ def attach_history(warehouse: Warehouse, folder: str) -> None:
 
 def import_history(warehouse: Warehouse, register: Register) -> None:
     """Copy existing raw rows into the warehouse's raw tables."""
-    map_concurrently(warehouse.spark, lambda feed: warehouse.table(feed.table).append(register.raw(feed)), FEEDS)
+
+    def append(feed: Feed) -> None:
+        warehouse.table(feed.table).append(spread(register.raw(feed)))
+
+    map_concurrently(warehouse.spark, append, FEEDS)
 
 
 def deploy(warehouse: Warehouse, landing: str, receipts: DataFrame | None = None) -> dict[str, Snapshot]:

@@ -70,7 +70,10 @@ STAGES = (
             gold.QUALITY_KEY,
         ),
         tables.MILESTONES: _summary(
-            [tables.EVENTS], gold.childhood_coverage_milestones, gold_changes.milestone_changes, gold.MILESTONE_KEY
+            [tables.EVENTS, tables.PATIENTS],
+            gold.childhood_coverage_milestones,
+            gold_changes.milestone_changes,
+            gold.MILESTONE_KEY,
         ),
     },
 )

@@ -34,14 +34,17 @@ def late_report_risk(
         )
     )
     is_past = F.col("administration_date") < F.lit(cut_off)
-    past = cut_lineage(labelled.where(is_past).groupBy("provider_id", "at_school", "is_late").agg(F.count("*").alias(COPIES)))
+    past = cut_lineage(
+        labelled.where(is_past).groupBy("provider_id", "at_school", "is_late").agg(F.count("*").alias(COPIES))
+    )
     late, total = past.agg(count_copies(F.col("is_late")), count_copies()).first()
     overall = (late + 0.5) / (total + 1)
     habits = cut_lineage(_provider_habits(past, current_providers, overall))
 
     def with_late_share(rows: DataFrame, own_late: str = "0", own_doses: str = "0") -> DataFrame:
         share = f"(late - {own_late} + {_PRIOR_DOSES} * type_share) / (doses - {own_doses} + {_PRIOR_DOSES})"
-        return skew_join(rows, habits, "provider_id", "left").withColumn("share", F.coalesce(F.expr(share), F.lit(overall)))
+        with_habits = skew_join(rows, habits, "provider_id", "left")
+        return with_habits.withColumn("share", F.coalesce(F.expr(share), F.lit(overall)))
 
     # A training dose is left out of its own provider's record, or the model would trust short records too much.
     training = with_late_share(past, own_late="int(is_late)", own_doses="1")
@@ -59,4 +62,5 @@ def _provider_habits(past: DataFrame, current_providers: DataFrame, overall: flo
         .fillna(0)
     )
     type_share = (F.sum("late") + _PRIOR_DOSES * overall) / (F.sum("doses") + _PRIOR_DOSES)
-    return null_safe_join(records, records.groupBy("provider_type").agg(type_share.alias("type_share")), ["provider_type"])
+    types = records.groupBy("provider_type").agg(type_share.alias("type_share"))
+    return null_safe_join(records, types, ["provider_type"])

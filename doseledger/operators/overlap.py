@@ -24,7 +24,8 @@ def overlap_links(memberships: DataFrame, min_shared: int, min_share: Fraction,
     reach = memberships.groupBy("member").agg(F.count("*").alias("reach"))
     reaching = skew_join(memberships, reach, "member")
     is_popular = F.col("reach") > popular_above
-    share_of_size = F.expr(f"(count(*) * {min_share.numerator} + {min_share.denominator - 1}) div {min_share.denominator}")
+    part, whole = min_share.as_integer_ratio()
+    share_of_size = F.expr(f"(count(*) * {part} + {whole - 1}) div {whole}")
     sets = reaching.groupBy("id").agg(
         F.greatest(share_of_size, F.lit(min_shared)).alias("needed"),
         F.count_if(F.col("reach") > 1).alias("shareable"),

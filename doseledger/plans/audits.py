@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from doseledger.functions.text import is_filled, tidy_code
 from doseledger.functions.weights import COPIES, count_copies
 from doseledger.operators.joins import skew_join
+from doseledger.operators.partitioning import spread
 from doseledger.plans import silver
 from doseledger.plans.register import Register
 from doseledger.schemas import FEEDS, LOADED_AT, Feed
@@ -18,9 +19,8 @@ _DOSE_IDENTITY = ("vaccination_id", "patient_id", "provider_id", "antigen", "dos
 
 def _with_obstacles(register: Register, doses: DataFrame) -> DataFrame:
     """Add a flag for each thing that keeps a dose out of the event table, and how many events it gives."""
-    for entity, records in (("provider", register.providers), ("patient", register.patients)):
-        sent = records(f"{entity}_id").groupBy(f"{entity}_id").agg(F.count("*").alias(f"{entity}_records"))
-        doses = skew_join(doses, sent, f"{entity}_id", "left")
+    for entity in ("provider", "patient"):
+        doses = skew_join(doses, register.record_counts(entity), f"{entity}_id", "left")
     return doses.withColumns(
         {
             "bad_date": F.isnull("administration_date"),
@@ -56,11 +56,16 @@ def vaccination_reconciliation(register: Register) -> DataFrame:
 
 
 def duplicate_audit(register: Register) -> DataFrame:
-    """The doses reported more than once: which report is kept, and whether the versions disagree."""
+    """The doses reported more than once: which report is kept, and whether the versions disagree.
+
+    Most doses are reported once. Counting hashes of the key finds the others, and only those are compared.
+    """
+    reports = silver.dose_reports(register.raw_vaccinations).withColumn("digest", F.xxhash64(*silver.DOSE_KEY))
+    contested = reports.groupBy("digest").count().where(F.col("count") > 1)
     # Wrapped in a struct, null takes part in min and max as a value of its own.
     compared = {"provider": F.struct("provider_id"), "funding": F.struct(tidy_code("nip_funded"))}
     per_load = (
-        silver.dose_reports(register.raw_vaccinations)
+        skew_join(reports, contested, "digest", "left_semi")
         .groupBy(*silver.DOSE_KEY, LOADED_AT)
         .agg(
             F.count("*").alias("versions"),
@@ -83,10 +88,11 @@ def duplicate_audit(register: Register) -> DataFrame:
 
 def repeated_dimension_ids(register: Register) -> DataFrame:
     """The patient and provider ids with several records, and how many surplus events each of them causes."""
-    patients = register.patients("patient_id", "state").selectExpr("'patient' AS entity", "patient_id AS entity_id", "state")
-    providers = register.providers("provider_id", "state").selectExpr("'provider'", "provider_id", "state")
+    patients = register.patients("patient_id", "state").withColumn("entity", F.lit("patient"))
+    providers = register.providers("provider_id", "state").withColumn("entity", F.lit("provider"))
     repeated = (
         patients.union(providers)
+        .withColumnRenamed("patient_id", "entity_id")
         .groupBy("entity", "entity_id")
         .agg(F.count("*").alias("versions"), F.count_distinct("state").alias("states"))
         .where(F.col("versions") > 1)
@@ -108,29 +114,31 @@ def near_duplicate_doses(register: Register, within_days: int = 3) -> DataFrame:
     Runs are found among the distinct days, so a placeholder id costs one row per day however many doses it has.
     """
     series = ["patient_id", "antigen"]
-    visits = (
+    doses = (
         register.doses(*series, "administration_date", "provider_id")
         .where(F.isnotnull("administration_date") & is_filled("antigen"))
-        .groupBy("patient_id", F.upper("antigen").alias("antigen"), F.col("administration_date").alias("day"), "provider_id")
-        .agg(F.count("*").alias("doses"))
+        .withColumn("antigen", F.upper("antigen"))
+        .withColumnRenamed("administration_date", "day")
     )
     in_order = Window.partitionBy(*series).orderBy("day")
-    continues = F.datediff("day", F.lag("day").over(in_order)) <= within_days
     run_days = (
-        visits.groupBy(*series, "day")
-        .agg(F.sum("doses").alias("doses"))
-        .withColumn("starts_run", F.when(continues, None).otherwise(F.col("day")))
-        .withColumn("first_date", F.max("starts_run").over(in_order))
-        .withColumn("run_doses", F.sum("doses").over(Window.partitionBy(*series, "first_date")))
-        .where(F.col("run_doses") > 1)
-        .select(*series, "day", "first_date")
+        doses.groupBy(*series, "day")
+        .count()
+        .withColumns(
+            {
+                "follows": F.datediff("day", F.lag("day").over(in_order)) <= within_days,
+                "is_followed": F.datediff(F.lead("day").over(in_order), "day") <= within_days,
+            }
+        )
+        .where("count > 1 OR follows OR is_followed")
+        .select(*series, "day", F.max(F.expr("if(follows, NULL, day)")).over(in_order).alias("first_date"))
     )
     return (
-        skew_join(visits, run_days, [*series, "day"])
+        skew_join(doses, run_days, [*series, "day"])
         .groupBy(*series, "first_date")
         .agg(
             F.max("day").alias("last_date"),
-            F.sum("doses").alias("doses"),
+            F.count("*").alias("doses"),
             F.count_distinct("provider_id").alias("providers"),
         )
     )
@@ -163,7 +171,7 @@ def raw_column_profile(register: Register) -> DataFrame:
     """Nulls, blanks, padding, exact distinct values and greatest length of every source column, in one pass."""
 
     def cells(feed: Feed) -> DataFrame:
-        raw = register.raw(feed).withColumn(COPIES, F.lit(1))
+        raw = spread(register.raw(feed)).withColumn(COPIES, F.lit(1))
         # A row that counts zero times makes the columns of an empty table appear too.
         weightless = raw.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias(COPIES))
         rows = raw.unionByName(weightless, allowMissingColumns=True).withColumn("table_name", F.lit(feed.raw_name))

@@ -27,7 +27,9 @@ def antigens_received(events: DataFrame, holder: str = "patient_id", *more: Colu
 def _threshold_days(events: DataFrame, antigens: int) -> DataFrame:
     """The day, ``reached_on``, by which a patient had had ``antigens`` different antigens, if they ever did."""
     first_doses = (
-        events.dropna(subset="antigen").groupBy("patient_id", "antigen").agg(F.min("administration_date").alias("reached_on"))
+        events.dropna(subset="antigen")
+        .groupBy("patient_id", "antigen")
+        .agg(F.min("administration_date").alias("reached_on"))
     )
     earliest = first_rows(first_doses, ["patient_id"], ["reached_on"], antigens)
     return earliest.where(F.col("place") == antigens).select("patient_id", "reached_on")

@@ -6,13 +6,14 @@ derives the rates again. Events may be ordinary rows or carry a ``copies`` weigh
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseledger import targets
 from doseledger.functions.dates import milestone_on, month_start
 from doseledger.functions.ratios import percentage, point_difference, ratio
 from doseledger.functions.weights import COPIES, count_copies, sum_copies, weighted
+from doseledger.operators.joins import skew_join
 
 COVERAGE_KEY = ("state", "is_indigenous")
 TREND_KEY = ("month", "state", "antigen", "nip_funded")
@@ -20,12 +21,27 @@ PERFORMANCE_KEY = ("provider_id", "practice_name", "provider_type", "state")
 QUALITY_KEY = ("source_table",)
 MILESTONE_KEY = ("milestone", "state", "is_indigenous")
 
-# The event columns that each table reads.
-COVERAGE_READS = ("patient_id", "patient_state", "patient_is_indigenous", "antigen")
+# The event columns that the trends and the provider figures read.
 _DOSE_FACTS = ("patient_id", "provider_id", "antigen", "administration_date", "reporting_lag_days", "nip_funded")
 TREND_READS = (*_DOSE_FACTS, "patient_state")
 PERFORMANCE_READS = (*_DOSE_FACTS, "practice_name", "provider_type", "provider_state")
-MILESTONE_READS = (*COVERAGE_READS, "patient_dob", "administration_date")
+
+
+def patient_totals(events: DataFrame) -> DataFrame:
+    """The number of ``events``, distinct ``antigens`` and ``latest_dose`` of each patient who has events.
+
+    Every record of a patient meets the same doses, so these hold under whichever state or birth date a record
+    gives. Coverage and milestones need nothing else from the events.
+    """
+    return (
+        weighted(events)
+        .groupBy("patient_id")
+        .agg(
+            count_copies().alias("events"),
+            F.count_distinct("antigen").alias("antigens"),
+            F.max("administration_date").alias("latest_dose"),
+        )
+    )
 
 
 def coverage_by_state(
@@ -35,44 +51,33 @@ def coverage_by_state(
     high: int = targets.HIGH_COVER_ANTIGENS,
 ) -> DataFrame:
     """The share of patients with at least ``covered`` antigens, by state and Indigenous status."""
-    return with_coverage_rates(coverage_counts(events, patients, covered, high))
+    return with_coverage_rates(coverage_counts(patient_totals(events), patients, covered, high))
 
 
 def coverage_counts(
-    events: DataFrame,
+    totals: DataFrame,
     patients: DataFrame,
     covered: int = targets.COVERED_ANTIGENS,
     high: int = targets.HIGH_COVER_ANTIGENS,
 ) -> DataFrame:
-    """Coverage counts, which add up over disjoint sets of patients.
+    """Coverage counts from ``patient_totals``. They add up over disjoint sets of patients.
 
-    A patient has one dose summary per state and status they were recorded under, and each of their records
-    counts once with each summary. The summaries are totalled first, so those pairs are never produced.
+    Each record of a vaccinated patient counts once for every state and status that the patient was recorded
+    under. That is a multiplication here, so the pairs are never produced.
     """
-    summaries = (
-        weighted(events)
-        .groupBy("patient_id", "patient_state", "patient_is_indigenous")
-        .agg(count_copies().alias("doses"), F.count_distinct("antigen").alias("antigens"))
-    )
-    per_patient = summaries.groupBy("patient_id").agg(
-        F.count("*").alias("summaries"),
-        F.sum("doses").alias("doses"),
-        F.count_if(F.col("antigens") >= high).alias("high"),
-        F.count_if(F.col("antigens") >= covered).alias("covered"),
-    )
-    records = (
-        patients.where(F.col("state").isNotNull()).groupBy("patient_id", *COVERAGE_KEY).agg(F.count("*").alias(COPIES))
-    )
-    unvaccinated = count_copies(F.col("summaries").isNull())
+    records = weighted(patients).groupBy("patient_id", *COVERAGE_KEY).agg(count_copies().alias(COPIES))
+    antigens, unvaccinated = F.col("antigens"), F.isnull("events")
     return (
-        records.join(per_patient, "patient_id", "left")
+        records.withColumn("variants", F.count("*").over(Window.partitionBy("patient_id")))
+        .dropna(subset="state")
+        .join(totals, "patient_id", "left")
         .groupBy(*COVERAGE_KEY)
         .agg(
-            (sum_copies("summaries") + unvaccinated).alias("total_patients"),
-            sum_copies("doses").alias("total_doses_administered"),
-            sum_copies("high").alias("patients_5plus_antigens"),
-            sum_copies("covered").alias("patients_3plus_antigens"),
-            unvaccinated.alias("patients_no_vaccination"),
+            sum_copies(F.when(unvaccinated, 1).otherwise(F.col("variants"))).alias("total_patients"),
+            sum_copies(F.col("events")).alias("total_doses_administered"),
+            sum_copies(F.when(antigens >= high, F.col("variants"))).alias("patients_5plus_antigens"),
+            sum_copies(F.when(antigens >= covered, F.col("variants"))).alias("patients_3plus_antigens"),
+            count_copies(unvaccinated).alias("patients_no_vaccination"),
         )
     )
 
@@ -88,8 +93,8 @@ def with_coverage_rates(counts: DataFrame) -> DataFrame:
 
 
 def _lag_sums() -> list[Column]:
-    has_lag = F.col("reporting_lag_days").isNotNull()
-    return [sum_copies("reporting_lag_days").alias("__lag_days"), count_copies(has_lag).alias("__lags")]
+    lag = F.col("reporting_lag_days")
+    return [sum_copies(lag).alias("__lag_days"), count_copies(lag.isNotNull()).alias("__lags")]
 
 
 def _mean_lag() -> Column:
@@ -132,7 +137,11 @@ def provider_performance(events: DataFrame, late_after: int = targets.LATE_AFTER
     counts = (
         performance_events(events)
         .groupBy(*PERFORMANCE_KEY)
-        .agg(*performance_sums(late_after), *performance_range(), F.count_distinct("patient_id").alias("unique_patients_served"))
+        .agg(
+            *performance_sums(late_after),
+            *performance_range(),
+            F.count_distinct("patient_id").alias("unique_patients_served"),
+        )
     )
     return with_performance_rates(counts)
 
@@ -206,28 +215,33 @@ def with_quality_rates(counts: DataFrame) -> DataFrame:
 
 
 def childhood_coverage_milestones(
-    events: DataFrame, antigens: int = targets.MILESTONE_ANTIGENS, target: float = targets.COVERAGE_TARGET_PCT
+    events: DataFrame,
+    patients: DataFrame,
+    antigens: int = targets.MILESTONE_ANTIGENS,
+    target: float = targets.COVERAGE_TARGET_PCT,
 ) -> DataFrame:
     """Coverage against the target at each childhood milestone, by state and Indigenous status."""
-    return with_milestone_rates(milestone_counts(events, antigens), target)
+    return with_milestone_rates(milestone_counts(patient_totals(events), patients, antigens), target)
 
 
-def milestone_counts(events: DataFrame, antigens: int = targets.MILESTONE_ANTIGENS) -> DataFrame:
-    """Milestone counts, which add up over disjoint sets of patients.
+def milestone_counts(totals: DataFrame, patients: DataFrame, antigens: int = targets.MILESTONE_ANTIGENS) -> DataFrame:
+    """Milestone counts from ``patient_totals``. They add up over disjoint sets of patients.
 
-    A patient counts under the milestone of their latest dose, so adults fall under the last milestone and the
-    unvaccinated under none. ``coverage.cohort_milestone_coverage`` is the stricter measure.
+    Records that agree on id, state, status and birth date are one child. A child counts under the milestone of
+    their latest dose, so adults fall under the last milestone and the unvaccinated under none.
+    ``coverage.cohort_milestone_coverage`` is the stricter measure.
     """
     children = (
-        events.where(F.col("patient_dob").isNotNull())
-        .withColumnsRenamed({"patient_state": "state", "patient_is_indigenous": "is_indigenous"})
-        .groupBy("patient_id", "state", "is_indigenous", "patient_dob")
-        .agg(F.count_distinct("antigen").alias("antigens"), F.max("administration_date").alias("latest_dose"))
+        weighted(patients)
+        .groupBy("patient_id", *COVERAGE_KEY, "date_of_birth")
+        .agg(F.sign(count_copies()).cast("bigint").alias(COPIES))
     )
+    immunised = F.col("antigens") >= antigens
     return (
-        children.groupBy(milestone_on(F.col("patient_dob"), F.col("latest_dose")).alias("milestone"), *COVERAGE_KEY)
-        .agg(F.count("*").alias("total_children"), F.count_if(F.col("antigens") >= antigens).alias("fully_immunised"))
-        .where(F.col("milestone").isNotNull())
+        skew_join(children, totals, "patient_id")
+        .groupBy(milestone_on(F.col("date_of_birth"), F.col("latest_dose")).alias("milestone"), *COVERAGE_KEY)
+        .agg(count_copies().alias("total_children"), count_copies(immunised).alias("fully_immunised"))
+        .dropna(subset="milestone")
     )
 
 

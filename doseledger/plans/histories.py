@@ -8,6 +8,7 @@ from doseledger.operators.joins import skew_join
 from doseledger.operators.ranking import keep_first
 from doseledger.plans import silver
 from doseledger.schemas import LOADED_AT, PATIENT_FEED
+from doseledger.session import cut_lineage
 
 HISTORY_ENTRY = ("administration_date", "antigen", "dose_number", "vaccine_brand", "vaccination_id")
 
@@ -42,7 +43,9 @@ def doses_by_residence(doses: DataFrame, periods: DataFrame) -> DataFrame:
         .groupBy("patient_id", F.col("administration_date").alias("day"))
         .agg(F.count("*").alias("doses"))
     )
-    moves = periods.select("patient_id", F.to_date("valid_from").alias("day"), "valid_from", F.struct("state").alias("home"))
+    moves = periods.select(
+        "patient_id", F.to_date("valid_from").alias("day"), "valid_from", F.struct("state").alias("home")
+    )
     timeline = Window.partitionBy("patient_id").orderBy("day", F.asc_nulls_last("valid_from"))
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -87,6 +90,34 @@ def dose_history(patients: DataFrame, doses: DataFrame) -> DataFrame:
     )
 
 
+def dose_history_pages(patients: DataFrame, doses: DataFrame, page_size: int = 1000) -> DataFrame:
+    """The dated doses of each current patient in numbered pages, so that no row or task holds a huge history.
+
+    Pages follow each other in date order and hold about ``page_size`` doses. A day with more than that is dealt
+    into slices by hash. Only the slices are put in order, never all the doses of one id.
+    """
+    day = ["patient_id", "administration_date"]
+    dated = skew_join(doses.dropna(subset="administration_date"), patients, "patient_id", "left_semi")
+    dated = cut_lineage(dated.select("patient_id", *HISTORY_ENTRY))
+    crowded_days = dated.groupBy(*day).count().where(F.col("count") > page_size)
+    slices = F.coalesce(F.ceil(F.col("count") / page_size), F.lit(1))
+    sliced = skew_join(dated, crowded_days, day, "left").withColumn("slice", F.pmod(F.xxhash64(*HISTORY_ENTRY), slices))
+    in_order = Window.partitionBy("patient_id").orderBy("administration_date", "slice")
+    earlier = F.sum("doses").over(in_order) - F.col("doses")
+    later_pages = (
+        sliced.groupBy(*day, "slice")
+        .agg(F.count("*").alias("doses"))
+        .withColumn("pages_filled", F.floor(earlier / page_size))
+        .where(F.col("pages_filled") > 0)
+        .withColumn("page", F.dense_rank().over(Window.partitionBy("patient_id").orderBy("pages_filled")) + 1)
+    )
+    return (
+        skew_join(sliced, later_pages, [*day, "slice"], "left")
+        .groupBy("patient_id", F.coalesce("page", F.lit(1)).cast("bigint").alias("page"))
+        .agg(F.count("*").alias("doses"), F.sort_array(F.collect_list(F.struct(*HISTORY_ENTRY))).alias("history"))
+    )
+
+
 def dose_series_dropout(events: DataFrame) -> DataFrame:
     """Per antigen and dose, how many patients went on to the next dose on a later day, and the median wait."""
     step = ["patient_id", "antigen", "dose_number"]

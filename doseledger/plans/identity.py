@@ -18,13 +18,8 @@ from doseledger.targets import COVERED_ANTIGENS
 def match_candidates(patients: DataFrame, max_edits: int = 2) -> DataFrame:
     """Pairs of ids with the same birth date and postcode whose names are at most ``max_edits`` apart."""
     complete = F.isnotnull("date_of_birth") & is_filled("postcode") & is_filled("first_name") & is_filled("last_name")
-    named = (
-        patients.where(complete)
-        .select(
-            F.concat_ws(" ", "date_of_birth", "postcode").alias("block"), F.lower("full_name").alias("text"), "patient_id"
-        )
-        .distinct()
-    )
+    block = F.concat_ws(" ", "date_of_birth", "postcode").alias("block")
+    named = patients.where(complete).select(block, F.lower("full_name").alias("text"), "patient_id").distinct()
     company = named.groupBy("block").count().where(F.col("count") > 1)
     named = cut_lineage(skew_join(named, company, "block", "left_semi"))
     pairs = similar_texts(named.select("block", "text").distinct(), max_edits)

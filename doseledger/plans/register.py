@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -14,7 +14,7 @@ from doseledger.functions.dates import local_time
 from doseledger.functions.weights import COPIES
 from doseledger.operators.joins import skew_join
 from doseledger.plans import gold, silver
-from doseledger.schemas import FEEDS, LOADED_AT, Feed
+from doseledger.schemas import FEEDS, LOADED_AT, PATIENT_FEED, Feed
 from doseledger.sources.tables import Warehouse, without_bookkeeping
 
 
@@ -24,13 +24,18 @@ def raw_path(folder: str, feed: Feed) -> str:
 
 @dataclass(frozen=True)
 class Register:
+    """The raw rows of the three feeds. Methods that take column names return those columns, or all by default."""
+
     raw_patients: DataFrame
     raw_providers: DataFrame
     raw_vaccinations: DataFrame
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Register:
-        """Read ``raw_patients.parquet``, ``raw_providers.parquet`` and ``raw_vaccinations.parquet``."""
+        """Read the raw tables of the warehouse in ``folder``, or else its three ``raw_<feed>.parquet`` tables."""
+        warehouse = Warehouse(spark, folder)
+        if PATIENT_FEED.table in warehouse:
+            return cls.from_warehouse(warehouse)
         return cls(*[spark.read.schema(feed.schema).parquet(raw_path(folder, feed)) for feed in FEEDS])
 
     @classmethod
@@ -68,14 +73,25 @@ class Register:
         return without_bookkeeping(silver.vaccinations(self.raw_vaccinations, columns))
 
     def attributed_doses(self, *columns: str) -> DataFrame:
-        """The dated doses of known providers.
+        """The dated doses of known providers, with the number of the provider's records in ``copies``.
 
-        For a known patient these are their events, each once. Reports that start from the patients and ignore
-        repeats read this and save a join.
+        These are the events that each record of a known patient gets. Reports that reduce them to one row per
+        patient read this, and join the patients afterwards.
         """
-        dated = self.doses(*dict.fromkeys(["provider_id", "administration_date", *columns]))
-        known = self.providers("provider_id").distinct()
-        return skew_join(dated.dropna(subset="administration_date"), known, "provider_id").select(*columns)
+        doses = self.doses(*dict.fromkeys(["provider_id", "administration_date", *columns]))
+        known = self.record_counts("provider")
+        attributed = skew_join(doses.dropna(subset="administration_date"), known, "provider_id")
+        return attributed.select(*columns, F.col("provider_records").alias(COPIES))
+
+    def record_counts(self, entity: str, details: Sequence[str] = ()) -> DataFrame:
+        """The number of ``<entity>_records`` of each patient or provider id, split by its event ``details``."""
+        view, offered = {
+            "patient": (self.patients, silver.EVENT_PATIENT_COLUMNS),
+            "provider": (self.providers, silver.EVENT_PROVIDER_COLUMNS),
+        }[entity]
+        key, names = f"{entity}_id", {name: source for name, source in offered.items() if name in details}
+        records = silver.event_details(view(key, *names.values()), names, key)
+        return records.groupBy(key, *names).agg(F.count("*").alias(f"{entity}_records"))
 
     def events(self) -> DataFrame:
         """The full event table, row by row."""
@@ -90,14 +106,20 @@ class Register:
         own = [column for column in columns if column in silver.EVENT_DOSE_COLUMNS]
         events = silver.join_details(
             self.doses(*dict.fromkeys(["patient_id", "provider_id", "administration_date", *own])),
-            _counted_details(self.patients, "patient", silver.EVENT_PATIENT_COLUMNS, columns),
-            _counted_details(self.providers, "provider", silver.EVENT_PROVIDER_COLUMNS, columns),
+            self.record_counts("patient", columns),
+            self.record_counts("provider", columns),
         )
-        return events.select(*columns, (F.col("patient_copies") * F.col("provider_copies")).alias(COPIES))
+        return events.select(*columns, (F.col("patient_records") * F.col("provider_records")).alias(COPIES))
+
+    def patient_totals(self) -> DataFrame:
+        """``gold.patient_totals`` of the events, with the doses totalled before they meet the patients."""
+        per_record = gold.patient_totals(self.attributed_doses("patient_id", "antigen", "administration_date"))
+        known = per_record.join(self.record_counts("patient"), "patient_id")
+        return known.withColumn("events", F.col("events") * F.col("patient_records")).drop("patient_records")
 
     def coverage(self) -> DataFrame:
         patients = self.patients("patient_id", *gold.COVERAGE_KEY)
-        return gold.coverage_by_state(self.weighted_events(*gold.COVERAGE_READS), patients)
+        return gold.with_coverage_rates(gold.coverage_counts(self.patient_totals(), patients))
 
     def trends(self) -> DataFrame:
         return without_bookkeeping(gold.monthly_vaccination_trends(self.weighted_events(*gold.TREND_READS)))
@@ -106,15 +128,9 @@ class Register:
         return without_bookkeeping(gold.provider_performance(self.weighted_events(*gold.PERFORMANCE_READS)))
 
     def quality(self) -> DataFrame:
-        return gold.data_quality_summary(self.patients(), self.doses("admin_date_parse_failed"))
+        patients = self.patients("first_name", "last_name", "medicare_number", "dob_parse_failed")
+        return gold.data_quality_summary(patients, self.doses("admin_date_parse_failed"))
 
     def milestones(self) -> DataFrame:
-        return gold.childhood_coverage_milestones(self.weighted_events(*gold.MILESTONE_READS))
-
-
-def _counted_details(
-    view: Callable[..., DataFrame], entity: str, offered: Mapping[str, str], wanted: Sequence[str]
-) -> DataFrame:
-    names = {name: source for name, source in offered.items() if name in wanted}
-    details = silver.event_details(view(f"{entity}_id", *names.values()), names, f"{entity}_id")
-    return details.groupBy(f"{entity}_id", *names).agg(F.count("*").alias(f"{entity}_copies"))
+        patients = self.patients("patient_id", *gold.COVERAGE_KEY, "date_of_birth")
+        return gold.with_milestone_rates(gold.milestone_counts(self.patient_totals(), patients))

@@ -163,16 +163,6 @@ def patient_records(raw_patients: DataFrame) -> DataFrame:
     return raw_patients.where(F.col("patient_id").isNotNull())
 
 
-def with_dose_key(raw_vaccinations: DataFrame) -> DataFrame:
-    return raw_vaccinations.withColumns(
-        {
-            "__sent_antigen": F.col("antigen"),
-            "__sent_dose_number": F.col("dose_number"),
-            "__given_on": parse_date("administration_date"),
-        }
-    )
-
-
 def has_ids() -> Column:
     """Whether a raw dose report has both ids. One that lacks either never replaces another."""
     return F.col("vaccination_id").isNotNull() & F.col("patient_id").isNotNull()
@@ -180,7 +170,13 @@ def has_ids() -> Column:
 
 def dose_reports(raw_vaccinations: DataFrame) -> DataFrame:
     """The usable raw dose reports, with the columns of ``DOSE_KEY``."""
-    return with_dose_key(raw_vaccinations.where(has_ids()))
+    return raw_vaccinations.where(has_ids()).select(
+        "*",
+        F.col("antigen").alias("__sent_antigen"),
+        F.col("dose_number").alias("__sent_dose_number"),
+        # Exploding one value changes no row, but stops Spark from parsing the date again for each filter on it.
+        F.explode(F.array(parse_date("administration_date"))).alias("__given_on"),
+    )
 
 
 def patients(raw_patients: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

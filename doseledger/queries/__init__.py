@@ -1,6 +1,7 @@
 """Ready-made queries. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-``data_dir`` holds ``raw_patients.parquet``, ``raw_providers.parquet``, ``raw_vaccinations.parquet`` and, for the
-queries about loading, ``landing_lines.parquet``. It is only read. A query that stores tables does so in a new
-warehouse in the folder that ``spark.checkpoint.dir`` names, and returns rows read back from there.
+``data_dir`` is a warehouse, or a folder with ``raw_patients.parquet``, ``raw_providers.parquet`` and
+``raw_vaccinations.parquet``. The queries about loading also need ``landing_lines.parquet`` there. It is only read.
+A query that stores tables does so in a new warehouse in the folder that ``spark.checkpoint.dir`` names, and
+returns rows read back from there.
 """

@@ -1,91 +1,70 @@
 """What the queries must return, stated a second time as plain DuckDB SQL for the tests to compare with.
 
-The statements in ``sql/`` follow the definitions word for word and make no attempt to scale. In them, ``{name}``
-stands for another statement, ``{name:source}`` for that statement over other raw rows, and ``{macro:a; b}`` for one
-of the expressions below.
+Each file in ``sql/`` is named after its query, follows the definition word for word and makes no attempt to scale.
+A statement reads the others by name. ``delivered.vaccination_events`` means that statement over other raw rows.
 """
 
 import re
 from importlib.resources import files
 
-_STATEMENTS = files(__package__) / "sql"
-_PLACEHOLDER = re.compile(r"\{([a-z_]+)(?::([^{}]+))?\}")
-
-_WORD_BREAKS = r"\s\v!-&(-/:-@\[-`\x7b-~"
-MACROS = {
-    "trim": "trim({0}, ' ')",
-    "upper": "upper(trim({0}, ' '))",
-    "title": (
-        f"array_to_string(list_transform(regexp_extract_all(lower(trim({{0}}, ' ')), '[^{_WORD_BREAKS}]+|[{_WORD_BREAKS}]'),"
-        " lambda word: upper(word[1]) || word[2:]), '')"
-    ),
-    "date": (
-        r"CASE WHEN regexp_full_match({0}, ' *\d\d\d\d-\d\d?-\d\d? *') AND {0} NOT LIKE '%0000-%'"
-        " THEN try_strptime(trim({0}), '%Y-%m-%d')::DATE END"
-    ),
-    "age_band": (
-        "['Infant (<1yr)', 'Toddler (1-2yr)', 'Preschool (2-5yr)', 'Child (5-12yr)', 'Adolescent (12-18yr)',"
-        " 'Adult (18-65yr)', 'Senior (65+yr)'][list_position("
-        "[date_diff('month', {0}, {1}) < bound FOR bound IN [12, 24, 60]]"
-        " || [date_diff('year', {0}, {1}) < bound FOR bound IN [12, 18, 65]] || [true], true)]"
-    ),
-    # Every value of a raw table, and one null without a load time per column so that empty tables have columns too.
-    "cells": (
-        "(FROM {0} UNION ALL BY NAME SELECT NULL AS _loaded_at)"
-        " UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (_loaded_at, _source_file))))"
-    ),
-    # Rounded in whole numbers, because DuckDB divides decimals as doubles.
-    "ratio": "((200 * ({0}) + ({1})) // nullif(2 * ({1}), 0) / 100)",
-    "percent": "((20000 * ({0}) + ({1})) // nullif(2 * ({1}), 0) / 100)",
-    "percent_to_even": (
-        "(((20000 * ({0}) + ({1})) // nullif(2 * ({1}), 0) - (20000 * ({0}) % nullif(4 * ({1}), 0) = ({1}))::INT) / 100)"
-    ),
-}
+_FOLDER = files(__package__) / "sql"
+_TABLE_NAME = re.compile(r"(?<=FROM |JOIN )(?:(\w+)\.)?(\w+)")
 
-# The raw rows of a feed that a statement can be run over.
-SOURCES = {
-    "stored": "raw_{feed}",
-    "landed": "{{bronze_{feed}}}",
-    "delivered": "(FROM raw_{feed} UNION ALL FROM {{bronze_{feed}}})",
-    "before_2025": "(FROM raw_{feed} WHERE _loaded_at < TIMESTAMP '2025-01-01')",
+# The other raw rows of a feed that a statement can be run over.
+RAW_ROWS = {
+    "landed": "FROM bronze_{feed}",
+    "delivered": "FROM raw_{feed} UNION ALL FROM bronze_{feed}",
+    "before_2025": "FROM raw_{feed} WHERE _loaded_at < TIMESTAMP '2025-01-01'",
 }
 
 # Queries that maintain a table must end up with the table's batch definition.
 MAINTAINED = {
-    "incremental_cleanse_patients": "{silver_patients}",
-    "incremental_cleanse_providers": "{silver_providers}",
-    "incremental_dedup": "{silver_vaccinations}",
-    "incremental_enrich": "{vaccination_events}",
-    "incremental_coverage": "{coverage_by_state}",
-    "incremental_monthly_trends": "{monthly_vaccination_trends}",
-    "incremental_provider_performance": "{provider_performance}",
-    "incremental_quality_summary": "{data_quality_summary}",
-    "incremental_milestones": "{childhood_coverage_milestones}",
-    "continuous_refresh": "{coverage_by_state:delivered}",
+    "incremental_cleanse_patients": "silver_patients",
+    "incremental_cleanse_providers": "silver_providers",
+    "incremental_dedup": "silver_vaccinations",
+    "incremental_enrich": "vaccination_events",
+    "incremental_coverage": "coverage_by_state",
+    "incremental_monthly_trends": "monthly_vaccination_trends",
+    "incremental_provider_performance": "provider_performance",
+    "incremental_quality_summary": "data_quality_summary",
+    "incremental_milestones": "childhood_coverage_milestones",
+    "continuous_refresh": "delivered.coverage_by_state",
 }
 
 
 def defined_queries() -> list[str]:
     """The names of the queries that have a definition in SQL."""
-    stated = [entry.name.removesuffix(".sql") for entry in _STATEMENTS.iterdir() if entry.is_file()]
+    stated = [entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.is_file()]
     return sorted([*stated, *MAINTAINED])
 
 
+def macro_sql() -> str:
+    """The statements that create the macros which the definitions call."""
+    return _statement("macros")
+
+
 def definition_sql(name: str) -> str:
-    """One self-contained statement over the views ``raw_<feed>`` and ``landing_lines``."""
-    return f"SELECT * FROM {_expand(MAINTAINED.get(name, f'{{{name}}}'), 'stored')}"
-
-
-def _expand(text: str, source: str) -> str:
-    def replacement(match: re.Match) -> str:
-        name, argument = match.groups()
-        if name in MACROS:
-            return MACROS[name].format(*argument.split("; "))
-        for statement in (_STATEMENTS / f"{name}.sql", _STATEMENTS / "shared" / f"{name}.sql"):
-            if statement.is_file():
-                return f"(\n{_expand(statement.read_text(), argument or source)})"
-        if name.startswith("raw_"):
-            return _expand(SOURCES[source].format(feed=name.removeprefix("raw_")), source)
-        raise KeyError(f"no SQL defines {name}")
-
-    return _PLACEHOLDER.sub(replacement, text)
+    """One statement over the views ``raw_<feed>`` and ``landing_lines``, with all it reads in its WITH clause."""
+    steps: dict[str, str] = {}
+    result = _link(f"SELECT * FROM {MAINTAINED.get(name, name)}", None, steps)
+    return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\n{result}"
+
+
+def _statement(name: str) -> str | None:
+    candidates = (_FOLDER / f"{name}.sql", _FOLDER / "shared" / f"{name}.sql")
+    return next((file.read_text() for file in candidates if file.is_file()), None)
+
+
+def _link(text: str, raw_rows: str | None, steps: dict[str, str]) -> str:
+    """Add the statements that ``text`` reads to ``steps``, and make it read those over the right ``raw_rows``."""
+
+    def step_for(match: re.Match) -> str:
+        over, name = match[1] or raw_rows, match[2]
+        step = f"{over}_{name}" if over else name
+        if statement := _statement(name):
+            steps.setdefault(step, _link(statement, over, steps))
+        elif over in RAW_ROWS and name.startswith("raw_"):
+            steps.setdefault(step, _link(RAW_ROWS[over].format(feed=name.removeprefix("raw_")), None, steps))
+        return step if step in steps else match[0]
+
+    return _TABLE_NAME.sub(step_for, text)

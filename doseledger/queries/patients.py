@@ -29,6 +29,13 @@ def patient_dose_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.dose_history(patients, register.doses("patient_id", *histories.HISTORY_ENTRY))
 
 
+def patient_dose_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same statements in pages of bounded size, for registers where one id has gathered very many doses."""
+    register = Register.from_folder(spark, data_dir)
+    doses = register.doses("patient_id", *histories.HISTORY_ENTRY)
+    return histories.dose_history_pages(register.patients("patient_id").distinct(), doses)
+
+
 def dose_series_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each antigen, how many patients go on from one dose to the next, and how long they take."""
     register = Register.from_folder(spark, data_dir)

@@ -1,18 +1,20 @@
 WITH children AS (
     SELECT
-        patient_id, state: patient_state, is_indigenous: patient_is_indigenous, born: patient_dob,
-        antigens: count(DISTINCT antigen), latest: max(administration_date)
-    FROM {vaccination_events}
+        patient_id, patient_state, patient_is_indigenous, patient_dob AS born,
+        count(DISTINCT antigen) AS antigens, max(administration_date) AS latest
+    FROM vaccination_events
     GROUP BY ALL
 )
 SELECT
-    milestone: if(latest <= born + INTERVAL 2 YEAR, '1 Year', if(latest <= born + INTERVAL 5 YEAR, '2 Years', '5 Years')),
-    state, is_indigenous,
-    total_children: count(*),
-    fully_immunised: count(*) FILTER (antigens >= 4),
-    coverage_rate_pct: {percent:fully_immunised; total_children},
-    target_rate_pct: 95::DOUBLE,
-    gap_to_target_pct: round(coverage_rate_pct - 95, 2)
+    if(latest <= born + INTERVAL 2 YEAR, '1 Year', if(latest <= born + INTERVAL 5 YEAR, '2 Years', '5 Years'))
+        AS milestone,
+    patient_state AS state,
+    patient_is_indigenous AS is_indigenous,
+    count(*) AS total_children,
+    count(*) FILTER (antigens >= 4) AS fully_immunised,
+    percentage(fully_immunised, total_children) AS coverage_rate_pct,
+    95::DOUBLE AS target_rate_pct,
+    round(coverage_rate_pct - 95, 2) AS gap_to_target_pct
 FROM children
 WHERE latest >= born + INTERVAL 1 YEAR
 GROUP BY milestone, state, is_indigenous

@@ -1,6 +1,6 @@
 WITH summaries AS (
     SELECT patient_id, count(*) AS doses, count(DISTINCT antigen) AS antigens
-    FROM {vaccination_events}
+    FROM vaccination_events
     GROUP BY patient_id, patient_state, patient_is_indigenous
 )
 SELECT
@@ -10,9 +10,9 @@ SELECT
     count(*) FILTER (antigens >= 5) AS patients_5plus_antigens,
     count(*) FILTER (antigens >= 3) AS patients_3plus_antigens,
     count(*) FILTER (doses IS NULL) AS patients_no_vaccination,
-    {percent:patients_3plus_antigens; total_patients} AS coverage_rate_pct,
-    {percent:patients_no_vaccination; total_patients} AS unvaccinated_rate_pct,
-    {ratio:total_doses_administered; total_patients} AS avg_doses_per_patient
-FROM {silver_patients} LEFT JOIN summaries USING (patient_id)
+    percentage(patients_3plus_antigens, total_patients) AS coverage_rate_pct,
+    percentage(patients_no_vaccination, total_patients) AS unvaccinated_rate_pct,
+    rounded_ratio(total_doses_administered, total_patients) AS avg_doses_per_patient
+FROM silver_patients LEFT JOIN summaries USING (patient_id)
 WHERE state IS NOT NULL
 GROUP BY state, is_indigenous

@@ -1,3 +1,3 @@
-SELECT state, is_indigenous, total_patients, covered: patients_3plus_antigens, coverage_pct: coverage_rate_pct
-FROM {coverage_by_state}
+SELECT state, is_indigenous, total_patients, patients_3plus_antigens AS covered, coverage_rate_pct AS coverage_pct
+FROM coverage_by_state
 WHERE state IN ('NSW', 'QLD', 'WA', 'NT') AND is_indigenous

@@ -1 +1 @@
-SELECT DISTINCT state FROM {coverage_by_state} ORDER BY state
+SELECT DISTINCT state FROM coverage_by_state ORDER BY state

@@ -1 +1 @@
-SELECT nullif(COLUMNS(* EXCLUDE (_loaded_at, _source_file)), '') FROM {raw_patients}
+SELECT nullif(COLUMNS(* EXCLUDE (_loaded_at, _source_file)), '') FROM raw_patients

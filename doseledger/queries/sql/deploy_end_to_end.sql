@@ -1,2 +1,2 @@
-FROM {refresh_all_tables:landed}
-UNION ALL SELECT 'BRONZE.' || table_name, row_count FROM {bronze_row_counts:landed}
+FROM landed.refresh_all_tables
+UNION ALL SELECT 'BRONZE.' || table_name, row_count FROM landed.bronze_row_counts

@@ -6,7 +6,7 @@ SELECT
     max(_loaded_at) AS last_loaded_at,
     arg_min(vaccination_id, recency) AS kept_vaccination_id,
     count(DISTINCT [provider_id]) > 1 AS provider_differs,
-    count(DISTINCT [{upper:nip_funded}]) > 1 AS funding_differs
-FROM {ranked_dose_reports}
+    count(DISTINCT [upper(trim(nip_funded, ' '))]) > 1 AS funding_differs
+FROM ranked_dose_reports
 GROUP BY ALL
 HAVING versions > 1

@@ -1,5 +1,5 @@
 SELECT *, raw_vaccinations - total_vaccinations AS duplicates_removed
-FROM (SELECT total_patients: count(patient_id) FROM {raw_patients})
-POSITIONAL JOIN (SELECT total_providers: count(provider_id) FROM {raw_providers})
-POSITIONAL JOIN (SELECT total_vaccinations: count(*) FROM {silver_vaccinations})
-POSITIONAL JOIN (SELECT raw_vaccinations: count(*) FROM {raw_vaccinations})
+FROM (SELECT count(patient_id) AS total_patients FROM raw_patients)
+POSITIONAL JOIN (SELECT count(provider_id) AS total_providers FROM raw_providers)
+POSITIONAL JOIN (SELECT count(*) AS total_vaccinations FROM silver_vaccinations)
+POSITIONAL JOIN (SELECT count(*) AS raw_vaccinations FROM raw_vaccinations)

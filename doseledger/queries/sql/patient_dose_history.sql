@@ -5,9 +5,10 @@ SELECT
     coalesce(
         list(
             struct_pack(administration_date, antigen, dose_number, vaccine_brand, vaccination_id)
-            ORDER BY administration_date, antigen NULLS FIRST, dose_number NULLS FIRST, vaccine_brand NULLS FIRST, vaccination_id
+            ORDER BY administration_date, antigen NULLS FIRST, dose_number NULLS FIRST, vaccine_brand NULLS FIRST,
+                vaccination_id
         ) FILTER (administration_date IS NOT NULL),
         []
     ) AS history
-FROM {current_patients} LEFT JOIN {silver_vaccinations} USING (patient_id)
+FROM current_patients LEFT JOIN silver_vaccinations USING (patient_id)
 GROUP BY patient_id, full_name, date_of_birth

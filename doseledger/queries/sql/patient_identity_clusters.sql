@@ -1,5 +1,6 @@
 WITH RECURSIVE records AS (
-    SELECT patient_id, date_of_birth, first_name, last_name, postcode, {trim:medicare_number} AS card FROM {silver_patients}
+    SELECT patient_id, date_of_birth, first_name, last_name, postcode, trim(medicare_number, ' ') AS card
+    FROM silver_patients
 ),
 links AS (
     SELECT DISTINCT a.patient_id AS here, b.patient_id AS there

@@ -1,7 +1,7 @@
 -- DuckDB counts edits in bytes, so each pair's characters are first mapped to ASCII.
 WITH named AS (
     SELECT patient_id, date_of_birth, postcode, lower(full_name) AS name
-    FROM {silver_patients}
+    FROM silver_patients
     WHERE postcode <> '' AND first_name <> '' AND last_name <> ''
 ),
 pairs AS (

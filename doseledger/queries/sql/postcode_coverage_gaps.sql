@@ -1,9 +1,9 @@
 WITH gaps AS (
     SELECT
         state, postcode, count(*) AS total_patients, count(*) FILTER (antigens >= 3) AS covered,
-        {percent:covered; total_patients} AS coverage_pct,
+        percentage(covered, total_patients) AS coverage_pct,
         greatest((95 * total_patients + 99) // 100 - covered, 0) AS shortfall
-    FROM {patient_antigen_counts}
+    FROM patient_antigen_counts
     WHERE state IS NOT NULL AND postcode IS NOT NULL
     GROUP BY state, postcode
 )

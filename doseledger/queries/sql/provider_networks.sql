@@ -1,6 +1,6 @@
 WITH RECURSIVE visits AS (
     SELECT *, count(*) OVER (PARTITION BY provider_id) AS base
-    FROM (SELECT DISTINCT provider_id, patient_id FROM {vaccination_events})
+    FROM (SELECT DISTINCT provider_id, patient_id FROM vaccination_events)
 ),
 links AS (
     SELECT a.provider_id AS here, b.provider_id AS there
@@ -17,5 +17,7 @@ members AS (SELECT provider_id, min(here) AS network_id, count(*) AS network_pro
 SELECT provider_id, network_id, network_providers, network_patients
 FROM members
 JOIN (
-    SELECT network_id, count(DISTINCT patient_id) AS network_patients FROM members JOIN visits USING (provider_id) GROUP BY ALL
+    SELECT network_id, count(DISTINCT patient_id) AS network_patients
+    FROM members JOIN visits USING (provider_id)
+    GROUP BY ALL
 ) USING (network_id)

@@ -1,12 +1,12 @@
 SELECT
-    provider_id, practice_name, provider_type, state: provider_state,
-    total_doses_administered: count(*),
-    unique_patients_served: count(DISTINCT patient_id),
-    distinct_vaccines_given: count(DISTINCT antigen),
-    first_vaccination_date: min(administration_date),
-    last_vaccination_date: max(administration_date),
-    avg_reporting_lag_days: sum(reporting_lag_days) / count(reporting_lag_days),
-    late_reports_count: count(*) FILTER (reporting_lag_days > 10),
-    nip_funded_pct: {percent:count(*) FILTER (nip_funded = 'Y'); count(*)}
-FROM {vaccination_events}
+    provider_id, practice_name, provider_type, provider_state AS state,
+    count(*) AS total_doses_administered,
+    count(DISTINCT patient_id) AS unique_patients_served,
+    count(DISTINCT antigen) AS distinct_vaccines_given,
+    min(administration_date) AS first_vaccination_date,
+    max(administration_date) AS last_vaccination_date,
+    sum(reporting_lag_days) / count(reporting_lag_days) AS avg_reporting_lag_days,
+    count(*) FILTER (reporting_lag_days > 10) AS late_reports_count,
+    percentage(count(*) FILTER (nip_funded = 'Y'), count(*)) AS nip_funded_pct
+FROM vaccination_events
 GROUP BY ALL

@@ -1,7 +1,16 @@
+-- Each table gets a row without a load time, which is not counted, so that an empty table has columns too.
 WITH cells AS (
-    SELECT 'raw_patients' AS table_name, * FROM {cells:raw_patients}
-    UNION ALL SELECT 'raw_providers', * FROM {cells:raw_providers}
-    UNION ALL SELECT 'raw_vaccinations', * FROM {cells:raw_vaccinations}
+    SELECT 'raw_patients' AS table_name, *
+    FROM (FROM raw_patients UNION ALL BY NAME SELECT NULL AS _loaded_at)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (_loaded_at, _source_file))))
+    UNION ALL
+    SELECT 'raw_providers' AS table_name, *
+    FROM (FROM raw_providers UNION ALL BY NAME SELECT NULL AS _loaded_at)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (_loaded_at, _source_file))))
+    UNION ALL
+    SELECT 'raw_vaccinations' AS table_name, *
+    FROM (FROM raw_vaccinations UNION ALL BY NAME SELECT NULL AS _loaded_at)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (_loaded_at, _source_file))))
 )
 SELECT
     table_name, column_name,

@@ -1 +1 @@
-SELECT * EXCLUDE (recency) FROM {ranked_patient_records}
+SELECT * EXCLUDE (recency) FROM ranked_patient_records

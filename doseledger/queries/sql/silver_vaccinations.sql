@@ -1 +1 @@
-SELECT * EXCLUDE (dose_key) FROM {keyed_doses}
+SELECT * EXCLUDE (dose_key) FROM keyed_doses

@@ -1,6 +1,7 @@
 WITH lags AS (
-    SELECT provider_id, {date:reporting_date} AS reported_on, reported_on - {date:administration_date} AS lag
-    FROM {raw_vaccinations}
+    SELECT
+        provider_id, parsed_date(reporting_date) AS reported_on, reported_on - parsed_date(administration_date) AS lag
+    FROM raw_vaccinations
 )
 SELECT
     provider_id, date_trunc('week', reported_on)::DATE AS week_start,

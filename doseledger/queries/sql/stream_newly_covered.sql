@@ -1,6 +1,6 @@
 WITH sightings AS (
-    SELECT patient_id, {trim:antigen} AS antigen, min(_loaded_at) AS seen_at
-    FROM {ranked_dose_reports}
+    SELECT patient_id, trim(antigen, ' ') AS antigen, min(_loaded_at) AS seen_at
+    FROM ranked_dose_reports
     WHERE antigen IS NOT NULL AND given_on IS NOT NULL
     GROUP BY ALL
 )

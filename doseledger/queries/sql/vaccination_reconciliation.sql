@@ -9,11 +9,11 @@ WITH fates AS (
             ELSE 'accepted'
         END AS fate,
         patient_rows * provider_rows AS events
-    FROM {ranked_dose_reports}
-    LEFT JOIN (SELECT patient_id, count(*) AS patient_rows FROM {raw_patients} GROUP BY ALL) USING (patient_id)
-    LEFT JOIN (SELECT provider_id, count(*) AS provider_rows FROM {raw_providers} GROUP BY ALL) USING (provider_id)
+    FROM ranked_dose_reports
+    LEFT JOIN (SELECT patient_id, count(*) AS patient_rows FROM raw_patients GROUP BY ALL) USING (patient_id)
+    LEFT JOIN (SELECT provider_id, count(*) AS provider_rows FROM raw_providers GROUP BY ALL) USING (provider_id)
     UNION ALL
-    SELECT _loaded_at, 'missing_id', NULL FROM {raw_vaccinations} WHERE vaccination_id IS NULL OR patient_id IS NULL
+    SELECT _loaded_at, 'missing_id', NULL FROM raw_vaccinations WHERE vaccination_id IS NULL OR patient_id IS NULL
 )
 SELECT
     _loaded_at,

@@ -1,4 +1,4 @@
-SELECT {age_band:patient_dob; administration_date} AS age_group, count(*) AS vaccinations
-FROM {vaccination_events}
+SELECT age_band(patient_dob, administration_date) AS age_group, count(*) AS vaccinations
+FROM vaccination_events
 GROUP BY ALL
 ORDER BY vaccinations DESC, age_group

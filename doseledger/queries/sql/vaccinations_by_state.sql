@@ -1,4 +1,4 @@
-SELECT state: patient_state, vaccinations: count(*)
-FROM {vaccination_events}
+SELECT patient_state AS state, count(*) AS vaccinations
+FROM vaccination_events
 GROUP BY ALL
 ORDER BY vaccinations DESC, state

@@ -1,9 +1,13 @@
 """The few file operations that Spark has no API for, on whichever file system Hadoop resolves for a path."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
 class Files:
+    """The file system that holds ``root``. Nothing here overwrites or deletes."""
+
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -17,6 +21,10 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
@@ -27,13 +35,15 @@ class Files:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self._fs.create(self._path(path), False)
+    def publish_text(self, path: str, text: str) -> None:
+        """Make a new file appear with all its content at once; an existing one is an error."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder; an existing target is an error."""

@@ -43,29 +43,30 @@ def with_scan_position(scanned: DataFrame) -> DataFrame:
 def file_blocks(positioned: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
     """One row per block of a file, with the file's name and arrival and what turns positions into line numbers.
 
-    ``receipts`` (``stored_name, file_name, landed_at``) tell when files arrived and what the sender called
-    them. A file without a receipt goes by its own name and its modification time in UTC.
+    ``receipts`` has one row per ``stored_name``, with the ``file_name`` that the sender used, its ``landed_at``, and
+    the ``line_offset`` at which it continues that file. A file without a receipt goes by its own name and its
+    modification time in UTC.
     """
     blocks = positioned.groupBy("file_path", "file_block_start", "file_modification_time").agg(
         F.min("position").alias("first_position"), F.count("*").alias("lines")
     )
     so_far = Window.partitionBy("file_path").orderBy("file_block_start")
+    in_utc = "timestampadd(MICROSECOND, unix_micros(file_modification_time), TIMESTAMP_NTZ '1970-01-01')"
     blocks = blocks.select(
         "file_path",
         "file_block_start",
         (F.sum("lines").over(so_far) - F.col("lines") - F.col("first_position") + 1).alias("to_line_no"),
         F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))").alias("stored_name"),
-        F.expr("timestampadd(MICROSECOND, unix_micros(file_modification_time), TIMESTAMP_NTZ '1970-01-01')").alias(
-            "modified_at"
-        ),
+        F.expr(in_utc).alias("modified_at"),
     )
     if receipts is None:
         return blocks.withColumnsRenamed({"stored_name": "file_name", "modified_at": "landed_at"})
-    latest = receipts.groupBy("stored_name").agg(
-        F.max_by("file_name", "landed_at").alias("file_name"), F.max("landed_at").alias("landed_at")
-    )
-    return blocks.join(latest, "stored_name", "left").withColumns(
-        {"file_name": F.coalesce("file_name", "stored_name"), "landed_at": F.coalesce("landed_at", "modified_at")}
+    return blocks.join(receipts, "stored_name", "left").withColumns(
+        {
+            "file_name": F.coalesce("file_name", "stored_name"),
+            "landed_at": F.coalesce("landed_at", "modified_at"),
+            "to_line_no": F.col("to_line_no") + F.coalesce("line_offset", F.lit(0)),
+        }
     )
 
 

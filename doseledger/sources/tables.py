@@ -1,14 +1,15 @@
-"""Stored tables: numbered folders of plain Parquet that appear whole or not at all.
+"""Stored tables: folders of plain Parquet, and one small commit file per version that lists the ones that count.
 
 ::
 
-    silver/vaccinations/_version=0/_change=1/    a full copy
-                        _version=1/_change=1/    rows added by the next refresh
-                        _version=1/_change=-1/   rows it withdrew; they hide earlier rows with the same key
-                        _version=1/_commit.json  the schema and the input versions that it reflects
+    silver/vaccinations/_version=0/_attempt=<id>/_change=1/    a full copy
+                        _version=1/_attempt=<id>/_change=1/    rows added by the next refresh
+                        _version=1/_attempt=<id>/_change=-1/   rows it withdrew; they hide earlier rows of that key
+                        _commits/1.json
 
-A write goes to a hidden folder that is then renamed, so a stop leaves the old content readable, and a refresh
-writes only what changed. Nothing is overwritten or deleted. Each table has one writer at a time.
+Overwriting Parquet in place would leave a table unreadable after a stop, and would rewrite years of doses for
+one correction. Here a refresh writes only what changed, and nobody sees it until the commit file appears. Data is
+never moved, overwritten or deleted. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,27 +17,37 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doseledger.functions.weights import COPIES
 from doseledger.operators.joins import skew_join
+from doseledger.operators.key_filter import KeyFilter
 from doseledger.sources.files import Files
 
 VERSION = "_version"
+ATTEMPT = "_attempt"
 CHANGE = "_change"
 ADD, UPSERT, WITHDRAW = 1, 0, -1
 
 # Columns that only a refresh needs start with this and are hidden from readers.
 BOOKKEEPING = "__"
 
-# A table is written out in full again once this many versions hide earlier rows.
-COMPACT_AFTER = 16
+# A table is written out afresh when it has this many folders, or when at least HIDING_PARTS of them hide earlier
+# rows and make up HIDING_SHARE of its bytes. The share keeps a few corrections from rewriting a huge table.
+MOST_PARTS = 1000
+HIDING_PARTS = 16
+HIDING_SHARE = 0.02
+
+# Withdrawals beyond this size may not be broadcast, so the rows they cannot concern are kept out of the join.
+SMALL_WITHDRAWAL_BYTES = 32 * 2**20
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -45,6 +56,19 @@ def without_bookkeeping(rows: DataFrame) -> DataFrame:
     return rows.drop(*[column for column in rows.columns if column.startswith(BOOKKEEPING)])
 
 
+class Part(NamedTuple):
+    """The rows that one version added, upserted or withdrew."""
+
+    version: int
+    attempt: str
+    change: int
+    size: int
+
+    @property
+    def folder(self) -> str:
+        return f"{VERSION}={self.version}/{ATTEMPT}={self.attempt}/{CHANGE}={self.change}"
+
+
 @dataclass(frozen=True)
 class Commit:
     """What one version of a table consists of."""
@@ -52,23 +76,53 @@ class Commit:
     version: int
     schema: dict
     created: int  # the version that last replaced the table's content
-    base: int  # the latest version that holds a full copy
-    parts: list[tuple[int, int]] = field(default_factory=list)  # (version, change) of each folder since `created`
+    compacted: bool = False  # whether this version only rewrote the one before
+    parts: list[Part] = field(default_factory=list)
     attached: str | None = None  # Parquet data elsewhere that the table starts with
     key: list[str] = field(default_factory=list)
     inputs: dict[str, int] = field(default_factory=dict)  # table versions or stream batches that it reflects
 
+    @property
+    def hiding(self) -> list[Part]:
+        return [part for part in self.parts if part.change != ADD]
+
+    @property
+    def written(self) -> list[Part]:
+        return [part for part in self.parts if part.version == self.version]
+
+    @property
+    def is_cluttered(self) -> bool:
+        hides_much = len(self.hiding) >= HIDING_PARTS and _size(self.hiding) >= HIDING_SHARE * _size(self.parts)
+        return hides_much or len(self.parts) >= MOST_PARTS
+
+    def successor(self, inputs: Mapping[str, int] | None = None, *, compacted: bool = False, **updates) -> Commit:
+        inputs = {**self.inputs, **(inputs or {})}
+        return dataclasses.replace(self, version=self.version + 1, inputs=inputs, compacted=compacted, **updates)
+
+
+def _size(parts: Sequence[Part]) -> int:
+    return sum(part.size for part in parts)
+
 
 class Table:
+    """The versions stored under one path."""
+
     def __init__(self, spark: SparkSession, files: Files, path: str):
         self.spark = spark
         self.path = path
         self._files = files
 
     def latest(self) -> Snapshot | None:
-        """The newest version, or None if the table was never written."""
-        folders = [name for name in self._files.names(self.path) if name.startswith(f"{VERSION}=")]
-        return self.at(max(int(name.partition("=")[2]) for name in folders)) if folders else None
+        """The newest version, or None if the table was never written. Versions count up from 0 without gaps."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._commit_file(version))
+
+        known, beyond = 0, 0
+        while not is_missing(beyond):
+            known, beyond = beyond + 1, 2 * beyond + 1
+        versions = bisect_left(range(beyond), True, lo=known, key=is_missing)
+        return self.at(versions - 1) if versions else None
 
     def current(self) -> Snapshot:
         snapshot = self.latest()
@@ -77,51 +131,66 @@ class Table:
         return snapshot
 
     def at(self, version: int) -> Snapshot:
-        text = self._files.read_text(f"{self.path}/{VERSION}={version}/_commit.json")
-        return Snapshot(self, Commit(**json.loads(text)))
+        stored = json.loads(self._files.read_text(self._commit_file(version)))
+        return Snapshot(self, Commit(**{**stored, "parts": [Part(*part) for part in stored["parts"]]}))
 
     def read(self) -> DataFrame:
         return self.current().read()
 
     def create(self, schema: StructType, attached: str | None = None) -> Snapshot:
         """Start an append-only table, empty or with the Parquet data at ``attached``, which is read in place."""
-        return self._commit(Commit(0, schema.jsonValue(), created=0, base=0, attached=attached))
+        return self._commit(Commit(0, schema.jsonValue(), created=0, attached=attached))
 
     def replace(self, rows: DataFrame, inputs: Mapping[str, int] | None = None) -> Snapshot:
         """Create the table or replace its whole content."""
         previous = self.latest()
         version = previous.version + 1 if previous else 0
-        return self._commit(Commit(version, rows.schema.jsonValue(), version, version, inputs=dict(inputs or {})), rows)
+        return self._write(Commit(version, rows.schema.jsonValue(), created=version, inputs=dict(inputs or {})), rows)
 
     def append(self, rows: DataFrame, inputs: Mapping[str, int] | None = None) -> Snapshot:
         """Add rows, creating the table if need be."""
         previous = self.latest()
-        return self._commit(previous.successor(inputs), rows) if previous else self.replace(rows, inputs)
+        return self._write(self._tidied(previous).successor(inputs), rows) if previous else self.replace(rows, inputs)
 
     def merge(self, changes: DataFrame, key: Sequence[str], inputs: Mapping[str, int] | None = None) -> Snapshot:
         """Apply rows whose ``_change`` is ADD, WITHDRAW (all stored rows of that key) or UPSERT (both)."""
-        merged = self._commit(self.current().successor(inputs, key=list(key)), changes)
-        hiding = {version for version, change in merged.live_parts if change != ADD}
-        return self.compact() if len(hiding) >= COMPACT_AFTER else merged
+        return self._write(self._tidied(self.current()).successor(inputs, key=list(key)), changes)
 
     def compact(self) -> Snapshot:
         """Write the same content as one full copy, so that readers no longer have withdrawals to apply."""
         previous = self.current()
-        return self._commit(previous.successor(base=previous.version + 1, attached=None), previous.rows())
-
-    def _commit(self, commit: Commit, rows: DataFrame | None = None) -> Snapshot:
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        if rows is not None and CHANGE in rows.columns:
-            rows.write.partitionBy(CHANGE).parquet(staging)
-        elif rows is not None:
-            rows.write.parquet(f"{staging}/{CHANGE}={ADD}")
-        folders = [name for name in self._files.names(staging) if name.startswith(f"{CHANGE}=")]
-        written = [(commit.version, int(name.partition("=")[2])) for name in folders]
-        commit = dataclasses.replace(commit, parts=commit.parts + written)
-        self._files.write_text(f"{staging}/_commit.json", json.dumps(dataclasses.asdict(commit)))
-        self._files.move(staging, f"{self.path}/{VERSION}={commit.version}")
+        return self._write(previous.commit.successor(compacted=True, parts=[], attached=None), previous.rows())
+
+    def unused_folders(self, oldest_needed: int) -> list[str]:
+        """The folders of earlier versions that no version from ``oldest_needed`` on reads."""
+        first_used = min([oldest_needed, *[part.version for part in self.at(oldest_needed).commit.parts]])
+        folders = [name for name in self._files.names(self.path) if name.startswith(f"{VERSION}=")]
+        return [f"{self.path}/{name}" for name in folders if int(name.partition("=")[2]) < first_used]
+
+    def _tidied(self, snapshot: Snapshot) -> Commit:
+        return self.compact().commit if snapshot.commit.is_cluttered else snapshot.commit
+
+    def _write(self, commit: Commit, rows: DataFrame) -> Snapshot:
+        attempt = uuid.uuid4().hex
+        folder = f"{self.path}/{VERSION}={commit.version}/{ATTEMPT}={attempt}"
+        if CHANGE in rows.columns:
+            rows.write.partitionBy(CHANGE).parquet(folder)
+        else:
+            rows.write.parquet(f"{folder}/{CHANGE}={ADD}")
+        written = [
+            Part(commit.version, attempt, int(name.partition("=")[2]), self._files.size(f"{folder}/{name}"))
+            for name in self._files.names(folder)
+            if name.startswith(f"{CHANGE}=")
+        ]
+        return self._commit(dataclasses.replace(commit, parts=commit.parts + written))
+
+    def _commit(self, commit: Commit) -> Snapshot:
+        self._files.publish_text(self._commit_file(commit.version), json.dumps(dataclasses.asdict(commit)))
         return Snapshot(self, commit)
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/_commits/{version}.json"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -134,61 +203,62 @@ class Snapshot:
     def version(self) -> int:
         return self.commit.version
 
-    @property
-    def live_parts(self) -> list[tuple[int, int]]:
-        return [(version, change) for version, change in self.commit.parts if version >= self.commit.base]
-
-    def successor(self, inputs: Mapping[str, int] | None = None, **updates) -> Commit:
-        inputs = {**self.commit.inputs, **(inputs or {})}
-        return dataclasses.replace(self.commit, version=self.version + 1, inputs=inputs, **updates)
-
     def read(self) -> DataFrame:
         return without_bookkeeping(self.rows())
 
     def rows(self, only: RowFilter | None = None) -> DataFrame:
         """The content with its bookkeeping columns. ``only`` narrows it right at the scan."""
-        rows = self._scan([part for part in self.live_parts if part[1] != WITHDRAW])
+        rows = self._scan([part for part in self.commit.parts if part.change != WITHDRAW])
         if self.commit.attached:
-            rows = self._reader().parquet(self.commit.attached).unionByName(rows.drop(VERSION, CHANGE))
+            rows = self._reader().parquet(self.commit.attached).unionByName(rows, allowMissingColumns=True)
         if only:
             rows = only(rows)
-        hiding = [part for part in self.live_parts if part[1] != ADD]
-        if hiding:
-            key = self.commit.key
-            hidden = self._scan(hiding).groupBy(*key).agg(F.max(VERSION).alias(VERSION))
-            same_key = " AND ".join(f"stored.`{column}` <=> hidden.`{column}`" for column in key)
-            hides = F.expr(f"{same_key} AND stored.{VERSION} < hidden.{VERSION}")
-            rows = skew_join(rows.alias("stored"), hidden.alias("hidden"), hides, "left_anti")
-        return rows.drop(VERSION, CHANGE)
+        if self.commit.hiding:
+            rows = self._without_hidden(rows, is_whole_table=only is None)
+        return rows.drop(VERSION, ATTEMPT, CHANGE)
 
     def written_rows(self) -> DataFrame:
         """The rows that this very version added or upserted."""
-        parts = [(version, change) for version, change in self.live_parts if version == self.version]
-        return self._scan([part for part in parts if part[1] != WITHDRAW]).drop(VERSION, CHANGE)
+        written = [part for part in self.commit.written if part.change != WITHDRAW]
+        return self._scan(written).drop(VERSION, ATTEMPT, CHANGE)
 
     def changes_since(self, version: int) -> DataFrame:
         """The rows added (``copies`` above 0) and withdrawn (below 0) after an earlier version."""
-        parts = [part for part in self.commit.parts if part[0] > version and not self._is_full_copy(part[0])]
-        if version < self.commit.created or any(change == UPSERT for _, change in parts):
+        commits = [self.table.at(later).commit for later in range(version + 1, self.version + 1)]
+        parts = [part for commit in commits if not commit.compacted for part in commit.written]
+        if version < self.commit.created or any(part.change == UPSERT for part in parts):
             raise ValueError(f"{self.table.path} does not record what changed since version {version}")
-        changes = self._scan(parts).drop(VERSION).withColumnRenamed(CHANGE, COPIES)
-        if any(change == WITHDRAW and later > parts[0][0] for later, change in parts):
+        changes = self._scan(parts).drop(VERSION, ATTEMPT).withColumnRenamed(CHANGE, COPIES)
+        # A row that came and went again within the span is no change.
+        if any(part.change == WITHDRAW and part.version > parts[0].version for part in parts):
             columns = changes.drop(COPIES).columns
             changes = changes.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)
         return changes
 
-    def _is_full_copy(self, version: int) -> bool:
-        return version <= self.commit.base and self.table.at(version).commit.base == version
+    def _without_hidden(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
+        key = self.commit.key
+        hidden = self._scan(self.commit.hiding).groupBy(*key).agg(F.max(VERSION).alias(VERSION))
+        same_key = " AND ".join(f"stored.`{column}` <=> hidden.`{column}`" for column in key)
+        hides = F.expr(f"{same_key} AND stored.{VERSION} < hidden.{VERSION}")
+
+        def surviving(stored: DataFrame) -> DataFrame:
+            return skew_join(stored.alias("stored"), hidden.alias("hidden"), hides, "left_anti")
+
+        if not is_whole_table or _size(self.commit.hiding) <= SMALL_WITHDRAWAL_BYTES:
+            return surviving(rows)
+        flagged = KeyFilter(hidden, key).flag(rows, "__at_risk")
+        return flagged.where("NOT __at_risk").union(surviving(flagged.where("__at_risk"))).drop("__at_risk")
 
-    def _reader(self, *folder_columns: str):
+    def _reader(self, folder_columns: Mapping[str, str] | None = None) -> DataFrameReader:
         schema = StructType.fromJson(self.commit.schema)
-        for column in folder_columns:
-            schema.add(column, "integer")
+        for column, kind in (folder_columns or {}).items():
+            schema.add(column, kind)
         return self.table.spark.read.schema(schema)
 
-    def _scan(self, parts: Sequence[tuple[int, int]]) -> DataFrame:
-        folders = [f"{self.table.path}/{VERSION}={version}/{CHANGE}={change}" for version, change in parts]
-        rows = self._reader(VERSION, CHANGE).option("basePath", self.table.path).parquet(*folders)
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        reader = self._reader({VERSION: "integer", ATTEMPT: "string", CHANGE: "integer"})
+        folders = [f"{self.table.path}/{part.folder}" for part in parts]
+        rows = reader.option("basePath", self.table.path).parquet(*folders)
         return rows if folders else rows.where(F.lit(False))
 
 
@@ -212,9 +282,18 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._files = Files(spark, self.root)
 
+    def __contains__(self, name: str) -> bool:
+        return self.table(name).latest() is not None
+
     def table(self, name: str) -> Table:
         return Table(self.spark, self._files, f"{self.root}/{name.replace('.', '/')}")
 
+    def names(self) -> list[str]:
+        """The names of all stored tables."""
+        layers = self._files.names(self.root)
+        found = [f"{layer}.{name}" for layer in layers for name in self._files.names(f"{self.root}/{layer}")]
+        return [name for name in found if name in self]
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
@@ -222,6 +301,11 @@ class Warehouse:
         """Create or replace a table and return its stored rows."""
         return self.table(name).replace(rows).read()
 
+    def create_views(self) -> None:
+        """Let ``spark.sql`` read the present version of each table, as ``layer_name``."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(name.replace(".", "_"))
+
     def checkpoint(self, stream: str) -> str:
         """Where the named stream keeps its progress."""
         return f"{self.root}/checkpoints/{stream}"

@@ -27,7 +27,7 @@ class Batch:
         stored = table.latest()
         last = stored.commit.inputs.get(f"stream.{self.stream}", -1) if stored else -1
         if last > self.number:
-            raise RuntimeError(f"{table.path} is ahead of the checkpoint of stream {self.stream}; restore the checkpoint")
+            raise RuntimeError(f"{table.path} is ahead of stream {self.stream}; restore the stream's checkpoint")
         return last == self.number
 
     def append_once(self, table: Table, rows: DataFrame) -> None:

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.functions.weights import COPIES
+from doseledger.functions.weights import COPIES, count_copies, weighted
 from doseledger.operators.joins import null_safe_join
 from doseledger.operators.key_filter import KeyFilter
 from doseledger.plans import gold
@@ -20,22 +20,40 @@ from doseledger.sources.tables import CHANGE, UPSERT, WITHDRAW, Change, Snapshot
 
 def coverage_changes(stored: Snapshot, events: Change, patients: Change) -> DataFrame:
     """Take out what the affected patients contributed before, and put in what they contribute now."""
-    affected = KeyFilter(events.rows.select("patient_id").union(patients.rows.select("patient_id")), ["patient_id"])
-    before = gold.coverage_counts(events.before.rows(affected), patients.before.rows(affected))
-    after = gold.coverage_counts(events.after.rows(affected), patients.after.rows(affected))
-    counts = adjusted_counts(stored.rows(), gold.COVERAGE_KEY, after, _negated(before, gold.COVERAGE_KEY))
+    moves = gold.coverage_counts(*_affected_patients(events, patients))
+    counts = adjusted_counts(stored.rows(), gold.COVERAGE_KEY, moves)
     return _marked(gold.with_coverage_rates(counts), "total_patients")
 
 
-def milestone_changes(stored: Snapshot, events: Change) -> DataFrame:
+def milestone_changes(stored: Snapshot, events: Change, patients: Change) -> DataFrame:
     """Take the affected children out of their former groups, and put them in their present ones."""
-    affected = KeyFilter(events.rows, ["patient_id"])
-    before = gold.milestone_counts(events.before.rows(affected))
-    after = gold.milestone_counts(events.after.rows(affected))
-    counts = adjusted_counts(stored.rows(), gold.MILESTONE_KEY, after, _negated(before, gold.MILESTONE_KEY))
+    moves = gold.milestone_counts(*_affected_patients(events, patients))
+    counts = adjusted_counts(stored.rows(), gold.MILESTONE_KEY, moves)
     return _marked(gold.with_milestone_rates(counts), "total_children")
 
 
+def _affected_patients(events: Change, patients: Change) -> tuple[DataFrame, DataFrame]:
+    """The totals and the records of the patients that a batch concerns, from one scan of each table.
+
+    Each patient appears under two ids: as they were, with records that count negatively, and as they are now.
+    Counting both gives the amount by which every group moves.
+    """
+    affected = KeyFilter(events.rows.select("patient_id").union(patients.rows.select("patient_id")), ["patient_id"])
+
+    def then_and_now(change: Change) -> DataFrame:
+        earlier = weighted(change.before.rows(affected)).withColumn("sign", F.explode(F.lit([-1, 1])))
+        both = earlier.unionByName(change.rows.withColumn("sign", F.lit(1)))
+        return both.withColumn("patient_id", F.concat_ws(":", "sign", "patient_id"))
+
+    remaining = (
+        then_and_now(events)
+        .groupBy("patient_id", "antigen", "administration_date")
+        .agg(count_copies().alias(COPIES))
+        .where(F.col(COPIES) > 0)
+    )
+    return gold.patient_totals(remaining), then_and_now(patients).withColumn(COPIES, F.col(COPIES) * F.col("sign"))
+
+
 def trend_changes(stored: Snapshot, events: Change) -> DataFrame:
     """Restate the months that late reports and corrections fall in."""
     key, shape = gold.TREND_KEY, gold.trend_events
@@ -43,8 +61,7 @@ def trend_changes(stored: Snapshot, events: Change) -> DataFrame:
         stored.rows(),
         key,
         shape(events.rows).groupBy(*key).agg(*gold.trend_sums()),
-        _distinct_count_steps(events, shape, key, "patient_id", "unique_patients"),
-        _distinct_count_steps(events, shape, key, "provider_id", "active_providers"),
+        _distinct_count_steps(events, shape, key, unique_patients="patient_id", active_providers="provider_id"),
     )
     return _marked(gold.with_trend_rates(counts), "doses_administered")
 
@@ -61,10 +78,11 @@ def performance_changes(stored: Snapshot, events: Change) -> DataFrame:
         stored.rows(affected),
         key,
         shape(events.rows).groupBy(*key).agg(*gold.performance_sums()),
-        _distinct_count_steps(events, shape, key, "patient_id", "unique_patients_served"),
+        _distinct_count_steps(events, shape, key, unique_patients_served="patient_id"),
     )
     ranges = shape(events.after.rows(affected)).groupBy(*key).agg(*gold.performance_range())
-    return _marked(gold.with_performance_rates(null_safe_join(counts, ranges, key, "left")), "total_doses_administered")
+    restated = gold.with_performance_rates(null_safe_join(counts, ranges, key, "left"))
+    return _marked(restated, "total_doses_administered")
 
 
 def quality_changes(stored: Snapshot, patients: Change, doses: Change) -> DataFrame:
@@ -88,21 +106,26 @@ def adjusted_counts(stored: DataFrame, key: Sequence[str], *adjustments: DataFra
 
 
 def _distinct_count_steps(
-    events: Change, shape: Callable[[DataFrame], DataFrame], key: Sequence[str], value: str, name: str
+    events: Change, shape: Callable[[DataFrame], DataFrame], key: Sequence[str], **counted: str
 ) -> DataFrame:
-    """+1 for each value that gains its first event in a group, and -1 for each that loses its last."""
-    pair = [*key, value]
-    changed = shape(events.rows)
-    earlier = events.before.rows(only=lambda rows: KeyFilter(changed, pair)(shape(rows)))
-    support = earlier.select(*pair, F.col(COPIES).alias("before"), COPIES).unionByName(
-        changed.select(*pair, F.lit(0).alias("before"), COPIES)
-    )
-    step = (F.sum(COPIES) > 0).cast("bigint") - (F.sum("before") > 0).cast("bigint")
-    return support.groupBy(*pair).agg(step.alias(name)).drop(value)
+    """+1 for each value that gains its first event in a group, and -1 for each that loses its last.
 
+    ``counted`` names each distinct count and the column that it counts. One scan of the events serves them all.
+    """
+    member = [*key, "figure", "value"]
+    figures = F.create_map(*[part for name, column in counted.items() for part in (F.lit(name), column)])
 
-def _negated(counts: DataFrame, key: Sequence[str]) -> DataFrame:
-    return counts.withColumns({name: -F.col(name) for name in counts.columns if name not in key})
+    def members(rows: DataFrame) -> DataFrame:
+        return shape(rows).select("*", F.explode(figures).alias("figure", "value"))
+
+    changed = members(events.rows)
+    earlier = events.before.rows(only=lambda rows: KeyFilter(changed, member)(members(rows)))
+    support = earlier.select(*member, F.col(COPIES).alias("before"), COPIES).unionByName(
+        changed.select(*member, F.lit(0).alias("before"), COPIES)
+    )
+    step = (F.sum(COPIES) > 0).cast("bigint") - (F.sum("before") > 0).cast("bigint")
+    steps = support.groupBy(*member).agg(*[F.when(F.col("figure") == name, step).alias(name) for name in counted])
+    return steps.drop("figure", "value")
 
 
 def _marked(groups: DataFrame, size: str) -> DataFrame:

@@ -67,10 +67,11 @@ def event_changes(doses: Change, patients: Change, providers: Change) -> DataFra
         .unionByName(standing.select(*columns, F.lit(0).alias(COPIES)))
         .where(F.col("administration_date").isNotNull())
     )
+    named_ids = concerned.select(F.explode(F.array("patient_id", "provider_id")))
 
     def details(records: Change, entity: str, names: dict[str, str]) -> DataFrame:
         key, is_new = f"{entity}_id", f"new_{entity}"
-        earlier = records.before.rows(only=KeyFilter(concerned, [key])).withColumn(is_new, F.lit(False))
+        earlier = records.before.rows(only=_id_filter(named_ids, key)).withColumn(is_new, F.lit(False))
         arrived = records.rows.drop(COPIES).withColumn(is_new, F.lit(True))
         return silver.event_details(earlier.unionByName(arrived), names, key, is_new)
 
@@ -89,10 +90,17 @@ def event_changes(doses: Change, patients: Change, providers: Change) -> DataFra
     return changes.where(F.col(CHANGE).isNotNull())
 
 
+def _id_filter(ids: DataFrame, column: str) -> KeyFilter:
+    """A filter on one column for a mix of patient and provider ids. Spark builds it once for both columns."""
+    return KeyFilter(ids.toDF(column), [column])
+
+
 def _standing_doses_with_new_records(doses: Change, patients: Change, providers: Change) -> DataFrame:
+    new_ids = patients.rows.select("patient_id").union(providers.rows.select("provider_id"))
+
     def may_have_new_record(rows: DataFrame) -> DataFrame:
-        rows = KeyFilter(patients.rows, ["patient_id"]).flag(rows, "by_patient")
-        rows = KeyFilter(providers.rows, ["provider_id"]).flag(rows, "by_provider")
+        rows = _id_filter(new_ids, "patient_id").flag(rows, "by_patient")
+        rows = _id_filter(new_ids, "provider_id").flag(rows, "by_provider")
         return rows.where(F.col("by_patient") | F.col("by_provider"))
 
     withdrawn = doses.rows.where(F.col(COPIES) < 0).select(*silver.DOSE_KEY)
@@ -104,13 +112,14 @@ def dose_upserts(doses: Change) -> DataFrame:
     columns = without_bookkeeping(doses.rows).drop(COPIES).columns
     added, withdrawn = doses.rows.where(F.col(COPIES) > 0), doses.rows.where(F.col(COPIES) < 0)
     previous = withdrawn.select(*silver.DOSE_KEY, F.struct(*columns).alias("previous"))
+    recalled = ("vaccination_id", "provider_id", "nip_funded")
     return (
         null_safe_join(added, previous, silver.DOSE_KEY, "left")
         .where(~F.struct(*columns).eqNullSafe(F.col("previous")))
         .select(
             F.when(F.isnull("previous"), "insert").otherwise("update").alias("change"),
             *columns,
-            *[F.col(f"previous.{name}").alias(f"previous_{name}") for name in ("vaccination_id", "provider_id", "nip_funded")],
+            *[F.col(f"previous.{name}").alias(f"previous_{name}") for name in recalled],
         )
     )
 

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from doseledger.queries.definitions import definition_sql
+from doseledger.queries.definitions import definition_sql, macro_sql
 
 INPUT_TABLES = ("raw_patients", "raw_providers", "raw_vaccinations", "landing_lines")
 
@@ -21,7 +21,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def defined(name: str, data_dir: str) -> pa.Table:
-    return run_sql(definition_sql(name), data_dir)
+    return run_sql(macro_sql() + definition_sql(name), data_dir)
 
 
 def _comparable(value):
