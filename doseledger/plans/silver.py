@@ -62,6 +62,7 @@ _DECIDED_BY_DOSE_KEY = {"patient_id", "antigen", "dose_number", "administration_
 # For cleansed columns without a raw field of the same name, the last raw field they are computed from.
 _LAST_RAW_FIELD = {
     "full_name": "last_name",
+    "provider_full_name": "provider_last_name",
     "dob_parse_failed": "date_of_birth",
     "is_indigenous": "indigenous_status",
     "reporting_lag_days": "reporting_date",

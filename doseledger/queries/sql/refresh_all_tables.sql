@@ -9,3 +9,4 @@ FROM (VALUES
     ('GOLD.DATA_QUALITY_SUMMARY', (SELECT count(*) FROM data_quality_summary)),
     ('GOLD.CHILDHOOD_COVERAGE_MILESTONES', (SELECT count(*) FROM childhood_coverage_milestones))
 ) AS sizes(dt, "rows")
+ORDER BY dt
