@@ -58,14 +58,13 @@ def vaccination_reconciliation(register: Register) -> DataFrame:
 def duplicate_audit(register: Register) -> DataFrame:
     """The doses reported more than once: which report is kept, and whether the versions disagree.
 
-    Most doses are reported once. Counting hashes of the key finds the others, and only those are compared.
+    Versions disagree if their least and greatest values do, so any number of them folds up before the shuffle.
     """
-    reports = silver.dose_reports(register.raw_vaccinations).withColumn("digest", F.xxhash64(*silver.DOSE_KEY))
-    contested = reports.groupBy("digest").count().where(F.col("count") > 1)
-    # Wrapped in a struct, null takes part in min and max as a value of its own.
-    compared = {"provider": F.struct("provider_id"), "funding": F.struct(tidy_code("nip_funded"))}
+    compared = {"provider": F.col("provider_id"), "funding": tidy_code("nip_funded")}
+    # Spelt out like this, null takes part in min and max as a value of its own.
+    compared = {name: F.coalesce(F.concat(F.lit("="), value), F.lit("null")) for name, value in compared.items()}
     per_load = (
-        skew_join(reports, contested, "digest", "left_semi")
+        silver.dose_reports(register.raw_vaccinations)
         .groupBy(*silver.DOSE_KEY, LOADED_AT)
         .agg(
             F.count("*").alias("versions"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.functions.dates import local_time
-from doseledger.functions.weights import COPIES
+from doseledger.functions.weights import COPIES, weighted
 from doseledger.operators.joins import skew_join
 from doseledger.plans import gold, silver
 from doseledger.schemas import FEEDS, LOADED_AT, PATIENT_FEED, Feed
@@ -72,15 +72,18 @@ class Register:
     def doses(self, *columns: str) -> DataFrame:
         return without_bookkeeping(silver.vaccinations(self.raw_vaccinations, columns))
 
+    def dated_doses(self, *columns: str) -> DataFrame:
+        """The ``administration_date`` and the named columns of the doses that have one."""
+        doses = self.doses(*dict.fromkeys(["administration_date", *columns]))
+        return doses.dropna(subset="administration_date")
+
     def attributed_doses(self, *columns: str) -> DataFrame:
         """The dated doses of known providers, with the number of the provider's records in ``copies``.
 
         These are the events that each record of a known patient gets. Reports that reduce them to one row per
         patient read this, and join the patients afterwards.
         """
-        doses = self.doses(*dict.fromkeys(["provider_id", "administration_date", *columns]))
-        known = self.record_counts("provider")
-        attributed = skew_join(doses.dropna(subset="administration_date"), known, "provider_id")
+        attributed = skew_join(self.dated_doses("provider_id", *columns), self.record_counts("provider"), "provider_id")
         return attributed.select(*columns, F.col("provider_records").alias(COPIES))
 
     def record_counts(self, entity: str, details: Sequence[str] = ()) -> DataFrame:
@@ -101,15 +104,16 @@ class Register:
         """The named event columns, with the number of events each row stands for in ``copies``.
 
         Patient and provider records that agree on those columns are counted before the join, so a record that
-        was sent a million times costs one row per dose rather than a million.
+        was sent a million times costs one row per dose rather than a million. If nothing but their ids is asked
+        of the doses, they are counted before the join as well.
         """
-        own = [column for column in columns if column in silver.EVENT_DOSE_COLUMNS]
-        events = silver.join_details(
-            self.doses(*dict.fromkeys(["patient_id", "provider_id", "administration_date", *own])),
-            self.record_counts("patient", columns),
-            self.record_counts("provider", columns),
-        )
-        return events.select(*columns, (F.col("patient_records") * F.col("provider_records")).alias(COPIES))
+        ids = ["patient_id", "provider_id"]
+        facts = [column for column in columns if column in silver.EVENT_DOSE_COLUMNS and column not in ids]
+        doses = self.dated_doses(*ids, *facts)
+        doses = weighted(doses) if facts else doses.groupBy(*ids).agg(F.count("*").alias(COPIES))
+        patients, providers = self.record_counts("patient", columns), self.record_counts("provider", columns)
+        events = silver.join_details(doses, patients, providers)
+        return events.select(*columns, F.expr(f"{COPIES} * patient_records * provider_records AS {COPIES}"))
 
     def patient_totals(self) -> DataFrame:
         """``gold.patient_totals`` of the events, with the doses totalled before they meet the patients."""

@@ -56,8 +56,9 @@ EVENT_PROVIDER_COLUMNS = {
 }
 EVENT_COLUMNS = (*EVENT_DOSE_COLUMNS, *EVENT_PATIENT_COLUMNS, *EVENT_PROVIDER_COLUMNS)
 
-# Cleansed columns that the dose key alone decides, whichever report wins.
-_DECIDED_BY_DOSE_KEY = {"patient_id", "antigen", "dose_number", "administration_date", "admin_date_parse_failed"}
+# Raw fields on which the versions of one record cannot differ, and the cleansed columns that a dose key decides.
+_SAME_IN_ALL_VERSIONS = {"patient_id", "antigen", "dose_number"}
+_DECIDED_BY_DOSE_KEY = {*_SAME_IN_ALL_VERSIONS, "administration_date", "admin_date_parse_failed"}
 
 # For cleansed columns without a raw field of the same name, the last raw field they are computed from.
 _LAST_RAW_FIELD = {
@@ -156,7 +157,7 @@ def precedence(feed: Feed, deciding: Sequence[str] = ()) -> list[Column]:
     if deciding:
         used = {_LAST_RAW_FIELD.get(column, column) for column in deciding} - {LOADED_AT}
         fields = fields[: max((fields.index(field) + 1 for field in used), default=0)]
-    return [F.desc(LOADED_AT), *[F.asc_nulls_last(field) for field in fields]]
+    return [F.desc(LOADED_AT), *[F.asc_nulls_last(field) for field in fields if field not in _SAME_IN_ALL_VERSIONS]]
 
 
 def patient_records(raw_patients: DataFrame) -> DataFrame:
@@ -218,19 +219,18 @@ def event_details(records: DataFrame, names: Mapping[str, str], *kept: str) -> D
 
 
 def join_details(doses: DataFrame, patient_details: DataFrame, provider_details: DataFrame) -> DataFrame:
-    """Every combination of a dated dose with a row of its provider and a row of its patient.
+    """Every combination of a dose with a row of its provider and a row of its patient.
 
     Both sides grow with the register, so neither is forced into a broadcast. Patients come last because most
     reports go on to group by patient.
     """
-    dated = doses.where(F.col("administration_date").isNotNull())
-    return skew_join(skew_join(dated, provider_details, "provider_id"), patient_details, "patient_id")
+    return skew_join(skew_join(doses, provider_details, "provider_id"), patient_details, "patient_id")
 
 
 def vaccination_events(doses: DataFrame, patient_rows: DataFrame, provider_rows: DataFrame) -> DataFrame:
-    """The fact table. A dose without a known patient or provider gives no row; a repeated id gives several."""
+    """The fact table. A dose without a date, patient or provider gives no row; a repeated id gives several."""
     events = join_details(
-        doses,
+        doses.where(F.col("administration_date").isNotNull()),
         event_details(patient_rows, EVENT_PATIENT_COLUMNS, "patient_id"),
         event_details(provider_rows, EVENT_PROVIDER_COLUMNS, "provider_id"),
     )

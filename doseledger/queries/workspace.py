@@ -15,8 +15,10 @@ from doseledger.sources.tables import Warehouse
 YEAR_START = date(2025, 1, 1)
 YEAR_END = date(2025, 12, 31)
 
-# Streams get their input in this many waves, and are stopped and resumed in between.
+# Streams get their input in waves, and are stopped and resumed in between. Landed files come in equal waves. Raw
+# rows come the way a new job meets them: a large backlog, then smaller deliveries.
 WAVES = 3
+REPLAY_SHARES = (8, 1, 1)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

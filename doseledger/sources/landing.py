@@ -55,6 +55,7 @@ def file_blocks(positioned: DataFrame, receipts: DataFrame | None = None) -> Dat
     blocks = blocks.select(
         "file_path",
         "file_block_start",
+        "lines",
         (F.sum("lines").over(so_far) - F.col("lines") - F.col("first_position") + 1).alias("to_line_no"),
         F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))").alias("stored_name"),
         F.expr(in_utc).alias("modified_at"),

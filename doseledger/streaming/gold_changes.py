@@ -20,23 +20,23 @@ from doseledger.sources.tables import CHANGE, UPSERT, WITHDRAW, Change, Snapshot
 
 def coverage_changes(stored: Snapshot, events: Change, patients: Change) -> DataFrame:
     """Take out what the affected patients contributed before, and put in what they contribute now."""
-    moves = gold.coverage_counts(*_affected_patients(events, patients))
+    moves = gold.coverage_counts(*_affected_patients(events, patients, with_days=False))
     counts = adjusted_counts(stored.rows(), gold.COVERAGE_KEY, moves)
     return _marked(gold.with_coverage_rates(counts), "total_patients")
 
 
 def milestone_changes(stored: Snapshot, events: Change, patients: Change) -> DataFrame:
     """Take the affected children out of their former groups, and put them in their present ones."""
-    moves = gold.milestone_counts(*_affected_patients(events, patients))
+    moves = gold.milestone_counts(*_affected_patients(events, patients, with_days=True))
     counts = adjusted_counts(stored.rows(), gold.MILESTONE_KEY, moves)
     return _marked(gold.with_milestone_rates(counts), "total_children")
 
 
-def _affected_patients(events: Change, patients: Change) -> tuple[DataFrame, DataFrame]:
+def _affected_patients(events: Change, patients: Change, *, with_days: bool) -> tuple[DataFrame, DataFrame]:
     """The totals and the records of the patients that a batch concerns, from one scan of each table.
 
     Each patient appears under two ids: as they were, with records that count negatively, and as they are now.
-    Counting both gives the amount by which every group moves.
+    Counting both gives the amount by which every group moves. Leaving out the days of doses saves a shuffle.
     """
     affected = KeyFilter(events.rows.select("patient_id").union(patients.rows.select("patient_id")), ["patient_id"])
 
@@ -45,9 +45,10 @@ def _affected_patients(events: Change, patients: Change) -> tuple[DataFrame, Dat
         both = earlier.unionByName(change.rows.withColumn("sign", F.lit(1)))
         return both.withColumn("patient_id", F.concat_ws(":", "sign", "patient_id"))
 
+    day = F.col("administration_date") if with_days else F.lit(None).cast("date")
     remaining = (
         then_and_now(events)
-        .groupBy("patient_id", "antigen", "administration_date")
+        .groupBy("patient_id", "antigen", day.alias("administration_date"))
         .agg(count_copies().alias(COPIES))
         .where(F.col(COPIES) > 0)
     )

@@ -17,6 +17,9 @@ from doseledger.streaming.batches import Batch, start_stream
 # Bounds what one batch holds and how much work a stop can cost.
 FILES_PER_BATCH = 50_000
 
+# One task reads a compressed file. If it has more lines than this and dominates the batch, others help parse them.
+FEW_LINES = 100_000
+
 
 def create_raw_tables(warehouse: Warehouse) -> None:
     """Create, empty, whichever raw tables do not exist yet."""
@@ -63,8 +66,13 @@ def _load_files(warehouse: Warehouse, batch: Batch, receipts: DataFrame | None)
     scanned = landing.with_scan_position(batch.rows).persist()
     blocks = landing.file_blocks(scanned, receipts).persist()
     try:
-        present = blocks.agg(*[F.bool_or(landing.belongs_to(feed)).alias(feed.name) for feed in FEEDS]).first()
+        feeds = [F.bool_or(landing.belongs_to(feed)).alias(feed.name) for feed in FEEDS]
+        fair_share = F.sum("lines") / warehouse.spark.sparkContext.defaultParallelism
+        lopsided = F.max("lines") > F.greatest(2 * fair_share, F.lit(FEW_LINES))
+        present = blocks.agg(*feeds, lopsided.alias("long_file")).first()
         body = landing.number_lines(scanned, blocks).where(F.col("line_no") > 1)
+        if present.long_file:
+            body = body.hint("rebalance")
         outputs = {feed.table: landing.feed_rows(body, feed) for feed in FEEDS if present[feed.name]}
         outputs[REJECTED_LINES] = landing.unreadable(body)
         map_concurrently(warehouse.spark, lambda name: batch.append_once(warehouse.table(name), outputs[name]), outputs)

@@ -2,6 +2,7 @@
 
 import os
 from datetime import UTC, datetime
+from uuid import uuid4
 
 import pytest
 from hypothesis import example, given
@@ -13,7 +14,7 @@ from doseledger.session import new_run_folder
 from doseledger.sources.archive import RestoredLanding, read_archive
 from doseledger.sources.exports import export_feed, read_export
 from doseledger.sources.landing import file_report, read_lines
-from doseledger.streaming.ingest import load_landing, start_landing_stream
+from doseledger.streaming.ingest import FEW_LINES, load_landing, start_landing_stream
 from tests.compare import assert_same, defined, rows_of
 from tests.records import land, register
 
@@ -81,6 +82,15 @@ def test_a_file_read_by_many_tasks_loses_one_header_and_keeps_its_line_numbers(s
     assert rows_of(warehouse.read(REJECTED_LINES).select("line_no", "line")) == [(700, '"P700')]
 
 
+def test_a_long_compressed_file_is_parsed_by_several_tasks(spark, warehouse, landing):
+    lines = FEW_LINES + 1000
+    land(landing, "patients.csv.gz", "".join(f"P{number},{uuid4()}\n" for number in range(lines)))
+    load_landing(warehouse, str(landing))
+    stored = warehouse.read(PATIENT_FEED.table)
+    assert sorted(rows_of(stored.select("patient_id"))) == sorted((f"P{number}",) for number in range(1, lines))
+    assert len(stored.inputFiles()) > 1 or spark.sparkContext.defaultParallelism <= 2
+
+
 def test_long_archived_files_are_restored_in_pieces_that_load_alike(spark, warehouse, awkward, tmp_path):
     lines = read_archive(spark, awkward)
     delivery = RestoredLanding.from_lines(lines, str(tmp_path / "delivery"), lines_per_piece=40).land_all()

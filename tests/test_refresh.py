@@ -1,19 +1,22 @@
 """Maintained tables equal their definitions after every delivery, stop and restart."""
 
 from collections import Counter
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from doseledger import Warehouse, schemas
+from doseledger import Register, Warehouse, schemas
 from doseledger.jobs import deploy, housekeeping, monitor
 from doseledger.jobs.publish import ANTIGEN_MATRIX, publish_dashboard
 from doseledger.jobs.refresh import DERIVATIONS, is_up_to_date, refresh
 from doseledger.queries import operations
 from doseledger.queries.dashboard import SELECTED_STATES, SELECTED_STATUS
 from doseledger.session import map_concurrently
+from doseledger.streaming.ingest import inbox_folder
+from doseledger.streaming.replay import replay_in_waves
 from tests.compare import assert_same, defined, rows_of
 from tests.records import ANTIGENS, dose, land_delivery, load_time, patient, provider, register, write_tables
 
@@ -22,11 +25,13 @@ DEFINITIONS = {name: name.partition(".")[2] for name in schemas.DERIVED_TABLES}
 }
 
 
+@dataclass
 class Deliveries:
     """Appends rows to a warehouse, and keeps them to compare its tables with their definitions."""
 
-    def __init__(self, warehouse: Warehouse, folder: Path):
-        self.warehouse, self.folder, self.rows = warehouse, folder, ([], [], [])
+    warehouse: Warehouse
+    folder: Path
+    rows: list[list[dict]]
 
     def load(self, patients=(), providers=(), doses=()) -> None:
         deploy.import_history(self.warehouse, register(self.warehouse.spark, patients, providers, doses))
@@ -44,7 +49,7 @@ class Deliveries:
 
 @pytest.fixture
 def deliveries(warehouse, tmp_path) -> Deliveries:
-    return Deliveries(warehouse, tmp_path)
+    return Deliveries(warehouse, tmp_path, [[], [], []])
 
 
 def versions(warehouse: Warehouse) -> dict[str, int]:
@@ -81,6 +86,17 @@ def test_corrections_and_late_records_reach_every_table(warehouse, deliveries):
     assert actions == {"FULL": 9, "INCREMENTAL": 18, "NO_DATA": 9}
 
 
+def test_every_table_equals_its_definition_after_each_of_several_equal_waves(spark, warehouse, awkward, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for _ in replay_in_waves(Register.from_folder(spark, awkward), inbox, schemas.FEEDS, shares=(1, 1, 1, 1)):
+        deploy.follow_inbox(warehouse, inbox).awaitTermination()
+        so_far = [pq.read_table(inbox_folder(inbox, feed)).to_pylist() for feed in schemas.FEEDS]
+        Deliveries(warehouse, tmp_path, so_far).assert_reflected()
+    settled = versions(warehouse)
+    deploy.follow_inbox(warehouse, inbox).awaitTermination()
+    assert versions(warehouse) == settled
+
+
 def test_a_failed_refresh_is_reported_and_the_next_catches_up(warehouse, deliveries, monkeypatch):
     def fail(*changes):
         raise OSError("the disk is full")
