@@ -60,6 +60,38 @@ def coverage_by_state_age(
     )
 
 
+def equity_gap(by_state_age: DataFrame) -> DataFrame:
+    """Indigenous coverage minus that of other patients, in each state that has both, plain and adjusted for age.
+
+    Children receive more antigens than adults, so a younger population can hide a gap. The adjusted gap is the
+    Mantel-Haenszel mean of the gaps within age bands, and null if no band holds both groups.
+    """
+    sides = (
+        by_state_age.dropna()
+        .withColumn("side", F.when(F.col("is_indigenous"), "indigenous").otherwise("other"))
+        .groupBy("state", "age_group")
+        .pivot("side", ["indigenous", "other"])
+        .agg(F.sum("total_patients").alias("patients"), F.sum("covered").alias("covered"))
+    )
+    gap = F.expr("100 * (indigenous_covered / indigenous_patients - other_covered / other_patients)")
+    weight = F.expr("1 / (1 / indigenous_patients + 1 / other_patients)")
+    adjusted = (F.sum(gap * weight) / F.sum(weight)).cast("decimal(18,9)")
+    indigenous_pct = percentage(F.sum("indigenous_covered"), F.sum("indigenous_patients"))
+    other_pct = percentage(F.sum("other_covered"), F.sum("other_patients"))
+    return (
+        sides.groupBy("state")
+        .agg(
+            F.sum("indigenous_patients").alias("indigenous_patients"),
+            F.sum("other_patients").alias("other_patients"),
+            indigenous_pct.alias("indigenous_pct"),
+            other_pct.alias("other_pct"),
+            point_difference(indigenous_pct, other_pct).alias("gap_pct"),
+            F.round(adjusted, 2).cast("double").alias("age_adjusted_gap_pct"),
+        )
+        .dropna(subset="gap_pct")
+    )
+
+
 def cohort_milestone_coverage(
     patients: DataFrame,
     events: DataFrame,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doseledger.plans import audits, sketches
+from doseledger.plans import audits, feedback, sketches
 from doseledger.plans.register import Register
 from doseledger.queries.workspace import new_warehouse
 
@@ -18,6 +18,21 @@ def unmatched_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_warehouse(spark).store("quarantine.unmatched_vaccinations", unmatched)
 
 
+def unmatched_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown ids that a change of case or spacing would match, with the number of doses that each affects."""
+    return feedback.id_repairs(Register.from_folder(spark, data_dir))
+
+
+def unreadable_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats behind the date failures, so that senders can be told what to change."""
+    return feedback.unreadable_date_formats(Register.from_folder(spark, data_dir))
+
+
+def load_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing ids and unreadable dates per day of loading, with an alert on days far worse than usual."""
+    return feedback.load_quality(Register.from_folder(spark, data_dir))
+
+
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The doses reported more than once, the report kept, and whether provider or funding differ between them."""
     return audits.duplicate_audit(Register.from_folder(spark, data_dir))

@@ -21,6 +21,11 @@ def coverage_by_state_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.coverage_by_state_age(patients, doses, YEAR_END)
 
 
+def coverage_equity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's gap between Indigenous and other patients' coverage, also with their different ages taken out."""
+    return coverage.equity_gap(coverage_by_state_age(spark, data_dir))
+
+
 def cohort_milestone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Milestone coverage by birth year, counting only doses given in time and all children in the base."""
     return coverage.cohort_milestone_coverage(*_patients_and_doses(spark, data_dir, "date_of_birth"), YEAR_END)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doseledger.models import forecast, lapse, late_reports, linkage, segments
+from doseledger.models import forecast, lapse, late_reports, linkage, nowcast, segments
+from doseledger.plans import activity
 from doseledger.plans.register import Register
 from doseledger.queries.workspace import YEAR_START
 
@@ -26,6 +27,12 @@ def monthly_dose_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.monthly_dose_forecast(Register.from_folder(spark, data_dir).trends(), YEAR_START)
 
 
+def monthly_dose_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent months' doses as known when the year began, corrected for reports still to come, and as they ended up."""
+    triangle = activity.reporting_delay_triangle(Register.from_folder(spark, data_dir).raw_vaccinations)
+    return nowcast.monthly_dose_nowcast(triangle, YEAR_START)
+
+
 def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """All providers sorted into five groups of similar volume, lateness and funding."""
     return segments.provider_segments(Register.from_folder(spark, data_dir).performance())

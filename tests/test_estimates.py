@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from doseledger import Register
 from doseledger.cli import ready_made_queries
-from doseledger.models import forecast, lapse, late_reports, linkage
+from doseledger.models import forecast, lapse, late_reports, linkage, nowcast
 from doseledger.plans import sketches
 from doseledger.queries import activity, predictions
 from doseledger.queries.definitions import defined_queries
@@ -102,6 +102,19 @@ def test_the_forecast_beats_last_years_average_without_seeing_the_year(spark, me
     assert_same(blind.drop("actual_doses"), result.drop_columns("actual_doses"))
 
 
+def test_the_nowcast_comes_closer_than_the_known_doses_without_seeing_later_loads(spark, medium_sample):
+    result = predictions.monthly_dose_nowcast(spark, medium_sample).toArrow()
+    table = result.to_pandas()
+    errors = table[["known_doses", "estimated_doses"]].sub(table.eventual_doses, axis=0).abs().sum()
+    assert len(table) == 11
+    assert errors.estimated_doses <= errors.known_doses / 2
+
+    triangle = spark.createDataFrame(defined("reporting_delay_triangle", medium_sample))
+    known = triangle.where(F.expr("add_months(month, delay_months)") <= F.lit(YEAR_START))
+    blind = nowcast.monthly_dose_nowcast(known, YEAR_START)
+    assert_same(blind.drop("eventual_doses"), result.drop_columns("eventual_doses"))
+
+
 def test_segments_are_tight_and_providers_sit_in_the_nearest(spark, medium_sample):
     table = predictions.provider_segments(spark, medium_sample).toArrow().to_pandas()
     features = table[["log_doses", "late_share", "nip_funded_pct"]]

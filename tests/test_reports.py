@@ -6,7 +6,7 @@ from itertools import groupby, pairwise
 import pytest
 
 from doseledger import Register
-from doseledger.plans import audits, dashboard, histories, identity, recall
+from doseledger.plans import audits, coverage, dashboard, feedback, histories, identity, recall
 from tests.compare import defined, rows_of
 from tests.records import dose, frame, load_time, patient, provider, register
 
@@ -16,15 +16,15 @@ COVERAGE = (
 
 
 def test_the_coverage_page_rounds_halves_to_even_and_survives_an_empty_selection(spark):
-    coverage = frame(spark, COVERAGE, [("NT", False, 800, 1, 0.13), ("WA", False, 200, 199, 99.5)])
-    assert sorted(rows_of(dashboard.national_coverage(dashboard.coverage_state_summary(coverage)))) == [
+    table = frame(spark, COVERAGE, [("NT", False, 800, 1, 0.13), ("WA", False, 200, 199, 99.5)])
+    assert sorted(rows_of(dashboard.national_coverage(dashboard.coverage_state_summary(table)))) == [
         ("All", 20.0, -75.0, "WA", 99.5, "NT", 0.12),
         ("Indigenous only", 0.0, -95.0, None, None, None, None),
         ("Non-indigenous only", 20.0, -75.0, "WA", 99.5, "NT", 0.12),
     ]
-    assert dashboard.coverage_detail(coverage, states=[]).isEmpty()
+    assert dashboard.coverage_detail(table, states=[]).isEmpty()
     with pytest.raises(ValueError, match="status must be"):
-        dashboard.coverage_detail(coverage, status="Everyone")
+        dashboard.coverage_detail(table, status="Everyone")
 
 
 def test_monthly_figures_treat_every_trend_group_alike(spark):
@@ -48,6 +48,33 @@ def test_every_report_meets_exactly_one_fate(spark):
     assert rows_of(fates) == [(load_time(0), 6, 1, 1, 1, 1, 1, 1, 2)]
 
 
+def test_an_id_is_repaired_only_if_one_known_id_fits(spark):
+    doses = [dose(patient_id=name, provider_id="d1") for name in (" p1", "P2 ", "P9")]
+    rows = register(spark, [patient(), patient(), patient("P2"), patient("p2")], [provider()], doses)
+    assert sorted(rows_of(feedback.id_repairs(rows))) == [("patient", " p1", "P1", 1), ("provider", "d1", "D1", 3)]
+
+
+def test_a_sender_that_changes_its_date_format_raises_one_alert(spark):
+    failures_per_load = [2, 3, 30, 2]
+    records = [
+        patient(load=load, date_of_birth="15/03/2019" if number < failures else "2019-03-15")
+        for load, failures in enumerate(failures_per_load)
+        for number in range(100)
+    ]
+    rows = register(spark, records)
+    alerts = feedback.load_quality(rows).where("is_alert").drop("table_name", "is_alert")
+    assert rows_of(alerts) == [("date_of_birth", load_time(2).date(), 100, 30, 30.0, 2.5)]
+    formats = feedback.unreadable_date_formats(rows)
+    assert rows_of(formats) == [("date_of_birth", "99/99/9999", 37, load_time(0), load_time(3))]
+
+
+def test_adjusting_for_age_shows_a_gap_that_a_younger_population_hides(spark):
+    cells = [("Child", True, 90, 72), ("Child", False, 10, 9), ("Adult", True, 10, 1), ("Adult", False, 90, 18)]
+    schema = "state string, age_group string, is_indigenous boolean, total_patients long, covered long"
+    gaps = coverage.equity_gap(frame(spark, schema, [("NT", *cell) for cell in cells]))
+    assert rows_of(gaps) == [("NT", 100, 100, 73.0, 27.0, 46.0, -10.0)]
+
+
 def test_a_run_of_near_duplicates_ends_after_a_gap_of_four_days(spark):
     doses = [dose(given=f"2024-01-{day}") for day in (1, 4, 7, 11, 20)] + [dose(given="2024-01-20", antigen="mmr")]
     runs = audits.near_duplicate_doses(register(spark, doses=doses)).select("first_date", "last_date", "doses")
