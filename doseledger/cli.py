@@ -14,6 +14,7 @@ from doseledger.jobs import deploy, housekeeping, monitor, publish, refresh
 from doseledger.plans.dashboard import STATUS_FILTERS
 from doseledger.schemas import DERIVED_TABLES, FEEDS
 from doseledger.session import session_builder
+from doseledger.sources.landing import file_report, read_lines
 from doseledger.sources.tables import Warehouse
 from doseledger.streaming.ingest import load_landing
 
@@ -58,6 +59,9 @@ def _attach(warehouse: Warehouse, options: Options) -> None:
 
 def _load(warehouse: Warehouse, options: Options) -> None:
     """append newly landed files to the raw tables"""
+    if options.dry_run:
+        _show(file_report(read_lines(warehouse.spark, options.landing)).orderBy("file_name"), options)
+        return
     load_landing(warehouse, options.landing)
     _show(monitor.row_counts({feed.table: warehouse.read(feed.table) for feed in FEEDS}, "table", "rows"), options)
 
@@ -75,7 +79,7 @@ def _follow(warehouse: Warehouse, options: Options) -> None:
 
 
 def _publish(warehouse: Warehouse, options: Options) -> None:
-    """refresh, then write the data sets behind the dashboard"""
+    """write the data sets behind the dashboard, from the last complete refresh"""
     _show(publish.publish_dashboard(warehouse, options.state, options.status), options)
 
 
@@ -125,7 +129,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_deploy, "landing")
     command(_attach, "history")
-    command(_load, "landing")
+    loading = command(_load, "landing")
+    loading.add_argument("--dry-run", action="store_true", help="only report what each file in the folder would give")
     refreshing = command(_refresh)
     refreshing.add_argument("--table", action="append", choices=refresh.DERIVATIONS, metavar="LAYER.NAME")
     refreshing.add_argument("--full", action="store_true", help="rebuild instead of applying changes")
@@ -145,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, in the active session if there is one, and return its exit status."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     found_problem = options.run(Warehouse(spark, options.warehouse), options)

@@ -19,6 +19,7 @@ def local_time(moment: datetime) -> Column:
 
 
 def month_start(day: Column | str) -> Column:
+    """The first day of the month, as a date."""
     return F.trunc(day, "month")
 
 

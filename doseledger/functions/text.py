@@ -19,14 +19,17 @@ def title_case(text: Column) -> Column:
 
 
 def tidy_name(text: Column | str) -> Column:
+    """Trimmed and in title case."""
     return title_case(F.trim(text))
 
 
 def tidy_code(text: Column | str) -> Column:
+    """Trimmed and in upper case."""
     return F.upper(F.trim(text))
 
 
 def blank_to_null(text: Column | str) -> Column:
+    """Trimmed; null if nothing is left."""
     return F.nullif(F.trim(text), F.lit(""))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from doseledger import schemas as tables
 from doseledger.jobs.monitor import row_counts
-from doseledger.jobs.refresh import refresh
+from doseledger.jobs.refresh import last_complete_state
 from doseledger.plans import dashboard
 from doseledger.session import map_concurrently
 from doseledger.sources.tables import Warehouse
@@ -20,12 +20,14 @@ def publish_antigen_matrix(warehouse: Warehouse, trends: DataFrame) -> DataFrame
 
 
 def publish_dashboard(warehouse: Warehouse, states: Sequence[str] | None = None, status: str = "All") -> DataFrame:
-    """Refresh, then replace every ``dashboard.<report>`` table. Returns ``report`` and ``row_count``.
+    """Replace every ``dashboard.<report>`` table from the last complete refresh. Returns ``report`` and ``row_count``.
 
     ``states`` and ``status`` are the selection shown in the coverage detail. Each data set records the table
     versions it was made from, so a reader can tell whether two belong to the same publication.
     """
-    state = refresh(warehouse)
+    state = last_complete_state(warehouse)
+    if not state:
+        raise FileNotFoundError(f"the tables in {warehouse.root} have never all been refreshed")
     stored = {name: snapshot.read() for name, snapshot in state.items()}
     events, coverage, trends = stored[tables.EVENTS], stored[tables.COVERAGE], stored[tables.TRENDS]
     counted = (tables.PATIENTS, tables.PROVIDERS, tables.VACCINATIONS, tables.VACCINATION_FEED.table)

@@ -5,7 +5,7 @@ applies what changed since if they are not, and builds it in full only the first
 replaced. A stopped refresh therefore needs no repair: run it again.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -99,14 +99,24 @@ def with_upstream(names: Sequence[str]) -> set[str]:
 
 
 def feeds_behind(names: Sequence[str]) -> list[tables.Feed]:
+    """The feeds that the named tables are made from."""
     return [feed for feed in tables.FEEDS if feed.table in with_upstream(names)]
 
 
-def is_up_to_date(warehouse: Warehouse, names: Sequence[str] = tables.DERIVED_TABLES) -> bool:
-    latest = {name: warehouse.table(name).latest() for name in with_upstream(names)}
-    return all(latest.values()) and all(
-        latest[name].commit.inputs == _input_versions(name, latest) for name in latest if name in DERIVATIONS
-    )
+def last_complete_state(warehouse: Warehouse) -> dict[str, Snapshot]:
+    """The twelve tables as the last refresh of all of them left them; empty if there was none.
+
+    Readers use this to see tables that agree with each other while another job is refreshing them.
+    """
+    log = warehouse.table(tables.REFRESH_LOG).latest()
+    return {name: warehouse.table(name).at(version) for name, version in log.commit.inputs.items()} if log else {}
+
+
+def is_up_to_date(warehouse: Warehouse) -> bool:
+    """Whether nothing was loaded since the last refresh of all tables."""
+    state = last_complete_state(warehouse)
+    raw = [state.get(feed.table) for feed in tables.FEEDS]
+    return all(snapshot and snapshot.version == snapshot.table.current().version for snapshot in raw)
 
 
 def refresh(
@@ -149,16 +159,18 @@ def refresh_in_stages(
             yield dict(state)
     finally:
         outcomes = warehouse.spark.createDataFrame(pa.Table.from_pylist(log, _LOG_SCHEMA))
-        warehouse.table(tables.REFRESH_LOG).append(outcomes.coalesce(1))
+        everything = with_upstream(tables.DERIVED_TABLES)
+        completed = _versions(everything, state) if everything <= state.keys() else None
+        warehouse.table(tables.REFRESH_LOG).append(outcomes.coalesce(1), completed)
 
 
-def _input_versions(name: str, state: dict[str, Snapshot]) -> dict[str, int]:
-    return {source: state[source].version for source in DERIVATIONS[name].reads}
+def _versions(names: Iterable[str], state: dict[str, Snapshot]) -> dict[str, int]:
+    return {name: state[name].version for name in names}
 
 
 def _refresh_table(warehouse: Warehouse, name: str, state: dict[str, Snapshot], full: bool) -> tuple[str, Snapshot]:
     derivation, table = DERIVATIONS[name], warehouse.table(name)
-    stored, versions = table.latest(), _input_versions(name, state)
+    stored, versions = table.latest(), _versions(derivation.reads, state)
     reflected = stored.commit.inputs if stored and not full else {}
     if reflected == versions:
         return "NO_DATA", stored
@@ -166,4 +178,4 @@ def _refresh_table(warehouse: Warehouse, name: str, state: dict[str, Snapshot],
         return "FULL", table.replace(derivation.build(*[state[source].rows() for source in derivation.reads]), versions)
     changes = [Change(warehouse.table(source).at(reflected[source]), state[source]) for source in derivation.reads]
     rows = derivation.update(stored, *changes) if derivation.adjusts_itself else derivation.update(*changes)
-    return "INCREMENTAL", table.merge(rows, derivation.key, versions)
+    return "INCREMENTAL", table.merge(stored, rows, derivation.key, versions)

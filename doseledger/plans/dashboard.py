@@ -36,14 +36,17 @@ def _largest_first(events: DataFrame, groups: dict[str, Column], count: str) ->
 
 
 def vaccinations_by_state(events: DataFrame) -> DataFrame:
+    """Events per patient state, largest first. An unknown state is a group."""
     return _largest_first(events, {"state": F.col("patient_state")}, "vaccinations")
 
 
 def vaccinations_by_age_group(events: DataFrame) -> DataFrame:
+    """Events per age band on the day of the dose, largest first."""
     return _largest_first(events, {"age_group": age_band("patient_dob", "administration_date")}, "vaccinations")
 
 
 def top_vaccines(events: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` pairs of antigen and brand with the most doses."""
     return _largest_first(events, {name: F.col(name) for name in ("antigen", "vaccine_brand")}, "doses").limit(count)
 
 
@@ -103,6 +106,7 @@ def national_coverage(state_summary: DataFrame, target: float = COVERAGE_TARGET_
 
 
 def trend_detail(trends: DataFrame) -> DataFrame:
+    """The trends in month order, with the lag rounded to one place."""
     lag = F.round("avg_reporting_lag_days", 1).alias("avg_lag_days")
     return trends.select(*TREND_KEY, "doses_administered", "unique_patients", "active_providers", lag).orderBy("month")
 
@@ -118,6 +122,7 @@ def _mean_of_rounded(name: str) -> Column:
 
 
 def monthly_doses(trends: DataFrame) -> DataFrame:
+    """Doses per month. Months without any are absent."""
     return _per_month(trends, F.sum("doses_administered").alias("doses_administered"))
 
 
@@ -175,12 +180,15 @@ def _per_provider_type(leaderboard: DataFrame, figure: Column) -> DataFrame:
 
 
 def doses_by_provider_type(leaderboard: DataFrame) -> DataFrame:
+    """The listed providers' doses per known provider type."""
     return _per_provider_type(leaderboard, F.sum("total_doses_administered").alias("total_doses_administered"))
 
 
 def funded_rate_by_provider_type(leaderboard: DataFrame) -> DataFrame:
+    """The unweighted mean of the listed providers' funded shares per known provider type."""
     return _per_provider_type(leaderboard, _mean_of_rounded("nip_funded_pct"))
 
 
 def quality_kpis(quality: DataFrame) -> DataFrame:
+    """The headline columns of the data quality summary."""
     return quality.select("source_table", "total_records", "date_parse_failures", "date_failure_pct")

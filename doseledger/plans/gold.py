@@ -83,6 +83,7 @@ def coverage_counts(
 
 
 def with_coverage_rates(counts: DataFrame) -> DataFrame:
+    """The coverage table from its counts."""
     return counts.withColumns(
         {
             "coverage_rate_pct": percentage("patients_3plus_antigens", "total_patients"),
@@ -127,6 +128,7 @@ def trend_sums() -> list[Column]:
 
 
 def with_trend_rates(counts: DataFrame) -> DataFrame:
+    """The trend table from its counts. The sums behind the mean lag stay, for the next refresh to adjust."""
     return counts.select(
         *TREND_KEY, "doses_administered", "unique_patients", "active_providers", _mean_lag(), "__lag_days", "__lags"
     )
@@ -139,8 +141,9 @@ def provider_performance(events: DataFrame, late_after: int = targets.LATE_AFTER
         .groupBy(*PERFORMANCE_KEY)
         .agg(
             *performance_sums(late_after),
-            *performance_range(),
+            *active_period(),
             F.count_distinct("patient_id").alias("unique_patients_served"),
+            F.count_distinct("antigen").alias("distinct_vaccines_given"),
         )
     )
     return with_performance_rates(counts)
@@ -161,16 +164,16 @@ def performance_sums(late_after: int = targets.LATE_AFTER_DAYS) -> list[Column]:
     ]
 
 
-def performance_range() -> list[Column]:
-    """Which antigens and which days a provider's events span."""
+def active_period() -> list[Column]:
+    """The days of a provider's first and last event."""
     return [
-        F.count_distinct("antigen").alias("distinct_vaccines_given"),
         F.min("administration_date").alias("first_vaccination_date"),
         F.max("administration_date").alias("last_vaccination_date"),
     ]
 
 
 def with_performance_rates(counts: DataFrame) -> DataFrame:
+    """The provider table from its counts. The sums behind its rates stay, for the next refresh to adjust."""
     return counts.select(
         *PERFORMANCE_KEY,
         "total_doses_administered",
@@ -211,6 +214,7 @@ def quality_counts(patients: DataFrame, doses: DataFrame) -> DataFrame:
 
 
 def with_quality_rates(counts: DataFrame) -> DataFrame:
+    """The quality table from its counts."""
     return counts.withColumn("date_failure_pct", percentage("date_parse_failures", "total_records"))
 
 
@@ -246,6 +250,7 @@ def milestone_counts(totals: DataFrame, patients: DataFrame, antigens: int = tar
 
 
 def with_milestone_rates(counts: DataFrame, target: float = targets.COVERAGE_TARGET_PCT) -> DataFrame:
+    """The milestone table from its counts. The gap is taken from the rounded rate."""
     rate, goal = percentage("fully_immunised", "total_children"), F.lit(float(target))
     return counts.withColumns(
         {"coverage_rate_pct": rate, "target_rate_pct": goal, "gap_to_target_pct": point_difference(rate, goal)}

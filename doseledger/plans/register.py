@@ -19,6 +19,7 @@ from doseledger.sources.tables import Warehouse, without_bookkeeping
 
 
 def raw_path(folder: str, feed: Feed) -> str:
+    """Where a folder of plain Parquet tables keeps a feed's raw rows."""
     return f"{folder.rstrip('/')}/{feed.raw_name}.parquet"
 
 
@@ -40,6 +41,7 @@ class Register:
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Register:
+        """Read the raw tables as they are now; later loads do not affect the result."""
         return cls(*[warehouse.read(feed.table) for feed in FEEDS])
 
     def raw(self, feed: Feed) -> DataFrame:
@@ -54,22 +56,28 @@ class Register:
         return Register(*[self.raw(feed).where(F.col(LOADED_AT) >= local_time(cut_off)) for feed in FEEDS])
 
     def latest_load(self, feeds: Sequence[Feed] = FEEDS) -> datetime | None:
+        """The newest load time of any of ``feeds``; None if they have no rows."""
         loads = reduce(DataFrame.union, [self.raw(feed).select(LOADED_AT) for feed in feeds])
         return loads.agg(F.max(LOADED_AT)).first()[0]
 
     def patients(self, *columns: str) -> DataFrame:
+        """Every cleansed patient record."""
         return silver.patients(self.raw_patients, columns)
 
     def current_patients(self, *columns: str) -> DataFrame:
+        """The latest cleansed record of each patient."""
         return silver.current_patients(self.raw_patients, columns)
 
     def providers(self, *columns: str) -> DataFrame:
+        """Every cleansed provider record."""
         return silver.providers(self.raw_providers, columns)
 
     def current_providers(self, *columns: str) -> DataFrame:
+        """The latest cleansed record of each provider."""
         return silver.current_providers(self.raw_providers, columns)
 
     def doses(self, *columns: str) -> DataFrame:
+        """The latest report of each dose, cleansed."""
         return without_bookkeeping(silver.vaccinations(self.raw_vaccinations, columns))
 
     def dated_doses(self, *columns: str) -> DataFrame:
@@ -122,19 +130,24 @@ class Register:
         return known.withColumn("events", F.col("events") * F.col("patient_records")).drop("patient_records")
 
     def coverage(self) -> DataFrame:
+        """The rows of ``gold.coverage_by_state``."""
         patients = self.patients("patient_id", *gold.COVERAGE_KEY)
         return gold.with_coverage_rates(gold.coverage_counts(self.patient_totals(), patients))
 
     def trends(self) -> DataFrame:
+        """The rows of ``gold.monthly_vaccination_trends``."""
         return without_bookkeeping(gold.monthly_vaccination_trends(self.weighted_events(*gold.TREND_READS)))
 
     def performance(self) -> DataFrame:
+        """The rows of ``gold.provider_performance``."""
         return without_bookkeeping(gold.provider_performance(self.weighted_events(*gold.PERFORMANCE_READS)))
 
     def quality(self) -> DataFrame:
+        """The rows of ``gold.data_quality_summary``."""
         patients = self.patients("first_name", "last_name", "medicare_number", "dob_parse_failed")
         return gold.data_quality_summary(patients, self.doses("admin_date_parse_failed"))
 
     def milestones(self) -> DataFrame:
+        """The rows of ``gold.childhood_coverage_milestones``."""
         patients = self.patients("patient_id", *gold.COVERAGE_KEY, "date_of_birth")
         return gold.with_milestone_rates(gold.milestone_counts(self.patient_totals(), patients))

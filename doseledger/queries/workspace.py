@@ -22,6 +22,7 @@ REPLAY_SHARES = (8, 1, 1)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in the shared folder."""
     return Warehouse(spark, new_run_folder(spark, "warehouse"))
 
 

@@ -19,6 +19,7 @@ ANY_FILE_AGE = "36500d"
 
 
 def belongs_to(feed: Feed) -> Column:
+    """Whether ``file_name`` contains the feed's name. Case matters."""
     return F.col("file_name").contains(feed.name)
 
 
@@ -72,6 +73,7 @@ def file_blocks(positioned: DataFrame, receipts: DataFrame | None = None) -> Dat
 
 
 def number_lines(positioned: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Give each scanned line its file's name and arrival and its number there, without sorting any file."""
     line_no = (F.col("position") + F.col("to_line_no")).alias("line_no")
     located = skew_join(positioned, blocks, ["file_path", "file_block_start"])
     return located.select("file_name", line_no, "line", "landed_at")

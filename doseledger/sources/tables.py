@@ -53,6 +53,7 @@ RowFilter = Callable[[DataFrame], DataFrame]
 
 
 def without_bookkeeping(rows: DataFrame) -> DataFrame:
+    """``rows`` as readers should see them."""
     return rows.drop(*[column for column in rows.columns if column.startswith(BOOKKEEPING)])
 
 
@@ -84,18 +85,22 @@ class Commit:
 
     @property
     def hiding(self) -> list[Part]:
+        """The parts whose keys hide earlier rows."""
         return [part for part in self.parts if part.change != ADD]
 
     @property
     def written(self) -> list[Part]:
+        """The parts that this very version wrote."""
         return [part for part in self.parts if part.version == self.version]
 
     @property
     def is_cluttered(self) -> bool:
+        """Whether the table is due to be compacted."""
         hides_much = len(self.hiding) >= HIDING_PARTS and _size(self.hiding) >= HIDING_SHARE * _size(self.parts)
         return hides_much or len(self.parts) >= MOST_PARTS
 
     def successor(self, inputs: Mapping[str, int] | None = None, *, compacted: bool = False, **updates) -> Commit:
+        """The next version, before its own parts are added."""
         inputs = {**self.inputs, **(inputs or {})}
         return dataclasses.replace(self, version=self.version + 1, inputs=inputs, compacted=compacted, **updates)
 
@@ -125,12 +130,14 @@ class Table:
         return self.at(versions - 1) if versions else None
 
     def current(self) -> Snapshot:
+        """The newest version; an error if the table was never written."""
         snapshot = self.latest()
         if snapshot is None:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         return snapshot
 
     def at(self, version: int) -> Snapshot:
+        """The table as it was at ``version``."""
         stored = json.loads(self._files.read_text(self._commit_file(version)))
         return Snapshot(self, Commit(**{**stored, "parts": [Part(*part) for part in stored["parts"]]}))
 
@@ -152,13 +159,18 @@ class Table:
         previous = self.latest()
         return self._write(self._tidied(previous).successor(inputs), rows) if previous else self.replace(rows, inputs)
 
-    def merge(self, changes: DataFrame, key: Sequence[str], inputs: Mapping[str, int] | None = None) -> Snapshot:
-        """Apply rows whose ``_change`` is ADD, WITHDRAW (all stored rows of that key) or UPSERT (both)."""
-        return self._write(self._tidied(self.current()).successor(inputs, key=list(key)), changes)
+    def merge(
+        self, previous: Snapshot, changes: DataFrame, key: Sequence[str], inputs: Mapping[str, int] | None = None
+    ) -> Snapshot:
+        """Apply rows whose ``_change`` is ADD, WITHDRAW (all stored rows of that key) or UPSERT (both).
 
-    def compact(self) -> Snapshot:
+        This fails if the table has moved on since ``previous``, so changes are never applied twice.
+        """
+        return self._write(self._tidied(previous).successor(inputs, key=list(key)), changes)
+
+    def compact(self, previous: Snapshot | None = None) -> Snapshot:
         """Write the same content as one full copy, so that readers no longer have withdrawals to apply."""
-        previous = self.current()
+        previous = previous or self.current()
         return self._write(previous.commit.successor(compacted=True, parts=[], attached=None), previous.rows())
 
     def unused_folders(self, oldest_needed: int) -> list[str]:
@@ -168,7 +180,7 @@ class Table:
         return [f"{self.path}/{name}" for name in folders if int(name.partition("=")[2]) < first_used]
 
     def _tidied(self, snapshot: Snapshot) -> Commit:
-        return self.compact().commit if snapshot.commit.is_cluttered else snapshot.commit
+        return self.compact(snapshot).commit if snapshot.commit.is_cluttered else snapshot.commit
 
     def _write(self, commit: Commit, rows: DataFrame) -> Snapshot:
         attempt = uuid.uuid4().hex

@@ -83,7 +83,8 @@ def _accumulate(table: Table, batch: Batch, key: list[str], combine: dict[str, s
 
 
 def _upsert_once(table: Table, batch: Batch, rows: DataFrame, key: list[str]) -> None:
-    if table.latest() is None:
+    stored = table.latest()
+    if stored is None:
         table.replace(rows, batch.mark)
     elif not batch.has_reached(table):
-        table.merge(rows.withColumn(CHANGE, F.lit(UPSERT)), key, batch.mark)
+        table.merge(stored, rows.withColumn(CHANGE, F.lit(UPSERT)), key, batch.mark)

@@ -24,6 +24,7 @@ class Batch:
         return {f"stream.{self.stream}": self.number}
 
     def has_reached(self, table: Table) -> bool:
+        """Whether the table already holds this batch."""
         stored = table.latest()
         last = stored.commit.inputs.get(f"stream.{self.stream}", -1) if stored else -1
         if last > self.number:
@@ -31,6 +32,7 @@ class Batch:
         return last == self.number
 
     def append_once(self, table: Table, rows: DataFrame) -> None:
+        """Append ``rows`` for this batch, unless an earlier attempt did."""
         if not self.has_reached(table):
             table.append(rows, self.mark)
 

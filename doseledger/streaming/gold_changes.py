@@ -5,7 +5,7 @@ Each rule works out by how much the stored counts move, and returns the groups i
 WITHDRAW if nothing is left in them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -62,28 +62,42 @@ def trend_changes(stored: Snapshot, events: Change) -> DataFrame:
         stored.rows(),
         key,
         shape(events.rows).groupBy(*key).agg(*gold.trend_sums()),
-        _distinct_count_steps(events, shape, key, unique_patients="patient_id", active_providers="provider_id"),
+        _distinct_count_steps(events, shape, key, {"unique_patients": "patient_id", "active_providers": "provider_id"}),
     )
     return _marked(gold.with_trend_rates(counts), "doses_administered")
 
 
 def performance_changes(stored: Snapshot, events: Change) -> DataFrame:
-    """Restate the providers that gained or lost events.
-
-    A withdrawal can uncover any other first day, last day or antigen count, so those are read again from the
-    providers' events. That shuffles one row per provider and antigen from each task.
-    """
+    """Restate the providers that gained or lost events."""
     key, shape = gold.PERFORMANCE_KEY, gold.performance_events
-    affected = KeyFilter(events.rows, ["provider_id"])
+    providers = stored.rows(KeyFilter(events.rows, ["provider_id"]))
+    distinct = {"unique_patients_served": "patient_id", "distinct_vaccines_given": "antigen"}
     counts = adjusted_counts(
-        stored.rows(affected),
+        providers,
         key,
         shape(events.rows).groupBy(*key).agg(*gold.performance_sums()),
-        _distinct_count_steps(events, shape, key, unique_patients_served="patient_id"),
+        _distinct_count_steps(events, shape, key, distinct),
     )
-    ranges = shape(events.after.rows(affected)).groupBy(*key).agg(*gold.performance_range())
-    restated = gold.with_performance_rates(null_safe_join(counts, ranges, key, "left"))
-    return _marked(restated, "total_doses_administered")
+    restated = null_safe_join(counts, _active_periods(providers, events), key, "left")
+    return _marked(gold.with_performance_rates(restated), "total_doses_administered")
+
+
+def _active_periods(providers: DataFrame, events: Change) -> DataFrame:
+    """The first and last day of each affected provider.
+
+    New events can only widen the stored period. A provider's days are looked up again only if it loses an event
+    on its very first or last day.
+    """
+    key, shape, day = gold.PERFORMANCE_KEY, gold.performance_events, "administration_date"
+    ends = providers.select(*key, F.explode(F.array("first_vaccination_date", "last_vaccination_date")).alias(day))
+    withdrawn = events.rows.where(F.col(COPIES) < 0).select("provider_id", day).distinct()
+    in_doubt = KeyFilter(ends.join(withdrawn, ["provider_id", day]), ["provider_id"])
+    days = [
+        in_doubt.flag(ends, "in_doubt").where("NOT in_doubt"),
+        shape(events.rows.where(F.col(COPIES) > 0)),
+        shape(events.after.rows(in_doubt)),
+    ]
+    return reduce(DataFrame.union, [rows.select(*key, day) for rows in days]).groupBy(*key).agg(*gold.active_period())
 
 
 def quality_changes(stored: Snapshot, patients: Change, doses: Change) -> DataFrame:
@@ -107,7 +121,7 @@ def adjusted_counts(stored: DataFrame, key: Sequence[str], *adjustments: DataFra
 
 
 def _distinct_count_steps(
-    events: Change, shape: Callable[[DataFrame], DataFrame], key: Sequence[str], **counted: str
+    events: Change, shape: Callable[[DataFrame], DataFrame], key: Sequence[str], counted: Mapping[str, str]
 ) -> DataFrame:
     """+1 for each value that gains its first event in a group, and -1 for each that loses its last.
 
@@ -117,7 +131,7 @@ def _distinct_count_steps(
     figures = F.create_map(*[part for name, column in counted.items() for part in (F.lit(name), column)])
 
     def members(rows: DataFrame) -> DataFrame:
-        return shape(rows).select("*", F.explode(figures).alias("figure", "value"))
+        return shape(rows).select("*", F.explode(figures).alias("figure", "value")).dropna(subset="value")
 
     changed = members(events.rows)
     earlier = events.before.rows(only=lambda rows: KeyFilter(changed, member)(members(rows)))

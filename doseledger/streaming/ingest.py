@@ -82,6 +82,7 @@ def _load_files(warehouse: Warehouse, batch: Batch, receipts: DataFrame | None)
 
 
 def inbox_folder(inbox: str, feed: Feed) -> str:
+    """Where an inbox receives a feed's rows."""
     return f"{inbox.rstrip('/')}/{feed.raw_name}"
 
 

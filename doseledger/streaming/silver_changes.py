@@ -21,19 +21,23 @@ from doseledger.sources.tables import ADD, CHANGE, WITHDRAW, Change, without_boo
 
 
 def patient_changes(raw: Change) -> DataFrame:
+    """The new patient records, cleansed. None replaces another."""
     return silver.patients(raw.rows)
 
 
 def provider_changes(raw: Change) -> DataFrame:
+    """The new provider records, cleansed. None replaces another."""
     return silver.providers(raw.rows)
 
 
 def current_patient_changes(raw: Change) -> DataFrame:
+    """The records that have become a patient's latest, and those that they replace."""
     changes = _winner_changes(raw, silver.patient_records, ["patient_id"], silver.precedence(PATIENT_FEED))
     return changes.select(*silver.cleansed(silver.patient_rules()), CHANGE)
 
 
 def dose_changes(raw: Change) -> DataFrame:
+    """The reports that have become a dose's latest, and those that they replace."""
     changes = _winner_changes(raw, silver.dose_reports, silver.DOSE_KEY, silver.precedence(VACCINATION_FEED))
     return changes.select(*silver.cleansed(silver.dose_rules()), CHANGE)
 

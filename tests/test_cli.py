@@ -22,12 +22,14 @@ def test_from_landed_files_to_answers(spark, warehouse, landing, tmp_path, capsy
 
     land_delivery(landing, "second", [patient("P2")])
     os.utime(landing / "patients_second.csv", (0, 0))
+    assert "|patients_second.csv|patients|1|1|0|" in run("load", landing, "--dry-run")
     assert "|bronze.raw_patients|2|" in run("load", landing)
     assert "|SILVER.PATIENTS|2|" in run("refresh", "--table", "silver.patients")
     assert "true" in run("lag", status=1)
     run("follow", landing)
     assert "|GOLD.COVERAGE_BY_STATE|0|0|" in run("verify")
     assert run("unused") == ""
+    assert "|coverage_detail|0|" in run("publish", "--state", "WA")
 
     run("query", "overview_kpis", "--output", tmp_path / "kpis")
     assert rows_of(spark.read.parquet(str(tmp_path / "kpis"))) == [(2, 1, 1, 2, 1)]

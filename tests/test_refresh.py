@@ -179,8 +179,13 @@ def test_the_standing_job_picks_up_files_as_they_land(warehouse, landing):
     assert rows_of(warehouse.read(schemas.COVERAGE).select("state", "patients_no_vaccination")) == [("NSW", 1)]
 
 
-def test_each_published_data_set_holds_its_report(spark, warehouse, awkward):
+def test_published_reports_ignore_a_refresh_that_is_under_way(spark, warehouse, awkward):
     deploy.attach_history(warehouse, awkward)
+    with pytest.raises(FileNotFoundError, match="never"):
+        publish_dashboard(warehouse)
+    refresh(warehouse)
+    deploy.import_history(warehouse, register(spark, [patient("new")], [], [dose(patient_id="new")]))
+    refresh(warehouse, [schemas.PATIENTS])
     reports = [row.report for row in publish_dashboard(warehouse, SELECTED_STATES, SELECTED_STATUS).collect()]
 
     def compare(report: str) -> None:
@@ -192,5 +197,7 @@ def test_each_published_data_set_holds_its_report(spark, warehouse, awkward):
 
 def test_the_lag_monitor_flags_a_backlog_until_it_is_refreshed(spark, small_sample):
     readings = operations.refresh_lag_monitor(spark, small_sample).collect()
-    assert Counter(row.moment for row in readings if row.breached) == {"backlog loaded": 9}
-    assert {row.moment for row in readings if row.waiting_rows} == {"backlog loaded", "last hour loaded"}
+    breaches = Counter(row.moment for row in readings if row.breached)
+    assert breaches == {"backlog loaded": 9, "backlog cleansed": 6, "backlog joined": 5}
+    trailing = {row.moment for row in readings if row.waiting_rows}
+    assert trailing == {*breaches, "last hour loaded", "last hour cleansed", "last hour joined"}

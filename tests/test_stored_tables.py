@@ -25,7 +25,7 @@ def table(spark, warehouse):
 
 
 def merge(table, *changes):
-    return table.merge(frame(table.spark, f"{COLUMNS}, _change int", changes), ["key"])
+    return table.merge(table.current(), frame(table.spark, f"{COLUMNS}, _change int", changes), ["key"])
 
 
 @pytest.mark.parametrize("small_bytes", [tables.SMALL_WITHDRAWAL_BYTES, 0])
@@ -49,6 +49,14 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table):
     assert table.append(frame(spark, COLUMNS, [("c", 4)])).read().count() == 4
 
 
+def test_changes_computed_against_an_outdated_version_are_refused(spark, table):
+    outdated, changes = table.current(), frame(spark, COLUMNS, [("c", 4)])
+    table.merge(outdated, changes, ["key"])
+    with pytest.raises(FileExistsError):
+        table.merge(outdated, changes, ["key"])
+    assert table.read().count() == 4
+
+
 def test_a_row_that_came_and_went_is_no_change(table):
     merge(table, ("a", 1, WITHDRAW), ("a", 10, ADD))
     table.compact()
