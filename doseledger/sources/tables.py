@@ -229,6 +229,15 @@ class Snapshot:
             rows = self._without_hidden(rows, is_whole_table=only is None)
         return rows.drop(VERSION, ATTEMPT, CHANGE)
 
+    def signed_rows(self) -> DataFrame:
+        """The added rows with ``copies`` 1 and the withdrawn ones with -1. Summing them needs no join.
+
+        Only for tables whose withdrawals repeat each row that they hide, as those of the event table do.
+        """
+        if self.commit.attached or any(part.change == UPSERT for part in self.commit.parts):
+            raise ValueError(f"{self.table.path} does not consist of added and withdrawn rows alone")
+        return self._signed(self.commit.parts)
+
     def written_rows(self) -> DataFrame:
         """The rows that this very version added or upserted."""
         written = [part for part in self.commit.written if part.change != WITHDRAW]
@@ -240,13 +249,16 @@ class Snapshot:
         parts = [part for commit in commits if not commit.compacted for part in commit.written]
         if version < self.commit.created or any(part.change == UPSERT for part in parts):
             raise ValueError(f"{self.table.path} does not record what changed since version {version}")
-        changes = self._scan(parts).drop(VERSION, ATTEMPT).withColumnRenamed(CHANGE, COPIES)
+        changes = self._signed(parts)
         # A row that came and went again within the span is no change.
         if any(part.change == WITHDRAW and part.version > parts[0].version for part in parts):
             columns = changes.drop(COPIES).columns
             changes = changes.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)
         return changes
 
+    def _signed(self, parts: Sequence[Part]) -> DataFrame:
+        return self._scan(parts).drop(VERSION, ATTEMPT).withColumnRenamed(CHANGE, COPIES)
+
     def _without_hidden(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
         key = self.commit.key
         hidden = self._scan(self.commit.hiding).groupBy(*key).agg(F.max(VERSION).alias(VERSION))

@@ -8,10 +8,10 @@ WITHDRAW if nothing is left in them.
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.functions.weights import COPIES, count_copies, weighted
+from doseledger.functions.weights import COPIES, count_copies
 from doseledger.operators.joins import null_safe_join
 from doseledger.operators.key_filter import KeyFilter
 from doseledger.plans import gold
@@ -41,17 +41,12 @@ def _affected_patients(events: Change, patients: Change, *, with_days: bool) ->
     affected = KeyFilter(events.rows.select("patient_id").union(patients.rows.select("patient_id")), ["patient_id"])
 
     def then_and_now(change: Change) -> DataFrame:
-        earlier = weighted(change.before.rows(affected)).withColumn("sign", F.explode(F.lit([-1, 1])))
+        earlier = affected(change.before.signed_rows()).withColumn("sign", F.explode(F.lit([-1, 1])))
         both = earlier.unionByName(change.rows.withColumn("sign", F.lit(1)))
         return both.withColumn("patient_id", F.concat_ws(":", "sign", "patient_id"))
 
     day = F.col("administration_date") if with_days else F.lit(None).cast("date")
-    remaining = (
-        then_and_now(events)
-        .groupBy("patient_id", "antigen", day.alias("administration_date"))
-        .agg(count_copies().alias(COPIES))
-        .where(F.col(COPIES) > 0)
-    )
+    remaining = _remaining(then_and_now(events), "patient_id", "antigen", day.alias("administration_date"))
     return gold.patient_totals(remaining), then_and_now(patients).withColumn(COPIES, F.col(COPIES) * F.col("sign"))
 
 
@@ -95,7 +90,7 @@ def _active_periods(providers: DataFrame, events: Change) -> DataFrame:
     days = [
         in_doubt.flag(ends, "in_doubt").where("NOT in_doubt"),
         shape(events.rows.where(F.col(COPIES) > 0)),
-        shape(events.after.rows(in_doubt)),
+        _remaining(shape(in_doubt(events.after.signed_rows())), *key, day),
     ]
     return reduce(DataFrame.union, [rows.select(*key, day) for rows in days]).groupBy(*key).agg(*gold.active_period())
 
@@ -134,7 +129,7 @@ def _distinct_count_steps(
         return shape(rows).select("*", F.explode(figures).alias("figure", "value")).dropna(subset="value")
 
     changed = members(events.rows)
-    earlier = events.before.rows(only=lambda rows: KeyFilter(changed, member)(members(rows)))
+    earlier = KeyFilter(changed, member)(members(events.before.signed_rows()))
     support = earlier.select(*member, F.col(COPIES).alias("before"), COPIES).unionByName(
         changed.select(*member, F.lit(0).alias("before"), COPIES)
     )
@@ -143,5 +138,10 @@ def _distinct_count_steps(
     return steps.drop("figure", "value")
 
 
+def _remaining(signed: DataFrame, *columns: Column | str) -> DataFrame:
+    """The combinations of ``columns`` that withdrawals have not cancelled, with the number of ``copies`` left."""
+    return signed.groupBy(*columns).agg(count_copies().alias(COPIES)).where(F.col(COPIES) > 0)
+
+
 def _marked(groups: DataFrame, size: str) -> DataFrame:
     return groups.withColumn(CHANGE, F.when(F.col(size) > 0, UPSERT).otherwise(WITHDRAW))

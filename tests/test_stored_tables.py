@@ -65,6 +65,14 @@ def test_a_row_that_came_and_went_is_no_change(table):
     assert content(latest.changes_since(latest.version)) == []
 
 
+def test_signed_rows_sum_to_the_content_unless_rows_were_upserted(table):
+    signed = merge(table, ("a", 1, WITHDRAW), ("a", 10, ADD)).signed_rows()
+    left = signed.groupBy("key", "value").sum("copies").where("`sum(copies)` = 1").select("key", "value")
+    assert content(left) == content(table.read())
+    with pytest.raises(ValueError, match="added and withdrawn"):
+        merge(table, ("b", 20, UPSERT)).signed_rows()
+
+
 def test_changes_across_a_replacement_are_refused(spark, table):
     with pytest.raises(ValueError, match="does not record"):
         table.replace(frame(spark, COLUMNS, [])).changes_since(0)
