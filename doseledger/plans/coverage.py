@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseledger import targets
-from doseledger.functions.dates import age_band, month_start
+from doseledger.functions.dates import age_band, calendar_months, month_start
 from doseledger.functions.ratios import percentage, point_difference
 from doseledger.operators.ranking import first_rows, rank_descending
 from doseledger.plans import gold
@@ -161,11 +161,14 @@ def coverage_growth(patients: DataFrame, events: DataFrame, covered: int = targe
         .groupBy("state", month_start("reached_on").alias("month"))
         .agg(F.count("*").alias("newly_covered"))
     )
-    first, last = (F.lit(month).cast("date") for month in arrivals.agg(F.min("month"), F.max("month")).first())
+    first = arrivals.agg(F.min("month")).scalar()
+    span = arrivals.agg(calendar_months(F.min("month"), F.max("month"))).scalar()
     calendar = (
         arrivals.groupBy("state")
         .agg(F.sum("newly_covered").alias("total_patients"))
-        .withColumn("month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+        .withColumns({"first_month": first, "span": span})
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "span")))
+        .select("state", "total_patients", F.add_months("first_month", "step").alias("month"))
     )
     so_far = F.sum("newly_covered").over(Window.partitionBy("state").orderBy("month"))
     return (

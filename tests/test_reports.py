@@ -75,6 +75,14 @@ def test_adjusting_for_age_shows_a_gap_that_a_younger_population_hides(spark):
     assert rows_of(gaps) == [("NT", 100, 100, 73.0, 27.0, 46.0, -10.0)]
 
 
+def test_growth_fills_the_gaps_between_months_even_in_a_mistyped_year(spark):
+    days = {"P1": "0224-12-31", "P2": "0225-02-01"}
+    doses = [dose(patient_id=name, given=day, antigen=antigen) for name, day in days.items() for antigen in "ABC"]
+    rows = register(spark, [patient(name) for name in days], [provider()], doses)
+    growth = coverage.coverage_growth(rows.current_patients(), rows.events()).select("month", "coverage_pct")
+    assert sorted(rows_of(growth)) == [(date(224, 12, 1), 50.0), (date(225, 1, 1), 50.0), (date(225, 2, 1), 100.0)]
+
+
 def test_a_run_of_near_duplicates_ends_after_a_gap_of_four_days(spark):
     doses = [dose(given=f"2024-01-{day}") for day in (1, 4, 7, 11, 20)] + [dose(given="2024-01-20", antigen="mmr")]
     runs = audits.near_duplicate_doses(register(spark, doses=doses)).select("first_date", "last_date", "doses")
