@@ -28,6 +28,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.sql.shuffle.partitions", "3")
