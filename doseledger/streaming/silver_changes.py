@@ -5,7 +5,7 @@ that a batch concerns are shuffled, and only the rows that change are written. T
 correction may replace a dose of any age.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,27 +32,28 @@ def provider_changes(raw: Change) -> DataFrame:
 
 def current_patient_changes(raw: Change) -> DataFrame:
     """The records that have become a patient's latest, and those that they replace."""
-    changes = _winner_changes(raw, silver.patient_records, ["patient_id"], silver.precedence(PATIENT_FEED))
+    arrived = silver.patient_records(raw.rows)
+    changes = _winner_changes(arrived, raw.before.rows(), ["patient_id"], silver.precedence(PATIENT_FEED))
     return changes.select(*silver.cleansed(silver.patient_rules()), CHANGE)
 
 
 def dose_changes(raw: Change) -> DataFrame:
     """The reports that have become a dose's latest, and those that they replace."""
-    changes = _winner_changes(raw, silver.dose_reports, silver.DOSE_KEY, silver.precedence(VACCINATION_FEED))
+    # Narrowing by the rest of the key first spares most of the history from having its dates parsed.
+    earlier = raw.before.rows(only=KeyFilter(raw.rows, ["patient_id", "antigen", "dose_number"]))
+    order = silver.precedence(VACCINATION_FEED)
+    changes = _winner_changes(silver.dose_reports(raw.rows), silver.dose_reports(earlier), silver.DOSE_KEY, order)
     return changes.select(*silver.cleansed(silver.dose_rules()), CHANGE)
 
 
-def _winner_changes(
-    raw: Change, usable: Callable[[DataFrame], DataFrame], key: Sequence[str], order: Sequence[Column]
-) -> DataFrame:
+def _winner_changes(arrived: DataFrame, earlier: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """For each key where a new raw row beats all earlier ones: that row added, the former winner withdrawn.
 
     Rivals come from the raw table because ties are broken on values as they were sent. A row that is sent
     again unchanged loses to itself and changes nothing.
     """
-    arrived = usable(raw.rows).drop(COPIES)
-    rivals = KeyFilter(arrived, key)(usable(raw.before.rows()))
-    contenders = rivals.withColumn(CHANGE, F.lit(WITHDRAW)).unionByName(arrived.withColumn(CHANGE, F.lit(ADD)))
+    rivals = KeyFilter(arrived, key)(earlier).withColumn(CHANGE, F.lit(WITHDRAW))
+    contenders = rivals.unionByName(arrived.drop(COPIES).withColumn(CHANGE, F.lit(ADD)))
     finalists = keep_first(contenders, [*key, CHANGE], order)
     final = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order, CHANGE)
     return finalists.withColumn("winner", F.first(CHANGE).over(final)).where(F.col("winner") == ADD)
