@@ -4,6 +4,7 @@ Each is built in two steps, counting and then deriving rates, because a refresh
 derives the rates again. Events may be ordinary rows or carry a ``copies`` weight.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,10 +22,13 @@ PERFORMANCE_KEY = ("provider_id", "practice_name", "provider_type", "state")
 QUALITY_KEY = ("source_table",)
 MILESTONE_KEY = ("milestone", "state", "is_indigenous")
 
-# The event columns that the trends and the provider figures read.
-_DOSE_FACTS = ("patient_id", "provider_id", "antigen", "administration_date", "reporting_lag_days", "nip_funded")
-TREND_READS = (*_DOSE_FACTS, "patient_state")
-PERFORMANCE_READS = (*_DOSE_FACTS, "practice_name", "provider_type", "provider_state")
+# The columns of a dose that the trends and the provider figures read.
+DOSE_FACTS = ("patient_id", "provider_id", "antigen", "administration_date", "reporting_lag_days", "nip_funded")
+
+
+def named(figures: Mapping[str, Column]) -> list[Column]:
+    """Each figure under its name, ready for ``agg``."""
+    return [figure.alias(name) for name, figure in figures.items()]
 
 
 def patient_totals(events: DataFrame) -> DataFrame:
@@ -93,9 +97,9 @@ def with_coverage_rates(counts: DataFrame) -> DataFrame:
     )
 
 
-def _lag_sums() -> list[Column]:
+def _lag_sums() -> dict[str, Column]:
     lag = F.col("reporting_lag_days")
-    return [sum_copies(lag).alias("__lag_days"), count_copies(lag.isNotNull()).alias("__lags")]
+    return {"__lag_days": sum_copies(lag), "__lags": count_copies(lag.isNotNull())}
 
 
 def _mean_lag() -> Column:
@@ -108,7 +112,7 @@ def monthly_vaccination_trends(events: DataFrame, since: date = targets.TRENDS_S
         trend_events(events, since)
         .groupBy(*TREND_KEY)
         .agg(
-            *trend_sums(),
+            *named(trend_sums()),
             F.count_distinct("patient_id").alias("unique_patients"),
             F.count_distinct("provider_id").alias("active_providers"),
         )
@@ -122,9 +126,9 @@ def trend_events(events: DataFrame, since: date = targets.TRENDS_SINCE) -> DataF
     return recent.withColumns({"month": month_start("administration_date"), "state": F.col("patient_state")})
 
 
-def trend_sums() -> list[Column]:
+def trend_sums() -> dict[str, Column]:
     """The trend figures that add up over any split of the events."""
-    return [count_copies().alias("doses_administered"), *_lag_sums()]
+    return {"doses_administered": count_copies(), **_lag_sums()}
 
 
 def with_trend_rates(counts: DataFrame) -> DataFrame:
@@ -136,17 +140,17 @@ def with_trend_rates(counts: DataFrame) -> DataFrame:
 
 def provider_performance(events: DataFrame, late_after: int = targets.LATE_AFTER_DAYS) -> DataFrame:
     """Activity, reporting timeliness and publicly funded share of each provider that has events."""
-    counts = (
-        performance_events(events)
-        .groupBy(*PERFORMANCE_KEY)
-        .agg(
-            *performance_sums(late_after),
-            *active_period(),
-            F.count_distinct("patient_id").alias("unique_patients_served"),
-            F.count_distinct("antigen").alias("distinct_vaccines_given"),
-        )
+    return with_performance_rates(performance_counts(performance_events(events), PERFORMANCE_KEY, late_after))
+
+
+def performance_counts(events: DataFrame, key: Sequence[str], late_after: int = targets.LATE_AFTER_DAYS) -> DataFrame:
+    """The counts and dates behind the provider figures, per ``key`` of events that carry ``copies``."""
+    return events.groupBy(*key).agg(
+        *named(performance_sums(late_after)),
+        *active_period(),
+        F.count_distinct("patient_id").alias("unique_patients_served"),
+        F.count_distinct("antigen").alias("distinct_vaccines_given"),
     )
-    return with_performance_rates(counts)
 
 
 def performance_events(events: DataFrame) -> DataFrame:
@@ -154,14 +158,14 @@ def performance_events(events: DataFrame) -> DataFrame:
     return weighted(events).withColumn("state", F.col("provider_state"))
 
 
-def performance_sums(late_after: int = targets.LATE_AFTER_DAYS) -> list[Column]:
+def performance_sums(late_after: int = targets.LATE_AFTER_DAYS) -> dict[str, Column]:
     """The provider figures that add up over any split of the events."""
-    return [
-        count_copies().alias("total_doses_administered"),
-        count_copies(F.col("reporting_lag_days") > late_after).alias("late_reports_count"),
-        count_copies(F.col("nip_funded") == "Y").alias("__funded"),
-        *_lag_sums(),
-    ]
+    return {
+        "total_doses_administered": count_copies(),
+        "late_reports_count": count_copies(F.col("reporting_lag_days") > late_after),
+        "__funded": count_copies(F.col("nip_funded") == "Y"),
+        **_lag_sums(),
+    }
 
 
 def active_period() -> list[Column]:

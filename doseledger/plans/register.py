@@ -136,11 +136,17 @@ class Register:
 
     def trends(self) -> DataFrame:
         """The rows of ``gold.monthly_vaccination_trends``."""
-        return without_bookkeeping(gold.monthly_vaccination_trends(self.weighted_events(*gold.TREND_READS)))
+        events = self.weighted_events(*gold.DOSE_FACTS, "patient_state")
+        return without_bookkeeping(gold.monthly_vaccination_trends(events))
 
     def performance(self) -> DataFrame:
-        """The rows of ``gold.provider_performance``."""
-        return without_bookkeeping(gold.provider_performance(self.weighted_events(*gold.PERFORMANCE_READS)))
+        """The rows of ``gold.provider_performance``, with the doses totalled before they meet the providers."""
+        doses = skew_join(self.dated_doses(*gold.DOSE_FACTS), self.record_counts("patient"), "patient_id")
+        per_record = gold.performance_counts(doses.withColumnRenamed("patient_records", COPIES), ["provider_id"])
+        records = self.record_counts("provider", ["practice_name", "provider_type", "provider_state"])
+        multiplied = {name: F.col(name) * F.col("provider_records") for name in gold.performance_sums()}
+        counts = skew_join(records, per_record, "provider_id").withColumns(multiplied)
+        return without_bookkeeping(gold.with_performance_rates(counts.withColumnRenamed("provider_state", "state")))
 
     def quality(self) -> DataFrame:
         """The rows of ``gold.data_quality_summary``."""

@@ -56,7 +56,7 @@ def trend_changes(stored: Snapshot, events: Change) -> DataFrame:
     counts = adjusted_counts(
         stored.rows(),
         key,
-        shape(events.rows).groupBy(*key).agg(*gold.trend_sums()),
+        shape(events.rows).groupBy(*key).agg(*gold.named(gold.trend_sums())),
         _distinct_count_steps(events, shape, key, {"unique_patients": "patient_id", "active_providers": "provider_id"}),
     )
     return _marked(gold.with_trend_rates(counts), "doses_administered")
@@ -70,7 +70,7 @@ def performance_changes(stored: Snapshot, events: Change) -> DataFrame:
     counts = adjusted_counts(
         providers,
         key,
-        shape(events.rows).groupBy(*key).agg(*gold.performance_sums()),
+        shape(events.rows).groupBy(*key).agg(*gold.named(gold.performance_sums())),
         _distinct_count_steps(events, shape, key, distinct),
     )
     restated = null_safe_join(counts, _active_periods(providers, events), key, "left")

@@ -6,6 +6,7 @@ import pytest
 
 from doseledger import Register
 from doseledger.plans import gold
+from doseledger.sources.tables import without_bookkeeping
 from tests.compare import assert_same, rows_of
 from tests.records import ANTIGENS, dose, patient, provider, register
 
@@ -59,6 +60,7 @@ def test_asking_for_a_provider_name_picks_the_same_winner(spark, awkward):
 def test_totals_taken_before_the_join_equal_those_of_the_events(spark, awkward):
     rows = Register.from_folder(spark, awkward)
     assert_same(rows.patient_totals(), gold.patient_totals(rows.events()))
+    assert_same(rows.performance(), without_bookkeeping(gold.provider_performance(rows.events())))
 
 
 def test_a_repeated_patient_record_multiplies_events_and_counts_again(spark):
