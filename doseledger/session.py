@@ -22,6 +22,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def session_builder(app_name: str = "doseledger") -> SparkSession.Builder:
@@ -54,6 +55,22 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``cut_lineage``, for large or wide rows: as Parquet, so that later steps read only the columns they need.
+
+    Nothing can need the shuffles behind ``rows`` once they are written, so Spark is told to release them at once.
+    """
+    spark = rows.sparkSession
+    folder = new_run_folder(spark, purpose)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=8) as pool:
