@@ -67,14 +67,14 @@ class Mix:
     targets: DataFrame
     takes: DataFrame
 
-    def documents(self) -> DataFrame:
-        """The corpus's rows as the mix takes them, with their ``shard`` and their ``slot`` in it, in that order."""
+    def documents(self, with_shard: bool = False) -> DataFrame:
+        """The corpus's rows as the mix takes them, shard by shard in shuffled order, and if wanted their ``shard``."""
+        key = ["doc_id", "version"]
+        filled_id = {"doc_id": F.coalesce(*key)}
         rows = self.corpus.select("doc_id", row_hash(self.corpus).alias("version"), packed_row())
-        rows = rows.withColumn("doc_id", F.coalesce("doc_id", "version")).dropDuplicates(["doc_id", "version"])
-        takes = self.takes.withColumn("doc_id", F.coalesce("doc_id", "version"))
-        shuffled = Window.partitionBy("shard").orderBy("lot", "doc_id", "version")
-        slot = (F.row_number().over(shuffled) - 1).cast("long")
-        return unpack_row(skew_join(takes, rows, ["doc_id", "version"]), shard=F.col("shard"), slot=slot)
+        taken = skew_join(self.takes.withColumns(filled_id), rows.withColumns(filled_id).dropDuplicates(key), key)
+        shuffled = taken.repartition("shard").sortWithinPartitions("shard", "lot", *key)
+        return unpack_row(shuffled, **({"shard": F.col("shard")} if with_shard else {}))
 
     def usage(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and ``shards``."""

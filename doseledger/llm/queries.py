@@ -7,15 +7,20 @@ enough to keep and to compare between runs.
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.llm.corpus import text
 from doseledger.llm.exact_dedup import exact_duplicates
 from doseledger.llm.line_dedup import remove_repeated_lines
 from doseledger.llm.mixing import mix_sources, repeating_weights
+from doseledger.llm.near_dedup import near_duplicates
+from doseledger.llm.quality import fit_quality
+from doseledger.llm.search import build_index
 from doseledger.llm.sharding import assign_shards
+from doseledger.llm.suffix_dedup import remove_repeated_strings
 from doseledger.llm.tokenizer import BytePairTokenizer, read_ranks
+from doseledger.llm.toxicity import fit_toxicity
 from doseledger.session import stage
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -27,21 +32,58 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """Whether a row is in the fifth whose labels no model learns from, so that it can be judged on them."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~held_out())
+
+
 def standard_tokenizer(spark: SparkSession, folder: str | None = None) -> BytePairTokenizer:
     """The 50,000-token vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return BytePairTokenizer(spark, read_ranks(Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by a similarity of 0.8 on four-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.8)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix takes of each document, with sources weighing 1, 2, 3 in turn and at most three repeats."""
     return mix_sources(read_table(spark, data_dir, "documents"), repeating_weights(SOURCE_WEIGHTS)).usage()
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = fit_toxicity(documents, training_labels(spark, data_dir)).score(documents)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, of which the one with the largest id stays."""
     return exact_duplicates(read_table(spark, data_dir, "documents"), keep="largest")
 
 
+def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all documents, itself included, for each document whose id is divisible by 50."""
+    documents = read_table(spark, data_dir, "documents")
+    queries = documents.where(F.col("doc_id") % 50 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return build_index(documents).search(queries, k=10)
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that also occur elsewhere, and which bytes went."""
+    cleaned = remove_repeated_strings(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_length=200)
+    n_spans, digest = F.size("removed_spans").cast("long"), F.sha2("kept_bytes", 256)
+    return cleaned.select(
+        "doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"), "removed_spans"
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the three-line windows that occur earlier in the corpus, and which lines those were."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), window=3)
@@ -60,6 +102,18 @@ def feistel_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "row_number")
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, and whether it is likely to be well formed.
+
+    The labels are read as three grades: 0 is junk, 1 is well formed but toxic, and 2 is well formed and clean.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    grade = F.col("quality") * F.when(F.col("toxic") == 1, 1).otherwise(2)
+    ratings = training_labels(spark, data_dir).select("doc_id", grade.alias("grade"))
+    scored = fit_quality(documents, ratings, grades=3).score(documents, min_grade=1)
+    return scored.select("doc_id", held_out().alias("held_out"), "expected_grade", "score", "kept", "tail_probabilities")
+
+
 def byte_pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     tokenizer = standard_tokenizer(spark)
