@@ -10,7 +10,9 @@ from doseledger.llm.words import TermCounts
 
 SHARD_SCHEMA = "doc_ids array<long>, lengths array<long>, terms array<string>, df array<int>, docs binary, tf binary"
 _BLOCK = 16
-_LONG_LISTS = 96
+_LONG_LISTS = 128
+# Lists may lag while their upper bounds together stay below this share of the threshold.
+_LAGGING_SHARE = 0.8
 
 
 def build_shard(doc_ids: np.ndarray, slices: Sequence[TermCounts]) -> pa.RecordBatch:
@@ -38,9 +40,10 @@ class ShardSearcher:
     """A shard's postings as BM25 impacts under the whole corpus's mean length, with their list and block maxima.
 
     WAND advances the cursors of rare terms and lets those of common terms lag, counting only their upper bounds.
-    Here the short lists are advanced all at once, and the longest are laid out so that a cursor can jump to any
-    document. Each term's contribution is rounded to a whole number, so a score does not depend on the order of
-    adding, and equal texts tie exactly in whichever shards they lie.
+    A document is a pivot if that could reach the threshold, and is evaluated if the maxima of its block agree. Here
+    cursors advance through a whole list at once, and the longest lists are laid out so that a lagging cursor can
+    jump to any document. Each term's contribution is rounded to a whole number, so a score does not depend on the
+    order of adding, and equal texts tie exactly in whichever shards they lie.
     """
 
     def __init__(self, shard: pa.RecordBatch, mean_length: float, k1: float, b: float):
@@ -58,35 +61,49 @@ class ShardSearcher:
         self._long_list[longest] = np.arange(len(longest))
         postings = expand_ranges(self._starts[longest], self._df[longest])
         blocks = -(-len(self._doc_ids) // _BLOCK)
-        self._by_doc = np.zeros((blocks * _BLOCK, len(longest)))
-        self._by_doc[self._docs[postings], np.arange(len(longest)).repeat(self._df[longest])] = self._impacts[postings]
-        self._block_max = self._by_doc.reshape(blocks, _BLOCK, len(longest)).max(axis=1).T.copy()
+        self._dense = np.zeros((len(longest), blocks * _BLOCK))
+        self._dense[np.arange(len(longest)).repeat(self._df[longest]), self._docs[postings]] = self._impacts[postings]
+        self._block_max = self._dense.reshape(len(longest), blocks, _BLOCK).max(axis=2)
         self._list_max = self._block_max.max(axis=1)
         self.evaluated = 0
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best documents that reach ``threshold``, ties going to the smaller id."""
-        lists = self._long_list[terms]
-        lagging = lists >= 0
-        lists, lag_weights, short = lists[lagging], weights[lagging], terms[~lagging]
+        is_long = self._long_list[terms] >= 0
+        short = terms[~is_long]
         postings = expand_ranges(self._starts[short], self._df[short])
-        gains = np.rint(self._impacts[postings] * weights[~lagging].repeat(self._df[short]))
-        known = np.bincount(self._docs[postings], gains, minlength=len(self._doc_ids))
+        gains = np.rint(self._impacts[postings] * weights[~is_long].repeat(self._df[short]))
+        known = np.bincount(self._docs[postings], gains, minlength=self._dense.shape[1]).astype(float, copy=False)
+        lists, weights = self._long_list[terms[is_long]], weights[is_long]
 
-        rounding = len(lists)
-        pivots = np.flatnonzero(known >= threshold - lag_weights @ self._list_max[lists] - rounding)
-        bounds = known[pivots] + (lag_weights @ self._block_max[lists] + rounding)[pivots // _BLOCK]
+        promising = np.flatnonzero(known >= threshold / 2)
+        if len(promising) >= k:
+            promising = promising[np.argpartition(-known[promising], k - 1)[:k]]
+            threshold = max(threshold, (known[promising] + self._jump(lists, weights, promising)).min())
+        ceilings = weights * self._list_max[lists] + 1
+        by_ceiling = np.argsort(ceilings)
+        lagging, advanced = np.split(by_ceiling, [ceilings[by_ceiling].cumsum().searchsorted(_LAGGING_SHARE * threshold)])
+        for index in advanced:
+            known += np.rint(self._dense[lists[index]] * weights[index])
+        lists, weights = lists[lagging], weights[lagging]
+
+        pivots = np.flatnonzero(known >= threshold - ceilings[lagging].sum())
+        bounds = known[pivots] + (weights @ self._block_max[lists] + len(lists))[pivots // _BLOCK]
         best, scores, stride = pivots[:0], bounds[:0], 4 * k
         while len(live := np.flatnonzero(bounds >= threshold)):
             if len(live) > stride:
                 live = live[np.argpartition(-bounds[live], stride)]
             now, pivots, bounds = pivots[live[:stride]], pivots[live[stride:]], bounds[live[stride:]]
-            full = known[now] + np.rint(self._by_doc[now].take(lists, axis=1) * lag_weights).sum(axis=1)
+            full = known[now] + self._jump(lists, weights, now)
             good = full >= threshold
             best, scores = np.append(best, self._doc_ids[now[good]]), np.append(scores, full[good])
             top = np.lexsort([best, -scores])[:k]
             best, scores = best[top], scores[top]
             threshold = scores[-1] if len(scores) == k else threshold
-            self.evaluated += len(now)
             stride *= 8
         return best, scores
+
+    def _jump(self, lists: np.ndarray, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """What the long ``lists`` add to the scores of ``docs``."""
+        self.evaluated += len(docs)
+        return np.rint(self._dense[lists[:, None], docs] * weights[:, None]).sum(axis=0)

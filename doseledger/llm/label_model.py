@@ -34,12 +34,15 @@ class LabelModel:
         return sigmoid(odds)
 
 
-def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, steps: int = 30) -> LabelModel:
+def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, steps: int = 60) -> LabelModel:
     """Fit on distinct rows of ``votes`` with their ``labels`` (NaN if unknown), each standing for ``counts`` texts.
 
     The search starts from the belief that every vote makes label 1 likelier, which settles which class is which.
+    Voters that mostly fire together start with one vote between them, or they could pass for the label itself.
     """
-    belief = 1 - 0.99 * 0.4 ** votes.sum(axis=1)
+    together = (votes.T * counts) @ votes
+    agreement = together / np.maximum(np.add.outer(together.diagonal(), together.diagonal()) - together, 1)
+    belief = 1 - 0.99 * 0.4 ** (votes @ (1 / np.maximum((agreement**4).sum(axis=1), 1)))
     for _ in range(steps):
         belief = np.where(np.isnan(labels), belief, labels)
         model = _most_likely(votes, counts * np.stack([1 - belief, belief]))

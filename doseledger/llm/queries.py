@@ -27,6 +27,18 @@ SOURCE_WEIGHTS = (1, 2, 3)
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 _ID_BYTES = 8
 
+# What ``exact_dedup`` returns, as DuckDB SQL for the tests to compare with.
+EXACT_DEDUP_SQL = """
+WITH normalised AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS content
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept, sha256(content) AS text_sha256
+FROM normalised
+WINDOW copies AS (PARTITION BY content)
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
