@@ -1,7 +1,8 @@
 """Probabilistic linkage of patient records (Fellegi and Sunter, 1969), learned without labelled pairs.
 
 Spark finds the candidate pairs, compares them, and counts how often each pattern of agreement occurs. There are
-at most 576 patterns, so expectation maximisation runs on those counts, and Spark scores the pairs with the result.
+at most a few thousand patterns, so expectation maximisation runs on those counts, and Spark scores the pairs with the
+result. A shared card weighs less the more people hold it, so a placeholder needs no special treatment.
 
 Pairs are of three kinds: one person, relatives, or strangers. Without the middle kind, a shared surname and
 address would pass for evidence of one person.
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from doseledger.functions.text import blank_to_null
 from doseledger.operators.blocking import candidate_pairs, pairs_within_blocks
-from doseledger.operators.joins import skew_join
+from doseledger.operators.joins import null_safe_join, skew_join
 from doseledger.session import cut_lineage
 
 # The outcomes of each comparison, best first. A missing value gives none and counts neither way.
@@ -28,16 +29,17 @@ OUTCOMES = {
 }
 
 _FIELDS = ("first_name", "last_name", "birth_date", "card", "postcode", "street")
-_BLOCKING_RULES = (
-    ("card",),
-    ("birth_date", "first_name"),
-    ("birth_date", "last_name"),
-    ("birth_date", "postcode"),
-    ("first_name", "last_name", "postcode"),
+
+# Two records are compared if they agree on one of these and have nearly the same name, or agree on one of the latter.
+_RULES_WITH_NAME = (("birth_date",), ("card", "postcode"), ("postcode", "street"))
+_RULES_WITHOUT_NAME = tuple(
+    ("birth_date", name, *place)
+    for name in ("first_name", "last_name")
+    for place in (("card", "postcode"), ("postcode", "street"))
 )
 
-# A card number on more records than this is a placeholder and says nothing.
-_PLACEHOLDER_RECORDS = 32
+# For a pair with the same card, the whole part of the binary logarithm of how many other ids hold it.
+_SPREAD = "card_spread"
 
 # Where learning starts: the chance of each outcome for one person, and for relatives. Each guess weighs as one pair.
 _FIRST_GUESS = {
@@ -52,9 +54,10 @@ _PERSON, _RELATIVES, _STRANGERS = range(3)
 
 @dataclass(frozen=True)
 class LinkageModel:
-    """``pairs`` per kind in the whole register, and per comparison the ``chances`` of each outcome for each kind."""
+    """``pairs`` per kind among the register's ``ids``, and per comparison each kind's ``chances`` of each outcome."""
 
     compared: DataFrame
+    ids: int
     pairs: np.ndarray
     chances: dict[str, np.ndarray]
 
@@ -63,7 +66,9 @@ class LinkageModel:
             f"coalesce(get(array({', '.join(f'{value:.9f}D' for value in np.log(chances[kind]))}), {name}), 0)"
             for name, chances in self.chances.items()
         ]
-        return F.expr(" + ".join(terms))
+        usual = float(self.chances["card"][kind, 0])
+        this_card = usual * (kind != _STRANGERS) + F.pow(F.lit(2), _SPREAD) / max(self.ids, 1)
+        return F.expr(" + ".join(terms)) + F.coalesce(F.log(this_card / usual), F.lit(0.0))
 
     def scored_pairs(self, threshold: float = 0.9) -> DataFrame:
         """Each candidate pair of ids with the outcomes, weight in bits and probability of its best two records."""
@@ -83,7 +88,10 @@ class LinkageModel:
         )
 
     def weights(self) -> DataFrame:
-        """What each outcome weighs, in bits, and its chance for one person (m) and for strangers (u)."""
+        """What each outcome weighs, in bits, and its chance for one person (m) and for strangers (u).
+
+        For the same card this is the average over all cards; each pair is scored by its own card's frequency.
+        """
         rows = [
             (name, outcome, float(m), float(u), float(np.log2(m / u)))
             for name, chances in self.chances.items()
@@ -94,14 +102,24 @@ class LinkageModel:
 
 
 def fit_linkage(patients: DataFrame) -> LinkageModel:
-    """Learn the weights from all cleansed patient records."""
+    """Learn the weights from all cleansed patient records.
+
+    Records that are identical but for their id are represented by the smallest id, and paired with that one alone.
+    """
     records = cut_lineage(_records(patients))
-    size = records.count()
-    compared = cut_lineage(_compare(candidate_pairs(records, _FIELDS, _BLOCKING_RULES)))
+    size, ids = records.agg(F.count("*"), F.count_distinct("patient_id")).first()
+    distinct = records.groupBy(*records.columns[1:]).agg(F.min("patient_id").alias("patient_id"))
+    distinct = distinct.select(records.columns)
+    originals = distinct.select(*_FIELDS, F.struct("*").alias("a"))
+    copies = null_safe_join(records.select(*_FIELDS, F.struct("*").alias("b")), originals, _FIELDS).select("a", "b")
+    full_name = F.concat("first_name", F.lit(" "), "last_name")
+    candidates = candidate_pairs(distinct, full_name, _RULES_WITH_NAME, _RULES_WITHOUT_NAME)
+    compared = cut_lineage(_compare(candidates.union(copies)))
     # Distinct records hashed into as many blocks as there are records: each meets one stranger on average.
     shuffled = records.select(F.struct("*").alias("record"), F.pmod(F.xxhash64("*"), F.lit(size + 1)).alias("block"))
-    by_chance = _pattern_counts(_compare(pairs_within_blocks(shuffled, shuffled)))
-    return LinkageModel(compared, *_maximise_expectation(_pattern_counts(compared), by_chance, size * (size - 1) / 2))
+    by_chance = _pattern_counts(_compare(pairs_within_blocks(shuffled)))
+    learned = _maximise_expectation(_pattern_counts(compared), by_chance, size * (size - 1) / 2, ids)
+    return LinkageModel(compared, ids, *learned)
 
 
 def _records(patients: DataFrame) -> DataFrame:
@@ -114,9 +132,8 @@ def _records(patients: DataFrame) -> DataFrame:
         blank_to_null("postcode").alias("postcode"),
         blank_to_null(F.lower("address_line1")).alias("street"),
     ).distinct()
-    placeholders = records.groupBy("card").count().where(F.col("count") > _PLACEHOLDER_RECORDS)
-    checked = skew_join(records, placeholders, "card", "left")
-    return checked.withColumn("card", F.when(F.isnull("count"), F.col("card"))).select(records.columns)
+    holders = records.groupBy("card").agg(F.count_distinct("patient_id").alias("holders"))
+    return skew_join(records, holders, "card", "left").select(*records.columns, "holders")
 
 
 def _compare(pairs: DataFrame) -> DataFrame:
@@ -135,13 +152,14 @@ def _compare(pairs: DataFrame) -> DataFrame:
         "int(a.card != b.card) AS card",
         "CASE WHEN a.postcode != b.postcode THEN 2 WHEN a.street = b.street THEN 0"
         " WHEN a.postcode = b.postcode THEN 1 END AS address",
+        f"CASE WHEN a.card = b.card THEN length(bin(a.holders - 1)) - 1 END AS {_SPREAD}",
     )
 
 
 def _pattern_counts(compared: DataFrame) -> np.ndarray:
-    """One row per pattern: its outcomes, -1 for none, and then how many pairs show it."""
-    rows = compared.fillna(-1).groupBy(*OUTCOMES).count().collect()
-    return np.array(sorted(rows), dtype=np.int64).reshape(len(rows), len(OUTCOMES) + 1)
+    """One row per pattern: its outcomes and its card's spread, -1 for none, and then how many pairs show it."""
+    rows = compared.fillna(-1).groupBy(*OUTCOMES, _SPREAD).count().collect()
+    return np.array(sorted(rows), dtype=np.int64).reshape(len(rows), len(OUTCOMES) + 2)
 
 
 def _indicators(patterns: np.ndarray) -> dict[str, np.ndarray]:
@@ -157,10 +175,10 @@ def _shares(counts: np.ndarray) -> np.ndarray:
 
 
 def _maximise_expectation(
-    candidates: np.ndarray, by_chance: np.ndarray, all_pairs: float, passes: int = 100
+    candidates: np.ndarray, by_chance: np.ndarray, all_pairs: float, ids: int, passes: int = 100
 ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Pairs that are no candidates count as strangers, whose chances stay as measured on the random pairs."""
-    shown, counts = _indicators(candidates), candidates[:, [-1]]
+    shown, spread, counts = _indicators(candidates), candidates[:, [-2]], candidates[:, [-1]]
     strangers = {name: by_chance[:, -1] @ outcomes + 0.5 for name, outcomes in _indicators(by_chance).items()}
     expected = np.zeros((len(candidates), 2))
     related = np.full(2, counts.sum() / 4)
@@ -171,6 +189,8 @@ def _maximise_expectation(
             for name in OUTCOMES
         }
         likelihood = np.exp(sum(shown[name] @ np.log(chances[name]).T for name in OUTCOMES))
+        usual = chances["card"][:, 0]
+        likelihood *= np.where(spread < 0, 1, (np.arange(3) != _STRANGERS) + 2.0**spread / max(ids, 1) / usual)
         expected = (counts * _shares(pairs * likelihood))[:, :_STRANGERS]
         related = expected.sum(axis=0)
     return pairs, chances

@@ -1,39 +1,54 @@
-"""What the latest months' dose counts will be once their late reports are in."""
+"""What each month's dose count will be once its late reports are in."""
 
-from datetime import date
+from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doseledger.functions.dates import calendar_months
+from doseledger.functions.dates import calendar_months, local_time
+from doseledger.plans.activity import reporting_delay_triangle
+from doseledger.schemas import LOADED_AT
 from doseledger.session import cut_lineage
 
 
-def monthly_dose_nowcast(triangle: DataFrame, as_of: date, horizon: int = 12, learn_from: int = 24) -> DataFrame:
-    """For each month that is not yet ``horizon`` months old: the doses known, estimated and eventually reported.
+def monthly_dose_nowcast(raw_vaccinations: DataFrame, as_of: date) -> DataFrame:
+    """For each month from the first load up to ``as_of``: the doses known, estimated and eventually reported.
 
-    ``triangle`` is the reporting delay triangle, and doses are known if they were loaded by the month of ``as_of``.
-    The ``learn_from`` months before those show what share of a month's doses is usually in after each delay, and
-    the known doses are scaled up by it. Without such months the estimate is the known count.
+    ``as_of`` is the first day of a month, and only rows loaded before that day began are known. All their delays,
+    however long, show what share of a month's doses is usually still missing at each age. That share is filled in from
+    a blend of the month's own count and the same month a year before (Benktander's method), so even a month without
+    any known dose gets an estimate. Months before the first load are left out, because their delays only
+    measure the backfill.
     """
-    age, delay = F.col("age"), F.col("delay_months")
-    cells = cut_lineage(
-        triangle.select("month", "delay_months", "doses", calendar_months("month", F.lit(as_of)).alias("age"))
-        .where(age.between(1, horizon + learn_from - 1))
-        .where(delay <= horizon)
-    )
-    in_after = [F.sum(F.when(delay <= months, F.col("doses"))) for months in range(horizon + 1)]
-    settled = cells.where(age >= horizon).agg(*in_after).first()
-    growth = F.lit([settled[horizon] / doses if doses else 1.0 for doses in settled])
-    known = F.sum(F.when(delay <= age, F.col("doses")).otherwise(0))
-    return (
-        cells.where(age < horizon)
-        .groupBy("month", "age")
-        .agg(
-            known.alias("known_doses"),
-            (known * F.get(growth, age)).alias("estimated_doses"),
-            F.sum("doses").alias("eventual_doses"),
-        )
-        .drop("age")
-        .orderBy("month")
-    )
+    if as_of.day != 1:
+        raise ValueError("delays are counted in whole months, so as_of must be the first day of one")
+    loaded = raw_vaccinations.where(F.col(LOADED_AT) < local_time(datetime.combine(as_of, time.min)))
+    cells = cut_lineage(reporting_delay_triangle(loaded))
+    age = (calendar_months("month", F.lit(as_of)) - 1).cast("bigint")
+    first_load = F.min(F.add_months("month", F.col("delay_months").cast("int")))
+    every_month = F.sequence(first_load, F.add_months(F.lit(as_of), -1), F.expr("INTERVAL 1 MONTH"))
+    months = cells.agg(every_month.alias("months")).select(F.explode("months").alias("month")).withColumn("age", age)
+    cells = months.join(cells, "month", "left").fillna(0, ["delay_months", "doses"])
+
+    known, missing = F.col("known_doses"), F.col("missing")
+    by_month = cells.groupBy("month", "age").agg(F.sum("doses").alias("known_doses"))
+    by_month = by_month.join(_missing_shares(cells), "age")
+    scaled_up = F.try_divide(known, 1 - missing)
+    year_before = F.lag(scaled_up).over(Window.partitionBy(F.month("month")).orderBy("month"))
+    estimate = known + missing * (known + missing * F.coalesce(year_before, scaled_up, known))
+    totals = reporting_delay_triangle(raw_vaccinations).groupBy("month").agg(F.sum("doses").alias("eventual_doses"))
+    estimates = by_month.select("month", known, estimate.alias("estimated_doses"))
+    return estimates.join(totals, "month", "left").fillna(0, ["eventual_doses"]).orderBy("month")
+
+
+def _missing_shares(cells: DataFrame) -> DataFrame:
+    """The share of doses that comes after each ``age``, by the chain ladder. There is one row per month of delay.
+
+    Each delay's factor compares the doses in by then with those in a month earlier, over all months old enough.
+    """
+    steps = cells.selectExpr("stack(2, delay_months, doses, 0L, age, 0L, doses) AS (age, arriving, outgrown)")
+    steps = steps.groupBy("age").agg(F.sum("arriving").alias("arriving"), F.sum("outgrown").alias("outgrown"))
+    in_by_then = F.sum(F.col("arriving") - F.col("outgrown")).over(Window.orderBy("age")) + F.col("outgrown")
+    steps = steps.withColumn("in_before", 1 - F.coalesce(F.try_divide("arriving", in_by_then), F.lit(0)))
+    later = Window.orderBy(F.desc("age")).rowsBetween(Window.unboundedPreceding, -1)
+    return steps.select("age", (1 - F.coalesce(F.product("in_before").over(later), F.lit(1))).alias("missing"))

@@ -1,43 +1,44 @@
-"""Choosing which records to compare when linking them, with blocks that split until they are small."""
+"""Choosing which records to compare when linking them, by rules that look at the two records alone."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doseledger.operators.edit_distance import similar_texts
 from doseledger.operators.joins import skew_join
 from doseledger.session import cut_lineage
 
+Rules = Sequence[Sequence[str]]
+
 
 def candidate_pairs(
-    records: DataFrame, fields: Sequence[str], rules: Sequence[Sequence[str]], crowded_above: int = 32
+    records: DataFrame, name: Column, with_name: Rules, without_name: Rules, max_edits: int = 2
 ) -> DataFrame:
-    """Distinct pairs of whole records, as structs ``a < b``, that agree on all the fields of some rule.
+    """Distinct pairs of the distinct ``records``, as structs ``a < b``, that meet a rule. Null agrees with nothing.
 
-    A crowded block is neither dropped nor paired up in full. It is split by each further field in turn, until
-    the parts are small or no field is left. Its records are also paired with its smallest record, so they stay
-    connected if what they have in common is already enough for a match. Null agrees with nothing.
+    They must agree on all the fields of a rule, and under ``with_name`` also have names at most ``max_edits`` apart.
+    Those are found by an exact search, so such a rule may be as broad as a birth date or a placeholder card. No
+    other record has any bearing on whether two are paired.
     """
-    bits = {field: 1 << place for place, field in enumerate(fields)}
-    masks = [sum(bits[field] for field in rule) for rule in rules]
-    filled = " + ".join(f"if(record.{field} IS NULL, 0, {bit})" for field, bit in bits.items())
-    values = ", ".join(f"if(mask & {bit} = 0, NULL, record.{field})" for field, bit in bits.items())
-    pending = records.select(F.struct("*").alias("record"), F.explode(F.lit(masks)).alias("mask"))
-    pairs = []
-    while True:
-        members = pending.where(f"mask & ({filled}) = mask").withColumn("block", F.expr(f"xxhash64(mask, {values})"))
-        members = cut_lineage(skew_join(members, members.groupBy("block").count().where("count > 1"), "block"))
-        small, crowded = members.where(F.col("count") <= crowded_above), members.where(F.col("count") > crowded_above)
-        pairs.append(pairs_within_blocks(small, small))
-        if crowded.isEmpty():
-            return reduce(DataFrame.union, pairs).distinct()
-        pairs.append(pairs_within_blocks(crowded.groupBy("block").agg(F.min("record").alias("record")), crowded))
-        extended = crowded.withColumn("bit", F.explode(F.lit(list(bits.values())))).where("mask & bit = 0")
-        pending = extended.selectExpr("record", "mask | bit AS mask").distinct()
-
-
-def pairs_within_blocks(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The pairs ``a < b`` of ``record`` values with an equal ``block``. One side's blocks must be small."""
-    pairs = skew_join(first.selectExpr("block", "record AS a"), second.selectExpr("block", "record AS b"), "block")
+    named = _blocks(records, with_name, name.alias("text")).dropna(subset="text")
+    company = named.groupBy("block").count().where("count > 1")
+    named = cut_lineage(skew_join(named, company, "block", "left_semi"))
+    alike = similar_texts(named.select("block", "text").distinct(), max_edits)
+    for side in ("a", "b"):
+        holders = named.selectExpr("block", f"text AS text_{side}", f"record AS {side}")
+        alike = skew_join(alike, holders, ["block", f"text_{side}"])
+    alike = alike.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return alike.union(pairs_within_blocks(_blocks(records, without_name))).distinct()
+
+
+def pairs_within_blocks(rows: DataFrame) -> DataFrame:
+    """The pairs ``a < b`` of ``record`` values with an equal ``block``, for blocks that are small by nature."""
+    pairs = skew_join(rows.selectExpr("block", "record AS a"), rows.selectExpr("block", "record AS b"), "block")
     return pairs.where("a < b").select("a", "b")
+
+
+def _blocks(records: DataFrame, rules: Rules, *kept: Column) -> DataFrame:
+    keys = [F.array(F.lit(" ".join(rule)), *[F.col(field).cast("string") for field in rule]) for rule in rules]
+    filled = F.filter(F.array(*keys).cast("array<array<string>>"), lambda key: F.forall(key, F.isnotnull))
+    return records.select(F.struct("*").alias("record"), *kept, F.explode(filled).alias("block"))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doseledger.models import forecast, lapse, late_reports, linkage, nowcast, segments
-from doseledger.plans import activity
 from doseledger.plans.register import Register
 from doseledger.queries.workspace import YEAR_START
 
@@ -28,9 +27,8 @@ def monthly_dose_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_dose_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recent months' doses as known when the year began, corrected for reports still to come, and as they ended up."""
-    triangle = activity.reporting_delay_triangle(Register.from_folder(spark, data_dir).raw_vaccinations)
-    return nowcast.monthly_dose_nowcast(triangle, YEAR_START)
+    """Each month's doses as known when the year began, corrected for reports still to come, and as they ended up."""
+    return nowcast.monthly_dose_nowcast(Register.from_folder(spark, data_dir).raw_vaccinations, YEAR_START)
 
 
 def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from doseledger import Register
 from doseledger import Register
 from doseledger.cli import ready_made_queries
 from doseledger.models import forecast, lapse, late_reports, linkage, nowcast
@@ -106,13 +107,15 @@ def test_the_nowcast_comes_closer_than_the_known_doses_without_seeing_later_load
     result = predictions.monthly_dose_nowcast(spark, medium_sample).toArrow()
     table = result.to_pandas()
     errors = table[["known_doses", "estimated_doses"]].sub(table.eventual_doses, axis=0).abs().sum()
-    assert len(table) == 11
     assert errors.estimated_doses <= errors.known_doses / 2
+    totals = defined("reporting_delay_triangle", medium_sample).to_pandas().groupby("month").doses.sum()
+    assert table.month.max() == date(2024, 12, 1) and len(table) > 60
+    assert table.eventual_doses.tolist() == totals[table.month].tolist()
 
-    triangle = spark.createDataFrame(defined("reporting_delay_triangle", medium_sample))
-    known = triangle.where(F.expr("add_months(month, delay_months)") <= F.lit(YEAR_START))
-    blind = nowcast.monthly_dose_nowcast(known, YEAR_START)
+    known = Register.from_folder(spark, medium_sample).loaded_before(datetime(2025, 1, 1))
+    blind = nowcast.monthly_dose_nowcast(known.raw_vaccinations, YEAR_START)
     assert_same(blind.drop("eventual_doses"), result.drop_columns("eventual_doses"))
+    assert blind.where("known_doses != eventual_doses").isEmpty()
 
 
 def test_segments_are_tight_and_providers_sit_in_the_nearest(spark, medium_sample):
@@ -152,7 +155,11 @@ def test_linkage_finds_people_enrolled_twice_but_not_their_relatives(spark):
         person | chance.choice(slips)(person) | {"patient_id": f"B{person['patient_id']}"}
         for person in chance.sample(people, 150)
     ]
-    model = linkage.fit_linkage(register(spark, people + again).patients())
+    restless = [people[1] | {"address_line1": word()} for _ in range(40)] + [people[1] | {"patient_id": "C1"}]
+    everyone = [*people, *again, *restless, people[0] | {"patient_id": "C0"}]
+    model = linkage.fit_linkage(register(spark, everyone).patients())
+    common, own = sorted(model.scored_pairs().where("patient_id_b = replace(patient_id_a, 'A', 'C')").collect())
+    assert own.card == common.card == "same" and own.match_weight > common.match_weight + 5
     found = set(rows_of(model.scored_pairs().where("is_match").select("patient_id_a", "patient_id_b")))
     true = {(person["patient_id"][1:], person["patient_id"]) for person in again}
     assert len(found & true) >= 0.95 * max(len(found), len(true))
