@@ -2,11 +2,11 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from doseledger.operators.components import label_components
 from doseledger.operators.joins import skew_join
-from doseledger.operators.ranking import first_rows
 from doseledger.session import cut_lineage
 
 
@@ -17,8 +17,9 @@ def overlap_links(memberships: DataFrame, min_shared: int, min_share: Fraction,
     exactly the sets that all real links would.
 
     Ordinary members name candidate pairs directly, fewer than ``popular_above`` per row. Members of more sets
-    than that, such as placeholder ids, are instead looked up for the pairs whose fate they decide. Links that
-    rest on popular members alone come from ``_popular_candidates``.
+    than that, such as placeholder ids, are instead looked up for the pairs whose fate they decide. For links that
+    rest on popular members alone, each set is first tried against one anchor per member, and only sets that are still
+    apart after that are paired.
     """
     memberships = memberships.toDF("id", "member")
     reach = memberships.groupBy("member").agg(F.count("*").alias("reach"))
@@ -37,11 +38,33 @@ def overlap_links(memberships: DataFrame, min_shared: int, min_share: Fraction,
         )
     )
     popular = shareable.where(is_popular)
+    ordinary = shareable.where(~is_popular)
+    telling = cut_lineage(_rarest_members(popular))
+    anchors = telling.groupBy("member").agg(F.min("set").alias("set"))
+    counted = _pairs(ordinary, ordinary).withColumn("shared", F.lit(1))
+    links = cut_lineage(_confirmed(counted.union(_pairs(anchors, telling).withColumn("shared", F.lit(0))), popular))
+    if telling.isEmpty():
+        return links
+
+    placed = cut_lineage(label_components(telling.withColumn("id", F.col("set.id")), links, "id", "component"))
+    sizes = placed.groupBy("member", "component").count()
+    largest = sizes.groupBy("member").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
+    outsiders = skew_join(placed, largest, ["member", "component"], "left_anti")
+    apart = skew_join(outsiders.selectExpr("member", "set AS one", "component AS own"), placed, "member")
+    apart = apart.where("own != component").selectExpr("least(one, set) AS a", "greatest(one, set) AS b", "0 AS shared")
+    return links.union(_confirmed(apart, popular))
+
+
+def _pairs(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two sets once per common member, ``b`` being the one that needs more, if ``a`` is large enough to satisfy it."""
+    pairs = skew_join(first.selectExpr("set AS a", "member"), second.selectExpr("set AS b", "member"), "member")
+    return pairs.where("a < b AND a.shareable >= b.needed").select("a", "b")
+
+
+def _confirmed(pairs: DataFrame, popular: DataFrame) -> DataFrame:
+    """The ids of the pairs for which their summed ``shared`` members and their popular ones are enough."""
     candidates = cut_lineage(
-        _pairs(shareable.where(~is_popular))
-        .withColumn("shared", F.lit(1))
-        .unionByName(_popular_candidates(popular, min_shared).withColumn("shared", F.lit(0)))
-        .groupBy("a", "b")
+        pairs.groupBy("a", "b")
         .agg(F.sum("shared").alias("shared"))
         .where("shared + least(a.popular, b.popular) >= b.needed")
         .selectExpr("a.id AS a", "b.id AS b", "b.needed - shared AS lacking")
@@ -52,23 +75,11 @@ def overlap_links(memberships: DataFrame, min_shared: int, min_share: Fraction,
     return candidates.where("lacking <= 0").select("a", "b").union(completed.select("a", "b"))
 
 
-def _pairs(rows: DataFrame) -> DataFrame:
-    """Two sets once per common member, ``b`` being the one that needs more, if ``a`` is large enough to satisfy it."""
-    pairs = skew_join(rows.selectExpr("set AS a", "member"), rows.selectExpr("set AS b", "member"), "member")
-    return pairs.where("a < b AND a.shareable >= b.needed").select("a", "b")
-
-
-def _popular_candidates(popular: DataFrame, min_shared: int) -> DataFrame:
-    """Enough pairs to connect all the sets that popular members alone would link.
+def _rarest_members(popular: DataFrame) -> DataFrame:
+    """Of the sets that popular members alone could link, the members on which any two linked ones meet.
 
-    Sets with the same popular members are paired only with their leader, the one that needs fewest: it links to
-    whatever any of them links to. Two linked leaders share ``min_shared`` members, so each can leave out its
-    ``min_shared - 1`` most popular ones and they will still meet.
+    They share as many members as each needs, so each can leave out one fewer than that, the most popular first.
     """
-    fingerprint = F.struct(F.count("*"), F.bit_xor(F.xxhash64("member")), F.bit_xor(F.xxhash64(F.lit(1), "member")))
-    able = popular.where("set.popular >= set.needed").groupBy("set").agg(fingerprint.alias("members"))
-    leaders = able.groupBy("members").agg(F.min("set").alias("leader"))
-    followers = skew_join(able, leaders, "members").where("leader != set").selectExpr("leader AS a", "set AS b")
-    leading = skew_join(popular, leaders.selectExpr("leader AS set"), "set", "left_semi")
-    left_out = first_rows(leading, ["set"], [F.desc("reach"), "member"], min_shared - 1)
-    return followers.union(_pairs(leading.join(left_out, ["set", "member"], "left_anti")))
+    most_popular_first = Window.partitionBy("set").orderBy(F.desc("reach"), "member")
+    able = popular.where("set.popular >= set.needed").withColumn("place", F.row_number().over(most_popular_first))
+    return able.where("place >= set.needed").select("set", "member")
