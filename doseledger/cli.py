@@ -4,15 +4,15 @@ import argparse
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doseledger import queries
-from doseledger.jobs import deploy, housekeeping, monitor, publish, refresh
+from doseledger.jobs import deploy, housekeeping, monitor, publish, refresh, serve
 from doseledger.plans.dashboard import STATUS_FILTERS
-from doseledger.schemas import DERIVED_TABLES, FEEDS
+from doseledger.schemas import ALL_TABLES, DERIVED_TABLES, FEEDS, HIDDEN_FILES
 from doseledger.session import session_builder
 from doseledger.sources.landing import file_report, read_lines
 from doseledger.sources.tables import Warehouse
@@ -46,10 +46,18 @@ def _check(per_table: DataFrame, problem: str, options: Options) -> bool:
     return not findings.where(problem).isEmpty()
 
 
-def _deploy(warehouse: Warehouse, options: Options) -> None:
+def _has_hidden_files(warehouse: Warehouse, options: Options) -> bool:
+    found = HIDDEN_FILES in warehouse and not warehouse.read(HIDDEN_FILES).isEmpty()
+    if found:
+        _show(warehouse.read(HIDDEN_FILES).toDF("not loaded, because the name starts with _ or a dot"), options)
+    return found
+
+
+def _deploy(warehouse: Warehouse, options: Options) -> bool:
     """go from the CSV files in a landing folder to all twelve tables"""
-    state = deploy.deploy(warehouse, options.landing)
-    _show(monitor.table_sizes(state, list(state)), options)
+    state = deploy.deploy(warehouse, options.landing, multiline=options.multiline)
+    _show(monitor.table_sizes(state, ALL_TABLES), options)
+    return _has_hidden_files(warehouse, options)
 
 
 def _attach(warehouse: Warehouse, options: Options) -> None:
@@ -57,13 +65,22 @@ def _attach(warehouse: Warehouse, options: Options) -> None:
     deploy.attach_history(warehouse, options.history)
 
 
-def _load(warehouse: Warehouse, options: Options) -> None:
-    """append newly landed files to the raw tables"""
+def _load(warehouse: Warehouse, options: Options) -> bool:
+    """append newly landed files to the raw tables, and replace the rows of files that were sent again"""
     if options.dry_run:
         _show(file_report(read_lines(warehouse.spark, options.landing)).orderBy("file_name"), options)
-        return
-    load_landing(warehouse, options.landing)
+        return False
+    before = monitor.load_versions(warehouse)
+    load_landing(warehouse, options.landing, multiline=options.multiline)
+    _show(monitor.file_outcomes(warehouse, before).orderBy("file_name"), options)
     _show(monitor.row_counts({feed.table: warehouse.read(feed.table) for feed in FEEDS}, "table", "rows"), options)
+    return _has_hidden_files(warehouse, options)
+
+
+def _rollback(warehouse: Warehouse, options: Options) -> None:
+    """back the loads of one day out of all tables"""
+    state = housekeeping.roll_back_load(warehouse, options.day)
+    _show(monitor.table_sizes(state, ALL_TABLES), options)
 
 
 def _refresh(warehouse: Warehouse, options: Options) -> None:
@@ -72,10 +89,16 @@ def _refresh(warehouse: Warehouse, options: Options) -> None:
     _show(monitor.table_sizes(refresh.refresh(warehouse, names, full=options.full), names), options)
 
 
-def _follow(warehouse: Warehouse, options: Options) -> None:
+def _follow(warehouse: Warehouse, options: Options) -> bool:
     """carry landed files through to all derived tables, once or as a standing job"""
     every = timedelta(minutes=options.every) if options.every else None
-    deploy.keep_current(warehouse, options.landing, every=every).awaitTermination()
+    deploy.keep_current(warehouse, options.landing, multiline=options.multiline, every=every).awaitTermination()
+    return _has_hidden_files(warehouse, options)
+
+
+def _report(warehouse: Warehouse, options: Options) -> None:
+    """answer one dashboard report from the stored tables"""
+    _deliver(serve.serve_report(warehouse, options.name, options.state, options.status), options)
 
 
 def _publish(warehouse: Warehouse, options: Options) -> None:
@@ -90,18 +113,12 @@ def _status(warehouse: Warehouse, options: Options) -> None:
 
 def _lag(warehouse: Warehouse, options: Options) -> bool:
     """check that no derived table trails the raw tables by more than the target lag"""
-    return _check(monitor.refresh_lag(warehouse), "breached", options)
+    return _check((monitor.lag_history if options.history else monitor.refresh_lag)(warehouse), "breached", options)
 
 
 def _verify(warehouse: Warehouse, options: Options) -> bool:
     """check every maintained table against a rebuild"""
-    return _check(housekeeping.drift(warehouse), "surplus_rows + missing_rows > 0", options)
-
-
-def _unused(warehouse: Warehouse, options: Options) -> None:
-    """list the data folders that can be deleted"""
-    for folder in housekeeping.unused_folders(warehouse, options.keep):
-        print(folder)
+    return _check(housekeeping.drift(warehouse, housekeeping.rebuild(warehouse)), "NOT in_sync", options)
 
 
 def _sql(warehouse: Warehouse, options: Options) -> None:
@@ -127,24 +144,28 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--rows", type=int, default=50, help="how many rows to print (default: 50)")
         return added
 
-    command(_deploy, "landing")
     command(_attach, "history")
     loading = command(_load, "landing")
     loading.add_argument("--dry-run", action="store_true", help="only report what each file in the folder would give")
     refreshing = command(_refresh)
     refreshing.add_argument("--table", action="append", choices=refresh.DERIVATIONS, metavar="LAYER.NAME")
     refreshing.add_argument("--full", action="store_true", help="rebuild instead of applying changes")
-    command(_follow, "landing").add_argument("--every", type=float, metavar="MINUTES", help="keep running")
-    publishing = command(_publish)
-    publishing.add_argument("--state", action="append", help="a state to show in the coverage detail (default: all)")
-    publishing.add_argument("--status", choices=STATUS_FILTERS, default="All")
+    following = command(_follow, "landing")
+    following.add_argument("--every", type=float, metavar="MINUTES", help="keep running")
+    for reading_files in (command(_deploy, "landing"), loading, following):
+        reading_files.add_argument("--multiline", action="store_true", help="let quoted fields span lines")
+    command(_rollback).add_argument("day", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    reporting = command(_report)
+    reporting.add_argument("name", choices=sorted(serve.REPORTS), metavar="NAME", help="one of: %(choices)s")
+    for selecting in (command(_publish), reporting):
+        selecting.add_argument("--state", action="append", help="a state for the coverage figures (default: all)")
+        selecting.add_argument("--status", choices=STATUS_FILTERS, default="All")
     command(_status)
-    command(_lag)
+    command(_lag).add_argument("--history", action="store_true", help="check every past load instead of the present")
     command(_verify)
-    command(_unused).add_argument("--keep", type=int, default=24, help="versions to keep per table (default: 24)")
     querying = command(_query)
     querying.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s")
-    for returning_rows in (querying, command(_sql, "statement")):
+    for returning_rows in (querying, reporting, command(_sql, "statement")):
         returning_rows.add_argument("--output", help="a new folder for the whole result as Parquet")
     return parser
 

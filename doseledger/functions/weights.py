@@ -24,3 +24,9 @@ def count_copies(condition: Column | None = None) -> Column:
 def sum_copies(value: Column) -> Column:
     """The weighted form of ``sum``. Never null."""
     return F.coalesce(F.sum(value * F.col(COPIES)), F.lit(0))
+
+
+def difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row that ``after`` has more or less often than ``before``, with by how many ``copies``."""
+    signed = before.withColumn(COPIES, F.lit(-1)).unionByName(after.withColumn(COPIES, F.lit(1)))
+    return signed.groupBy(*before.columns).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)

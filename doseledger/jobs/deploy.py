@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from doseledger.jobs.refresh import feeds_behind, is_up_to_date, refresh
+from doseledger.functions.weights import COPIES
+from doseledger.jobs.refresh import feeds_behind, refresh
 from doseledger.operators.partitioning import spread
 from doseledger.plans.register import Register, raw_path
 from doseledger.schemas import DERIVED_TABLES, FEEDS, Feed
@@ -18,13 +20,25 @@ from doseledger.targets import TARGET_LAG, TARGET_LAG_LABEL
 
 
 def attach_history(warehouse: Warehouse, folder: str) -> None:
-    """Start the raw tables with the ``raw_<feed>.parquet`` data in ``folder``, which must stay there unchanged."""
+    """Start the raw tables with those of the warehouse in ``folder``, or with its ``raw_<feed>.parquet`` data.
+
+    They are read in place and must stay there. Only a table from which rows were withdrawn has to be copied.
+    """
+    source = Warehouse(warehouse.spark, folder)
     for feed in FEEDS:
-        warehouse.table(feed.table).create(feed.schema, attached=raw_path(folder, feed))
+        stored, table = source.table(feed.table).latest(), warehouse.table(feed.table)
+        if stored is None:
+            table.create(feed.schema, [source.files.absolute(raw_path(folder, feed))])
+        elif any(change.withdraws for change in stored.pointer.changes):
+            table.replace(stored.rows())
+        else:
+            added = [f"{stored.table.path}/{change.name}/{COPIES}=1" for change in stored.pointer.changes]
+            folders = filter(source.files.exists, [*stored.full_folders(), *added])
+            table.create(feed.schema, [source.files.absolute(path) for path in folders])
 
 
 def import_history(warehouse: Warehouse, register: Register) -> None:
-    """Copy existing raw rows into the warehouse's raw tables."""
+    """Append raw rows that come from another system to the warehouse's raw tables."""
 
     def append(feed: Feed) -> None:
         warehouse.table(feed.table).append(spread(register.raw(feed)))
@@ -32,17 +46,24 @@ def import_history(warehouse: Warehouse, register: Register) -> None:
     map_concurrently(warehouse.spark, append, FEEDS)
 
 
-def deploy(warehouse: Warehouse, landing: str, receipts: DataFrame | None = None) -> dict[str, Snapshot]:
+def deploy(
+    warehouse: Warehouse, landing: str, receipts: DataFrame | None = None, *, multiline: bool = False
+) -> dict[str, Snapshot]:
     """Go from CSV files to all twelve tables. Nothing is written unless every feed has a file. Safe to repeat."""
     missing = [feed.name for feed in FEEDS if not scan_files(warehouse.spark.read, landing, [feed]).inputFiles()]
     if missing:
         raise FileNotFoundError(f"{landing} has no file for: {', '.join(missing)}")
-    load_landing(warehouse, landing, receipts=receipts)
+    load_landing(warehouse, landing, receipts=receipts, multiline=multiline)
     return refresh(warehouse)
 
 
 def keep_current(
-    warehouse: Warehouse, landing: str, *, receipts: DataFrame | None = None, every: timedelta | None = None
+    warehouse: Warehouse,
+    landing: str,
+    *,
+    receipts: DataFrame | None = None,
+    multiline: bool = False,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Carry each landed file through the raw tables to all nine derived tables.
 
@@ -51,11 +72,12 @@ def keep_current(
     """
 
     def catch_up() -> None:
-        if not is_up_to_date(warehouse):
+        if not warehouse.is_up_to_date():
             refresh(warehouse)
 
+    start = partial(start_landing_stream, receipts=receipts, multiline=multiline, after_batch=catch_up, every=every)
     if every is None:
-        stream = start_landing_stream(warehouse, landing, receipts=receipts, after_batch=catch_up)
+        stream = start(warehouse, landing)
         stream.awaitTermination()
         catch_up()
         return stream
@@ -63,7 +85,7 @@ def keep_current(
         raise ValueError(f"an interval of {every} cannot meet the target lag of {TARGET_LAG_LABEL}")
     create_raw_tables(warehouse)
     catch_up()
-    return start_landing_stream(warehouse, landing, receipts=receipts, after_batch=catch_up, every=every)
+    return start(warehouse, landing)
 
 
 def follow_inbox(

@@ -1,18 +1,20 @@
 """How large, how healthy and how fresh the stored tables are."""
 
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseledger.functions.dates import local_time
-from doseledger.jobs.refresh import DERIVATIONS, feeds_behind, with_upstream
+from doseledger.functions.weights import COPIES
+from doseledger.jobs.refresh import feeds_behind
 from doseledger.operators.ranking import keep_first
 from doseledger.plans.register import Register
-from doseledger.schemas import DERIVED_TABLES, FEEDS, LOADED_AT, REFRESH_LOG, SOURCE_FILE
-from doseledger.sources.tables import Snapshot, Warehouse
+from doseledger.schemas import DERIVED_TABLES, FEEDS, LOADED_AT, LOADED_FILES, REFRESH_LOG, SOURCE_FILE
+from doseledger.sources.landing import belongs_to
+from doseledger.sources.tables import Change, Snapshot, Warehouse
 from doseledger.targets import TARGET_LAG, TARGET_LAG_LABEL
 
 
@@ -42,6 +44,29 @@ def loaded_files(register: Register) -> DataFrame:
     return reduce(DataFrame.union, per_table)
 
 
+def load_versions(warehouse: Warehouse) -> dict[str, int]:
+    """How far the tables that a load writes have come, to pass to ``file_outcomes`` after the next load."""
+    stored = {name: warehouse.table(name).latest() for name in (LOADED_FILES, *[feed.table for feed in FEEDS])}
+    return {name: snapshot.version if snapshot else 0 for name, snapshot in stored.items()}
+
+
+def file_outcomes(warehouse: Warehouse, since: Mapping[str, int]) -> DataFrame:
+    """For each file and feed read after ``since``: its status, and the rows removed, loaded and now stored."""
+    statuses = warehouse.spark.createDataFrame([], "file_name string, status string")
+    if LOADED_FILES in warehouse:
+        entries = warehouse.read(LOADED_FILES).where(F.col("load") > since[LOADED_FILES])
+        statuses = entries.groupBy("file_name").agg(F.max_by("status", "load").alias("status"))
+    per_feed = []
+    for feed in FEEDS:
+        raw, files = warehouse.table(feed.table).current(), statuses.where(belongs_to(feed))
+        rows = Change(since[feed.table], raw).rows.union(raw.rows().withColumn(COPIES, F.lit(0)))
+        kinds = {"rows_removed": -1, "rows_loaded": 1, "row_count": 0}
+        counts = [F.count_if(F.col(COPIES) == copies).alias(name) for name, copies in kinds.items()]
+        counted = files.join(rows.groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(*counts), "file_name", "left")
+        per_feed.append(counted.select("file_name", F.lit(feed.name).alias("feed"), "status", *kinds).fillna(0))
+    return reduce(DataFrame.union, per_feed)
+
+
 def table_status(warehouse: Warehouse) -> DataFrame:
     """Each derived table's refresh settings and size, and the state that its latest logged refresh left it in."""
     log = warehouse.read(REFRESH_LOG)
@@ -64,26 +89,23 @@ def table_status(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def utc_now() -> datetime:
-    """The present on the clock that load times use."""
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 def refresh_lag(warehouse: Warehouse, now: datetime | None = None, target: timedelta = TARGET_LAG) -> DataFrame:
     """How far each derived table trails the raw tables at ``now`` (default: the present).
 
     The lag is the time for which the oldest raw row that the table does not reflect has been waiting, and 0 if
     there is none. Only those waiting rows are read.
     """
-    observed_at = local_time(now or utc_now())
+    observed_at = local_time(now or warehouse.clock())
     waiting_for: dict[tuple[str, int], list[str]] = {}
     for name in DERIVED_TABLES:
-        for position in _raw_versions_reflected(warehouse, name).items():
-            waiting_for.setdefault(position, []).append(name.upper())
+        stored = warehouse.table(name).latest()
+        for feed in feeds_behind([name]):
+            reflected = stored.pointer.inputs.get(feed.table, -1) if stored else -1
+            waiting_for.setdefault((feed.table, reflected), []).append(name.upper())
 
     def backlog(raw_name: str, version: int) -> DataFrame:
         raw = warehouse.table(raw_name).current()
-        rows = raw.changes_since(version) if version >= raw.commit.created else raw.rows()
+        rows = Change(version, raw).rows if version >= raw.pointer.created else raw.rows()
         summary = rows.agg(F.count("*").alias("rows"), F.min(LOADED_AT).alias("oldest"))
         return summary.withColumn("dt", F.explode(F.lit(waiting_for[raw_name, version])))
 
@@ -101,15 +123,29 @@ def refresh_lag(warehouse: Warehouse, now: datetime | None = None, target: timed
     )
 
 
-def _raw_versions_reflected(warehouse: Warehouse, name: str) -> dict[str, int]:
-    """For each raw table behind a derived one, the version it fully reflects; -1 if it reflects none."""
-
-    def trace(table: str, version: int, raw: str) -> int:
-        if table == raw or version < 0:
-            return version
-        inputs = warehouse.table(table).at(version).commit.inputs
-        routes = [source for source in DERIVATIONS[table].reads if raw in with_upstream([source])]
-        return min(trace(source, inputs.get(source, -1), raw) for source in routes)
+def lag_history(warehouse: Warehouse, target: timedelta = TARGET_LAG) -> DataFrame:
+    """For each load of a raw table and each table derived from it, how long the load took to get there.
 
-    stored = warehouse.table(name).latest()
-    return {feed.table: trace(name, stored.version if stored else -1, feed.table) for feed in feeds_behind([name])}
+    That runs from the recorded arrival to the logged end of the first refresh that reflected it, or to the present
+    if none has yet. No table's rows are read.
+    """
+    arrivals = [
+        (name.upper(), feed.table.upper(), load, folder.written_at)
+        for feed in FEEDS
+        for pointer in [warehouse.table(feed.table).current().pointer]
+        for load, folder in enumerate(pointer.changes, start=pointer.created + 1)
+        for name in DERIVED_TABLES
+        if feed in feeds_behind([name])
+    ]
+    moments = warehouse.spark.createDataFrame(arrivals, "dt string, source string, load bigint, arrived_at string")
+    times = {"arrived_at": F.col("arrived_at"), "finished_at": F.lit(None)}
+    moments = moments.withColumns({name: value.cast("timestamp_ntz") for name, value in times.items()})
+    if REFRESH_LOG in warehouse:
+        log = warehouse.read(REFRESH_LOG).select("*", F.explode("reflects").alias("source", "load"))
+        moments = moments.union(log.selectExpr("upper(table_name)", "upper(source)", "load", "NULL", "finished_at"))
+    from_this_load = Window.partitionBy("dt", "source").orderBy(F.desc("load"))
+    loads = moments.withColumn("finished_at", F.min("finished_at").over(from_this_load)).dropna(subset="arrived_at")
+    until = F.coalesce("finished_at", local_time(warehouse.clock()))
+    lag = F.timestamp_diff("MILLISECOND", F.col("arrived_at"), until) / 1000
+    lags = loads.withColumns({"lag_seconds": lag, "breached": lag > target.total_seconds()})
+    return lags.withColumnRenamed("finished_at", "reflected_at").orderBy("arrived_at", "source", "dt")

@@ -1,22 +1,22 @@
 """Publishing the data sets behind the dashboard from one consistent state of the tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from doseledger import schemas as tables
 from doseledger.jobs.monitor import row_counts
-from doseledger.jobs.refresh import last_complete_state
-from doseledger.plans import dashboard
+from doseledger.jobs.serve import DATA_SETS, Request
+from doseledger.operators.pivot import wide_groups
 from doseledger.session import map_concurrently
 from doseledger.sources.tables import Warehouse
 
 ANTIGEN_MATRIX = "dashboard.antigen_matrix"
 
 
-def publish_antigen_matrix(warehouse: Warehouse, trends: DataFrame) -> DataFrame:
-    """Store the wide month-by-antigen matrix and return its cells."""
-    return dashboard.antigen_cells(warehouse.store(ANTIGEN_MATRIX, dashboard.antigen_matrix(trends)))
+def publish_antigen_matrix(warehouse: Warehouse, cells: DataFrame) -> None:
+    """Store the month-by-antigen ``cells`` in wide form, continued in numbered tables beyond 1,000 antigens."""
+    for number, matrix in enumerate(wide_groups(cells, "month", "antigen", "doses"), start=1):
+        warehouse.store(ANTIGEN_MATRIX + f"_{number}" * (number > 1), matrix.orderBy("month"))
 
 
 def publish_dashboard(warehouse: Warehouse, states: Sequence[str] | None = None, status: str = "All") -> DataFrame:
@@ -25,38 +25,18 @@ def publish_dashboard(warehouse: Warehouse, states: Sequence[str] | None = None,
     ``states`` and ``status`` are the selection shown in the coverage detail. Each data set records the table
     versions it was made from, so a reader can tell whether two belong to the same publication.
     """
-    state = last_complete_state(warehouse)
+    state = warehouse.complete_state()
     if not state:
         raise FileNotFoundError(f"the tables in {warehouse.root} have never all been refreshed")
-    stored = {name: snapshot.read() for name, snapshot in state.items()}
-    events, coverage, trends = stored[tables.EVENTS], stored[tables.COVERAGE], stored[tables.TRENDS]
-    counted = (tables.PATIENTS, tables.PROVIDERS, tables.VACCINATIONS, tables.VACCINATION_FEED.table)
-    state_summary = dashboard.coverage_state_summary(coverage)
-    leaderboard = dashboard.provider_leaderboard(stored[tables.PERFORMANCE])
-    reports: dict[str, Callable[[], DataFrame]] = {
-        "antigen_trend_pivot": lambda: publish_antigen_matrix(warehouse, trends),
-        "overview_kpis": lambda: dashboard.overview_kpis(*[stored[name] for name in counted]),
-        "vaccinations_by_state": lambda: dashboard.vaccinations_by_state(events),
-        "vaccinations_by_age_group": lambda: dashboard.vaccinations_by_age_group(events),
-        "top_vaccines": lambda: dashboard.top_vaccines(events),
-        "coverage_state_choices": lambda: dashboard.state_choices(coverage),
-        "coverage_detail": lambda: dashboard.coverage_detail(coverage, states, status),
-        "coverage_state_summary": lambda: state_summary,
-        "national_coverage": lambda: dashboard.national_coverage(state_summary),
-        "trend_detail": lambda: dashboard.trend_detail(trends),
-        "monthly_doses": lambda: dashboard.monthly_doses(trends),
-        "monthly_unique_patients": lambda: dashboard.monthly_unique_patients(trends),
-        "monthly_reporting_lag": lambda: dashboard.monthly_reporting_lag(trends),
-        "provider_leaderboard": lambda: leaderboard,
-        "provider_kpis": lambda: dashboard.provider_kpis(leaderboard),
-        "doses_by_provider_type": lambda: dashboard.doses_by_provider_type(leaderboard),
-        "funded_rate_by_provider_type": lambda: dashboard.funded_rate_by_provider_type(leaderboard),
-        "quality_kpis": lambda: dashboard.quality_kpis(stored[tables.QUALITY]),
-    }
     versions = {name: snapshot.version for name, snapshot in state.items()}
 
     def publish(report: str) -> DataFrame:
-        return warehouse.table(f"dashboard.{report}").replace(reports[report](), versions).read()
-
-    published = map_concurrently(warehouse.spark, publish, reports)
-    return row_counts(dict(zip(reports, published)), "report", "row_count")
+        selection = (states, status) if report == "coverage_detail" else ()
+        rows = DATA_SETS[report](Request(lambda table: state[table].read(), *selection))
+        stored = warehouse.table(f"dashboard.{report}").replace(rows, versions).read()
+        if report == "antigen_trend_pivot":
+            publish_antigen_matrix(warehouse, stored)
+        return stored
+
+    published = map_concurrently(warehouse.spark, publish, DATA_SETS)
+    return row_counts(dict(zip(DATA_SETS, published)), "report", "row_count")

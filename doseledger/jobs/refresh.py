@@ -5,13 +5,13 @@ applies what changed since if they are not, and builds it in full only the first
 replaced. A stopped refresh therefore needs no repair: run it again.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from doseledger import schemas as tables
 from doseledger.plans import gold, silver
@@ -27,53 +27,64 @@ class Derivation:
     reads: Sequence[str]
     build: Callable[..., DataFrame]
     update: Callable[..., DataFrame]
-    key: Sequence[str] = ()
+    key: Sequence[str] = ()  # by which `update` withdraws rows
+    sorted_by: str | None = None  # the id by which later refreshes look rows up
     adjusts_itself: bool = False  # whether `update` takes the stored table as its first argument
+    is_summary: bool = False  # whether `update` returns all rows instead of changes
 
 
-_summary = partial(Derivation, adjusts_itself=True)
+def _from_events(build: Callable[[DataFrame], DataFrame]) -> Callable[..., DataFrame]:
+    """The provider tallies serve only updates; a full build counts the events themselves."""
+    return lambda events, tallies: build(events)
+
+
+_by_patient = partial(Derivation, sorted_by="patient_id")
+_by_provider = partial(Derivation, sorted_by="provider_id")
+_winners = partial(_by_patient, adjusts_itself=True)
+_summary = partial(Derivation, adjusts_itself=True, is_summary=True)
+_RAW_PATIENTS, _RAW_PROVIDERS, _RAW_DOSES = ([feed.table] for feed in tables.FEEDS)
+_WITH_PATIENTS, _WITH_TALLIES = [tables.EVENTS, tables.PATIENTS], [tables.EVENTS, tables.PROVIDER_TALLIES]
 
 # A stage reads only earlier stages, so its tables are refreshed side by side.
 STAGES = (
     {
-        tables.PATIENTS: Derivation([tables.PATIENT_FEED.table], silver.patients, silver_changes.patient_changes),
-        tables.PROVIDERS: Derivation([tables.PROVIDER_FEED.table], silver.providers, silver_changes.provider_changes),
-        tables.VACCINATIONS: Derivation(
-            [tables.VACCINATION_FEED.table], silver.vaccinations, silver_changes.dose_changes, silver.DOSE_KEY
+        tables.PATIENTS: _by_patient(_RAW_PATIENTS, silver.patients, silver_changes.patient_changes, tables.LOAD_KEY),
+        tables.PROVIDERS: _by_provider(
+            _RAW_PROVIDERS, silver.providers, silver_changes.provider_changes, tables.LOAD_KEY
         ),
-        tables.CURRENT_PATIENTS: Derivation(
-            [tables.PATIENT_FEED.table], silver.current_patients, silver_changes.current_patient_changes, ["patient_id"]
+        tables.VACCINATIONS: _winners(_RAW_DOSES, silver.vaccinations, silver_changes.dose_changes, silver.DOSE_KEY),
+        tables.CURRENT_PATIENTS: _winners(
+            _RAW_PATIENTS, silver.current_patients, silver_changes.current_patient_changes, ["patient_id"]
         ),
     },
     {
-        tables.EVENTS: Derivation(
+        tables.EVENTS: _by_patient(
             [tables.VACCINATIONS, tables.PATIENTS, tables.PROVIDERS],
             silver.vaccination_events,
             silver_changes.event_changes,
-            silver.DOSE_KEY,
+            silver.EVENT_KEY,
         ),
     },
     {
-        tables.COVERAGE: _summary(
-            [tables.EVENTS, tables.PATIENTS], gold.coverage_by_state, gold_changes.coverage_changes, gold.COVERAGE_KEY
-        ),
-        tables.TRENDS: _summary(
-            [tables.EVENTS], gold.monthly_vaccination_trends, gold_changes.trend_changes, gold.TREND_KEY
-        ),
-        tables.PERFORMANCE: _summary(
-            [tables.EVENTS], gold.provider_performance, gold_changes.performance_changes, gold.PERFORMANCE_KEY
+        tables.PROVIDER_TALLIES: _by_provider(
+            [tables.EVENTS], gold_changes.provider_tallies, gold_changes.tally_changes
         ),
+        tables.COVERAGE: _summary(_WITH_PATIENTS, gold.coverage_by_state, gold_changes.coverage_after),
+        tables.MILESTONES: _summary(_WITH_PATIENTS, gold.childhood_coverage_milestones, gold_changes.milestones_after),
         tables.QUALITY: _summary(
-            [tables.PATIENTS, tables.VACCINATIONS],
-            gold.data_quality_summary,
-            gold_changes.quality_changes,
-            gold.QUALITY_KEY,
+            [tables.PATIENTS, tables.VACCINATIONS], gold.data_quality_summary, gold_changes.quality_after
+        ),
+    },
+    {
+        tables.TRENDS: _summary(
+            _WITH_TALLIES, _from_events(gold.monthly_vaccination_trends), gold_changes.trends_after
         ),
-        tables.MILESTONES: _summary(
-            [tables.EVENTS, tables.PATIENTS],
-            gold.childhood_coverage_milestones,
-            gold_changes.milestone_changes,
-            gold.MILESTONE_KEY,
+        tables.PERFORMANCE: _by_provider(
+            _WITH_TALLIES,
+            _from_events(gold.provider_performance),
+            gold_changes.performance_changes,
+            gold.PERFORMANCE_KEY,
+            adjusts_itself=True,
         ),
     },
 )
@@ -85,8 +96,9 @@ _LOG_SCHEMA = pa.schema(
         "action": pa.string(),
         "state": pa.string(),
         "version": pa.int64(),
-        "started_at": pa.timestamp("us", "UTC"),
-        "finished_at": pa.timestamp("us", "UTC"),
+        "reflects": pa.map_(pa.string(), pa.int64()),
+        "started_at": pa.timestamp("us"),
+        "finished_at": pa.timestamp("us"),
         "error": pa.string(),
     }
 )
@@ -103,22 +115,6 @@ def feeds_behind(names: Sequence[str]) -> list[tables.Feed]:
     return [feed for feed in tables.FEEDS if feed.table in with_upstream(names)]
 
 
-def last_complete_state(warehouse: Warehouse) -> dict[str, Snapshot]:
-    """The twelve tables as the last refresh of all of them left them; empty if there was none.
-
-    Readers use this to see tables that agree with each other while another job is refreshing them.
-    """
-    log = warehouse.table(tables.REFRESH_LOG).latest()
-    return {name: warehouse.table(name).at(version) for name, version in log.commit.inputs.items()} if log else {}
-
-
-def is_up_to_date(warehouse: Warehouse) -> bool:
-    """Whether nothing was loaded since the last refresh of all tables."""
-    state = last_complete_state(warehouse)
-    raw = [state.get(feed.table) for feed in tables.FEEDS]
-    return all(snapshot and snapshot.version == snapshot.table.current().version for snapshot in raw)
-
-
 def refresh(
     warehouse: Warehouse, names: Sequence[str] = tables.DERIVED_TABLES, *, full: bool = False
 ) -> dict[str, Snapshot]:
@@ -141,16 +137,16 @@ def refresh_in_stages(
     log = []
 
     def refresh_and_log(name: str) -> Snapshot:
-        entry = {"table_name": name, "state": "FAILED", "started_at": datetime.now(UTC)}
+        entry = {"table_name": name, "state": "FAILED", "started_at": warehouse.clock()}
         try:
             action, snapshot = _refresh_table(warehouse, name, state, full)
-            entry.update(action=action, state="SUCCEEDED", version=snapshot.version)
+            entry.update(action=action, state="SUCCEEDED", version=snapshot.version, reflects=snapshot.pointer.inputs)
             return snapshot
         except Exception as error:
             entry["error"] = str(error)
             raise
         finally:
-            log.append({**entry, "finished_at": datetime.now(UTC)})
+            log.append({**entry, "finished_at": warehouse.clock()})
 
     try:
         for stage in STAGES:
@@ -158,24 +154,25 @@ def refresh_in_stages(
             state.update(zip(due, map_concurrently(warehouse.spark, refresh_and_log, due)))
             yield dict(state)
     finally:
-        outcomes = warehouse.spark.createDataFrame(pa.Table.from_pylist(log, _LOG_SCHEMA))
-        everything = with_upstream(tables.DERIVED_TABLES)
-        completed = _versions(everything, state) if everything <= state.keys() else None
-        warehouse.table(tables.REFRESH_LOG).append(outcomes.coalesce(1), completed)
-
-
-def _versions(names: Iterable[str], state: dict[str, Snapshot]) -> dict[str, int]:
-    return {name: state[name].version for name in names}
+        without_zones = from_arrow_schema(_LOG_SCHEMA, prefer_timestamp_ntz=True)
+        outcomes = warehouse.spark.createDataFrame(pa.Table.from_pylist(log, _LOG_SCHEMA), without_zones)
+        warehouse.table(tables.REFRESH_LOG).append(outcomes.coalesce(1))
+        if state.keys() >= set(tables.DERIVED_TABLES):
+            warehouse.mark_complete({name: state[name] for name in with_upstream(tables.DERIVED_TABLES)})
 
 
 def _refresh_table(warehouse: Warehouse, name: str, state: dict[str, Snapshot], full: bool) -> tuple[str, Snapshot]:
     derivation, table = DERIVATIONS[name], warehouse.table(name)
-    stored, versions = table.latest(), _versions(derivation.reads, state)
-    reflected = stored.commit.inputs if stored and not full else {}
+    versions = {source: state[source].version for source in with_upstream(derivation.reads)}
+    stored, inputs = table.latest(), [state[source] for source in derivation.reads]
+    reflected = stored.pointer.inputs if stored and not full else {}
     if reflected == versions:
         return "NO_DATA", stored
-    if any(reflected.get(source, -1) < state[source].commit.created for source in derivation.reads):
-        return "FULL", table.replace(derivation.build(*[state[source].rows() for source in derivation.reads]), versions)
-    changes = [Change(warehouse.table(source).at(reflected[source]), state[source]) for source in derivation.reads]
+    if any(reflected.get(source, -1) < state[source].pointer.created for source in derivation.reads):
+        rows, size = derivation.build(*[source.rows() for source in inputs]), inputs[0].size()
+        return "FULL", table.replace(rows, versions, derivation.sorted_by, size)
+    changes = [Change(reflected[source], state[source]) for source in derivation.reads]
     rows = derivation.update(stored, *changes) if derivation.adjusts_itself else derivation.update(*changes)
-    return "INCREMENTAL", table.merge(stored, rows, derivation.key, versions)
+    if derivation.is_summary:
+        return "INCREMENTAL", table.replace(rows, versions)
+    return "INCREMENTAL", table.apply(stored, rows, versions, derivation.key)

@@ -1,7 +1,8 @@
 """Pivoting on free text, whose values may be empty, differ only in case, or be unfit for a column name."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,28 +24,30 @@ def column_names(labels: Sequence[str], taken: Sequence[str]) -> list[str]:
     return names
 
 
-def pivot_with_zeros(rows: DataFrame, index: str, label: str, count: str) -> DataFrame:
-    """Sum ``count`` into one row per ``index`` and one column per non-null ``label``, with 0 in empty cells.
+def cells_with_zeros(rows: DataFrame, index: str, label: str, count: str) -> DataFrame:
+    """The sum of ``count`` for every ``index`` with every non-null ``label``, and 0 where they never occur together.
 
-    Each column's metadata keeps its exact label. More labels than ``spark.sql.pivotMaxValues`` are an error.
+    There may be any number of labels. The values of ``index`` are gathered in one list, so they must be bounded, as
+    months are.
     """
-    cells = cut_lineage(rows.dropna(subset=label).groupBy(index, label).agg(F.sum(count).alias(count)))
-    most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    labels = sorted(row[label] for row in cells.select(label).distinct().take(most + 1))
-    if len(labels) > most:
-        raise ValueError(f"{label} has more than spark.sql.pivotMaxValues={most} values")
-    by_label = cells.groupBy(index).agg(F.map_from_entries(F.collect_list(F.struct(label, count))).alias("cells"))
-    return by_label.select(
-        index,
-        *[
-            F.coalesce(F.try_element_at("cells", F.lit(value)), F.lit(0)).alias(name, metadata={label: value})
-            for value, name in zip(labels, column_names(labels, [index]))
-        ],
-    )
-
-
-def unpivot_cells(matrix: DataFrame, index: str, label: str, count: str) -> DataFrame:
-    """The result of ``pivot_with_zeros`` as one row per cell, under the exact labels."""
-    fields = [field for field in matrix.schema if field.name != index]
-    cells = F.array(*[F.struct(F.lit(field.metadata[label]), F.col(field.name).alias(count)) for field in fields])
-    return matrix.select(index, F.inline(cells.cast(f"array<struct<{label}:string,{count}:bigint>>")))
+    sums = cut_lineage(rows.dropna(subset=label).groupBy(index, label).agg(F.sum(count).alias(count)))
+    indexes = sums.agg(F.collect_set(index)).scalar()
+    grid = sums.select(label).distinct().withColumn(index, indexes).select(F.explode(index).alias(index), label)
+    return grid.join(sums, [index, label], "left").fillna(0, [count])
+
+
+def wide_groups(cells: DataFrame, index: str, label: str, count: str, width: int = 1000) -> Iterator[DataFrame]:
+    """``cells_with_zeros`` with one row per ``index`` and one column per label, ``width`` labels at a time.
+
+    Each column's metadata keeps its exact label. Without any cells there is one group, without rows.
+    """
+    in_order = (row[label] for row in cells.select(label).distinct().orderBy(label).toLocalIterator())
+    labels: Sequence[str] = ()
+    for labels in batched(in_order, width):
+        values = F.sort_array(F.collect_list(F.struct(label, count)))[count].alias("values")
+        rows = cells.where(F.col(label).between(labels[0], labels[-1])).groupBy(index).agg(values)
+        named = enumerate(zip(labels, column_names(labels, [index])))
+        columns = [F.col("values")[place].alias(name, metadata={label: value}) for place, (value, name) in named]
+        yield rows.select(index, *columns)
+    if not labels:
+        yield cells.select(index)

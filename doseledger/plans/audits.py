@@ -12,6 +12,7 @@ from doseledger.operators.partitioning import spread
 from doseledger.plans import silver
 from doseledger.plans.register import Register
 from doseledger.schemas import FEEDS, LOADED_AT, Feed
+from doseledger.session import cut_lineage
 
 _OBSTACLES = ("bad_date", "unknown_patient", "unknown_provider")
 _DOSE_IDENTITY = ("vaccination_id", "patient_id", "provider_id", "antigen", "dose_number", "administration_date")
@@ -146,7 +147,7 @@ def near_duplicate_doses(register: Register, within_days: int = 3) -> DataFrame:
 def dose_validation(register: Register) -> DataFrame:
     """One row per cleansed dose and rule that it breaks. A rule that lacks its facts is not broken."""
     shown = [*_DOSE_IDENTITY, "reporting_date", "vial_serial_number"]
-    doses = register.doses(*shown)
+    doses = cut_lineage(register.doses(*shown))
     rules = {
         "bad_dose_number": F.isnull("dose_number") | (F.col("dose_number") < 1),
         "reported_before_given": F.col("reporting_date") < F.col("administration_date"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from doseledger.functions.dates import age_band
 from doseledger.functions.ratios import percentage, point_difference
 from doseledger.functions.weights import count_copies, weighted
-from doseledger.operators.pivot import pivot_with_zeros, unpivot_cells
+from doseledger.operators.pivot import cells_with_zeros
 from doseledger.plans.gold import PERFORMANCE_KEY, TREND_KEY
 from doseledger.targets import COVERAGE_TARGET_PCT
 
@@ -105,6 +105,20 @@ def national_coverage(state_summary: DataFrame, target: float = COVERAGE_TARGET_
     )
 
 
+def coverage_page(coverage: DataFrame, states: Sequence[str] | None = None, status: str = "All") -> DataFrame:
+    """The chosen states ranked under one status, each with the national figures of that selection.
+
+    A selection that matches nothing gives one row, with a national coverage of 0.
+    """
+    is_chosen = F.col("status_filter") == status
+    summary = coverage_state_summary(coverage.where(_has_status(status)), states).where(is_chosen)
+    ranking = Window.partitionBy("status_filter").orderBy(F.desc("coverage_pct"), "state")
+    ranked = summary.withColumn("position", F.row_number().over(ranking).cast("bigint"))
+    page = national_coverage(summary).where(is_chosen).join(ranked, "status_filter", "left")
+    national = ["national_pct", "gap_to_target_pct", "highest_state", "lowest_state"]
+    return page.select("state", "position", "total_patients", "covered", "coverage_pct", *national).orderBy("position")
+
+
 def trend_detail(trends: DataFrame) -> DataFrame:
     """The trends in month order, with the lag rounded to one place."""
     lag = F.round("avg_reporting_lag_days", 1).alias("avg_lag_days")
@@ -136,14 +150,9 @@ def monthly_reporting_lag(trends: DataFrame) -> DataFrame:
     return _per_month(trend_detail(trends), _mean_of_rounded("avg_lag_days"))
 
 
-def antigen_matrix(trends: DataFrame) -> DataFrame:
-    """Doses with one row per month and one column per antigen."""
-    return pivot_with_zeros(trends, "month", "antigen", "doses_administered").orderBy("month")
-
-
-def antigen_cells(matrix: DataFrame) -> DataFrame:
-    """The antigen matrix cell by cell, zeros included."""
-    return unpivot_cells(matrix, "month", "antigen", "doses")
+def antigen_cells(trends: DataFrame) -> DataFrame:
+    """The month-by-antigen matrix of doses cell by cell, zeros included."""
+    return cells_with_zeros(trends.withColumnRenamed("doses_administered", "doses"), "month", "antigen", "doses")
 
 
 def provider_leaderboard(performance: DataFrame, count: int = 500) -> DataFrame:

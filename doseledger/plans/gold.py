@@ -70,6 +70,7 @@ def coverage_counts(
     under. That is a multiplication here, so the pairs are never produced.
     """
     records = weighted(patients).groupBy("patient_id", *COVERAGE_KEY).agg(count_copies().alias(COPIES))
+    records = records.where(F.col(COPIES) != 0)
     antigens, unvaccinated = F.col("antigens"), F.isnull("events")
     return (
         records.withColumn("variants", F.count("*").over(Window.partitionBy("patient_id")))

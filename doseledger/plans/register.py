@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -10,12 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doseledger import schemas
 from doseledger.functions.dates import local_time
 from doseledger.functions.weights import COPIES, weighted
 from doseledger.operators.joins import skew_join
 from doseledger.plans import gold, silver
 from doseledger.schemas import FEEDS, LOADED_AT, PATIENT_FEED, Feed
-from doseledger.sources.tables import Warehouse, without_bookkeeping
+from doseledger.sources.tables import Snapshot, Warehouse, without_bookkeeping
 
 
 def raw_path(folder: str, feed: Feed) -> str:
@@ -33,8 +34,13 @@ class Register:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Register:
-        """Read the raw tables of the warehouse in ``folder``, or else its three ``raw_<feed>.parquet`` tables."""
+        """Read the warehouse in ``folder``, or else its three ``raw_<feed>.parquet`` tables.
+
+        If the warehouse's derived tables are up to date, they are read instead of being computed again.
+        """
         warehouse = Warehouse(spark, folder)
+        if warehouse.is_up_to_date():
+            return StoredRegister.of(warehouse.complete_state())
         if PATIENT_FEED.table in warehouse:
             return cls.from_warehouse(warehouse)
         return cls(*[spark.read.schema(feed.schema).parquet(raw_path(folder, feed)) for feed in FEEDS])
@@ -57,8 +63,19 @@ class Register:
 
     def latest_load(self, feeds: Sequence[Feed] = FEEDS) -> datetime | None:
         """The newest load time of any of ``feeds``; None if they have no rows."""
-        loads = reduce(DataFrame.union, [self.raw(feed).select(LOADED_AT) for feed in feeds])
-        return loads.agg(F.max(LOADED_AT)).first()[0]
+        return self._load_times(feeds).agg(F.max(LOADED_AT)).first()[0]
+
+    def in_load_order(self, parts: int) -> list[Register]:
+        """All rows as consecutive spans of whole loads, as equal in size as those allow."""
+        cuts = F.percentile_approx(LOADED_AT, [part / parts for part in range(1, parts)])
+        spans, rest = [], self
+        for cut_off in self._load_times(FEEDS).agg(cuts).toArrow()[0][0].as_py() or []:
+            spans.append(rest.loaded_before(cut_off))
+            rest = rest.loaded_since(cut_off)
+        return [*spans, rest]
+
+    def _load_times(self, feeds: Sequence[Feed]) -> DataFrame:
+        return reduce(DataFrame.union, [self.raw(feed).select(LOADED_AT) for feed in feeds])
 
     def patients(self, *columns: str) -> DataFrame:
         """Every cleansed patient record."""
@@ -66,7 +83,7 @@ class Register:
 
     def current_patients(self, *columns: str) -> DataFrame:
         """The latest cleansed record of each patient."""
-        return silver.current_patients(self.raw_patients, columns)
+        return without_bookkeeping(silver.current_patients(self.raw_patients, columns))
 
     def providers(self, *columns: str) -> DataFrame:
         """Every cleansed provider record."""
@@ -157,3 +174,56 @@ class Register:
         """The rows of ``gold.childhood_coverage_milestones``."""
         patients = self.patients("patient_id", *gold.COVERAGE_KEY, "date_of_birth")
         return gold.with_milestone_rates(gold.milestone_counts(self.patient_totals(), patients))
+
+    def derived_tables(self) -> dict[str, DataFrame]:
+        """The nine derived tables by name."""
+        views = [self.patients, self.providers, self.doses, self.events]
+        views += [self.coverage, self.trends, self.performance, self.quality, self.milestones]
+        return {name: view() for name, view in zip(schemas.DERIVED_TABLES, views, strict=True)}
+
+
+@dataclass(frozen=True)
+class StoredRegister(Register):
+    """A register whose derived tables are read from one complete ``state`` of a warehouse."""
+
+    state: Mapping[str, Snapshot]
+
+    @classmethod
+    def of(cls, state: Mapping[str, Snapshot]) -> StoredRegister:
+        return cls(*[state[feed.table].read() for feed in FEEDS], state)
+
+    def _stored(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
+        return self.state[name].read().select(*columns or "*")
+
+    def patients(self, *columns: str) -> DataFrame:
+        return self._stored(schemas.PATIENTS, columns)
+
+    def providers(self, *columns: str) -> DataFrame:
+        return self._stored(schemas.PROVIDERS, columns)
+
+    def doses(self, *columns: str) -> DataFrame:
+        return self._stored(schemas.VACCINATIONS, columns)
+
+    def events(self) -> DataFrame:
+        return self._stored(schemas.EVENTS)
+
+    def weighted_events(self, *columns: str) -> DataFrame:
+        return self._stored(schemas.EVENTS).select(*columns, F.lit(1).cast("bigint").alias(COPIES))
+
+    def patient_totals(self) -> DataFrame:
+        return gold.patient_totals(self.events())
+
+    def coverage(self) -> DataFrame:
+        return self._stored(schemas.COVERAGE)
+
+    def trends(self) -> DataFrame:
+        return self._stored(schemas.TRENDS)
+
+    def performance(self) -> DataFrame:
+        return self._stored(schemas.PERFORMANCE)
+
+    def quality(self) -> DataFrame:
+        return self._stored(schemas.QUALITY)
+
+    def milestones(self) -> DataFrame:
+        return self._stored(schemas.MILESTONES)

@@ -10,7 +10,7 @@ from doseledger.functions.parsing import parse_date, parse_whole_number
 from doseledger.functions.text import blank_to_null, full_name, tidy_code, tidy_name
 from doseledger.operators.joins import skew_join
 from doseledger.operators.ranking import keep_first
-from doseledger.schemas import LOADED_AT, PATIENT_FEED, PROVIDER_FEED, SOURCE_FILE, VACCINATION_FEED, Feed
+from doseledger.schemas import LOAD_KEY, LOADED_AT, PATIENT_FEED, PROVIDER_FEED, SOURCE_FILE, VACCINATION_FEED, Feed
 
 # The statuses that count as Indigenous, and the label for a missing one.
 INDIGENOUS_STATUSES = ("Aboriginal", "Torres Strait Islander", "Both")
@@ -20,6 +20,12 @@ STATUS_NOT_STATED = "Not Stated"
 # the day they name. All unreadable days count as one.
 DOSE_KEY = ("patient_id", "__sent_antigen", "__sent_dose_number", "__given_on")
 
+# Events are withdrawn by their dose together with the loads that brought their patient's and provider's record.
+EVENT_KEY = (*DOSE_KEY, "__patient_load", "__provider_load")
+
+# Raw fields that cleansing leaves as they are.
+_UNTOUCHED = {"vaccination_id", "patient_id", "provider_id", "medicare_number", LOADED_AT, SOURCE_FILE}
+
 # The event table's columns: the dose's own, then the patient's and the provider's under their event names.
 EVENT_DOSE_COLUMNS = (
     "vaccination_id",
@@ -138,10 +144,26 @@ def dose_rules() -> Mapping[str, Column]:
         "vial_serial_number": blank_to_null("vial_serial_number"),
         LOADED_AT: F.col(LOADED_AT),
         SOURCE_FILE: F.col(SOURCE_FILE),
+        **sent_values(VACCINATION_FEED),
         **{column: F.col(column) for column in DOSE_KEY},
     }
 
 
+def current_patient_rules() -> Mapping[str, Column]:
+    return {**patient_rules(), **sent_values(PATIENT_FEED)}
+
+
+def sent_values(feed: Feed) -> dict[str, Column]:
+    """Bookkeeping columns with the fields as they were sent, which decide ties with reports that arrive later."""
+    return {f"__sent_{name}": F.col(name) for name in feed.fields if name not in _UNTOUCHED}
+
+
+def as_sent(stored: DataFrame, feed: Feed) -> DataFrame:
+    """The raw rows behind cleansed rows that have their ``sent_values``."""
+    names = feed.schema.names
+    return stored.select(*[name if name in _UNTOUCHED else f"__sent_{name}" for name in names]).toDF(*names)
+
+
 def cleansed(rules: Mapping[str, Column], columns: Sequence[str] = ()) -> list[Column]:
     """A select list for the named cleansed columns, or for all of them."""
     return [rules[column].alias(column) for column in columns or rules]
@@ -189,7 +211,7 @@ def patients(raw_patients: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 def current_patients(raw_patients: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The latest record of each patient, taken whole and cleansed."""
     latest = keep_first(patient_records(raw_patients), ["patient_id"], precedence(PATIENT_FEED, columns))
-    return latest.select(cleansed(patient_rules(), columns))
+    return latest.select(cleansed(current_patient_rules(), columns))
 
 
 def providers(raw_providers: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -213,7 +235,7 @@ def vaccinations(raw_vaccinations: DataFrame, columns: Sequence[str] = ()) -> Da
     return latest.select(cleansed(dose_rules(), columns))
 
 
-def event_details(records: DataFrame, names: Mapping[str, str], *kept: str) -> DataFrame:
+def event_details(records: DataFrame, names: Mapping[str, str], *kept: Column | str) -> DataFrame:
     """Patient or provider columns under the names they have in the event table."""
     return records.select(*kept, *[F.col(source).alias(name) for name, source in names.items()])
 
@@ -227,11 +249,14 @@ def join_details(doses: DataFrame, patient_details: DataFrame, provider_details:
     return skew_join(skew_join(doses, provider_details, "provider_id"), patient_details, "patient_id")
 
 
+def record_details(records: DataFrame, entity: str, *kept: Column) -> DataFrame:
+    """All that the event table takes from the records of a patient or provider."""
+    names = {"patient": EVENT_PATIENT_COLUMNS, "provider": EVENT_PROVIDER_COLUMNS}[entity]
+    return event_details(records, names, f"{entity}_id", F.xxhash64(*LOAD_KEY).alias(f"__{entity}_load"), *kept)
+
+
 def vaccination_events(doses: DataFrame, patient_rows: DataFrame, provider_rows: DataFrame) -> DataFrame:
     """The fact table. A dose without a date, patient or provider gives no row; a repeated id gives several."""
-    events = join_details(
-        doses.where(F.col("administration_date").isNotNull()),
-        event_details(patient_rows, EVENT_PATIENT_COLUMNS, "patient_id"),
-        event_details(provider_rows, EVENT_PROVIDER_COLUMNS, "provider_id"),
-    )
-    return events.select(*EVENT_COLUMNS, *[column for column in DOSE_KEY[1:] if column in doses.columns])
+    dated = doses.where(F.col("administration_date").isNotNull())
+    events = join_details(dated, record_details(patient_rows, "patient"), record_details(provider_rows, "provider"))
+    return events.select(*EVENT_COLUMNS, *(EVENT_KEY[1:] if DOSE_KEY[-1] in doses.columns else []))

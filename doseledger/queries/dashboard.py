@@ -1,4 +1,4 @@
-"""The dashboard's reports, each computed on its own from the raw tables."""
+"""The dashboard's reports, from an up-to-date warehouse's stored tables or else from the raw rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,7 +72,10 @@ def monthly_unique_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def antigen_trend_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the month-by-antigen matrix of doses, and return it cell by cell."""
-    return publish_antigen_matrix(new_warehouse(spark), Register.from_folder(spark, data_dir).trends())
+    warehouse, trends = new_warehouse(spark), Register.from_folder(spark, data_dir).trends()
+    cells = warehouse.store("dashboard.antigen_trend_pivot", dashboard.antigen_cells(trends))
+    publish_antigen_matrix(warehouse, cells)
+    return cells
 
 
 def monthly_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ RAW_ROWS = {
     "landed": "FROM bronze_{feed}",
     "delivered": "FROM raw_{feed} UNION ALL FROM bronze_{feed}",
     "before_2025": "FROM raw_{feed} WHERE _loaded_at < TIMESTAMP '2025-01-01'",
+    "rolled_back": "FROM raw_{feed} WHERE _loaded_at::DATE <> DATE '2025-06-01'",
 }
 
 # Queries that maintain a table must end up with the table's batch definition.

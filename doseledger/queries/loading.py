@@ -1,12 +1,13 @@
 """Loading the landing area into the raw tables, and accounting for what could not be loaded."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseledger.jobs.deploy import import_history
 from doseledger.jobs.monitor import loaded_files, row_counts
 from doseledger.plans.register import Register
-from doseledger.queries.workspace import WAVES, new_warehouse, restore_landing
+from doseledger.queries.workspace import WAVES, new_warehouse, restore_landing, warehouse_over
 from doseledger.schemas import FEEDS, PATIENT_FEED, PROVIDER_FEED, REJECTED_LINES, VACCINATION_FEED, Feed
 from doseledger.session import new_run_folder
 from doseledger.sources import landing
@@ -42,8 +43,7 @@ def bronze_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all landed files to the existing raw tables, and show each table's size before and after."""
-    warehouse, delivery = new_warehouse(spark), restore_landing(spark, data_dir).land_all()
-    import_history(warehouse, Register.from_folder(spark, data_dir))
+    warehouse, delivery = warehouse_over(spark, data_dir), restore_landing(spark, data_dir).land_all()
     before = _raw_counts(Register.from_warehouse(warehouse), "rows_before")
     load_landing(warehouse, delivery.folder, receipts=delivery.receipts)
     after = _raw_counts(Register.from_warehouse(warehouse), "row_count")
@@ -51,6 +51,18 @@ def bronze_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "table_name").select("table_name", "rows_before", loaded, "row_count")
 
 
+def multiline_record_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed files with quoted fields allowed to span lines, and list every stored record's fields."""
+    warehouse, delivery = new_warehouse(spark), restore_landing(spark, data_dir).land_all()
+    load_landing(warehouse, delivery.folder, receipts=delivery.receipts, multiline=True)
+
+    def records(feed: Feed) -> DataFrame:
+        named = [F.lit(feed.raw_name.upper()).alias("table_name"), F.array(*feed.fields).alias("fields")]
+        return warehouse.read(feed.table).select(*named, "*").drop(*feed.fields)
+
+    return reduce(DataFrame.union, map(records, FEEDS))
+
+
 def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each raw table, to check against what the senders say they sent."""
     return _raw_counts(Register.from_folder(spark, data_dir), "row_count")

@@ -11,19 +11,15 @@ CREATE MACRO parsed_date(sent) AS CASE
     THEN try_strptime(trim(sent), '%Y-%m-%d')::DATE
 END;
 
--- The first band whose upper bound, in months for the three youngest and then in years, is not reached.
-CREATE MACRO age_band(born, aged_on) AS list_extract(
-    [
-        'Infant (<1yr)', 'Toddler (1-2yr)', 'Preschool (2-5yr)',
-        'Child (5-12yr)', 'Adolescent (12-18yr)', 'Adult (18-65yr)', 'Senior (65+yr)'
-    ],
-    list_position(
-        [date_diff('month', born, aged_on) < bound FOR bound IN [12, 24, 60]]
-        || [date_diff('year', born, aged_on) < bound FOR bound IN [12, 18, 65]]
-        || [true],
-        true
-    )
-);
+CREATE MACRO age_band(born, aged_on) AS CASE
+    WHEN date_diff('month', born, aged_on) < 12 THEN 'Infant (<1yr)'
+    WHEN date_diff('month', born, aged_on) < 24 THEN 'Toddler (1-2yr)'
+    WHEN date_diff('month', born, aged_on) < 60 THEN 'Preschool (2-5yr)'
+    WHEN date_diff('year', born, aged_on) < 12 THEN 'Child (5-12yr)'
+    WHEN date_diff('year', born, aged_on) < 18 THEN 'Adolescent (12-18yr)'
+    WHEN date_diff('year', born, aged_on) < 65 THEN 'Adult (18-65yr)'
+    ELSE 'Senior (65+yr)'
+END;
 
 -- Rates are rounded in whole numbers, because DuckDB divides decimals as doubles.
 CREATE MACRO rounded_ratio(part, whole) AS (200 * part + whole) // nullif(2 * whole, 0) / 100;

@@ -4,9 +4,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from doseledger.jobs.deploy import attach_history, import_history
-from doseledger.plans.register import Register
-from doseledger.schemas import PATIENT_FEED
+from doseledger.jobs.deploy import attach_history
 from doseledger.session import new_run_folder
 from doseledger.sources.archive import RestoredLanding, read_archive
 from doseledger.sources.tables import Warehouse
@@ -27,12 +25,9 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def warehouse_over(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse whose raw tables start with those in ``data_dir``. Plain Parquet tables are read in place."""
+    """A new warehouse whose raw tables start with those in ``data_dir``, which are read in place."""
     warehouse = new_warehouse(spark)
-    if PATIENT_FEED.table in Warehouse(spark, data_dir):
-        import_history(warehouse, Register.from_folder(spark, data_dir))
-    else:
-        attach_history(warehouse, data_dir)
+    attach_history(warehouse, data_dir)
     return warehouse
 
 

@@ -7,6 +7,9 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 LOADED_AT = "_loaded_at"
 SOURCE_FILE = "_source_file"
 
+# Raw rows, and the patient and provider records made from them, are withdrawn a whole load of a file at a time.
+LOAD_KEY = (SOURCE_FILE, LOADED_AT)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -97,7 +100,11 @@ PERFORMANCE = "gold.provider_performance"
 QUALITY = "gold.data_quality_summary"
 MILESTONES = "gold.childhood_coverage_milestones"
 DERIVED_TABLES = (PATIENTS, PROVIDERS, VACCINATIONS, EVENTS, COVERAGE, TRENDS, PERFORMANCE, QUALITY, MILESTONES)
+ALL_TABLES = (*[feed.table for feed in FEEDS], *DERIVED_TABLES)
 
 CURRENT_PATIENTS = "silver.current_patients"
+PROVIDER_TALLIES = "silver.provider_tallies"
 REJECTED_LINES = "quarantine.rejected_lines"
+HIDDEN_FILES = "quarantine.hidden_files"
+LOADED_FILES = "audit.loaded_files"
 REFRESH_LOG = "audit.refresh_log"

@@ -62,12 +62,13 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_run_folder(spark, purpose)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
+    switched = spark.conf.get(_RELEASE_SHUFFLES) != "true"
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         rows.write.parquet(folder, compression="zstd")
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        if switched:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

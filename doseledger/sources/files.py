@@ -1,16 +1,20 @@
 """The few file operations that Spark has no API for, on whichever file system Hadoop resolves for a path."""
 
+import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The file system that holds ``root``. Nothing here overwrites or deletes."""
+    """The file system that holds ``root``. Nothing here deletes, and only pointer files are ever replaced."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop, self._gateway = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+        self._path = self._hadoop.Path
         self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._is_local = self._fs.getUri().getScheme() == "file"
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -21,6 +25,13 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
+    def matches(self, folder: str, pattern: str) -> Sequence:
+        """Hadoop's status of each path below ``folder`` that matches a glob."""
+        return self._fs.globStatus(self._path(re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + "/" + pattern)) or []
+
+    def absolute(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def size(self, folder: str) -> int:
         """The bytes of all files under a folder."""
         return self._fs.getContentSummary(self._path(folder)).getLength()
@@ -36,14 +47,24 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
-        """Make a new file appear with all its content at once; an existing one is an error."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._path(draft), False)
+        """Give a pointer file its new content in one step, so that a reader sees the old or the new.
+
+        Locally that takes a plain rename without a checksum file, and elsewhere Hadoop's overwriting rename.
+        """
+        fs = self._fs.getRawFileSystem() if self._is_local else self._fs
+        draft, target = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
+        stream = fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, path)
+        if not self._is_local:
+            rename = getattr(self._hadoop, "Options$Rename")
+            options = self._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            self._hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(draft, target, options)
+        elif not fs.rename(draft, target):
+            raise OSError(f"could not write {path}")
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder; an existing target is an error."""

@@ -13,10 +13,14 @@ from pyspark.sql.streaming import DataStreamReader
 from doseledger.functions.csv_lines import field_value, is_readable, split_fields, without_carriage_return
 from doseledger.operators.joins import skew_join
 from doseledger.schemas import FEEDS, LOADED_AT, SOURCE_FILE, Feed
+from doseledger.sources.files import Files
 
 # A stream ignores files a week older than its newest unless told otherwise. No delivery is ever too late.
 ANY_FILE_AGE = "36500d"
 
+# What tells one state of a stored file from another without reading it.
+FILE_STAMP = ["file_path", "file_size", "file_modification_time"]
+
 
 def belongs_to(feed: Feed) -> Column:
     """Whether ``file_name`` contains the feed's name. Case matters."""
@@ -32,10 +36,37 @@ def scan_files(reader: DataFrameReader | DataStreamReader, folder: str, feeds: S
         reader.schema("line string")
         .options(**options)
         .text(folder)
-        .select("line", "_metadata.file_path", "_metadata.file_block_start", "_metadata.file_modification_time")
+        .select("line", *[f"_metadata.{name}" for name in (*FILE_STAMP, "file_block_start")])
     )
 
 
+def list_files(spark: SparkSession, folder: str, receipts: DataFrame | None = None) -> DataFrame:
+    """The ``FILE_STAMP`` and ``file_name`` of every file that is not empty. No content is read."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    stamps = listed.select(*[f"_metadata.{name}" for name in FILE_STAMP]).withColumn("stored_name", _stored_name())
+    if receipts is None:
+        return stamps.withColumnRenamed("stored_name", "file_name")
+    named = stamps.join(receipts, "stored_name", "left")
+    return named.select(*FILE_STAMP, F.coalesce("file_name", "stored_name").alias("file_name"))
+
+
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The folders, and the files of any feed, that Spark passes over because their names start with ``_`` or ``.``."""
+    files, found, level = Files(spark, folder), [], ""
+    while files.matches(folder, f"{level}*"):
+        for status in files.matches(folder, f"{level}[_.]*"):
+            path = status.getPath().toString()
+            name = path.rpartition("/")[2]
+            if not name.endswith(".crc") and (any(feed.name in name for feed in FEEDS) or status.isDirectory()):
+                found.append(path)
+        level += "[^_.]*/"
+    return sorted(found)
+
+
+def _stored_name() -> Column:
+    return F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))")
+
+
 def with_scan_position(scanned: DataFrame) -> DataFrame:
     """Number the lines as they are read. A task reads its blocks in order, so a retry gives the same numbers."""
     return scanned.withColumn("position", F.monotonically_increasing_id())
@@ -48,17 +79,17 @@ def file_blocks(positioned: DataFrame, receipts: DataFrame | None = None) -> Dat
     the ``line_offset`` at which it continues that file. A file without a receipt goes by its own name and its
     modification time in UTC.
     """
-    blocks = positioned.groupBy("file_path", "file_block_start", "file_modification_time").agg(
+    blocks = positioned.groupBy(*FILE_STAMP, "file_block_start").agg(
         F.min("position").alias("first_position"), F.count("*").alias("lines")
     )
     so_far = Window.partitionBy("file_path").orderBy("file_block_start")
     in_utc = "timestampadd(MICROSECOND, unix_micros(file_modification_time), TIMESTAMP_NTZ '1970-01-01')"
     blocks = blocks.select(
-        "file_path",
+        *FILE_STAMP,
         "file_block_start",
         "lines",
         (F.sum("lines").over(so_far) - F.col("lines") - F.col("first_position") + 1).alias("to_line_no"),
-        F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))").alias("stored_name"),
+        _stored_name().alias("stored_name"),
         F.expr(in_utc).alias("modified_at"),
     )
     if receipts is None:
@@ -72,11 +103,11 @@ def file_blocks(positioned: DataFrame, receipts: DataFrame | None = None) -> Dat
     )
 
 
-def number_lines(positioned: DataFrame, blocks: DataFrame) -> DataFrame:
+def number_lines(positioned: DataFrame, blocks: DataFrame, *kept: Column) -> DataFrame:
     """Give each scanned line its file's name and arrival and its number there, without sorting any file."""
     line_no = (F.col("position") + F.col("to_line_no")).alias("line_no")
     located = skew_join(positioned, blocks, ["file_path", "file_block_start"])
-    return located.select("file_name", line_no, "line", "landed_at")
+    return located.select("file_name", line_no, "line", "landed_at", *kept)
 
 
 def read_lines(spark: SparkSession, folder: str, receipts: DataFrame | None = None) -> DataFrame:

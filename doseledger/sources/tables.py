@@ -1,55 +1,45 @@
-"""Stored tables: folders of plain Parquet, and one small commit file per version that lists the ones that count.
+"""Stored tables: folders of plain Parquet, and one pointer file that names the folders that count.
 
 ::
 
-    silver/vaccinations/_version=0/_attempt=<id>/_change=1/    a full copy
-                        _version=1/_attempt=<id>/_change=1/    rows added by the next refresh
-                        _version=1/_attempt=<id>/_change=-1/   rows it withdrew; they hide earlier rows of that key
-                        _commits/1.json
+    silver/vaccinations/_current.json
+                        full-<id>/                             all rows, as of the last rebuild
+                        _version=1/_attempt=<id>/copies=1/     rows that the next refresh added
+                        _version=1/_attempt=<id>/copies=-1/    rows that it withdrew
 
-Overwriting Parquet in place would leave a table unreadable after a stop, and would rewrite years of doses for
-one correction. Here a refresh writes only what changed, and nobody sees it until the commit file appears. Data is
-never moved, overwritten or deleted. Each table has one writer at a time.
+A job writes a new folder and then switches the pointer, so a stop leaves the old content or the new. Stored rows are
+never rewritten or deleted. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import dataclasses
 import json
+import math
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, datetime
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doseledger.functions.weights import COPIES
+from doseledger.operators.id_set import IdSet, bucket_of
 from doseledger.operators.joins import skew_join
-from doseledger.operators.key_filter import KeyFilter
 from doseledger.sources.files import Files
 
 VERSION = "_version"
-ATTEMPT = "_attempt"
-CHANGE = "_change"
-ADD, UPSERT, WITHDRAW = 1, 0, -1
+BUCKET = "_bucket"
 
 # Columns that only a refresh needs start with this and are hidden from readers.
 BOOKKEEPING = "__"
 
-# A table is written out afresh when it has this many folders, or when at least HIDING_PARTS of them hide earlier
-# rows and make up HIDING_SHARE of its bytes. The share keeps a few corrections from rewriting a huge table.
-MOST_PARTS = 1000
-HIDING_PARTS = 16
-HIDING_SHARE = 0.02
-
-# Withdrawals beyond this size may not be broadcast, so the rows they cannot concern are kept out of the join.
-SMALL_WITHDRAWAL_BYTES = 32 * 2**20
-
-RowFilter = Callable[[DataFrame], DataFrame]
+# For lookups by id, a table has a folder per hash bucket of about this size, and files sorted by id in small pages.
+BUCKET_BYTES = 2**30
+_ROWS_PER_PAGE = 1000
 
 
 def without_bookkeeping(rows: DataFrame) -> DataFrame:
@@ -57,265 +47,237 @@ def without_bookkeeping(rows: DataFrame) -> DataFrame:
     return rows.drop(*[column for column in rows.columns if column.startswith(BOOKKEEPING)])
 
 
-class Part(NamedTuple):
-    """The rows that one version added, upserted or withdrew."""
+def utc_now() -> datetime:
+    """The present on the clock that load times use."""
+    return datetime.now(UTC).replace(tzinfo=None)
 
-    version: int
-    attempt: str
-    change: int
-    size: int
 
-    @property
-    def folder(self) -> str:
-        return f"{VERSION}={self.version}/{ATTEMPT}={self.attempt}/{CHANGE}={self.change}"
+class ChangeFolder(NamedTuple):
+    name: str
+    withdraws: bool
+    written_at: str
 
 
 @dataclass(frozen=True)
-class Commit:
-    """What one version of a table consists of."""
+class Pointer:
+    """What a table consists of."""
 
-    version: int
     schema: dict
-    created: int  # the version that last replaced the table's content
-    compacted: bool = False  # whether this version only rewrote the one before
-    parts: list[Part] = field(default_factory=list)
-    attached: str | None = None  # Parquet data elsewhere that the table starts with
-    key: list[str] = field(default_factory=list)
-    inputs: dict[str, int] = field(default_factory=dict)  # table versions or stream batches that it reflects
-
-    @property
-    def hiding(self) -> list[Part]:
-        """The parts whose keys hide earlier rows."""
-        return [part for part in self.parts if part.change != ADD]
-
-    @property
-    def written(self) -> list[Part]:
-        """The parts that this very version wrote."""
-        return [part for part in self.parts if part.version == self.version]
+    created: int  # the version of the last rebuild; each change folder counts one more
+    full: list[str]
+    changes: list[ChangeFolder] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)  # rows are withdrawn together with all others of their key
+    sorted_by: str | None = None
+    buckets: int = 1
+    inputs: dict[str, int] = field(default_factory=dict)  # the table versions or stream batches that it reflects
 
-    @property
-    def is_cluttered(self) -> bool:
-        """Whether the table is due to be compacted."""
-        hides_much = len(self.hiding) >= HIDING_PARTS and _size(self.hiding) >= HIDING_SHARE * _size(self.parts)
-        return hides_much or len(self.parts) >= MOST_PARTS
-
-    def successor(self, inputs: Mapping[str, int] | None = None, *, compacted: bool = False, **updates) -> Commit:
-        """The next version, before its own parts are added."""
-        inputs = {**self.inputs, **(inputs or {})}
-        return dataclasses.replace(self, version=self.version + 1, inputs=inputs, compacted=compacted, **updates)
-
-
-def _size(parts: Sequence[Part]) -> int:
-    return sum(part.size for part in parts)
+    @classmethod
+    def from_json(cls, stored: dict) -> Pointer:
+        return cls(**{**stored, "changes": [ChangeFolder(*folder) for folder in stored["changes"]]})
 
 
 class Table:
-    """The versions stored under one path."""
+    """The table stored under one path."""
 
-    def __init__(self, spark: SparkSession, files: Files, path: str):
-        self.spark = spark
+    def __init__(self, warehouse: Warehouse, path: str):
+        self.spark, self.files, self._clock = warehouse.spark, warehouse.files, warehouse.clock
         self.path = path
-        self._files = files
+        self._pointer_file = f"{path}/_current.json"
 
     def latest(self) -> Snapshot | None:
-        """The newest version, or None if the table was never written. Versions count up from 0 without gaps."""
-
-        def is_missing(version: int) -> bool:
-            return not self._files.exists(self._commit_file(version))
-
-        known, beyond = 0, 0
-        while not is_missing(beyond):
-            known, beyond = beyond + 1, 2 * beyond + 1
-        versions = bisect_left(range(beyond), True, lo=known, key=is_missing)
-        return self.at(versions - 1) if versions else None
+        """The table as it is now, or None if it was never written."""
+        if not self.files.exists(self._pointer_file):
+            return None
+        return Snapshot(self, Pointer.from_json(json.loads(self.files.read_text(self._pointer_file))))
 
     def current(self) -> Snapshot:
-        """The newest version; an error if the table was never written."""
+        """The table as it is now; an error if it was never written."""
         snapshot = self.latest()
         if snapshot is None:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         return snapshot
 
-    def at(self, version: int) -> Snapshot:
-        """The table as it was at ``version``."""
-        stored = json.loads(self._files.read_text(self._commit_file(version)))
-        return Snapshot(self, Commit(**{**stored, "parts": [Part(*part) for part in stored["parts"]]}))
-
     def read(self) -> DataFrame:
         return self.current().read()
 
-    def create(self, schema: StructType, attached: str | None = None) -> Snapshot:
-        """Start an append-only table, empty or with the Parquet data at ``attached``, which is read in place."""
-        return self._commit(Commit(0, schema.jsonValue(), created=0, attached=attached))
+    def create(self, schema: StructType, attached: Sequence[str] = ()) -> Snapshot:
+        """Start a table, empty or with the Parquet data in the ``attached`` folders, which is read in place."""
+        return self._switch(None, Pointer(schema.jsonValue(), 0, list(attached)))
 
-    def replace(self, rows: DataFrame, inputs: Mapping[str, int] | None = None) -> Snapshot:
-        """Create the table or replace its whole content."""
-        previous = self.latest()
-        version = previous.version + 1 if previous else 0
-        return self._write(Commit(version, rows.schema.jsonValue(), created=version, inputs=dict(inputs or {})), rows)
+    def replace(
+        self, rows: DataFrame, inputs: Mapping[str, int] | None = None, sorted_by: str | None = None, size: int = 0
+    ) -> Snapshot:
+        """Create the table or replace its whole content, of roughly ``size`` bytes, for lookups by ``sorted_by``."""
+        previous, folder = self.latest(), f"{self.path}/full-{uuid.uuid4().hex}"
+        buckets = max(1, math.ceil(size / BUCKET_BYTES)) if sorted_by else 1
+        if buckets > 1:
+            bucketed = rows.withColumn(BUCKET, bucket_of(sorted_by, buckets)).hint("rebalance", BUCKET)
+            _writer(bucketed, sorted_by, BUCKET).parquet(folder)
+        else:
+            _writer(rows, sorted_by).parquet(folder)
+        pointer = Pointer(rows.schema.jsonValue(), previous.version + 1 if previous else 0, [folder.rpartition("/")[2]])
+        return self._switch(previous, replace(pointer, sorted_by=sorted_by, buckets=buckets, inputs=dict(inputs or {})))
 
-    def append(self, rows: DataFrame, inputs: Mapping[str, int] | None = None) -> Snapshot:
-        """Add rows, creating the table if need be."""
-        previous = self.latest()
-        return self._write(self._tidied(previous).successor(inputs), rows) if previous else self.replace(rows, inputs)
+    def append(self, rows: DataFrame, inputs: Mapping[str, int] | None = None, key: Sequence[str] = ()) -> Snapshot:
+        """``apply`` to the present content, creating the table if need be."""
+        return self.apply(self.latest() or self.create(rows.drop(COPIES).schema), rows, inputs, key)
 
-    def merge(
-        self, previous: Snapshot, changes: DataFrame, key: Sequence[str], inputs: Mapping[str, int] | None = None
+    def apply(
+        self, previous: Snapshot, rows: DataFrame, inputs: Mapping[str, int] | None = None, key: Sequence[str] = ()
     ) -> Snapshot:
-        """Apply rows whose ``_change`` is ADD, WITHDRAW (all stored rows of that key) or UPSERT (both).
+        """Add rows, or if they have the column ``copies``, add those with 1 and withdraw those with -1.
 
-        This fails if the table has moved on since ``previous``, so changes are never applied twice.
+        The withdrawn rows must be all the stored rows of their ``key``. This fails if the table has moved on since
+        ``previous``, so changes are never applied twice.
         """
-        return self._write(self._tidied(previous).successor(inputs, key=list(key)), changes)
-
-    def compact(self, previous: Snapshot | None = None) -> Snapshot:
-        """Write the same content as one full copy, so that readers no longer have withdrawals to apply."""
-        previous = previous or self.current()
-        return self._write(previous.commit.successor(compacted=True, parts=[], attached=None), previous.rows())
-
-    def unused_folders(self, oldest_needed: int) -> list[str]:
-        """The folders of earlier versions that no version from ``oldest_needed`` on reads."""
-        first_used = min([oldest_needed, *[part.version for part in self.at(oldest_needed).commit.parts]])
-        folders = [name for name in self._files.names(self.path) if name.startswith(f"{VERSION}=")]
-        return [f"{self.path}/{name}" for name in folders if int(name.partition("=")[2]) < first_used]
-
-    def _tidied(self, snapshot: Snapshot) -> Commit:
-        return self.compact(snapshot).commit if snapshot.commit.is_cluttered else snapshot.commit
-
-    def _write(self, commit: Commit, rows: DataFrame) -> Snapshot:
-        attempt = uuid.uuid4().hex
-        folder = f"{self.path}/{VERSION}={commit.version}/{ATTEMPT}={attempt}"
-        if CHANGE in rows.columns:
-            rows.write.partitionBy(CHANGE).parquet(folder)
+        stored, name = previous.pointer, f"{VERSION}={previous.version + 1}/_attempt={uuid.uuid4().hex}"
+        if COPIES in rows.columns:
+            _writer(rows, stored.sorted_by, COPIES).parquet(f"{self.path}/{name}")
         else:
-            rows.write.parquet(f"{folder}/{CHANGE}={ADD}")
-        written = [
-            Part(commit.version, attempt, int(name.partition("=")[2]), self._files.size(f"{folder}/{name}"))
-            for name in self._files.names(folder)
-            if name.startswith(f"{CHANGE}=")
-        ]
-        return self._commit(dataclasses.replace(commit, parts=commit.parts + written))
+            _writer(rows, stored.sorted_by).parquet(f"{self.path}/{name}/{COPIES}=1")
+        folder = ChangeFolder(name, self.files.exists(f"{self.path}/{name}/{COPIES}=-1"), self._clock().isoformat())
+        inputs, key = {**stored.inputs, **(inputs or {})}, list(key or stored.key)
+        return self._switch(previous, replace(stored, changes=[*stored.changes, folder], inputs=inputs, key=key))
+
+    def _switch(self, previous: Snapshot | None, pointer: Pointer) -> Snapshot:
+        latest = self.latest()
+        if (latest and latest.pointer) != (previous and previous.pointer):
+            raise FileExistsError(f"{self.path} was written by another job")
+        self.files.publish_text(self._pointer_file, json.dumps(asdict(pointer)))
+        return Snapshot(self, pointer)
 
-    def _commit(self, commit: Commit) -> Snapshot:
-        self._files.publish_text(self._commit_file(commit.version), json.dumps(dataclasses.asdict(commit)))
-        return Snapshot(self, commit)
 
-    def _commit_file(self, version: int) -> str:
-        return f"{self.path}/_commits/{version}.json"
+def _writer(rows: DataFrame, sorted_by: str | None, *folders: str) -> DataFrameWriter:
+    if sorted_by is None:
+        return rows.write.partitionBy(*folders)
+    in_order = rows.sortWithinPartitions(*folders, sorted_by)
+    return in_order.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).partitionBy(*folders)
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table. Later writes do not affect it."""
+    """A table as one pointer describes it. Later writes do not affect it."""
 
     table: Table
-    commit: Commit
+    pointer: Pointer
 
     @property
     def version(self) -> int:
-        return self.commit.version
+        return self.pointer.created + len(self.pointer.changes)
 
     def read(self) -> DataFrame:
         return without_bookkeeping(self.rows())
 
-    def rows(self, only: RowFilter | None = None) -> DataFrame:
-        """The content with its bookkeeping columns. ``only`` narrows it right at the scan."""
-        rows = self._scan([part for part in self.commit.parts if part.change != WITHDRAW])
-        if self.commit.attached:
-            rows = self._reader().parquet(self.commit.attached).unionByName(rows, allowMissingColumns=True)
-        if only:
-            rows = only(rows)
-        if self.commit.hiding:
-            rows = self._without_hidden(rows, is_whole_table=only is None)
-        return rows.drop(VERSION, ATTEMPT, CHANGE)
-
-    def signed_rows(self) -> DataFrame:
-        """The added rows with ``copies`` 1 and the withdrawn ones with -1. Summing them needs no join.
-
-        Only for tables whose withdrawals repeat each row that they hide, as those of the event table do.
-        """
-        if self.commit.attached or any(part.change == UPSERT for part in self.commit.parts):
-            raise ValueError(f"{self.table.path} does not consist of added and withdrawn rows alone")
-        return self._signed(self.commit.parts)
-
-    def written_rows(self) -> DataFrame:
-        """The rows that this very version added or upserted."""
-        written = [part for part in self.commit.written if part.change != WITHDRAW]
-        return self._scan(written).drop(VERSION, ATTEMPT, CHANGE)
-
-    def changes_since(self, version: int) -> DataFrame:
-        """The rows added (``copies`` above 0) and withdrawn (below 0) after an earlier version."""
-        commits = [self.table.at(later).commit for later in range(version + 1, self.version + 1)]
-        parts = [part for commit in commits if not commit.compacted for part in commit.written]
-        if version < self.commit.created or any(part.change == UPSERT for part in parts):
-            raise ValueError(f"{self.table.path} does not record what changed since version {version}")
-        changes = self._signed(parts)
-        # A row that came and went again within the span is no change.
-        if any(part.change == WITHDRAW and part.version > parts[0].version for part in parts):
-            columns = changes.drop(COPIES).columns
-            changes = changes.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)
-        return changes
-
-    def _signed(self, parts: Sequence[Part]) -> DataFrame:
-        return self._scan(parts).drop(VERSION, ATTEMPT).withColumnRenamed(CHANGE, COPIES)
-
-    def _without_hidden(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
-        key = self.commit.key
-        hidden = self._scan(self.commit.hiding).groupBy(*key).agg(F.max(VERSION).alias(VERSION))
-        same_key = " AND ".join(f"stored.`{column}` <=> hidden.`{column}`" for column in key)
-        hides = F.expr(f"{same_key} AND stored.{VERSION} < hidden.{VERSION}")
-
-        def surviving(stored: DataFrame) -> DataFrame:
-            return skew_join(stored.alias("stored"), hidden.alias("hidden"), hides, "left_anti")
-
-        if not is_whole_table or _size(self.commit.hiding) <= SMALL_WITHDRAWAL_BYTES:
-            return surviving(rows)
-        flagged = KeyFilter(hidden, key).flag(rows, "__at_risk")
-        return flagged.where("NOT __at_risk").union(surviving(flagged.where("__at_risk"))).drop("__at_risk")
-
-    def _reader(self, folder_columns: Mapping[str, str] | None = None) -> DataFrameReader:
-        schema = StructType.fromJson(self.commit.schema)
-        for column, kind in (folder_columns or {}).items():
-            schema.add(column, kind)
-        return self.table.spark.read.schema(schema)
-
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        reader = self._reader({VERSION: "integer", ATTEMPT: "string", CHANGE: "integer"})
-        folders = [f"{self.table.path}/{part.folder}" for part in parts]
-        rows = reader.option("basePath", self.table.path).parquet(*folders)
+    def rows(self, **only: IdSet) -> DataFrame:
+        """The content with its bookkeeping columns, or only the rows with certain ids, as in ``patient_id=ids``."""
+        return self.versioned_rows(**only).drop(VERSION)
+
+    def versioned_rows(self, **only: IdSet) -> DataFrame:
+        """``rows``, each with the ``_version`` that added it."""
+        pointer = self.pointer
+        rows = self._scan(self.full_folders(), *[BUCKET] * (pointer.buckets > 1))
+        if pointer.buckets > 1 and pointer.sorted_by in only:
+            rows = rows.where(F.col(BUCKET).isin(only[pointer.sorted_by].buckets(pointer.buckets)))
+        rows = rows.drop(BUCKET).withColumn(VERSION, F.lit(pointer.created))
+        if pointer.changes:
+            rows = rows.union(self.change_rows(1))
+        for column, ids in only.items():
+            rows = ids.narrow(rows, column)
+        return self.still_standing(rows, **only)
+
+    def change_rows(self, copies: int, since: int = -1) -> DataFrame:
+        """The rows added (1) or withdrawn (-1) after version ``since`` or the last rebuild, with ``_version``."""
+        later = self.pointer.changes[max(since - self.pointer.created, 0) :]
+        folders = [f"{self.table.path}/{folder.name}" for folder in later if copies > 0 or folder.withdraws]
+        rows = self._scan(folders, VERSION, COPIES, basePath=self.table.path)
+        return rows.where(F.col(COPIES) == copies).drop(COPIES, "_attempt")
+
+    def still_standing(self, rows: DataFrame, **only: IdSet) -> DataFrame:
+        """Those of the table's versioned ``rows`` whose key no later version withdrew."""
+        if not any(folder.withdraws for folder in self.pointer.changes):
+            return rows
+        withdrawn, key = self.change_rows(-1), self.pointer.key
+        for column, ids in only.items():
+            withdrawn = withdrawn.where(ids.may_hold(column))
+        withdrawn = withdrawn.groupBy(*key).agg(F.max(VERSION).alias(VERSION))
+        same_key = " AND ".join(f"stored.`{column}` <=> withdrawn.`{column}`" for column in key)
+        later = F.expr(f"{same_key} AND stored.{VERSION} < withdrawn.{VERSION}")
+        return skew_join(rows.alias("stored"), withdrawn.alias("withdrawn"), later, "left_anti")
+
+    def full_folders(self) -> list[str]:
+        return [folder if "/" in folder else f"{self.table.path}/{folder}" for folder in self.pointer.full]
+
+    def size(self) -> int:
+        """The bytes in the table's folders."""
+        changes = [f"{self.table.path}/{folder.name}" for folder in self.pointer.changes]
+        return sum(map(self.table.files.size, [*self.full_folders(), *changes]))
+
+    def _scan(self, folders: Sequence[str], *folder_columns: str, **options: str) -> DataFrame:
+        schema = StructType.fromJson(self.pointer.schema)
+        for column in folder_columns:
+            schema.add(column, "integer")
+        rows = self.table.spark.read.schema(schema).options(**options).parquet(*folders)
         return rows if folders else rows.where(F.lit(False))
 
 
 @dataclass(frozen=True)
 class Change:
-    """A table at two versions, and the signed ``rows`` that lead from one to the other."""
+    """What happened to a table between version ``since``, which must not precede its last rebuild, and ``after``."""
 
-    before: Snapshot
+    since: int
     after: Snapshot
 
+    def __post_init__(self):
+        if self.since < self.after.pointer.created:
+            raise ValueError(f"{self.after.table.path} does not record what changed since version {self.since}")
+
+    @property
+    def before(self) -> Snapshot:
+        pointer = self.after.pointer
+        return replace(self.after, pointer=replace(pointer, changes=pointer.changes[: self.since - pointer.created]))
+
+    @property
+    def folders(self) -> list[ChangeFolder]:
+        return self.after.pointer.changes[self.since - self.after.pointer.created :]
+
     @cached_property
     def rows(self) -> DataFrame:
-        return self.after.changes_since(self.before.version)
+        """The rows that came (``copies`` 1) and went (-1). One that came and went again within the span is neither."""
+        added, withdrawn = self.after.change_rows(1, self.since), self.after.change_rows(-1, self.since).drop(VERSION)
+        if any(folder.withdraws for folder in self.folders[1:]):
+            everything, added = added.drop(VERSION), self.after.still_standing(added)
+            withdrawn = withdrawn.union(added.drop(VERSION)).exceptAll(everything)
+        return added.drop(VERSION).withColumn(COPIES, F.lit(1)).union(withdrawn.withColumn(COPIES, F.lit(-1)))
+
+    def standing(self, **only: IdSet) -> DataFrame:
+        """The rows with certain ids that were there throughout, with ``copies`` 0."""
+        rows = self.after.versioned_rows(**only).where(F.col(VERSION) <= self.since)
+        return rows.drop(VERSION).withColumn(COPIES, F.lit(0))
+
+    def ids(self, column: str) -> IdSet:
+        """The values of ``column`` in the rows that came or went."""
+        return IdSet(self.rows.select(column))
 
 
 class Warehouse:
-    """The tables under one root folder, addressed as ``layer.name``."""
+    """The tables under one root folder, addressed as ``layer.name``. ``clock`` times its loads and refreshes."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, clock: Callable[[], datetime] = utc_now):
+        self.spark, self.clock = spark, clock
         self.root = root.rstrip("/")
-        self._files = Files(spark, self.root)
+        self.files = Files(spark, self.root)
+        self._state_file = f"{self.root}/_complete.json"
 
     def __contains__(self, name: str) -> bool:
         return self.table(name).latest() is not None
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, self._files, f"{self.root}/{name.replace('.', '/')}")
+        return Table(self, f"{self.root}/{name.replace('.', '/')}")
 
     def names(self) -> list[str]:
         """The names of all stored tables."""
-        layers = self._files.names(self.root)
-        found = [f"{layer}.{name}" for layer in layers for name in self._files.names(f"{self.root}/{layer}")]
+        layers = [layer for layer in self.files.names(self.root) if not layer.startswith("_")]
+        found = [f"{layer}.{name}" for layer in layers for name in self.files.names(f"{self.root}/{layer}")]
         return [name for name in found if name in self]
 
     def read(self, name: str) -> DataFrame:
@@ -325,6 +287,23 @@ class Warehouse:
         """Create or replace a table and return its stored rows."""
         return self.table(name).replace(rows).read()
 
+    def complete_state(self) -> dict[str, Snapshot]:
+        """The tables as the last refresh of all of them left them; empty if there was none.
+
+        Readers use this to see tables that agree with each other while another job is refreshing them.
+        """
+        stored = json.loads(self.files.read_text(self._state_file)) if self.files.exists(self._state_file) else {}
+        return {name: Snapshot(self.table(name), Pointer.from_json(pointer)) for name, pointer in stored.items()}
+
+    def mark_complete(self, state: Mapping[str, Snapshot]) -> None:
+        pointers = {name: asdict(snapshot.pointer) for name, snapshot in state.items()}
+        self.files.publish_text(self._state_file, json.dumps(pointers))
+
+    def is_up_to_date(self) -> bool:
+        """Whether no table has changed since the last refresh of all of them."""
+        state = self.complete_state().values()
+        return bool(state) and all(snapshot.version == snapshot.table.current().version for snapshot in state)
+
     def create_views(self) -> None:
         """Let ``spark.sql`` read the present version of each table, as ``layer_name``."""
         for name in self.names():

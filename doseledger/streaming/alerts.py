@@ -1,9 +1,10 @@
 """Standing watches on incoming dose reports.
 
 Reports arrive months late and must still count, so no watermark could ever expire this state. It lives in
-stored tables instead of executor memory, and each batch reads and rewrites only the keys it brings.
+stored tables instead of executor memory, sorted by id, and each batch looks up only the ids it brings.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from doseledger import targets
 from doseledger.functions.parsing import parse_date
-from doseledger.operators.key_filter import KeyFilter
+from doseledger.functions.weights import difference
+from doseledger.operators.id_set import IdSet
 from doseledger.operators.ranking import first_rows
 from doseledger.plans import silver
 from doseledger.schemas import LOADED_AT
-from doseledger.sources.tables import CHANGE, UPSERT, Table, Warehouse
+from doseledger.sources.tables import Table, Warehouse
 from doseledger.streaming.batches import Batch, start_stream
 
 WEEKLY_REPORTS = "watch.weekly_reports"
@@ -40,8 +42,9 @@ def watch_late_reports(
 
     def apply(batch: Batch) -> None:
         combine = {"reports": "sum", "late_reports": "sum", "max_lag_days": "max"}
-        weeks = _accumulate(warehouse.table(WEEKLY_REPORTS), batch, key, combine)
-        _upsert_once(warehouse.table(LATE_REPORT_ALERTS), batch, weeks.where(F.col("late_reports") > 0), key)
+        providers = IdSet(batch.rows.select("provider_id"))
+        weeks = _accumulate(warehouse.table(WEEKLY_REPORTS), batch, providers, key, combine)
+        _restate(warehouse.table(LATE_REPORT_ALERTS), batch, providers, key, lambda _: weeks.where("late_reports > 0"))
 
     return start_stream(warehouse, "late_reports", tallies, apply, every)
 
@@ -54,10 +57,10 @@ def watch_newly_covered(
     sightings = reports.where(usable).select("patient_id", F.trim("antigen").alias("antigen"), LOADED_AT)
 
     def apply(batch: Batch) -> None:
-        table = warehouse.table(FIRST_SIGHTINGS)
-        touched = _accumulate(table, batch, ["patient_id", "antigen"], {LOADED_AT: "min"})
-        known = table.current().rows(only=KeyFilter(touched, ["patient_id"]))
-        _upsert_once(warehouse.table(NEWLY_COVERED), batch, _covered_patients(known, covered), ["patient_id"])
+        ids = IdSet(batch.rows.select("patient_id"))
+        known = _accumulate(warehouse.table(FIRST_SIGHTINGS), batch, ids, ["patient_id", "antigen"], {LOADED_AT: "min"})
+        reached = _covered_patients(known, covered)
+        _restate(warehouse.table(NEWLY_COVERED), batch, ids, ["patient_id"], lambda _: reached)
 
     return start_stream(warehouse, "newly_covered", sightings, apply, every)
 
@@ -71,20 +74,24 @@ def _covered_patients(first_sightings: DataFrame, covered: int) -> DataFrame:
     return span.join(antigens.where(F.col("antigens") >= covered), "patient_id")
 
 
-def _accumulate(table: Table, batch: Batch, key: list[str], combine: dict[str, str]) -> DataFrame:
-    """Fold the batch into a table of running aggregates, and return the stored rows of the keys it touched."""
-    if not batch.has_reached(table):
-        stored, rows = table.latest(), batch.rows
-        if stored:
-            rows = rows.unionByName(stored.rows(only=KeyFilter(rows, key)))
-        folded = [F.call_function(function, name).alias(name) for name, function in combine.items()]
-        _upsert_once(table, batch, rows.groupBy(*key).agg(*folded), key)
-    return table.current().written_rows()
+def _accumulate(table: Table, batch: Batch, ids: IdSet, key: list[str], combine: dict[str, str]) -> DataFrame:
+    """Fold the batch into a table of running aggregates, and return the stored rows of its ``ids``."""
+    folded = [F.call_function(function, name).alias(name) for name, function in combine.items()]
 
+    def fold(stored: DataFrame | None) -> DataFrame:
+        return (batch.rows if stored is None else batch.rows.unionByName(stored)).groupBy(*key).agg(*folded)
 
-def _upsert_once(table: Table, batch: Batch, rows: DataFrame, key: list[str]) -> None:
+    _restate(table, batch, ids, key, fold)
+    return table.current().rows(**{key[0]: ids})
+
+
+def _restate(
+    table: Table, batch: Batch, ids: IdSet, key: list[str], restated: Callable[[DataFrame | None], DataFrame]
+) -> None:
+    """Once per batch, replace the rows whose first key column is among ``ids`` by what ``restated`` makes of them."""
     stored = table.latest()
     if stored is None:
-        table.replace(rows, batch.mark)
+        table.replace(restated(None), batch.mark, sorted_by=key[0])
     elif not batch.has_reached(table):
-        table.merge(stored, rows.withColumn(CHANGE, F.lit(UPSERT)), key, batch.mark)
+        former = stored.rows(**{key[0]: ids})
+        table.apply(stored, difference(former, restated(former)), batch.mark, key)

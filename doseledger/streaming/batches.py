@@ -26,7 +26,7 @@ class Batch:
     def has_reached(self, table: Table) -> bool:
         """Whether the table already holds this batch."""
         stored = table.latest()
-        last = stored.commit.inputs.get(f"stream.{self.stream}", -1) if stored else -1
+        last = stored.pointer.inputs.get(f"stream.{self.stream}", -1) if stored else -1
         if last > self.number:
             raise RuntimeError(f"{table.path} is ahead of stream {self.stream}; restore the stream's checkpoint")
         return last == self.number

@@ -1,47 +1,61 @@
 """What changed events change in the analytic tables.
 
-No group is recounted from its whole history, because one provider or state may hold a large part of all events.
-Each rule works out by how much the stored counts move, and returns the groups it touched: marked UPSERT, or
-WITHDRAW if nothing is left in them.
+No group is recounted from its events, because one provider or state may hold a large part of them. Each rule works
+out by how much the stored counts move. For that it looks up the events of the patients in the batch, and the
+tallies of its providers. Only the provider table grows with the register and gets change rows; the others have a row
+per state, month or the like, and are returned whole.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.functions.weights import COPIES, count_copies
+from doseledger.functions.weights import COPIES, count_copies, weighted
+from doseledger.operators.id_set import IdSet
 from doseledger.operators.joins import null_safe_join
-from doseledger.operators.key_filter import KeyFilter
 from doseledger.plans import gold
-from doseledger.sources.tables import CHANGE, UPSERT, WITHDRAW, Change, Snapshot
+from doseledger.sources.tables import Change, Snapshot
 
+_PROVIDER = ("provider_id", "practice_name", "provider_type", "provider_state")
+_TALLIED = (*_PROVIDER, "administration_date", "patient_state", "antigen", "nip_funded")
 
-def coverage_changes(stored: Snapshot, events: Change, patients: Change) -> DataFrame:
+
+def provider_tallies(events: DataFrame) -> DataFrame:
+    """The number of ``events`` per provider, day, patient state, antigen and funding.
+
+    However busy a provider is, the calendar bounds its rows. The tallies of changed events are simply appended.
+    """
+    return weighted(events).groupBy(*_TALLIED).agg(count_copies().alias("events")).where(F.col("events") != 0)
+
+
+def tally_changes(events: Change) -> DataFrame:
+    return provider_tallies(events.rows)
+
+
+def coverage_after(stored: Snapshot, events: Change, patients: Change) -> DataFrame:
     """Take out what the affected patients contributed before, and put in what they contribute now."""
     moves = gold.coverage_counts(*_affected_patients(events, patients, with_days=False))
-    counts = adjusted_counts(stored.rows(), gold.COVERAGE_KEY, moves)
-    return _marked(gold.with_coverage_rates(counts), "total_patients")
+    return gold.with_coverage_rates(_adjusted(stored.rows(), gold.COVERAGE_KEY, moves).where("total_patients > 0"))
 
 
-def milestone_changes(stored: Snapshot, events: Change, patients: Change) -> DataFrame:
+def milestones_after(stored: Snapshot, events: Change, patients: Change) -> DataFrame:
     """Take the affected children out of their former groups, and put them in their present ones."""
     moves = gold.milestone_counts(*_affected_patients(events, patients, with_days=True))
-    counts = adjusted_counts(stored.rows(), gold.MILESTONE_KEY, moves)
-    return _marked(gold.with_milestone_rates(counts), "total_children")
+    return gold.with_milestone_rates(_adjusted(stored.rows(), gold.MILESTONE_KEY, moves).where("total_children > 0"))
 
 
 def _affected_patients(events: Change, patients: Change, *, with_days: bool) -> tuple[DataFrame, DataFrame]:
-    """The totals and the records of the patients that a batch concerns, from one scan of each table.
+    """The totals and the records of the patients that a batch concerns, from one lookup in each table.
 
     Each patient appears under two ids: as they were, with records that count negatively, and as they are now.
     Counting both gives the amount by which every group moves. Leaving out the days of doses saves a shuffle.
     """
-    affected = KeyFilter(events.rows.select("patient_id").union(patients.rows.select("patient_id")), ["patient_id"])
+    affected = IdSet(events.rows.select("patient_id"), patients.rows.select("patient_id"))
 
     def then_and_now(change: Change) -> DataFrame:
-        earlier = affected(change.before.signed_rows()).withColumn("sign", F.explode(F.lit([-1, 1])))
+        earlier = weighted(change.before.rows(patient_id=affected)).withColumn("sign", F.explode(F.lit([-1, 1])))
         both = earlier.unionByName(change.rows.withColumn("sign", F.lit(1)))
         return both.withColumn("patient_id", F.concat_ws(":", "sign", "patient_id"))
 
@@ -50,98 +64,60 @@ def _affected_patients(events: Change, patients: Change, *, with_days: bool) ->
     return gold.patient_totals(remaining), then_and_now(patients).withColumn(COPIES, F.col(COPIES) * F.col("sign"))
 
 
-def trend_changes(stored: Snapshot, events: Change) -> DataFrame:
+def trends_after(stored: Snapshot, events: Change, tallies: Change) -> DataFrame:
     """Restate the months that late reports and corrections fall in."""
-    key, shape = gold.TREND_KEY, gold.trend_events
-    counts = adjusted_counts(
+    key, changed = gold.TREND_KEY, gold.trend_events(events.rows)
+    of_patients = events.before.rows(patient_id=events.ids("patient_id"))
+    of_providers = tallies.before.rows(provider_id=events.ids("provider_id")).withColumnRenamed("events", COPIES)
+    counts = _adjusted(
         stored.rows(),
         key,
-        shape(events.rows).groupBy(*key).agg(*gold.named(gold.trend_sums())),
-        _distinct_count_steps(events, shape, key, {"unique_patients": "patient_id", "active_providers": "provider_id"}),
+        changed.groupBy(*key).agg(*gold.named(gold.trend_sums())),
+        _distinct_steps(gold.trend_events(of_patients), changed, key, "patient_id", "unique_patients"),
+        _distinct_steps(gold.trend_events(of_providers), changed, key, "provider_id", "active_providers"),
     )
-    return _marked(gold.with_trend_rates(counts), "doses_administered")
+    return gold.with_trend_rates(counts.where("doses_administered > 0"))
 
 
-def performance_changes(stored: Snapshot, events: Change) -> DataFrame:
-    """Restate the providers that gained or lost events."""
-    key, shape = gold.PERFORMANCE_KEY, gold.performance_events
-    providers = stored.rows(KeyFilter(events.rows, ["provider_id"]))
-    distinct = {"unique_patients_served": "patient_id", "distinct_vaccines_given": "antigen"}
-    counts = adjusted_counts(
-        providers,
+def performance_changes(stored: Snapshot, events: Change, tallies: Change) -> DataFrame:
+    """Withdraw the rows of the providers that gained or lost events, and add them restated."""
+    key, changed, providers = gold.PERFORMANCE_KEY, gold.performance_events(events.rows), events.ids("provider_id")
+    former = stored.rows(provider_id=providers)
+    of_patients = gold.performance_events(events.before.rows(patient_id=events.ids("patient_id")))
+    counts = _adjusted(
+        former,
         key,
-        shape(events.rows).groupBy(*key).agg(*gold.named(gold.performance_sums())),
-        _distinct_count_steps(events, shape, key, distinct),
+        changed.groupBy(*key).agg(*gold.named(gold.performance_sums())),
+        _distinct_steps(of_patients, changed, key, "patient_id", "unique_patients_served"),
     )
-    restated = null_safe_join(counts, _active_periods(providers, events), key, "left")
-    return _marked(gold.with_performance_rates(restated), "total_doses_administered")
+    days = gold.performance_events(tallies.after.rows(provider_id=providers).withColumnRenamed("events", COPIES))
+    ranges = _remaining(days, *key, "antigen", "administration_date").groupBy(*key)
+    ranges = ranges.agg(*gold.active_period(), F.count_distinct("antigen").alias("distinct_vaccines_given"))
+    restated = gold.with_performance_rates(null_safe_join(counts, ranges, key))
+    return former.withColumn(COPIES, F.lit(-1)).unionByName(weighted(restated))
 
 
-def _active_periods(providers: DataFrame, events: Change) -> DataFrame:
-    """The first and last day of each affected provider.
+def quality_after(stored: Snapshot, patients: Change, doses: Change) -> DataFrame:
+    """Add the new rows and subtract the withdrawn ones. No history is read."""
+    moves = gold.quality_counts(patients.rows, doses.rows)
+    return gold.with_quality_rates(_adjusted(stored.rows(), gold.QUALITY_KEY, moves))
 
-    New events can only widen the stored period. A provider's days are looked up again only if it loses an event
-    on its very first or last day.
-    """
-    key, shape, day = gold.PERFORMANCE_KEY, gold.performance_events, "administration_date"
-    ends = providers.select(*key, F.explode(F.array("first_vaccination_date", "last_vaccination_date")).alias(day))
-    withdrawn = events.rows.where(F.col(COPIES) < 0).select("provider_id", day).distinct()
-    in_doubt = KeyFilter(ends.join(withdrawn, ["provider_id", day]), ["provider_id"])
-    days = [
-        in_doubt.flag(ends, "in_doubt").where("NOT in_doubt"),
-        shape(events.rows.where(F.col(COPIES) > 0)),
-        _remaining(shape(in_doubt(events.after.signed_rows())), *key, day),
-    ]
-    return reduce(DataFrame.union, [rows.select(*key, day) for rows in days]).groupBy(*key).agg(*gold.active_period())
-
-
-def quality_changes(stored: Snapshot, patients: Change, doses: Change) -> DataFrame:
-    """Add the new rows and subtract the replaced ones. No history is read."""
-    counts = adjusted_counts(stored.rows(), gold.QUALITY_KEY, gold.quality_counts(patients.rows, doses.rows))
-    return gold.with_quality_rates(counts).withColumn(CHANGE, F.lit(UPSERT))
-
-
-def adjusted_counts(stored: DataFrame, key: Sequence[str], *adjustments: DataFrame) -> DataFrame:
-    """The stored counts plus the adjustments, for the groups that have an adjustment."""
+
+def _adjusted(stored: DataFrame, key: Sequence[str], *adjustments: DataFrame) -> DataFrame:
+    """The stored counts plus the adjustments."""
     moves = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), adjustments)
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in moves.columns if name not in key]
-    return (
-        stored.select(*moves.columns, F.lit(False).alias("touched"))
-        .unionByName(moves.withColumn("touched", F.lit(True)))
-        .groupBy(*key)
-        .agg(*totals, F.bool_or("touched").alias("touched"))
-        .where("touched")
-        .drop("touched")
-    )
-
-
-def _distinct_count_steps(
-    events: Change, shape: Callable[[DataFrame], DataFrame], key: Sequence[str], counted: Mapping[str, str]
-) -> DataFrame:
-    """+1 for each value that gains its first event in a group, and -1 for each that loses its last.
-
-    ``counted`` names each distinct count and the column that it counts. One scan of the events serves them all.
-    """
-    member = [*key, "figure", "value"]
-    figures = F.create_map(*[part for name, column in counted.items() for part in (F.lit(name), column)])
+    return stored.select(*moves.columns).union(moves).groupBy(*key).agg(*totals)
 
-    def members(rows: DataFrame) -> DataFrame:
-        return shape(rows).select("*", F.explode(figures).alias("figure", "value")).dropna(subset="value")
 
-    changed = members(events.rows)
-    earlier = KeyFilter(changed, member)(members(events.before.signed_rows()))
-    support = earlier.select(*member, F.col(COPIES).alias("before"), COPIES).unionByName(
-        changed.select(*member, F.lit(0).alias("before"), COPIES)
-    )
+def _distinct_steps(earlier: DataFrame, changed: DataFrame, key: Sequence[str], counted: str, figure: str) -> DataFrame:
+    """+1 for each value of ``counted`` that gains its first event in a group, and -1 for each that loses its last."""
+    support = earlier.select(*key, counted, F.col(COPIES).alias("before"), COPIES)
+    support = support.union(changed.select(*key, counted, F.lit(0), COPIES))
     step = (F.sum(COPIES) > 0).cast("bigint") - (F.sum("before") > 0).cast("bigint")
-    steps = support.groupBy(*member).agg(*[F.when(F.col("figure") == name, step).alias(name) for name in counted])
-    return steps.drop("figure", "value")
+    return support.groupBy(*key, counted).agg(step.alias(figure)).drop(counted)
 
 
 def _remaining(signed: DataFrame, *columns: Column | str) -> DataFrame:
     """The combinations of ``columns`` that withdrawals have not cancelled, with the number of ``copies`` left."""
     return signed.groupBy(*columns).agg(count_copies().alias(COPIES)).where(F.col(COPIES) > 0)
-
-
-def _marked(groups: DataFrame, size: str) -> DataFrame:
-    return groups.withColumn(CHANGE, F.when(F.col(size) > 0, UPSERT).otherwise(WITHDRAW))

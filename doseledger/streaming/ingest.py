@@ -1,6 +1,9 @@
 """Appending to the raw tables, from landed CSV files or from an inbox of raw rows, each file exactly once."""
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
@@ -8,14 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from doseledger.schemas import FEEDS, REJECTED_LINES, Feed
-from doseledger.session import map_concurrently
+from doseledger.functions.dates import local_time
+from doseledger.functions.weights import COPIES, weighted
+from doseledger.operators.id_set import IdSet
+from doseledger.operators.ranking import keep_first
+from doseledger.schemas import FEEDS, HIDDEN_FILES, LOAD_KEY, LOADED_FILES, REJECTED_LINES, Feed
+from doseledger.session import map_concurrently, stage
 from doseledger.sources import landing
+from doseledger.sources.spanning import join_spanning_lines
 from doseledger.sources.tables import Warehouse
 from doseledger.streaming.batches import Batch, start_stream
 
 # Bounds what one batch holds and how much work a stop can cost.
-FILES_PER_BATCH = 50_000
+BYTES_PER_BATCH = 32 * 2**30
 
 # One task reads a compressed file. If it has more lines than this and dominates the batch, others help parse them.
 FEW_LINES = 100_000
@@ -35,50 +43,137 @@ def start_landing_stream(
     *,
     feeds: Sequence[Feed] = FEEDS,
     receipts: DataFrame | None = None,
+    multiline: bool = False,
     after_batch: Callable[[], object] | None = None,
     every: timedelta | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> StreamingQuery:
-    """Load the new files of ``feeds`` into their raw tables and quarantine the lines that cannot be read.
+    """Load the files of ``feeds`` into their raw tables and quarantine the lines that cannot be read.
 
-    The landing folder is only read. Files are known by their path, so a repaired file needs a new name.
+    New files come as a stream. Files that were overwritten are looked for at the start and, in a standing stream,
+    before each batch; if their text has changed, their rows replace the earlier ones. ``audit.loaded_files`` records
+    each outcome, and ``quarantine.hidden_files`` lists what Spark will not read. With ``multiline``, quoted fields may
+    span lines. The landing folder is only read.
     """
+    loader = _Loader(warehouse, folder, feeds, receipts, multiline)
 
     def apply(batch: Batch) -> None:
-        _load_files(warehouse, batch, receipts)
+        if every:
+            loader.inspect_folder()
+        loader.load_new(batch)
         if after_batch:
             after_batch()
 
     create_raw_tables(warehouse)
-    reader = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    loader.inspect_folder()
+    reader = warehouse.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
     return start_stream(warehouse, "landing", landing.scan_files(reader, folder, feeds), apply, every)
 
 
 def load_landing(
-    warehouse: Warehouse, folder: str, *, feeds: Sequence[Feed] = FEEDS, receipts: DataFrame | None = None
+    warehouse: Warehouse,
+    folder: str,
+    *,
+    feeds: Sequence[Feed] = FEEDS,
+    receipts: DataFrame | None = None,
+    multiline: bool = False,
 ) -> None:
-    """Load whatever has landed since the last load, then return."""
-    start_landing_stream(warehouse, folder, feeds=feeds, receipts=receipts).awaitTermination()
-
-
-def _load_files(warehouse: Warehouse, batch: Batch, receipts: DataFrame | None) -> None:
-    # Once cached, the block list has a measured size, so Spark broadcasts it if it is small and no line is shuffled.
-    scanned = landing.with_scan_position(batch.rows).persist()
-    blocks = landing.file_blocks(scanned, receipts).persist()
-    try:
-        feeds = [F.bool_or(landing.belongs_to(feed)).alias(feed.name) for feed in FEEDS]
-        fair_share = F.sum("lines") / warehouse.spark.sparkContext.defaultParallelism
-        lopsided = F.max("lines") > F.greatest(2 * fair_share, F.lit(FEW_LINES))
-        present = blocks.agg(*feeds, lopsided.alias("long_file")).first()
-        body = landing.number_lines(scanned, blocks).where(F.col("line_no") > 1)
-        if present.long_file:
-            body = body.hint("rebalance")
-        outputs = {feed.table: landing.feed_rows(body, feed) for feed in FEEDS if present[feed.name]}
-        outputs[REJECTED_LINES] = landing.unreadable(body)
-        map_concurrently(warehouse.spark, lambda name: batch.append_once(warehouse.table(name), outputs[name]), outputs)
-    finally:
-        blocks.unpersist()
-        scanned.unpersist()
+    """Load whatever has landed or changed since the last load, then return."""
+    start_landing_stream(warehouse, folder, feeds=feeds, receipts=receipts, multiline=multiline).awaitTermination()
+
+
+@dataclass(frozen=True)
+class _Loader:
+    """A file's outcome is recorded only after its rows are stored, so after a stop the same file is taken up again."""
+
+    warehouse: Warehouse
+    folder: str
+    feeds: Sequence[Feed]
+    receipts: DataFrame | None
+    multiline: bool
+
+    def inspect_folder(self) -> None:
+        """Deal with what a stream cannot see: hidden names and overwritten files."""
+        spark = self.warehouse.spark
+        if hidden := landing.hidden_paths(spark, self.folder):
+            logging.getLogger(__name__).warning("not loaded until renamed: %s", ", ".join(hidden))
+        if hidden or HIDDEN_FILES in self.warehouse:
+            self.warehouse.store(HIDDEN_FILES, spark.tvf.explode(F.lit(hidden).cast("array<string>")).toDF("path"))
+        if LOADED_FILES in self.warehouse:
+            known = keep_first(self.warehouse.read(LOADED_FILES), ["file_path"], [F.desc("load")])
+            listed = landing.list_files(spark, self.folder, self.receipts)
+            rewritten = listed.join(known, "file_path", "left_semi").join(known, landing.FILE_STAMP, "left_anti")
+            names = IdSet(rewritten.select("file_name"))
+            if names.listed != []:
+                self._load_again(IdSet(names.narrow(listed, "file_name").select("file_path")), known)
+
+    def load_new(self, batch: Batch) -> None:
+        def unknown(blocks: DataFrame) -> DataFrame:
+            if LOADED_FILES not in self.warehouse:
+                return blocks
+            return blocks.join(self.warehouse.read(LOADED_FILES), "file_path", "left_anti")
+
+        with self._reading(batch.rows, unknown) as (blocks, lines, feeds):
+            outputs = self._outputs(lines, feeds)
+            self._each(outputs, lambda name: batch.append_once(self.warehouse.table(name), outputs[name]))
+            self._record(blocks, _digests(lines).withColumn("status", F.lit("new")))
+
+    def _load_again(self, paths: IdSet, known: DataFrame) -> None:
+        scanned = landing.scan_files(self.warehouse.spark.read, self.folder).where(paths.may_hold("file_path"))
+        with self._reading(scanned, lambda blocks: paths.narrow(blocks, "file_path")) as (blocks, lines, feeds):
+            earlier = known.groupBy("file_name").agg(F.max_by("digest", "load").alias("earlier"))
+            status = F.when(F.col("digest") == F.col("earlier"), "unchanged").otherwise("changed").alias("status")
+            compared = _digests(lines).join(earlier, "file_name", "left")
+            outcomes = stage(compared.select("file_name", "digest", status), "outcomes")
+            changed = IdSet(outcomes.where("status = 'changed'").select("file_name"))
+            outputs = self._outputs(changed.narrow(lines, "file_name"), feeds) if changed.listed != [] else {}
+
+            def replace_rows(name: str) -> None:
+                table, key = self.warehouse.table(name), ["file_name"] if name == REJECTED_LINES else LOAD_KEY
+                former = table.current().rows(**{key[0]: changed}).withColumn(COPIES, F.lit(-1))
+                table.append(former.unionByName(weighted(outputs[name])), key=key)
+
+            self._each(outputs, replace_rows)
+            self._record(blocks, outcomes)
+
+    @contextmanager
+    def _reading(
+        self, scanned: DataFrame, wanted: Callable[[DataFrame], DataFrame]
+    ) -> Iterator[tuple[DataFrame, DataFrame, list[Feed]]]:
+        """The ``wanted`` blocks of the scanned files, their numbered lines, and the feeds that they belong to."""
+        # Once cached, the block list has a measured size, so Spark broadcasts it if small and no line is shuffled.
+        scanned = landing.with_scan_position(scanned).persist()
+        blocks = wanted(landing.file_blocks(scanned, self.receipts)).persist()
+        try:
+            feeds = [F.bool_or(landing.belongs_to(feed)).alias(feed.name) for feed in FEEDS]
+            fair_share = F.sum("lines") / self.warehouse.spark.sparkContext.defaultParallelism
+            lopsided = F.max("lines") > F.greatest(2 * fair_share, F.lit(FEW_LINES))
+            present = blocks.agg(*feeds, lopsided.alias("long_file")).first()
+            lines = landing.number_lines(scanned, blocks, F.regexp_extract("file_path", "^.*/", 0).alias("folder"))
+            yield blocks, lines.hint("rebalance") if present.long_file else lines, [f for f in FEEDS if present[f.name]]
+        finally:
+            blocks.unpersist()
+            scanned.unpersist()
+
+    def _outputs(self, lines: DataFrame, feeds: Sequence[Feed]) -> dict[str, DataFrame]:
+        body = lines.where(F.col("line_no") > 1)
+        body = (join_spanning_lines(body) if self.multiline else body).drop("folder")
+        rows = {feed.table: landing.feed_rows(body, feed) for feed in feeds}
+        return rows | {REJECTED_LINES: landing.unreadable(body)}
+
+    def _each(self, outputs: dict[str, DataFrame], write: Callable[[str], None]) -> None:
+        map_concurrently(self.warehouse.spark, write, outputs)
+
+    def _record(self, blocks: DataFrame, outcomes: DataFrame) -> None:
+        ledger = self.warehouse.table(LOADED_FILES)
+        stored, stamps = ledger.latest(), blocks.where("file_block_start = 0").select("file_name", *landing.FILE_STAMP)
+        moment = {"load": F.lit(stored.version + 1 if stored else 1), "checked_at": local_time(self.warehouse.clock())}
+        ledger.append(outcomes.join(stamps, "file_name").withColumns(moment))
+
+
+def _digests(lines: DataFrame) -> DataFrame:
+    """A number for each file's text, which any change to a line or to their order alters."""
+    return lines.groupBy("file_name").agg(F.sum(F.xxhash64("line_no", "line").cast("decimal(28,0)")).alias("digest"))
 
 
 def inbox_folder(inbox: str, feed: Feed) -> str:
@@ -88,7 +183,7 @@ def inbox_folder(inbox: str, feed: Feed) -> str:
 
 def read_inbox(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
     """The stream of a feed's raw rows that another system drops, as Parquet, under ``<inbox>/raw_<feed>``."""
-    reader = spark.readStream.schema(feed.schema).options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
+    reader = spark.readStream.schema(feed.schema).options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
     return reader.option("maxFileAge", landing.ANY_FILE_AGE).parquet(inbox_folder(inbox, feed))
 
 

@@ -1,115 +1,81 @@
-"""What new raw rows change in the cleansed tables.
+"""What raw rows that come and go change in the cleansed tables.
 
-Every rule returns rows marked ADD or WITHDRAW. History is scanned through a ``KeyFilter``, so only the rows
-that a batch concerns are shuffled, and only the rows that change are written. There is no watermark: a
-correction may replace a dose of any age.
+Every rule returns the rows to add (``copies`` 1) and to withdraw (-1). It looks up the stored rows of the ids that
+the batch names, and writes only what changes. There is no watermark: a correction may replace a dose of any age.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doseledger.functions.weights import COPIES
-from doseledger.operators.joins import null_safe_join
-from doseledger.operators.key_filter import KeyFilter
+from doseledger.functions.weights import COPIES, difference
+from doseledger.operators.id_set import IdSet
+from doseledger.operators.joins import null_safe_join, skew_join
 from doseledger.operators.ranking import keep_first
 from doseledger.plans import silver
-from doseledger.schemas import PATIENT_FEED, VACCINATION_FEED
-from doseledger.session import cut_lineage
-from doseledger.sources.tables import ADD, CHANGE, WITHDRAW, Change, without_bookkeeping
+from doseledger.schemas import PATIENT_FEED, VACCINATION_FEED, Feed
+from doseledger.session import stage
+from doseledger.sources.tables import Change, Snapshot, without_bookkeeping
 
 
 def patient_changes(raw: Change) -> DataFrame:
-    """The new patient records, cleansed. None replaces another."""
-    return silver.patients(raw.rows)
+    """The patient records that came or went, cleansed. None replaces another."""
+    return silver.patient_records(raw.rows).select(*silver.cleansed(silver.patient_rules()), COPIES)
 
 
 def provider_changes(raw: Change) -> DataFrame:
-    """The new provider records, cleansed. None replaces another."""
-    return silver.providers(raw.rows)
+    """The provider records that came or went, cleansed. None replaces another."""
+    return raw.rows.dropna(subset="provider_id").select(*silver.cleansed(silver.provider_rules()), COPIES)
 
 
-def current_patient_changes(raw: Change) -> DataFrame:
-    """The records that have become a patient's latest, and those that they replace."""
-    arrived = silver.patient_records(raw.rows)
-    changes = _winner_changes(arrived, raw.before.rows(), ["patient_id"], silver.precedence(PATIENT_FEED))
-    return changes.select(*silver.cleansed(silver.patient_rules()), CHANGE)
+def current_patient_changes(stored: Snapshot, raw: Change) -> DataFrame:
+    """The records that have become a patient's latest, and those that no longer are."""
+    changes = _winner_changes(stored, raw, PATIENT_FEED, silver.patient_records, ["patient_id"])
+    return changes.select(*silver.cleansed(silver.current_patient_rules()), COPIES)
 
 
-def dose_changes(raw: Change) -> DataFrame:
-    """The reports that have become a dose's latest, and those that they replace."""
-    # Narrowing by the rest of the key first spares most of the history from having its dates parsed.
-    earlier = raw.before.rows(only=KeyFilter(raw.rows, ["patient_id", "antigen", "dose_number"]))
-    order = silver.precedence(VACCINATION_FEED)
-    changes = _winner_changes(silver.dose_reports(raw.rows), silver.dose_reports(earlier), silver.DOSE_KEY, order)
-    return changes.select(*silver.cleansed(silver.dose_rules()), CHANGE)
+def dose_changes(stored: Snapshot, raw: Change) -> DataFrame:
+    """The reports that have become a dose's latest, and those that no longer are."""
+    changes = _winner_changes(stored, raw, VACCINATION_FEED, silver.dose_reports, silver.DOSE_KEY)
+    return changes.select(*silver.cleansed(silver.dose_rules()), COPIES)
 
 
-def _winner_changes(arrived: DataFrame, earlier: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """For each key where a new raw row beats all earlier ones: that row added, the former winner withdrawn.
+def _winner_changes(
+    stored: Snapshot, raw: Change, feed: Feed, usable: Callable[[DataFrame], DataFrame], key: Sequence[str]
+) -> DataFrame:
+    """New rows only have to beat the stored winner, so raw history is read only to find runners-up for withdrawn rows.
 
-    Rivals come from the raw table because ties are broken on values as they were sent. A row that is sent
-    again unchanged loses to itself and changes nothing.
+    A row that is sent again unchanged loses to itself and changes nothing.
     """
-    rivals = KeyFilter(arrived, key)(earlier).withColumn(CHANGE, F.lit(WITHDRAW))
-    contenders = rivals.unionByName(arrived.drop(COPIES).withColumn(CHANGE, F.lit(ADD)))
-    finalists = keep_first(contenders, [*key, CHANGE], order)
-    final = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order, CHANGE)
-    return finalists.withColumn("winner", F.first(CHANGE).over(final)).where(F.col("winner") == ADD)
+    patients, order = raw.ids("patient_id"), silver.precedence(feed)
+    holders = usable(silver.as_sent(stored.rows(patient_id=patients), feed))
+    if any(folder.withdraws for folder in raw.folders):
+        return difference(holders, keep_first(usable(raw.after.rows(patient_id=patients)), key, order))
+    finalists = holders.withColumn(COPIES, F.lit(-1)).unionByName(keep_first(usable(raw.rows), key, order))
+    final = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order, COPIES)
+    return finalists.withColumn("winner", F.first(COPIES).over(final)).where(F.col("winner") > 0)
 
 
 def event_changes(doses: Change, patients: Change, providers: Change) -> DataFrame:
-    """The events that come and go with changed doses and with newly arrived patient and provider records.
+    """The events that come and go with doses, patient records and provider records that come and go.
 
-    One join decides all three cases. A withdrawn dose loses its combinations with earlier records, a new dose
-    gains all of its combinations, and a standing dose gains those that involve a new record.
+    Each of the three came (1), went (-1) or stood throughout (0). A combination is new if one came and none went,
+    and it is over if one went and none came.
     """
-    columns = [*silver.EVENT_DOSE_COLUMNS, *silver.DOSE_KEY[1:]]
-    standing = _standing_doses_with_new_records(doses, patients, providers)
-    concerned = cut_lineage(
-        doses.rows.select(*columns, COPIES)
-        .unionByName(standing.select(*columns, F.lit(0).alias(COPIES)))
-        .where(F.col("administration_date").isNotNull())
-    )
-    named_ids = concerned.select(F.explode(F.array("patient_id", "provider_id")))
-
-    def details(records: Change, entity: str, names: dict[str, str]) -> DataFrame:
-        key, is_new = f"{entity}_id", f"new_{entity}"
-        earlier = records.before.rows(only=_id_filter(named_ids, key)).withColumn(is_new, F.lit(False))
-        arrived = records.rows.drop(COPIES).withColumn(is_new, F.lit(True))
-        return silver.event_details(earlier.unionByName(arrived), names, key, is_new)
-
-    combinations = silver.join_details(
-        concerned,
-        details(patients, "patient", silver.EVENT_PATIENT_COLUMNS),
-        details(providers, "provider", silver.EVENT_PROVIDER_COLUMNS),
-    )
-    has_new_record = F.col("new_patient") | F.col("new_provider")
-    change = (
-        F.when(F.col(COPIES) > 0, ADD)
-        .when((F.col(COPIES) == 0) & has_new_record, ADD)
-        .when((F.col(COPIES) < 0) & ~has_new_record, WITHDRAW)
-    )
-    changes = combinations.select(*silver.EVENT_COLUMNS, *silver.DOSE_KEY[1:], change.alias(CHANGE))
-    return changes.where(F.col(CHANGE).isNotNull())
-
-
-def _id_filter(ids: DataFrame, column: str) -> KeyFilter:
-    """A filter on one column for a mix of patient and provider ids. Spark builds it once for both columns."""
-    return KeyFilter(ids.toDF(column), [column])
-
-
-def _standing_doses_with_new_records(doses: Change, patients: Change, providers: Change) -> DataFrame:
-    new_ids = patients.rows.select("patient_id").union(providers.rows.select("provider_id"))
-
-    def may_have_new_record(rows: DataFrame) -> DataFrame:
-        rows = _id_filter(new_ids, "patient_id").flag(rows, "by_patient")
-        rows = _id_filter(new_ids, "provider_id").flag(rows, "by_provider")
-        return rows.where(F.col("by_patient") | F.col("by_provider"))
-
-    withdrawn = doses.rows.where(F.col(COPIES) < 0).select(*silver.DOSE_KEY)
-    return null_safe_join(doses.before.rows(only=may_have_new_record), withdrawn, silver.DOSE_KEY, "left_anti")
+    by_patient = doses.standing(patient_id=patients.ids("patient_id"))
+    by_provider = doses.standing(provider_id=providers.ids("provider_id"))
+    by_provider = skew_join(by_provider, patients.rows.select("patient_id").distinct(), "patient_id", "left_anti")
+    concerned = doses.rows.unionByName(by_patient).unionByName(by_provider).dropna(subset="administration_date")
+    concerned = stage(concerned.select(*silver.EVENT_DOSE_COLUMNS, *silver.DOSE_KEY[1:], COPIES), "concerned-doses")
+
+    def details(records: Change, entity: str) -> DataFrame:
+        standing = records.standing(**{f"{entity}_id": IdSet(concerned.select(f"{entity}_id"))})
+        return silver.record_details(standing.union(records.rows), entity, F.col(COPIES).alias(entity))
+
+    combinations = silver.join_details(concerned, details(patients, "patient"), details(providers, "provider"))
+    fate = F.greatest(COPIES, "patient", "provider", F.lit(0)) + F.least(COPIES, "patient", "provider", F.lit(0))
+    return combinations.where(fate != 0).select(*silver.EVENT_COLUMNS, *silver.EVENT_KEY[1:], fate.alias(COPIES))
 
 
 def dose_upserts(doses: Change) -> DataFrame:

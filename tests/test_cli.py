@@ -6,7 +6,7 @@ import pytest
 
 from doseledger.cli import main
 from tests.compare import rows_of
-from tests.records import dose, land_delivery, patient, provider
+from tests.records import dose, land, land_delivery, patient, provider
 
 
 def test_from_landed_files_to_answers(spark, warehouse, landing, tmp_path, capsys):
@@ -27,12 +27,17 @@ def test_from_landed_files_to_answers(spark, warehouse, landing, tmp_path, capsy
     assert "|SILVER.PATIENTS|2|" in run("refresh", "--table", "silver.patients")
     assert "true" in run("lag", status=1)
     run("follow", landing)
-    assert "|GOLD.COVERAGE_BY_STATE|0|0|" in run("verify")
-    assert run("unused") == ""
+    assert "|GOLD.COVERAGE_BY_STATE|1|1|0|0|true|" in run("verify")
+    assert "true" not in run("lag", "--history")
+    assert "|NSW|1|2|0|0.0|0.0|-95.0|NSW|NSW|" in run("report", "coverage_page", "--state", "NSW", "--state", "WA")
+    assert "|All|0.0|-95.0|NULL|" in run("report", "national_coverage", "--state", "WA")
     assert "|coverage_detail|0|" in run("publish", "--state", "WA")
 
     run("query", "overview_kpis", "--output", tmp_path / "kpis")
     assert rows_of(spark.read.parquet(str(tmp_path / "kpis"))) == [(2, 1, 1, 2, 1)]
+    assert "|SILVER.PATIENTS|1|" in run("rollback", "1970-01-01")
+    land(landing, "_patients.csv", "header\nP3\n")
+    assert "_patients.csv" in run("load", landing, status=1)
 
 
 def test_an_unknown_query_is_refused_with_the_choices(capsys):

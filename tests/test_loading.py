@@ -1,6 +1,8 @@
 """Loading landed files and exporting feeds. The damaged lines here are made up for the tests."""
 
 import os
+import random
+import re
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -9,14 +11,16 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from doseledger import Warehouse
-from doseledger.schemas import PATIENT_FEED, PROVIDER_FEED, REJECTED_LINES, VACCINATION_FEED
+from doseledger.jobs.monitor import file_outcomes, load_versions
+from doseledger.schemas import HIDDEN_FILES, PATIENT_FEED, PROVIDER_FEED, REJECTED_LINES, VACCINATION_FEED
 from doseledger.session import new_run_folder
+from doseledger.sources import spanning
 from doseledger.sources.archive import RestoredLanding, read_archive
 from doseledger.sources.exports import export_feed, read_export
 from doseledger.sources.landing import file_report, read_lines
 from doseledger.streaming.ingest import FEW_LINES, load_landing, start_landing_stream
 from tests.compare import assert_same, defined, rows_of
-from tests.records import land, register
+from tests.records import frame, land, register
 
 
 def loaded(warehouse, *columns, feed=PATIENT_FEED) -> list[tuple]:
@@ -60,6 +64,69 @@ def test_each_file_is_loaded_once_however_old_and_is_left_as_it_was(warehouse, l
     assert {file: file.read_bytes() for file in landing.iterdir()} == before
 
 
+def test_a_file_sent_again_replaces_its_rows_only_if_its_text_has_changed(warehouse, landing):
+    def send(**texts) -> list[tuple]:
+        for name, text in texts.items():
+            land(landing, f"patients {name}.csv", text)
+        before = load_versions(warehouse)
+        load_landing(warehouse, str(landing))
+        return sorted(rows_of(file_outcomes(warehouse, before).drop("file_name", "feed")))
+
+    assert send(a='h\nP1\n"P2\n', b="h\nP3\n", c="h\nP4\n") == [("new", 0, 1, 1)] * 3
+    outcomes = send(a="h\nP1\nP2\n", b="h\nP3\n", c="P4\n", d="h\nP5\n")
+    assert outcomes == [("changed", 1, 0, 0), ("changed", 1, 2, 2), ("new", 0, 1, 1), ("unchanged", 0, 0, 1)]
+    assert send() == []
+    assert loaded(warehouse) == [("P1",), ("P2",), ("P3",), ("P5",)]
+    assert warehouse.read(REJECTED_LINES).isEmpty()
+
+
+def test_names_that_spark_hides_are_reported_until_they_are_renamed(warehouse, landing):
+    (landing / "week [1]").mkdir()
+    hidden = [land(landing, name, "h\nP1\n") for name in ("_patients_b.csv", "week [1]/.patients_c.csv")]
+    land(landing, "_SUCCESS", "")
+    load_landing(warehouse, str(landing))
+    assert sorted(rows_of(warehouse.read(HIDDEN_FILES))) == [(f"file:{file}",) for file in hidden]
+    for file in hidden:
+        file.rename(file.with_name(file.name[1:]))
+    load_landing(warehouse, str(landing))
+    assert warehouse.read(HIDDEN_FILES).isEmpty() and loaded(warehouse) == [("P1",), ("P1",)]
+
+
+def test_a_batch_is_bounded_by_bytes(warehouse, landing):
+    for number in range(4):
+        land(landing, f"patients_{number}.csv", "header\nP1\n")
+    start_landing_stream(warehouse, str(landing), bytes_per_batch=25).awaitTermination()
+    assert warehouse.table(PATIENT_FEED.table).current().version == 2 and len(loaded(warehouse)) == 4
+
+
+def test_quoted_fields_span_lines_only_on_request(spark, tmp_path, landing):
+    land(landing, "patients.csv.gz", '"header\nP1,"a\r\n\r\nb ""c""",Ada\r\nP2,"open\nP3,"x"\n')
+    by_line, spanned = Warehouse(spark, str(tmp_path / "by line")), Warehouse(spark, str(tmp_path / "spanned"))
+    load_landing(by_line, str(landing))
+    load_landing(spanned, str(landing), multiline=True)
+    assert loaded(by_line) == [("P3",)]
+    assert loaded(spanned, *PATIENT_FEED.fields[:3]) == [("P1", 'a\n\nb "c"', "Ada"), ("P3", "x", None)]
+    assert rows_of(spanned.read(REJECTED_LINES).select("line_no", "line")) == [(5, 'P2,"open')]
+
+
+def test_spanning_records_are_those_that_reading_from_the_top_finds(spark, monkeypatch):
+    monkeypatch.setattr(spanning, "_LINES_PER_STRETCH", 4)
+    chance, readable = random.Random(6), re.compile(r'(("([^"]|"")*"|[^",\n]*),)+').fullmatch
+    shapes = ['"', 'a,"', 'a,"b', 'b",c', '","', 'x"y"z', '""', "plain", "", '"a",b', 'b","c']
+    files = {f"f{number}": chance.choices(shapes[: chance.randrange(1, 12)], k=14) for number in range(300)}
+    expected = []
+    for name, lines in files.items():
+        first = 0
+        while first < len(lines):
+            ends = (end for end in range(first + 1, len(lines) + 1) if readable("\n".join(lines[first:end]) + ","))
+            end = next(ends, first + 1)
+            expected.append((name, first, "\n".join(lines[first:end])))
+            first = end
+    rows = [(name, *line) for name, lines in files.items() for line in enumerate(lines)]
+    joined = spanning.join_spanning_lines(frame(spark, "file string, line_no long, line string", rows))
+    assert sorted(rows_of(joined)) == sorted(expected)
+
+
 def test_a_batch_that_is_presented_again_is_not_appended_again(warehouse, landing):
     def fail() -> None:
         raise RuntimeError("stopped after the append")
@@ -93,7 +160,11 @@ def test_a_long_compressed_file_is_parsed_by_several_tasks(spark, warehouse, lan
 
 def test_long_archived_files_are_restored_in_pieces_that_load_alike(spark, warehouse, awkward, tmp_path):
     lines = read_archive(spark, awkward)
-    delivery = RestoredLanding.from_lines(lines, str(tmp_path / "delivery"), lines_per_piece=40).land_all()
+    delivery = RestoredLanding.from_lines(lines, str(tmp_path / "delivery"), lines_per_piece=40)
+    pieces = rows_of(delivery.receipts.select("stored_name", "file_name"))
+    for _ in delivery.land_in_waves(4):
+        progress = {(name, piece in os.listdir(delivery.folder)) for piece, name in pieces}
+        assert len(progress) == len(dict(progress)), "a file has landed in part"
     assert delivery.receipts.count() > lines.select("file_name").distinct().count()
     load_landing(warehouse, delivery.folder, receipts=delivery.receipts)
     assert_same(warehouse.read(VACCINATION_FEED.table), defined("bronze_vaccinations", awkward))

@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from doseledger.operators import id_set, overlap
 from doseledger.operators.blocking import candidate_pairs
 from doseledger.operators.components import label_components
 from doseledger.operators.edit_distance import similar_texts
 from doseledger.operators.joins import null_safe_join
-from doseledger.operators.key_filter import KeyFilter
 from doseledger.operators.overlap import overlap_links
-from doseledger.operators.pivot import pivot_with_zeros, unpivot_cells
+from doseledger.operators.pivot import cells_with_zeros, wide_groups
 from doseledger.operators.ranking import keep_first, rank_descending
 from tests.compare import assert_same, rows_of
 from tests.records import frame
@@ -80,23 +80,33 @@ def test_overlap_links_connect_what_all_real_links_would(spark, popular_above):
     assert smallest_connected(members, found) == smallest_connected(members, real)
 
 
-def test_a_crowded_block_is_split_instead_of_paired_in_full(spark):
-    people = [(f"id{number:03}", "same card", f"name{number // 2}") for number in range(300)] + [("x", None, "name0")]
-    records = frame(spark, "id string, card string, name string", people)
-    pairs = set(rows_of(candidate_pairs(records, ["card", "name"], [["card"]], 8).selectExpr("a.id a", "b.id b")))
-    namesakes = {(f"id{number:03}", f"id{number + 1:03}") for number in range(0, 300, 2)}
-    assert pairs == namesakes | {("id000", f"id{number:03}") for number in range(1, 300)}
+def test_placeholders_on_every_set_cost_a_pair_per_set(spark, monkeypatch):
+    tried, confirmed = [], overlap._confirmed
+    monkeypatch.setattr(overlap, "_confirmed", lambda *rows: tried.append(rows[0].count()) or confirmed(*rows))
+    own = spark.range(2000).selectExpr("id", "explode(sequence(1, if(id % 2 = 0, 5, 40))) AS place")
+    shared = spark.range(2000).selectExpr("id", "explode(array('X', 'Y', 'Z', concat('popular', id % 47)))")
+    links = overlap_links(own.selectExpr("id", "concat(id, '-', place)").union(shared), 3, Fraction(1, 10))
+    assert smallest_connected(range(2000), rows_of(links)) == {number: number % 2 * number for number in range(2000)}
+    assert sum(tried) < 30 * 2000
 
 
-@pytest.mark.parametrize(("words", "most_passed"), [(2**22, 110), (4, 10_001)])
-def test_a_key_filter_never_loses_a_key(spark, words, most_passed):
-    rows = spark.range(-1, 10_000).selectExpr("nullif(id, -1) AS key")
-    wanted = rows.where("key IS NULL OR key % 100 = 0")
-    key_filter = KeyFilter(wanted, ["key"], words)
-    passed = key_filter(rows)
-    assert set(rows_of(wanted)) <= set(rows_of(passed))
-    assert passed.count() <= most_passed
-    assert_same(key_filter.flag(rows, "passes").where("passes").drop("passes"), passed)
+@pytest.mark.parametrize("size", [10, 33, 5000])
+def test_a_slip_in_a_name_is_found_however_many_share_the_birth_date(spark, size):
+    chance = random.Random(5)
+    others = [(f"id{number}", "".join(chance.choices("abcdefghijklmnop", k=14))) for number in range(size - 2)]
+    people = [("a", "katherine smith"), ("b", "katharine smith"), *others]
+    records = frame(spark, "id string, name string", people)
+    records = records.selectExpr("*", "'2000-01-01' AS born", "string(NULL) AS card")
+    pairs = candidate_pairs(records, F.col("name"), [["born"]], [["card"]])
+    assert rows_of(pairs.selectExpr("a.id a", "b.id b")) == [("a", "b")]
+
+
+@pytest.mark.parametrize("most_listed", [300, 3])
+def test_an_id_set_finds_the_same_rows_by_filter_and_by_join(spark, monkeypatch, most_listed):
+    monkeypatch.setattr(id_set, "MOST_LISTED", most_listed)
+    rows = spark.range(-1, 10_000).selectExpr("id", "string(nullif(id, -1)) AS key")
+    wanted = id_set.IdSet(rows.where("key IS NULL OR id % 100 = 0").select("key"))
+    assert_same(wanted.narrow(rows, "key"), rows.where("id % 100 = 0"))
 
 
 def test_null_keys_group_and_join(spark):
@@ -122,7 +132,15 @@ def test_ranks_equal_those_of_a_plain_window(spark):
 def test_a_pivot_gives_every_spelling_a_column_of_its_own(spark):
     labels = ["", "MMR", "a.b", "mmr", "month"]
     cells = [(1, label, 5) for label in labels] + [(2, "MMR", 1), (2, "MMR", 2), (3, None, 9)]
-    matrix = pivot_with_zeros(frame(spark, "month int, label string, n bigint", cells), "month", "label", "n")
+    cells = cells_with_zeros(frame(spark, "month int, label string, n bigint", cells), "month", "label", "n")
+    (matrix,) = wide_groups(cells, "month", "label", "n")
     assert matrix.columns == ["month", "blank", "MMR", "a_b", "mmr_2", "month_2"]
     assert sorted(rows_of(matrix)) == [(1, 5, 5, 5, 5, 5), (2, 0, 3, 0, 0, 0)]
-    assert sorted(rows_of(unpivot_cells(matrix, "month", "label", "n")))[:5] == cells[:5]
+    groups = list(wide_groups(cells, "month", "label", "n", width=3))
+    assert [field.metadata["label"] for group in groups for field in group.schema[1:]] == labels
+    assert [sorted(rows_of(group)) for group in groups] == [[(1, 5, 5, 5), (2, 0, 3, 0)], [(1, 5, 5), (2, 0, 0)]]
+
+
+def test_a_pivot_has_a_cell_for_each_of_any_number_of_labels(spark):
+    rows = spark.range(10_001).selectExpr("id % 3 AS month", "string(id) AS label", "2L AS n")
+    assert rows_of(cells_with_zeros(rows, "month", "label", "n").selectExpr("count(n)", "sum(n)")) == [(30_003, 20_002)]

@@ -11,10 +11,12 @@ import pytest
 from doseledger import Register, Warehouse, schemas
 from doseledger.jobs import deploy, housekeeping, monitor
 from doseledger.jobs.publish import ANTIGEN_MATRIX, publish_dashboard
-from doseledger.jobs.refresh import DERIVATIONS, is_up_to_date, refresh
-from doseledger.queries import operations
+from doseledger.jobs.refresh import DERIVATIONS, refresh
+from doseledger.queries import dashboard, operations
 from doseledger.queries.dashboard import SELECTED_STATES, SELECTED_STATUS
+from doseledger.queries.workspace import warehouse_over
 from doseledger.session import map_concurrently
+from doseledger.sources.tables import Change
 from doseledger.streaming.ingest import inbox_folder
 from doseledger.streaming.replay import replay_in_waves
 from tests.compare import assert_same, defined, rows_of
@@ -83,7 +85,7 @@ def test_corrections_and_late_records_reach_every_table(warehouse, deliveries):
     refresh(warehouse)
     assert versions(warehouse) == settled
     actions = Counter(row.action for row in warehouse.read(schemas.REFRESH_LOG).collect())
-    assert actions == {"FULL": 9, "INCREMENTAL": 18, "NO_DATA": 9}
+    assert actions == {"FULL": 10, "INCREMENTAL": 20, "NO_DATA": 10}
 
 
 def test_every_table_equals_its_definition_after_each_of_several_equal_waves(spark, warehouse, awkward, tmp_path):
@@ -119,34 +121,42 @@ def test_a_failed_refresh_is_reported_and_the_next_catches_up(warehouse, deliver
     deliveries.load([], [provider("D2")], [dose(antigen=name, load=2, provider_id="D2") for name in ANTIGENS[:2]])
     refresh(warehouse)
     deliveries.assert_reflected()
-    assert is_up_to_date(warehouse)
+    assert warehouse.is_up_to_date()
 
 
-def test_a_table_that_fell_behind_catches_up_across_a_compaction(warehouse, deliveries):
+def test_a_table_that_fell_behind_catches_up_over_several_changes(warehouse, deliveries):
     deliveries.load([patient()], [provider(), provider("D2")], [dose(), dose(antigen="Hib")])
     refresh(warehouse)
     for load, provider_id in ((1, "D2"), (2, "nobody")):
         deliveries.load([patient(load=load)], [], [dose(load=load, provider_id=provider_id)])
         refresh(warehouse, [schemas.EVENTS])
-        warehouse.table(schemas.EVENTS).compact()
-    assert housekeeping.unused_folders(warehouse, keep_versions=1) == []
+    refresh(warehouse)
+    deliveries.assert_reflected()
+
 
+def test_a_rollback_restores_replaced_reports_keeps_later_loads_and_stays_in_force(warehouse, deliveries):
+    deliveries.load([patient()], [provider()], [dose(), dose(patient_id="P2"), dose(provider_id="D2", antigen="Hib")])
+    faulty = [patient("P2", load=1), patient(load=1, state="WA")], [provider("D2", load=1)], [dose("V9", load=1)]
+    deploy.import_history(warehouse, register(warehouse.spark, *faulty))
+    deliveries.load([], [], [dose(load=2, antigen="Polio")])
     refresh(warehouse)
+    for _ in range(2):
+        housekeeping.roll_back_load(warehouse, load_time(1).date())
     deliveries.assert_reflected()
-    unused = housekeeping.unused_folders(warehouse, keep_versions=1)
-    read = [file for name in warehouse.names() for file in warehouse.read(name).inputFiles()]
-    assert unused and not any(f"{folder}/" in file for folder in unused for file in read)
-    assert housekeeping.drift(warehouse).where("surplus_rows + missing_rows > 0").isEmpty()
+    withdrawn = housekeeping.withdrawn_rows(warehouse, schemas.VACCINATION_FEED)
+    assert_same(withdrawn, register(warehouse.spark, *faulty).raw_vaccinations)
+    refresh(warehouse, [schemas.EVENTS], full=True)
+    deliveries.assert_reflected([schemas.EVENTS])
 
 
 def test_drift_is_found_and_a_full_refresh_repairs_it(warehouse, deliveries):
-    names = [schemas.PATIENTS]
     deliveries.load([patient()])
-    refresh(warehouse, names)
+    refresh(warehouse, [schemas.PATIENTS])
+    rebuilt = housekeeping.rebuild(warehouse, [schemas.PATIENTS])
     warehouse.table(schemas.PATIENTS).append(warehouse.read(schemas.PATIENTS))
-    assert rows_of(housekeeping.drift(warehouse, names)) == [("SILVER.PATIENTS", 1, 0)]
-    refresh(warehouse, names, full=True)
-    assert rows_of(housekeeping.drift(warehouse, names)) == [("SILVER.PATIENTS", 0, 0)]
+    assert rows_of(housekeeping.drift(warehouse, rebuilt)) == [("SILVER.PATIENTS", 2, 1, 0, 1, False)]
+    refresh(warehouse, [schemas.PATIENTS], full=True)
+    assert rows_of(housekeeping.drift(warehouse, rebuilt)) == [("SILVER.PATIENTS", 1, 1, 0, 0, True)]
 
 
 def test_applying_a_load_again_writes_no_row(warehouse, deliveries):
@@ -154,7 +164,18 @@ def test_applying_a_load_again_writes_no_row(warehouse, deliveries):
     for _ in range(2):
         deliveries.load([patient(), patient(state="WA")], [], [dose(), dose("V2")])
         state = refresh(warehouse, names)
-    assert [(state[name].read().count(), state[name].commit.written) for name in names] == [(1, []), (1, [])]
+    assert [(state[name].read().count(), Change(0, state[name]).rows.count()) for name in names] == [(1, 0), (1, 0)]
+
+
+def test_queries_read_an_up_to_date_warehouse_from_its_stored_tables_and_copy_no_raw_row(spark, warehouse, deliveries):
+    deliveries.load([patient()], [provider()], [dose()])
+    refresh(warehouse)
+    files = dashboard.national_coverage(spark, warehouse.root).inputFiles()
+    assert files and all("/gold/coverage_by_state/" in file for file in files)
+    deliveries.load([patient("P2")])
+    assert dashboard.coverage_state_summary(spark, warehouse.root).first().total_patients == 2
+    attached = warehouse_over(spark, warehouse.root).read(schemas.PATIENT_FEED.table)
+    assert attached.count() == 2 and all(warehouse.root in file for file in attached.inputFiles())
 
 
 def test_a_deployment_writes_nothing_if_a_feed_has_no_file(warehouse, landing):
@@ -195,9 +216,21 @@ def test_published_reports_ignore_a_refresh_that_is_under_way(spark, warehouse,
     assert {"month", "MMR", "Polio", "blank"} <= set(warehouse.read(ANTIGEN_MATRIX).columns)
 
 
-def test_the_lag_monitor_flags_a_backlog_until_it_is_refreshed(spark, small_sample):
-    readings = operations.refresh_lag_monitor(spark, small_sample).collect()
-    breaches = Counter(row.moment for row in readings if row.breached)
-    assert breaches == {"backlog loaded": 9, "backlog cleansed": 6, "backlog joined": 5}
-    trailing = {row.moment for row in readings if row.waiting_rows}
-    assert trailing == {*breaches, "last hour loaded", "last hour cleansed", "last hour joined"}
+def test_a_delayed_refresh_breaches_the_target_and_a_timely_one_does_not(spark, tmp_path):
+    now = load_time(0)
+    warehouse = Warehouse(spark, str(tmp_path), clock=lambda: now)
+    for minutes in (60, 61):
+        deploy.import_history(warehouse, register(spark, [patient()]))
+        now += timedelta(minutes=minutes)
+        refresh(warehouse, [schemas.PATIENTS])
+    lags = monitor.lag_history(warehouse).select("dt", "load", "lag_seconds", "breached", "reflected_at")
+    assert [lag[1:4] for lag in rows_of(lags.where("dt = 'SILVER.PATIENTS'"))] == [(1, 3600, False), (2, 3660, True)]
+    assert rows_of(lags.where("dt = 'SILVER.PROVIDERS'"))[0][2:] == (7260, True, None)
+
+
+def test_the_lag_monitor_measures_every_wave_at_every_table(spark, small_sample):
+    lags = operations.refresh_lag_monitor(spark, small_sample).toArrow().to_pandas()
+    of_doses = lags[lags.source == "BRONZE.RAW_VACCINATIONS"].pivot(index="load", columns="dt", values="lag_seconds")
+    assert list(of_doses.index) == [1, 2, 3] and lags["dt"].nunique() == 9 and not lags.breached.any()
+    assert (0 < of_doses["SILVER.VACCINATIONS"]).all()
+    assert (of_doses["SILVER.VACCINATIONS"] < of_doses["GOLD.COVERAGE_BY_STATE"]).all()

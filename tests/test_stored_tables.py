@@ -1,12 +1,11 @@
 """Stored tables change all at once, and remember what changed."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
 
+from doseledger.operators.id_set import IdSet
 from doseledger.sources import tables
-from doseledger.sources.tables import ADD, UPSERT, WITHDRAW
+from doseledger.sources.tables import Change, Warehouse
 from tests.compare import rows_of
 from tests.records import frame
 
@@ -24,15 +23,13 @@ def table(spark, warehouse):
     return stored
 
 
-def merge(table, *changes):
-    return table.merge(table.current(), frame(table.spark, f"{COLUMNS}, _change int", changes), ["key"])
+def change(table, *rows):
+    return table.append(frame(table.spark, f"{COLUMNS}, copies int", rows), key=["key"])
 
 
-@pytest.mark.parametrize("small_bytes", [tables.SMALL_WITHDRAWAL_BYTES, 0])
-def test_withdrawals_hide_only_earlier_rows(table, monkeypatch, small_bytes):
-    monkeypatch.setattr(tables, "SMALL_WITHDRAWAL_BYTES", small_bytes)
-    merge(table, ("a", 1, WITHDRAW), ("a", 10, ADD), (None, 30, UPSERT), ("b", 2, WITHDRAW))
-    merge(table, ("b", 20, ADD), ("a", 11, ADD))
+def test_withdrawals_take_back_only_earlier_rows(table):
+    change(table, ("a", 1, -1), ("a", 10, 1), (None, 3, -1), (None, 30, 1), ("b", 2, -1))
+    change(table, ("b", 20, 1), ("a", 11, 1))
     assert content(table.read()) == [("a", 10), ("a", 11), ("b", 20), (None, 30)]
 
 
@@ -51,44 +48,52 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table):
 
 def test_changes_computed_against_an_outdated_version_are_refused(spark, table):
     outdated, changes = table.current(), frame(spark, COLUMNS, [("c", 4)])
-    table.merge(outdated, changes, ["key"])
+    table.apply(outdated, changes)
     with pytest.raises(FileExistsError):
-        table.merge(outdated, changes, ["key"])
+        table.apply(outdated, changes)
     assert table.read().count() == 4
 
 
 def test_a_row_that_came_and_went_is_no_change(table):
-    merge(table, ("a", 1, WITHDRAW), ("a", 10, ADD))
-    table.compact()
-    latest = merge(table, ("a", 10, WITHDRAW), ("a", 11, ADD))
-    assert content(latest.changes_since(0)) == [("a", 1, -1), ("a", 11, 1)]
-    assert content(latest.changes_since(latest.version)) == []
-
-
-def test_signed_rows_sum_to_the_content_unless_rows_were_upserted(table):
-    signed = merge(table, ("a", 1, WITHDRAW), ("a", 10, ADD)).signed_rows()
-    left = signed.groupBy("key", "value").sum("copies").where("`sum(copies)` = 1").select("key", "value")
-    assert content(left) == content(table.read())
-    with pytest.raises(ValueError, match="added and withdrawn"):
-        merge(table, ("b", 20, UPSERT)).signed_rows()
+    change(table, ("a", 1, -1), ("a", 10, 1))
+    latest = change(table, ("a", 10, -1), ("a", 11, 1))
+    assert content(Change(0, latest).rows) == [("a", 1, -1), ("a", 11, 1)]
+    assert content(Change(1, latest).before.read()) == [("a", 10), ("b", 2), (None, 3)]
+    assert content(Change(latest.version, latest).rows) == []
 
 
 def test_changes_across_a_replacement_are_refused(spark, table):
     with pytest.raises(ValueError, match="does not record"):
-        table.replace(frame(spark, COLUMNS, [])).changes_since(0)
+        Change(0, table.replace(frame(spark, COLUMNS, [])))
+
+
+def test_appends_never_rewrite_stored_rows(spark, table):
+    for value in range(4):
+        before = set(table.read().inputFiles())
+        written = set(table.append(frame(spark, COLUMNS, [("c", value)])).read().inputFiles())
+        assert before < written and spark.read.parquet(*written - before).count() == 1
+
+
+def test_a_lookup_in_a_large_table_opens_only_the_folders_of_its_ids(spark, warehouse, tmp_path):
+    rows = spark.range(500).selectExpr("string(id) AS key", "int(id) AS value")
+    table = warehouse.table("silver.things")
+    table.replace(rows, sorted_by="key", size=8 * tables.BUCKET_BYTES)
+    stored, ids = change(table, ("7", 7, -1), ("7", 70, 1)), IdSet(frame(spark, "key string", [("7",), ("8",)]))
+    assert stored.rows().count() == 500
+    # Damaging the other folders' files shows that they are never opened.
+    others = [file for file in tmp_path.rglob("_bucket=*/*.parquet") if int(file.parent.name[-1]) not in ids.buckets(8)]
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    assert len(others) >= 6 and content(stored.rows(key=ids)) == [("7", 70), ("8", 8)]
 
 
-@pytest.mark.parametrize(("share", "compacted"), [(0.1, True), (0.99, False)])
-def test_a_table_is_compacted_only_once_much_of_it_is_hidden(table, monkeypatch, share, compacted):
-    monkeypatch.setattr(tables, "HIDING_PARTS", 2)
-    monkeypatch.setattr(tables, "HIDING_SHARE", share)
-    for value in range(3):
-        latest = merge(table, ("a", value, UPSERT))
-        assert table.current().version == latest.version
-    assert content(table.read()) == [("a", 2), ("b", 2), (None, 3)]
-    assert len(latest.commit.hiding) == (1 if compacted else 3)
-    unused = [Path(folder).name for folder in table.unused_folders(latest.version)]
-    assert unused == (["_version=0", "_version=1", "_version=2"] if compacted else [])
+def test_the_pointer_is_switched_on_a_file_system_other_than_the_local_one(spark, tmp_path):
+    mounted = spark.newSession()
+    mounted.conf.set("fs.viewfs.mounttable.tests.link./data", f"file://{tmp_path}")
+    table = Warehouse(mounted, "viewfs://tests/data/warehouse").table("silver.things")
+    for value in range(2):
+        table.append(frame(mounted, COLUMNS, [("a", value)]))
+    assert content(table.read()) == [("a", 0), ("a", 1)]
 
 
 def test_attached_data_is_read_in_place_and_left_alone(spark, warehouse, tmp_path):
@@ -96,7 +101,7 @@ def test_attached_data_is_read_in_place_and_left_alone(spark, warehouse, tmp_pat
     history.write.parquet(str(tmp_path / "history"))
     files = sorted((tmp_path / "history").iterdir())
     stored = warehouse.table("bronze.things")
-    stored.create(history.schema, attached=str(tmp_path / "history"))
+    stored.create(history.schema, attached=[str(tmp_path / "history")])
     assert content(stored.append(frame(spark, COLUMNS, [("b", 2)])).read()) == [("a", 1), ("b", 2)]
     assert sorted((tmp_path / "history").iterdir()) == files
     with pytest.raises(FileExistsError):

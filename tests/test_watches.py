@@ -28,17 +28,17 @@ def send(spark, warehouse, tmp_path):
 
 
 def test_an_alert_counts_earlier_reports_and_survives_a_stop_between_its_tables(warehouse, send, monkeypatch):
-    merge = Table.merge
+    apply = Table.apply
 
-    def merge_all_but_alerts(table, *arguments):
+    def apply_all_but_alerts(table, *arguments):
         if table.path.endswith("late_report_alerts"):
             raise OSError("stopped between the tables")
-        return merge(table, *arguments)
+        return apply(table, *arguments)
 
     send(alerts.watch_late_reports, dose(reporting_date="2024-01-15"))
     assert warehouse.read(alerts.LATE_REPORT_ALERTS).isEmpty()
     with monkeypatch.context() as broken, pytest.raises(Exception, match="stopped between the tables"):
-        broken.setattr(Table, "merge", merge_all_but_alerts)
+        broken.setattr(Table, "apply", apply_all_but_alerts)
         send(alerts.watch_late_reports, dose(reporting_date="2024-01-21"))
     send(alerts.watch_late_reports)
     assert rows_of(warehouse.read(alerts.LATE_REPORT_ALERTS)) == [("D1", date(2024, 1, 15), 2, 1, 16)]
