@@ -82,7 +82,8 @@ class ShardSearcher:
             threshold = max(threshold, (known[promising] + self._jump(lists, weights, promising)).min())
         ceilings = weights * self._list_max[lists] + 1
         by_ceiling = np.argsort(ceilings)
-        lagging, advanced = np.split(by_ceiling, [ceilings[by_ceiling].cumsum().searchsorted(_LAGGING_SHARE * threshold)])
+        may_lag = ceilings[by_ceiling].cumsum() < _LAGGING_SHARE * threshold
+        lagging, advanced = by_ceiling[may_lag], by_ceiling[~may_lag]
         for index in advanced:
             known += np.rint(self._dense[lists[index]] * weights[index])
         lists, weights = lists[lagging], weights[lagging]

@@ -1,4 +1,4 @@
-"""Linear text classifiers: features are hashed on the executors, fitted on a bounded sample, and applied to all rows."""
+"""Linear text classifiers: hashed features, a fit on a bounded sample, and scores for all rows."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -69,7 +69,8 @@ def fit_classifier(sample: DataFrame, featurise: Featuriser, grades: int, ridge:
             ids = features.ids[features.column]
             order = np.argsort(features.row << 32 | ids.view(np.uint32))
             offsets = np.searchsorted(features.row[order], np.arange(len(texts) + 1)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(offsets, flat[order]) for flat in (ids, features.value.astype(np.float32))]
+            values = features.value.astype(np.float32)
+            lists = [pa.ListArray.from_arrays(offsets, flat[order]) for flat in (ids, values)]
             yield pa.StructArray.from_arrays(lists, ["ids", "values"])
 
     # Wholly repeated rows draw the same lot, and would otherwise all enter the sample together.
@@ -81,4 +82,5 @@ def fit_classifier(sample: DataFrame, featurise: Featuriser, grades: int, ridge:
     row = np.arange(len(examples), dtype=np.int32).repeat(pc.list_value_length(examples["ids"]).to_numpy())
     column, value = pc.index_in(ids, known).to_numpy(), pc.list_flatten(examples["values"]).to_numpy()
     mass = pc.list_flatten(examples["mass"]).to_numpy().reshape(-1, grades)
-    return TextClassifier(featurise, fit_ordinal(Features(known.to_numpy(), row, column, value, len(mass)), mass, ridge))
+    features = Features(known.to_numpy(), row, column, value, len(mass))
+    return TextClassifier(featurise, fit_ordinal(features, mass, ridge))

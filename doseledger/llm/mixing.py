@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from doseledger.llm.corpus import packed_row, row_hash, shuffle_partitions, text, unpack_row
 from doseledger.llm.feistel import permute
 from doseledger.llm.ranges import number_rows
-from doseledger.operators.joins import null_safe_join, skew_join
+from doseledger.operators.joins import null_safe_join
 from doseledger.session import stage
 
 Weigher = Callable[[DataFrame], DataFrame]
@@ -66,14 +66,15 @@ class Mix:
     sizes: DataFrame
     targets: DataFrame
     takes: DataFrame
+    shards: int
 
     def documents(self, with_shard: bool = False) -> DataFrame:
         """The corpus's rows as the mix takes them, shard by shard in shuffled order, and if wanted their ``shard``."""
         key = ["doc_id", "version"]
         filled_id = {"doc_id": F.coalesce(*key)}
         rows = self.corpus.select("doc_id", row_hash(self.corpus).alias("version"), packed_row())
-        taken = skew_join(self.takes.withColumns(filled_id), rows.withColumns(filled_id).dropDuplicates(key), key)
-        shuffled = taken.repartition("shard").sortWithinPartitions("shard", "lot", *key)
+        taken = self.takes.withColumns(filled_id).join(rows.withColumns(filled_id).dropDuplicates(key), key)
+        shuffled = taken.repartitionById(self.shards, "shard").sortWithinPartitions("shard", "lot", *key)
         return unpack_row(shuffled, **({"shard": F.col("shard")} if with_shard else {}))
 
     def usage(self) -> DataFrame:
@@ -125,7 +126,7 @@ def mix_sources(
     takes = null_safe_join(stream, _deal_blocks(quotas, shards, seed), ["source", "block"])
     lot = F.xxhash64(F.lit(seed), "source", "position").alias("lot")
     takes = stage(takes.select("entry", "doc_id", "version", "source", "block", "shard", lot), "mix")
-    return Mix(documents, sizes, targets, takes)
+    return Mix(documents, sizes, targets, takes, shards)
 
 
 def _fill_targets(sources: DataFrame, words: float, max_repeats: int) -> DataFrame:
@@ -181,10 +182,11 @@ def _deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
             drawn = ends[-1]
             leaf, source = counts.nonzero()
             shard = np.array([shard for shard, _ in leaves], dtype=np.int32)[leaf]
-            draws = [shard, (ends - counts)[leaf, source], ends[leaf, source] - 1]
-            yield pa.record_batch([*sources.take(source).columns, *draws], ["source", "quota", "shard", "first", "last"])
+            draws = {"shard": shard, "first": (ends - counts)[leaf, source], "last": ends[leaf, source] - 1}
+            yield pa.record_batch({name: sources[name].take(source) for name in sources.column_names} | draws)
 
-    allotted = grouped.groupBy("group").applyInArrow(allot, "source string, quota long, shard int, first long, last long")
+    schema = "source string, quota long, shard int, first long, last long"
+    allotted = grouped.groupBy("group").applyInArrow(allot, schema)
     draws = allotted.repartition("source", "shard").withColumn("draw", F.explode(F.sequence("first", "last")))
     block = permute(F.col("draw"), F.col("quota"), F.xxhash64(F.lit(seed), "source"))
     return draws.select("source", block.alias("block"), "shard")

@@ -10,8 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from doseledger.llm.batches import run_starts
-
 _PRIOR_EXAMPLES = 5.0
 
 
@@ -83,7 +81,7 @@ def fit_ordinal(features: Features, mass: np.ndarray, ridge: float, max_features
 
 
 def _association(features: Features, mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per feature, the squared shift of the mean grade where it occurs, shrunk if it is rare; and that times its use."""
+    """Per feature, the squared shift of the mean grade where it occurs, shrunk if rare; and that times its use."""
     grade = mass @ np.linspace(0, 1, mass.shape[1]) / mass.sum(axis=1)
     centred = (grade - grade.sum() / max(len(grade), 1)).astype(np.float32)
     use, total = np.zeros((2, len(features.ids)), np.float32)

@@ -49,7 +49,8 @@ class SearchIndex:
 
         A query is the set of its words, and only documents that hold one of them are results, so a query without
         words has none. The idf is ln(1 + (N - df + 0.5) / (df + 0.5)), and each term's part of a score is rounded
-        to 2^-30. Ties go to the smaller ``doc_id``. Queries without an id are left out; those that share one are joined.
+        to 2^-30. Ties go to the smaller ``doc_id``. Queries without an id are left out, and those that share
+        one are joined.
         """
         weighted = stage(self._weigh(queries), "weighted-queries")
         blocks = (weighted.agg(F.sum(F.size("terms"))).first()[0] or 0) // block_terms + 1
@@ -60,7 +61,7 @@ class SearchIndex:
             asked = weighted.join(to_beat, "query_id", "left").fillna({"points": 0.5, "doc_id": 0})
             packed = asked.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
             packed = packed.agg(F.collect_list(F.struct("*")).alias("queries")).select("queries")
-            hits = wave.join(stage(packed, "query-blocks")).mapInArrow(search, _HITS)
+            hits = wave.crossJoin(stage(packed, "query-blocks")).mapInArrow(search, _HITS)
             merged = first_rows(hits.unionByName(best.drop("place")), ["query_id"], [F.desc("points"), "doc_id"], k)
             best = stage(merged, "best-hits")
         score = F.col("points") / _POINTS_PER_UNIT
@@ -119,7 +120,8 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(byte_sizes(batch["text"]), 2**21):
             words = count_words(batch["text"][part])
-            yield pa.record_batch({"query_id": batch["query_id"][part].take(words.row), "term": words.terms.take(words.term)})
+            ids = batch["query_id"][part].take(words.row)
+            yield pa.record_batch({"query_id": ids, "term": words.terms.take(words.term)})
 
 
 def _search_shards(

@@ -68,7 +68,8 @@ def fit_toxicity(
     ballots = texts.select("doc_id", _ballot(voters).alias("ballot"), F.octet_length("text").alias("bytes"))
     tally = skew_join(ballots, labels, "doc_id", "left").groupBy("ballot", F.col("toxic").cast("double").alias("toxic"))
     tally = tally.agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes")).toArrow()
-    ballot, toxic, counts, sizes = (c.to_numpy() for c in tally.sort_by([("ballot", "ascending"), ("toxic", "ascending")]))
+    tally = tally.sort_by([("ballot", "ascending"), ("toxic", "ascending")])
+    ballot, toxic, counts, sizes = (column.to_numpy() for column in tally.columns)
     label_model = fit_label_model(voters.votes(ballot), toxic, counts)
 
     likely = label_model.posterior(voters.votes(ballot)) >= 0.5

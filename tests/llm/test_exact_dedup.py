@@ -18,9 +18,9 @@ def defined(rows):
 
 @pytest.fixture(scope="module")
 def copies(spark):
-    """A third of the rows are one text, so that its group spans several ranges."""
+    """Half of the rows are one text, so that its group spans several ranges."""
     chance = random.Random(1)
-    texts = [chance.choice(["Same start, hot text", f"same start, hot text {chance.randrange(60)}"]) for _ in range(400)]
+    texts = [chance.choice(["Same start, hot text", f"same start, hot text {n % 60}"]) for n in range(400)]
     return corpora.documents(spark, [*enumerate(texts), *corpora.odd_texts()])
 
 

@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from doseledger.llm import mixing, queries
 from doseledger.llm.mixing import mix_sources, named_weights, repeating_weights, split_quotas
@@ -52,7 +51,8 @@ def test_every_block_is_drawn_once_and_shards_are_even_and_shuffled(spark):
     blocks = rows_of(mix.takes.groupBy("source", "block", "shard").count())
     assert sorted(block[:2] for block in blocks) == [*zip("a" * 75, range(75)), *zip("b" * 225, range(225))]
     assert sorted(Counter(block[2] for block in blocks).values()) == [42, *[43] * 6]
-    order = [source for source, shard in rows_of(mix.documents(with_shard=True).select("source", "shard")) if shard == 0]
+    mixed = rows_of(mix.documents(with_shard=True).select("source", "shard"))
+    order = [source for source, shard in mixed if shard == 0]
     assert sum(one != other for one, other in zip(order, order[1:])) > 10
 
 
@@ -70,7 +70,7 @@ def test_the_tree_splits_exactly_and_as_a_global_shuffle_would():
 
 def test_odd_rows_each_count_and_wordless_ones_are_not_taken(spark):
     texts = [*corpora.odd_ids("a copy"), *corpora.odd_texts()]
-    rows = corpora.with_clashing_columns(corpora.documents(spark, texts).withColumn("source", F.lit(None).cast("string")))
+    rows = corpora.with_clashing_columns(frame(spark, COLUMNS, [(*row, None) for row in texts]))
     mixed = mix_sources(rows, named_weights({None: 1})).documents()
     assert Counter(rows_of(mixed.select("doc_id", "text"))) == Counter(row for row in texts if (row[1] or "").strip())
     assert mixed.columns == rows.columns

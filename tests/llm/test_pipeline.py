@@ -24,7 +24,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     copy, near_copy = (400, clean[0][1].replace("w", "W")), (401, corpora.edited(chance, clean[1][1], 1))
     texts = [*clean, *toxic, copy, near_copy, *corpora.odd_texts(), *corpora.odd_ids("a b c")]
     data_dir = write_labels(spark, tmp_path, [(doc_id, int(doc_id >= 300)) for doc_id, _ in [*clean[::2], *toxic[::2]]])
-    docs = corpora.with_clashing_columns(frame(spark, COLUMNS, [(*row, chance.choice(["a", "b", None])) for row in texts]))
+    docs = frame(spark, COLUMNS, [(*row, chance.choice(["a", "b", None])) for row in texts])
+    docs = corpora.with_clashing_columns(docs)
 
     columns, ids = docs.columns, [Counter(doc_id for doc_id, _ in texts)]
     for name, apply in corpus_pipeline.STAGES:

@@ -58,7 +58,8 @@ def test_many_shards_waves_and_blocks_merge_exactly_with_ties_and_odd_rows(spark
     texts = [chance.choice([copied, *[corpora.prose(chance, chance.randrange(1, 80))] * 2]) for _ in range(900)]
     texts = [*enumerate(texts, start=10), *corpora.odd_texts()]
     chance.shuffle(texts)
-    asked = [*texts[:25], (-1, "unheard-of"), (-2, "NOTHING, something!"), *[(-9 - i, t) for i, t in corpora.odd_texts()]]
+    asked = [*texts[:25], (-1, "unheard-of"), (-2, "NOTHING, something!")]
+    asked += [(-9 - doc_id, text) for doc_id, text in corpora.odd_texts()]
     texts += corpora.odd_ids(copied)
     index = build_index(corpora.with_clashing_columns(corpora.documents(spark, texts)), shard_bytes=3000)
     assert len(index._waves()) > 1

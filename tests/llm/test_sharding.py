@@ -47,7 +47,8 @@ def test_places_follow_from_ids_and_seed_alone(spark):
 
 def test_odd_rows_get_slots_of_their_own(spark):
     texts = [*corpora.odd_ids("copy"), *corpora.odd_texts()]
-    placed = assign_shards(corpora.with_clashing_columns(corpora.documents(spark, texts)).withColumn("Slot", F.lit(9)), 4)
+    rows = corpora.with_clashing_columns(corpora.documents(spark, texts))
+    placed = assign_shards(rows.withColumn("Slot", F.lit(9)), 4)
     assert_even_and_gapless(placed, len(texts), 4)
     corpora.assert_extras_survive(placed)
     assert assign_shards(corpora.documents(spark, []), 4).isEmpty()
