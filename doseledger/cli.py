@@ -91,8 +91,11 @@ def _refresh(warehouse: Warehouse, options: Options) -> None:
 
 def _follow(warehouse: Warehouse, options: Options) -> bool:
     """carry landed files through to all derived tables, once or as a standing job"""
-    every = timedelta(minutes=options.every) if options.every else None
-    deploy.keep_current(warehouse, options.landing, multiline=options.multiline, every=every).awaitTermination()
+    if options.every:
+        every = timedelta(minutes=options.every)
+        for _ in deploy.poll_landing(warehouse, options.landing, every, multiline=options.multiline):
+            _has_hidden_files(warehouse, options)
+    deploy.keep_current(warehouse, options.landing, multiline=options.multiline)
     return _has_hidden_files(warehouse, options)
 
 

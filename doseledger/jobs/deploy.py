@@ -1,6 +1,7 @@
 """Setting a warehouse up, and keeping it current as deliveries arrive."""
 
-from collections.abc import Sequence
+import time
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -68,7 +69,8 @@ def keep_current(
     """Carry each landed file through the raw tables to all nine derived tables.
 
     Without ``every`` this catches up and returns the finished stream. With it, the returned stream keeps running.
-    Either way the derived tables also catch up with raw rows that were there before.
+    Either way the derived tables also catch up with raw rows that were there before. A running stream notices an
+    overwritten file only when a new one lands; where senders reuse their file names, use ``poll_landing``.
     """
 
     def catch_up() -> None:
@@ -81,13 +83,27 @@ def keep_current(
         stream.awaitTermination()
         catch_up()
         return stream
-    if every > TARGET_LAG:
-        raise ValueError(f"an interval of {every} cannot meet the target lag of {TARGET_LAG_LABEL}")
+    _check_interval(every)
     create_raw_tables(warehouse)
     catch_up()
     return start(warehouse, landing)
 
 
+def poll_landing(warehouse: Warehouse, landing: str, every: timedelta, *, multiline: bool = False) -> Iterator[None]:
+    """Catch up with new and overwritten files at an interval, without end, pausing after each time."""
+    _check_interval(every)
+    while True:
+        due = time.monotonic() + every.total_seconds()
+        keep_current(warehouse, landing, multiline=multiline)
+        yield
+        time.sleep(max(due - time.monotonic(), 0))
+
+
+def _check_interval(every: timedelta) -> None:
+    if every > TARGET_LAG:
+        raise ValueError(f"an interval of {every} cannot meet the target lag of {TARGET_LAG_LABEL}")
+
+
 def follow_inbox(
     warehouse: Warehouse, inbox: str, names: Sequence[str] = DERIVED_TABLES, every: timedelta | None = None
 ) -> StreamingQuery:

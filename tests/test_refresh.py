@@ -200,6 +200,18 @@ def test_the_standing_job_picks_up_files_as_they_land(warehouse, landing):
     assert rows_of(warehouse.read(schemas.COVERAGE).select("state", "patients_no_vaccination")) == [("NSW", 1)]
 
 
+def test_polling_carries_an_overwritten_file_through_to_every_table(warehouse, landing, tmp_path):
+    polls = deploy.poll_landing(warehouse, str(landing), timedelta(0))
+    first = [patient(), patient("P2")], [provider()], [dose(), dose(patient_id="P2"), dose(antigen="Hib")]
+    second = [patient(), patient("P3", state="WA")], [provider()], [dose(patient_id=f"P{n}") for n in (1, 2, 3)]
+    for rows in (first, second):
+        land_delivery(landing, "always", *rows)
+        next(polls)
+    stored = [warehouse.read(feed.table).toArrow().to_pylist() for feed in schemas.FEEDS]
+    assert sorted(row["patient_id"] for row in stored[0] + stored[2]) == ["P1", "P1", "P2", "P3", "P3"]
+    Deliveries(warehouse, tmp_path, stored).assert_reflected()
+
+
 def test_published_reports_ignore_a_refresh_that_is_under_way(spark, warehouse, awkward):
     deploy.attach_history(warehouse, awkward)
     with pytest.raises(FileNotFoundError, match="never"):
