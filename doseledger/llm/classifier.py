@@ -15,9 +15,12 @@ from doseledger.llm.corpus import text, valid_text
 from doseledger.llm.ordinal import Features, OrdinalModel, fit_ordinal
 from doseledger.llm.words import TermCounts
 from doseledger.operators.ranking import keep_first
+from doseledger.session import stage
 
 Featuriser = Callable[[pa.Array], Features]
 
+_MOST_BROADCAST_LABELS = 1_000_000
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -37,6 +40,12 @@ def lot() -> Column:
     return F.shiftrightunsigned(F.xxhash64("doc_id", text()), 11) / 2.0**53
 
 
+def joinable(labels: DataFrame) -> DataFrame:
+    """Narrow ``labels``, marked for broadcast if they are few enough, so that joining them shuffles no text."""
+    labels = stage(labels, "labels")
+    return F.broadcast(labels) if labels.count() <= _MOST_BROADCAST_LABELS else labels
+
+
 def hashed_terms(counts: TermCounts, values: np.ndarray) -> Features:
     ids = np.fromiter(map(xxh32_intdigest, counts.terms.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint32)
     return Features(ids.view(np.int32), counts.row, counts.term, values, len(counts.lengths))

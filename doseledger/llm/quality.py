@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.llm.classifier import SampleBound, TextClassifier, fit_classifier, hashed_terms, lot
+from doseledger.llm.classifier import SampleBound, TextClassifier, fit_classifier, hashed_terms, joinable, lot
 from doseledger.llm.corpus import text
 from doseledger.llm.ordinal import Features
 from doseledger.llm.words import TermCounts, count_words_and_stems, side_by_side
@@ -62,7 +62,7 @@ def fit_quality(
     grade = F.col("grade")
     shares = F.array(*[F.avg((grade == value).cast("double")) for value in range(grades)])
     rated = ratings.where(grade.isin(*range(grades))).groupBy("doc_id")
-    rated = rated.agg(shares.alias("shares"), F.min(grade).cast("int").alias("stratum"))
+    rated = joinable(rated.agg(shares.alias("shares"), F.min(grade).cast("int").alias("stratum")))
     sizes = skew_join(documents.select("doc_id", F.octet_length(text()).alias("bytes")), rated, "doc_id")
     totals = {row[0]: row[1:] for row in sizes.groupBy("stratum").agg(F.count("*"), F.sum("bytes")).collect()}
     strata = [totals.get(value, (0, 0)) for value in range(grades)]
