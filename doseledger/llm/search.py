@@ -43,7 +43,7 @@ class SearchIndex:
     words: int
 
     def search(
-        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 500_000
+        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 400_000
     ) -> DataFrame:
         """The ``k`` best documents for each of ``queries`` (``query_id``, ``text``), with ``rank`` and ``score``.
 
@@ -79,14 +79,15 @@ class SearchIndex:
         return skew_join(asked, weights, "term").groupBy("query_id").agg(terms)
 
     def _waves(self) -> list[DataFrame]:
+        """The shards in the random order of their ``lot``, cut so that each wave multiplies the number searched."""
         shares = [1.0]
         while self.shard_count * shares[0] / _WAVE_GROWTH >= _FIRST_WAVE_SHARDS:
             shares.insert(0, shares[0] / _WAVE_GROWTH)
-        lot = F.col("lot")
-        return [self.shards.where((lot >= low) & (lot < high)) for low, high in pairwise([0.0, *shares])]
+        lot, last_lots = F.col("lot"), self.shards.approxQuantile("lot", shares, shares[0] / 100)
+        return [self.shards.where((lot > low) & (lot <= high)) for low, high in pairwise([-1.0, *last_lots])]
 
 
-def build_index(documents: DataFrame, shard_bytes: int = 40_000_000) -> SearchIndex:
+def build_index(documents: DataFrame, shard_bytes: int = 24_000_000) -> SearchIndex:
     """Index whole texts in shards of about ``shard_bytes`` of text, which affects no result.
 
     Words are runs of letters, marks and digits, in lower case. Null and empty texts count as documents of length 0.
