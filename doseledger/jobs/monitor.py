@@ -109,7 +109,7 @@ def refresh_lag(warehouse: Warehouse, now: datetime | None = None, target: timed
         summary = rows.agg(F.count("*").alias("rows"), F.min(LOADED_AT).alias("oldest"))
         return summary.withColumn("dt", F.explode(F.lit(waiting_for[raw_name, version])))
 
-    waited = F.greatest(F.timestamp_diff("SECOND", F.col("waiting_since"), observed_at), F.lit(0))
+    waited = F.greatest((observed_at - F.col("waiting_since")).cast("bigint"), F.lit(0))
     return (
         reduce(DataFrame.union, [backlog(*position) for position in waiting_for])
         .groupBy("dt")
@@ -146,6 +146,6 @@ def lag_history(warehouse: Warehouse, target: timedelta = TARGET_LAG) -> DataFra
     from_this_load = Window.partitionBy("dt", "source").orderBy(F.desc("load"))
     loads = moments.withColumn("finished_at", F.min("finished_at").over(from_this_load)).dropna(subset="arrived_at")
     until = F.coalesce("finished_at", local_time(warehouse.clock()))
-    lag = F.timestamp_diff("MILLISECOND", F.col("arrived_at"), until) / 1000
+    lag = (until - F.col("arrived_at")).cast("decimal(18,3)").cast("double")
     lags = loads.withColumns({"lag_seconds": lag, "breached": lag > target.total_seconds()})
     return lags.withColumnRenamed("finished_at", "reflected_at").orderBy("arrived_at", "source", "dt")
