@@ -5,10 +5,10 @@ Only the connected components are wanted, so the pairs of a bucket are never lis
 1. Texts with the same shingles are reduced to one node.
 2. Each node is checked against one earlier node, the closest by sketch in its block of any bucket. This takes linear
    time and connects almost all of a group of near copies, however large.
-3. Buckets that still hold several components are searched completely, in tiles of bounded size. In a large bucket, a
-   node first drops out if too few of its shingles occur in other components for any link, which is an exact
-   bound and removes the many texts that only share a passage. Nodes check their closest candidates first, and
-   come back for more until none is left in another component.
+3. In a large bucket that still holds several components, a node drops out if too few of its shingles occur in any
+   other such node. That bound is exact, and removes the many texts that only share a passage.
+4. What is left is searched completely, in tiles of bounded size. A tile screens and confirms its own candidates,
+   and returns only the links that join two components.
 """
 
 from collections.abc import Iterator
@@ -16,22 +16,26 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from doseledger.llm.batches import chunks, expand_ranges, text_slices
+from doseledger.llm.batches import byte_sizes, chunks, expand_ranges, run_starts, text_slices
 from doseledger.llm.corpus import TEXT_KEY, packed_row, text, text_key, unpack_row
 from doseledger.llm.odd_sketch import SKETCH_BITS, Sketcher, sketch_distances
 from doseledger.operators.components import label_components
 from doseledger.operators.joins import skew_join
-from doseledger.operators.ranking import first_rows, keep_first
+from doseledger.operators.ranking import keep_first
 from doseledger.session import stage
 
-_MEMBER = ["node", "rank", "component", "size", "shared", "sketch"]
 _PAIRS_AT_ONCE = 2**16
 _TEXTS_AT_ONCE = 2048
-_WIDENING = 32
+_SHINGLES_PER_SLICE = 2**19
+
+# A tile's side holds about this many shingles per unit of ``block``, and a node counts for some more than it has.
+_SHINGLES_PER_SIDE = 4096
+_NODE_OVERHEAD = 128
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block: int = 64) -> DataFrame:
@@ -50,8 +54,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: flo
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each component of ``near_duplicates``, the kept one, with all its columns."""
     kept = _verdicts(documents, Sketcher(shingle_words, threshold), block=64).where("kept")
-    rows = keep_first(documents.select(*text_key(), packed_row()), TEXT_KEY, [F.xxhash64(F.col("row").cast("string"))])
-    return unpack_row(rows.join(kept, TEXT_KEY, "left_semi"))
+    rows = documents.select(*text_key(), packed_row()).join(kept, TEXT_KEY, "left_semi")
+    repeat = F.row_number().over(Window.partitionBy(*TEXT_KEY).orderBy(F.xxhash64(F.col("row").cast("string"))))
+    return unpack_row(rows.withColumn("repeat", repeat).where("repeat = 1"))
 
 
 def _verdicts(documents: DataFrame, sketcher: Sketcher, block: int) -> DataFrame:
@@ -71,8 +76,8 @@ def _verdicts(documents: DataFrame, sketcher: Sketcher, block: int) -> DataFrame
     labels = _connect_rest(entries, candidates, labels, sketcher, block)
 
     own = F.struct(*TEXT_KEY, "doc_id")
-    nodes = nodes.join(labels, "node", "left").select("digest", F.coalesce("component", "node").alias("group"), own.alias("own"))
-    nodes = stage(nodes, "grouped-sets")
+    group = F.coalesce("component", "node").alias("group")
+    nodes = stage(nodes.join(labels, "node", "left").select("digest", group, own.alias("own")), "grouped-sets")
     leaders = skew_join(nodes.drop("own"), nodes.groupBy("group").agg(F.min("own").alias("leader")), "group")
     leader = F.coalesce("leader", own)
     return skew_join(signed, leaders, "digest", "left").select(
@@ -104,134 +109,145 @@ def _signature(sketcher: Sketcher, texts: Column) -> Column:
 
 def _connect_closest(entries: DataFrame, candidates: DataFrame, sketcher: Sketcher, block: int) -> DataFrame:
     """Each candidate's ``component`` after checking it against its closest earlier node."""
-    node = F.col("node")
-    members = entries.join(candidates, "node").withColumns({"rank": node, "component": node, "shared": F.col("size")})
-    blocks = members.groupBy("bucket", _block_among(F.ceil(F.col("members") / block)))
-    tiles = blocks.agg(F.collect_list(F.struct(*_MEMBER)).alias("askers")).selectExpr("askers", "askers AS others")
-    links = _confirmed(_closest_pairs(tiles, sketcher, 1), candidates, sketcher)
-    return stage(label_components(candidates.select("node"), links, "node", "component"), "components")
 
+    @F.arrow_udf("boolean")
+    def linked(texts: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array([sketcher.linked(a.as_py(), b.as_py()) for a, b in zip(texts, others)], pa.bool_())
 
-def _connect_rest(
-    entries: DataFrame, candidates: DataFrame, labels: DataFrame, sketcher: Sketcher, block: int
-) -> DataFrame:
-    """The final components: afterwards no bucket holds a similar pair from two of them."""
-    members = _open_buckets(entries.join(labels, "node").select("bucket", "node", "component"))
-    crowded = members.where(F.col("members") > block)
-    members = members.where(F.col("members") <= block).withColumn("shared", F.lit(None).cast("long"))
-    if not crowded.isEmpty():
-        hopeful = _could_link(crowded.select("node", "component").distinct().join(candidates, "node"), sketcher)
-        members = members.unionByName(_open_buckets(crowded.select("bucket", "node", "component").join(hopeful, "node")))
-
-    # A node asks about nodes of lower rank, so the nodes of a bucket's largest component never have to ask.
-    rank = F.when(F.col("component") == F.col("largest"), -1).otherwise(F.col("component"))
-    members = members.join(candidates.drop("text"), "node")
-    members = members.withColumns({"rank": rank, "shared": F.coalesce("shared", "size"), "asks": rank >= 0})
-    limit = _WIDENING
-    while True:
-        pairs = stage(_closest_pairs(_tiles(members, 16 * block), sketcher, limit), "closest-pairs")
-        links = _confirmed(pairs, candidates, sketcher)
-        if not links.isEmpty():
-            merged = label_components(labels, links.select("component", "other_component"), "component", "merged")
-            labels = stage(merged.select("node", F.col("merged").alias("component")), "components")
-        unfinished = pairs.where(F.col("place") == limit).select("node", F.lit(True).alias("unfinished"))
-        if unfinished.isEmpty():
-            return labels
-        members = members.drop("component").join(labels, "node").join(unfinished, "node", "left")
-        members = members.withColumn("asks", F.col("asks") & F.col("unfinished").isNotNull()).drop("unfinished")
-        limit *= _WIDENING
-
-
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with the ``largest`` one and how many are ``outside`` it."""
-    parts = members.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(
-        F.sum("count").alias("members"),
-        (F.sum("count") - F.max("count")).alias("outside"),
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-    )
-    return stage(skew_join(members, buckets.where("outside > 0"), "bucket"), "open-buckets")
+    part = F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("members") / block))
+    blocks = entries.join(candidates, "node").groupBy("bucket", part)
+    blocks = blocks.agg(F.sort_array(F.collect_list(F.struct("node", "size", "sketch"))).alias("nodes")).select("nodes")
+    offers = blocks.mapInArrow(partial(_closest_earlier, sketcher=sketcher), "node long, other long, distance int")
+    texts = candidates.select("node", "text")
+    pairs = keep_first(offers, ["node"], ["distance", "other"]).join(texts, "node")
+    pairs = skew_join(pairs, texts.toDF("other", "other_text"), "other")
+    links = stage(pairs.where(linked.asNondeterministic()("text", "other_text")).select("node", "other"), "links")
+    return stage(label_components(candidates.select("node"), links, "node", "component"), "components")
 
 
-def _could_link(crowd: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The nodes with enough shingles ``shared`` with other components of the crowd to be linked to one of them."""
+def _closest_earlier(batches: Iterator[pa.RecordBatch], sketcher: Sketcher) -> Iterator[pa.RecordBatch]:
+    """For each node of each block, the closest one before it whose size and sketch allow a link."""
+    for batch in batches:
+        members, lengths = batch["nodes"].flatten(), batch["nodes"].value_lengths().to_numpy()
+        node, size, sketch = members.field("node").to_numpy(), members.field("size").to_numpy(), _sketches(members)
+        first = np.repeat(np.cumsum(lengths) - lengths, lengths)
+        earlier = np.arange(len(node)) - first
+        for part in chunks(earlier, _PAIRS_AT_ONCE):
+            a, b = np.arange(part.start, part.stop).repeat(earlier[part]), expand_ranges(first[part], earlier[part])
+            distance = sketch_distances(sketch[a], sketch[b])
+            sizes_fit = sketcher.suffices(np.minimum(size[a], size[b]), size[a], size[b])
+            close = np.flatnonzero(sizes_fit & (distance <= sketcher.max_distance))
+            close = close[np.lexsort([distance[close], a[close]])]
+            best = close[run_starts(a[close])]
+            yield pa.record_batch({"node": node[a[best]], "other": node[b[best]], "distance": distance[best]})
 
-    @F.arrow_udf("array<long>")
-    def shingle_hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in text_slices(batches):
-            yield pa.array([sketcher.shingle_hashes(text).view(np.int64) for text in part.to_pylist()])
 
-    sets = stage(crowd.select("node", "component", "size", shingle_hashes("text").alias("set")), "crowded-sets")
-    shingles = sets.select("node", "component", "size", F.explode("set").alias("shingle"))
-    common = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("common")).where("common")
-    counts = skew_join(shingles, common, "shingle").groupBy("node", "size").agg(F.count("*").alias("shared"))
-    return counts.where(sketcher.suffices(F.col("shared"), F.col("size"), F.col("shared"))).drop("size")
+def _sketches(members: pa.StructArray) -> np.ndarray:
+    return np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
 
 
-def _block_among(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("bucket", "node"), blocks)
+def _connect_rest(
+    entries: DataFrame, candidates: DataFrame, labels: DataFrame, sketcher: Sketcher, block: int
+) -> DataFrame:
+    """The final components: afterwards no bucket holds a similar pair from two of them.
 
+    Buckets with the same first node overlap heavily, so they are searched as one cell, to which a text travels once.
+    """
+    members = entries.join(labels, "node")
+    mixed = (F.min("component") < F.max("component")).alias("mixed")
+    buckets = members.groupBy("bucket").agg(F.min("node").alias("cell"), mixed).where("mixed")
+    members = skew_join(members, buckets, "bucket").groupBy("cell", "node", "component")
+    crowded = F.col("members") > block
+    members = stage(members.agg(F.bool_or(crowded).alias("in_crowd"), F.bool_and(crowded).alias("only")), "cells")
+    if members.isEmpty():
+        return labels
+    crowd = stage(candidates.join(members.where("in_crowd"), "node", "left_semi"), "crowd")
+    hopeless = _too_unusual(crowd, sketcher).withColumn("only", F.lit(True))
+    members = stage(members.join(hopeless, ["node", "only"], "left_anti").join(candidates, "node"), "open-cells")
+
+    tiles = _tiles(members, block * _SHINGLES_PER_SIDE)
+    links = stage(tiles.mapInArrow(partial(_link_tiles, sketcher=sketcher), "one long, other long"), "links")
+    merged = label_components(labels, links, "component", "merged")
+    return merged.select("node", F.col("merged").alias("component"))
+
+
+def _too_unusual(crowd: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """The nodes with so many shingles that no other node of the crowd has that they cannot be linked to any of them."""
+    slices = (crowd.agg(F.sum("size")).first()[0] or 0) // _SHINGLES_PER_SLICE + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes in (batch[part] for batch in batches for part in chunks(byte_sizes(batch["text"]), 2**23)):
+            sets = [sketcher.shingle_hashes(text).view(np.int64) for text in nodes["text"].to_pylist()]
+            shingles, owners = _sole_owners(np.concatenate(sets), nodes["node"].to_numpy().repeat([*map(len, sets)]))
+            slice_of = (shingles >> 32) * slices >> 32
+            starts = run_starts(slice_of)
+            lists = [pa.ListArray.from_arrays(np.append(starts, len(owners)), flat) for flat in (shingles, owners)]
+            yield pa.record_batch([slice_of[starts], *lists], ["slice", "shingles", "owners"])
+
+    def count_own(dealt: pa.Table) -> pa.Table:
+        _, owners = _sole_owners(*[pc.list_flatten(dealt[name]).to_numpy() for name in ("shingles", "owners")])
+        return pa.table(list(np.unique(owners[owners >= 0], return_counts=True)), ["node", "own"])
+
+    dealt = crowd.select("node", "text").mapInArrow(deal, "slice long, shingles array<long>, owners array<long>")
+    own = dealt.groupBy("slice").applyInArrow(count_own, "node long, own long")
+    own = own.groupBy("node").agg(F.sum("own").alias("own"))
+    shared = F.col("size") - F.col("own")
+    return own.join(crowd, "node").where(~sketcher.suffices(shared, F.col("size"), shared)).select("node")
+
+
+def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct shingle in order, with its owner if it occurs once, and with -1 if it occurs more often."""
+    distinct, first, times = np.unique(shingles, return_index=True, return_counts=True)
+    return distinct, np.where(times == 1, owners[first], -1)
 
-def _tiles(members: DataFrame, side: int) -> DataFrame:
-    """Each block of a bucket's ``askers`` next to each block of all its members, the ``others``."""
-    rows, columns = F.ceil(F.col("outside") / side), F.ceil(F.col("members") / side)
-
-    def seat(row: Column, column: Column, asking: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(asking).alias("asking"))
-
-    as_asker = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: seat(_block_among(rows), column, True))
-    as_other = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: seat(row, _block_among(columns), False))
-    seats = F.when(F.col("asks"), F.concat(as_asker, as_other)).otherwise(as_other)
-    seated = members.select("bucket", F.struct(*_MEMBER).alias("member"), F.inline(seats))
-    asking, member = F.col("asking"), F.col("member")
-    tiles = seated.groupBy("bucket", "row", "column").agg(
-        F.collect_list(F.when(asking, member)).alias("askers"), F.collect_list(F.when(~asking, member)).alias("others")
-    )
-    return tiles.where(F.size("askers") > 0).select("askers", "others")
-
-
-def _closest_pairs(tiles: DataFrame, sketcher: Sketcher, limit: int) -> DataFrame:
-    """Each asker's ``limit`` closest candidates by sketch, numbered in ``place``."""
-    schema = "node long, component long, other long, other_component long, distance int"
-    pairs = tiles.mapInArrow(partial(_screen, sketcher=sketcher, limit=limit), schema)
-    return first_rows(pairs if limit == 1 else pairs.distinct(), ["node"], ["distance", "other"], limit)
-
-
-def _screen(batches: Iterator[pa.RecordBatch], sketcher: Sketcher, limit: int) -> Iterator[pa.RecordBatch]:
-    """Within each tile, keep the pairs from two components whose sizes and sketches allow a link."""
-    for tiles in batches:
-        askers, others = _member_arrays(tiles["askers"]), _member_arrays(tiles["others"])
-        tile = tiles["askers"].value_parent_indices().to_numpy()
-        sizes = tiles["others"].value_lengths().to_numpy()
-        firsts, counts = (np.cumsum(sizes) - sizes)[tile], sizes[tile]
-        for part in chunks(counts, _PAIRS_AT_ONCE):
-            a, b = np.repeat(np.arange(part.start, part.stop), counts[part]), expand_ranges(firsts[part], counts[part])
-            overlap = np.minimum(askers["shared"][a], others["shared"][b])
-            eligible = (others["rank"][b] < askers["rank"][a]) & (others["component"][b] != askers["component"][a])
-            eligible &= sketcher.suffices(overlap, askers["size"][a], others["size"][b])
-            a, b = a[eligible], b[eligible]
-            distance = sketch_distances(askers["sketch"][a], others["sketch"][b])
-            close = np.flatnonzero(distance <= sketcher.max_distance)
-            close = close[np.lexsort([others["node"][b[close]], distance[close], a[close]])]
-            best = close[np.arange(len(close)) - np.searchsorted(a[close], a[close]) < limit]
-            ends = [side[name][at[best]] for side, at in ((askers, a), (others, b)) for name in ("node", "component")]
-            yield pa.record_batch([*ends, distance[best]], ["node", "component", "other", "other_component", "distance"])
-
-
-def _member_arrays(lists: pa.ListArray) -> dict[str, np.ndarray]:
-    members = lists.flatten()
-    sketches = np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
-    return {name: members.field(name).to_numpy() for name in _MEMBER if name != "sketch"} | {"sketch": sketches}
-
-
-def _confirmed(pairs: DataFrame, candidates: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The two components of each pair whose full sets reach the threshold."""
 
-    @F.arrow_udf("boolean")
-    def linked(texts: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([sketcher.linked(a.as_py(), b.as_py()) for a, b in zip(texts, others)], pa.bool_())
+def _tiles(members: DataFrame, side: int) -> DataFrame:
+    """Each block of a cell's nodes that ``asks`` together with each block of all its nodes, which ``answers``.
 
-    texts = candidates.select("node", "text")
-    both = skew_join(skew_join(pairs, texts, "node"), texts.toDF("other", "other_text"), "other")
-    links = both.where(linked.asNondeterministic()("text", "other_text"))
-    return stage(links.select("component", "other_component"), "links")
+    A node asks about nodes of lower ``rank``, so the nodes of the cell's largest component never have to ask.
+    """
+    parts = members.groupBy("cell", "component").agg(F.sum(F.col("size") + _NODE_OVERHEAD).alias("weight"))
+    cells = parts.groupBy("cell").agg(
+        F.ceil((F.sum("weight") - F.max("weight")) / side).alias("rows"),
+        F.ceil(F.sum("weight") / side).alias("columns"),
+        F.max(F.struct("weight", "component"))["component"].alias("largest"),
+    )
+    rank = F.when(F.col("component") == F.col("largest"), -1).otherwise(F.col("component"))
+    row, column = (F.pmod(F.xxhash64("node"), blocks) for blocks in ("rows", "columns"))
+    as_asker = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda other: F.array(row, other))
+    as_answerer = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda other: F.array(other, column))
+    seats = F.when(rank >= 0, F.array_union(as_asker, as_answerer)).otherwise(as_answerer)
+    roles = [(F.col("tile")[0] == row).alias("asks"), (F.col("tile")[1] == column).alias("answers")]
+    member = F.struct("component", "size", "sketch", "text", rank.alias("rank"), *roles)
+    seated = skew_join(members, cells.where("rows > 0"), "cell").withColumn("tile", F.explode(seats))
+    return seated.groupBy("cell", "tile").agg(F.collect_list(member).alias("nodes")).select("nodes")
+
+
+def _link_tiles(batches: Iterator[pa.RecordBatch], sketcher: Sketcher) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        links = [link for tile in batch["nodes"] for link in _link_tile(tile.values, sketcher)]
+        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
+
+
+def _link_tile(nodes: pa.StructArray, sketcher: Sketcher) -> Iterator[tuple[int, int]]:
+    """Enough confirmed links between components to connect all that the tile's similar pairs do."""
+    names = ("component", "size", "rank", "asks", "answers")
+    component, size, rank, asks, answers = (np.array(nodes.field(name)) for name in names)
+    sketch, texts = _sketches(nodes), nodes.field("text").to_pylist()
+    hashes = np.concatenate([sketcher.shingle_hashes(text) for text in texts])
+    _, shingles, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    common = times[shingles] > 1
+    shared = np.add.reduceat(common, np.cumsum(size) - size, dtype=np.int64)
+    shingles, starts, holder = shingles[common], np.cumsum(shared) - shared, np.full(len(times), -1)
+
+    for asker in np.flatnonzero(asks & (rank >= 0) & sketcher.suffices(shared, size, shared)):
+        apart = answers & (rank < rank[asker]) & (component != component[asker])
+        others = np.flatnonzero(apart & sketcher.suffices(np.minimum(shared, shared[asker]), size, size[asker]))
+        others = others[sketch_distances(sketch[others], sketch[asker]) <= sketcher.max_distance]
+        holder[shingles[starts[asker] : starts[asker] + shared[asker]]] = asker
+        held = holder[shingles[expand_ranges(starts[others], shared[others])]] == asker
+        overlap = np.add.reduceat(held, np.cumsum(shared[others]) - shared[others], dtype=np.int64)
+        for other in others[sketcher.suffices(overlap, size[others], size[asker])]:
+            if component[other] != component[asker] and sketcher.linked(texts[asker], texts[other]):
+                yield component[asker], component[other]
+                component[component == component[asker]] = component[other]

@@ -32,7 +32,7 @@ def test_the_query_equals_brute_force(spark, small_sample):
 
 
 def test_crowds_chains_and_borderline_pairs_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "_WIDENING", 6)
+    monkeypatch.setattr(near_dedup, "_SHINGLES_PER_SLICE", 5000)
     chance = random.Random(2)
     base, passage, chain = corpora.prose(chance, 120), corpora.prose(chance, 90), [corpora.prose(chance, 100)]
     for _ in range(12):
@@ -49,19 +49,17 @@ def test_crowds_chains_and_borderline_pairs_equal_brute_force(spark, monkeypatch
     assert sorted(rows_of(near_duplicates(corpora.documents(spark, texts), block=2))) == brute_force(texts, 5)
 
 
-def test_a_large_group_of_near_copies_needs_about_one_check_for_each(spark, monkeypatch):
-    checked, confirmed = [], near_dedup._confirmed
-
-    def counting(pairs, *others):
-        checked.append(pairs.count())
-        return confirmed(pairs, *others)
-
-    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+def test_large_buckets_of_near_copies_or_of_one_shared_passage_never_reach_the_tiles(spark, monkeypatch):
+    left_over, tiles = [], near_dedup._tiles
+    monkeypatch.setattr(near_dedup, "_tiles", lambda members, side: left_over.append(members) or tiles(members, side))
     chance = random.Random(3)
-    base = corpora.prose(chance, 300)
-    texts = [(doc_id, corpora.edited(chance, base, 2)) for doc_id in range(1500)]
-    assert rows_of(near_duplicates(corpora.documents(spark, texts)).select("component_id").distinct()) == [(0,)]
-    assert sum(checked) < 2 * len(texts)
+    base, passage = corpora.prose(chance, 300), corpora.prose(chance, 100)
+    texts = [corpora.edited(chance, base, 2) for _ in range(1000)]
+    texts += [f"{passage} {corpora.prose(chance, 50)}" for _ in range(1000)]
+    found = near_duplicates(corpora.documents(spark, list(enumerate(texts))))
+    assert sorted(rows_of(found.select("component_id"))) == [(0,)] * 1000 + list(zip(range(1000, 2000)))
+    assert left_over[0].where("only").isEmpty()
+    assert max(size for _, size in rows_of(left_over[0].groupBy("cell").count())) < 100
 
 
 @pytest.mark.parametrize("similarity", [0.8, 0.9, 0.98])
