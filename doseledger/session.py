@@ -55,21 +55,26 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def set_aside(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``cut_lineage``, but as Parquet, so that later steps know its size and read only the columns they need."""
+    folder = new_run_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``cut_lineage``, for large or wide rows: as Parquet, so that later steps read only the columns they need.
+    """``set_aside`` that also has Spark release the shuffles behind ``rows`` as soon as they are written.
 
-    Nothing can need the shuffles behind ``rows`` once they are written, so Spark is told to release them at once.
+    That is a setting of the whole session while it lasts, so this is for jobs that run one action at a time.
     """
-    spark = rows.sparkSession
-    folder = new_run_folder(spark, purpose)
-    switched = spark.conf.get(_RELEASE_SHUFFLES) != "true"
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    settings = rows.sparkSession.conf
+    switched = settings.get(_RELEASE_SHUFFLES) != "true"
+    settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(folder, compression="zstd")
+        return set_aside(rows, purpose)
     finally:
         if switched:
-            spark.conf.set(_RELEASE_SHUFFLES, "false")
-    return spark.read.schema(rows.schema).parquet(folder)
+            settings.set(_RELEASE_SHUFFLES, "false")
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -16,7 +16,7 @@ from doseledger.functions.weights import COPIES, weighted
 from doseledger.operators.id_set import IdSet
 from doseledger.operators.ranking import keep_first
 from doseledger.schemas import FEEDS, HIDDEN_FILES, LOAD_KEY, LOADED_FILES, REJECTED_LINES, Feed
-from doseledger.session import map_concurrently, stage
+from doseledger.session import map_concurrently, set_aside
 from doseledger.sources import landing
 from doseledger.sources.spanning import join_spanning_lines
 from doseledger.sources.tables import Warehouse
@@ -124,7 +124,7 @@ class _Loader:
             earlier = known.groupBy("file_name").agg(F.max_by("digest", "load").alias("earlier"))
             status = F.when(F.col("digest") == F.col("earlier"), "unchanged").otherwise("changed").alias("status")
             compared = _digests(lines).join(earlier, "file_name", "left")
-            outcomes = stage(compared.select("file_name", "digest", status), "outcomes")
+            outcomes = set_aside(compared.select("file_name", "digest", status), "outcomes")
             changed = IdSet(outcomes.where("status = 'changed'").select("file_name"))
             outputs = self._outputs(changed.narrow(lines, "file_name"), feeds) if changed.listed != [] else {}
 

@@ -15,7 +15,7 @@ from doseledger.operators.joins import null_safe_join, skew_join
 from doseledger.operators.ranking import keep_first
 from doseledger.plans import silver
 from doseledger.schemas import PATIENT_FEED, VACCINATION_FEED, Feed
-from doseledger.session import stage
+from doseledger.session import set_aside
 from doseledger.sources.tables import Change, Snapshot, without_bookkeeping
 
 
@@ -67,7 +67,7 @@ def event_changes(doses: Change, patients: Change, providers: Change) -> DataFra
     by_provider = doses.standing(provider_id=providers.ids("provider_id"))
     by_provider = skew_join(by_provider, patients.rows.select("patient_id").distinct(), "patient_id", "left_anti")
     concerned = doses.rows.unionByName(by_patient).unionByName(by_provider).dropna(subset="administration_date")
-    concerned = stage(concerned.select(*silver.EVENT_DOSE_COLUMNS, *silver.DOSE_KEY[1:], COPIES), "concerned-doses")
+    concerned = set_aside(concerned.select(*silver.EVENT_DOSE_COLUMNS, *silver.DOSE_KEY[1:], COPIES), "concerned-doses")
 
     def details(records: Change, entity: str) -> DataFrame:
         standing = records.standing(**{f"{entity}_id": IdSet(concerned.select(f"{entity}_id"))})
