@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.llm.batches import text_slices
-from doseledger.llm.classifier import SampleBound, TextClassifier, fit_classifier, hashed_terms, lot
+from doseledger.llm.classifier import SampleBound, TextClassifier, fit_classifier, hashed_terms, joinable, lot
 from doseledger.llm.corpus import valid_text
 from doseledger.llm.label_model import LabelModel, fit_label_model
 from doseledger.llm.ordinal import Features
@@ -62,6 +62,7 @@ def fit_toxicity(
     if labels is None:
         labels = documents.sparkSession.createDataFrame([], "doc_id long, toxic int")
     labels = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    labels = joinable(labels)
     mined = mine_lexicons(stage(skew_join(texts, labels, "doc_id").select("text", "toxic"), "labelled"))
     voters = replace(voters, lexicons={**voters.lexicons, **mined})
 
