@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from doseledger.llm.batches import text_slices
+from doseledger.llm.batches import run_starts, text_slices
 from doseledger.llm.corpus import text, valid_text
 from doseledger.llm.ordinal import Features, OrdinalModel, fit_ordinal
 from doseledger.llm.words import TermCounts
@@ -69,7 +69,10 @@ class TextClassifier:
 
 
 def fit_classifier(sample: DataFrame, featurise: Featuriser, grades: int, ridge: float) -> TextClassifier:
-    """Fit on a sample within a ``SampleBound``, whose rows have ``lot``, ``text`` and a ``mass`` for each grade."""
+    """Fit on a sample within a ``SampleBound``, whose rows have ``lot``, ``text`` and a ``mass`` for each grade.
+
+    Its features are computed in parallel and then meet in one task. Only the model comes back.
+    """
 
     @F.arrow_udf("ids array<int>, values array<float>")
     def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -82,14 +85,23 @@ def fit_classifier(sample: DataFrame, featurise: Featuriser, grades: int, ridge:
             lists = [pa.ListArray.from_arrays(offsets, flat[order]) for flat in (ids, values)]
             yield pa.StructArray.from_arrays(lists, ["ids", "values"])
 
+    def fit(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by("lot")
+        mass = pc.list_flatten(examples["mass"]).to_numpy().reshape(-1, grades)
+        model = fit_ordinal(_sparse_matrix(examples), mass, ridge)
+        return pa.table({name: [values] for name, values in model._asdict().items()})
+
     # Wholly repeated rows draw the same lot, and would otherwise all enter the sample together.
     distinct = keep_first(sample.select("lot", "text", "mass"), ["lot"], ["mass"])
-    examples = distinct.select("lot", "mass", vectors(valid_text()).alias("x")).select("lot", "mass", "x.*").toArrow()
-    examples = examples.sort_by("lot")
-    ids = pc.list_flatten(examples["ids"])
-    known = pc.unique(ids).sort()
+    examples = distinct.select("lot", "mass", vectors(valid_text()).alias("x")).select("lot", "mass", "x.*")
+    fitted = examples.groupBy().applyInArrow(fit, "ids array<int>, weights array<double>, thresholds array<double>")
+    models = [OrdinalModel(*map(np.array, row)) for row in fitted.collect()]
+    return TextClassifier(featurise, models[0] if models else OrdinalModel.untrained(grades))
+
+
+def _sparse_matrix(examples: pa.Table) -> Features:
+    ids, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("ids", "values"))
+    known = np.sort(ids)
+    known = known[run_starts(known)]
     row = np.arange(len(examples), dtype=np.int32).repeat(pc.list_value_length(examples["ids"]).to_numpy())
-    column, value = pc.index_in(ids, known).to_numpy(), pc.list_flatten(examples["values"]).to_numpy()
-    mass = pc.list_flatten(examples["mass"]).to_numpy().reshape(-1, grades)
-    features = Features(known.to_numpy(), row, column, value, len(mass))
-    return TextClassifier(featurise, fit_ordinal(features, mass, ridge))
+    return Features(known, row, np.searchsorted(known, ids), values, len(examples))

@@ -30,6 +30,12 @@ class OrdinalModel(NamedTuple):
     weights: np.ndarray
     thresholds: np.ndarray
 
+    @classmethod
+    def untrained(cls, grades: int) -> "OrdinalModel":
+        """The model under which all grades are equally likely."""
+        below = np.arange(1, grades)
+        return cls(np.zeros(0, np.int32), np.zeros(0), np.log(below / (grades - below)))
+
     def tails(self, features: Features) -> np.ndarray:
         """For each text, the probabilities that its grade is at least 1, at least 2, and so on."""
         at = np.searchsorted(self.ids, features.ids)
@@ -48,7 +54,7 @@ def fit_ordinal(features: Features, mass: np.ndarray, ridge: float, max_features
     Most words say nothing about the grade, and under an even penalty their noise would add up in long texts. So
     each feature's prior spread follows how far the mean grade of its texts lies from that of all texts, and only
     the ``max_features`` with the strongest evidence take part. A featureless example of all grades keeps the
-    thresholds finite when a grade has no example; without any examples all grades are equally likely.
+    thresholds finite when a grade has no example.
     """
     grades = mass.shape[1]
     spread, evidence = _association(features, mass)

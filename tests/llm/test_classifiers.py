@@ -108,3 +108,8 @@ def test_without_ratings_all_grades_are_equally_likely(spark):
     model = fit_quality(corpora.documents(spark, []), frame(spark, "doc_id long, grade int", []), grades=3)
     assert model.score(corpora.documents(spark, [(1, "a text")])).first().expected_grade == pytest.approx(1, abs=0.01)
     assert model.score(corpora.documents(spark, [])).isEmpty()
+
+
+def test_a_corpus_without_any_word_is_not_toxic(spark):
+    rows = corpora.documents(spark, [(1, None), (2, ""), (3, "?!")])
+    assert fit_toxicity(rows).drop_toxic(rows).count() == 3
