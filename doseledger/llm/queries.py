@@ -123,16 +123,17 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     grade = F.col("quality") * F.when(F.col("toxic") == 1, 1).otherwise(2)
     ratings = training_labels(spark, data_dir).select("doc_id", grade.alias("grade"))
     scored = fit_quality(documents, ratings, grades=3).score(documents, min_grade=1)
-    return scored.select("doc_id", held_out().alias("held_out"), "expected_grade", "score", "kept", "tail_probabilities")
+    results = ["expected_grade", "score", "kept", "tail_probabilities"]
+    return scored.select("doc_id", held_out().alias("held_out"), *results)
 
 
 def byte_pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    tokenizer = standard_tokenizer(spark)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    tokens = standard_tokenizer(spark).round_trip(F.col("text")).alias("tokens")
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokens).select("doc_id", "tokens.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

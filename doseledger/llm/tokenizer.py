@@ -2,7 +2,7 @@
 
 import base64
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -39,57 +39,70 @@ class BytePairTokenizer:
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._shared = spark.sparkContext.broadcast({"ranks": ranks})
-        self._pattern = pattern
+        self._shared = spark.sparkContext.broadcast({"vocabulary": (ranks, pattern)})
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text; none for a null or empty one. Special tokens' names are ordinary text."""
-        shared, pattern = self._shared, self._pattern
-
-        @F.arrow_udf("array<int>")
-        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            # A worker process keeps a broadcast value between tasks, and with it what has been memoised.
-            if "pieces" not in shared.value:
-                shared.value["pieces"] = _EncodedPieces(BacktrackingEncoder(shared.value["ranks"]))
-            ids_of, split = shared.value["pieces"].__getitem__, regex.compile(pattern).findall
-            for texts in text_slices(batches):
-                rows = [b"".join(map(ids_of, split(text))) for text in texts.to_pylist()]
-                offsets = np.cumsum([0, *map(len, rows)]) // 4
-                yield pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
-
-        # Marked so that the optimiser does not repeat the encoding for each use of its result.
-        return encode_texts.asNondeterministic()(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+        return self._applied(_Codec.encode, "array<int>", _valid(text))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for; null if the list or one of its ids is null or unknown."""
+        return self._applied(_Codec.decode, "binary", ids.cast("array<int>"))
+
+    def round_trip(self, text: Column) -> Column:
+        """A text's ``ids`` and the bytes ``decoded`` from them, with one Python process per task instead of two."""
+        return self._applied(_Codec.round_trip, "ids array<int>, decoded binary", _valid(text))
+
+    def _applied(self, step: Callable[..., Iterator[pa.Array]], result_type: str, argument: Column) -> Column:
         shared = self._shared
 
-        @F.arrow_udf("binary")
-        def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = {rank: token for token, rank in shared.value["ranks"].items()}
-            unknown = max(tokens) + 1
-            spelling = pa.array([tokens.get(rank) for rank in range(unknown + 1)], pa.binary())
+        @F.arrow_udf(result_type)
+        def byte_pairs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            # A worker process keeps a broadcast value between tasks, and with it what has been memoised.
+            if "codec" not in shared.value:
+                shared.value["codec"] = _Codec(*shared.value["vocabulary"])
             for batch in batches:
-                sizes = pc.list_value_length(batch).fill_null(0).to_numpy()
-                for part in chunks(sizes, _IDS_PER_SLICE):
-                    flat = batch[part].flatten().fill_null(unknown).to_numpy().astype(np.uint32)
-                    offsets = np.append(0, np.cumsum(sizes[part])).astype(np.int32)
-                    spelt = spelling.take(np.minimum(flat, unknown))
-                    yield pc.binary_join(pa.ListArray.from_arrays(offsets, spelt, mask=batch[part].is_null()), b"")
+                yield from step(shared.value["codec"], batch)
+
+        # Marked so that the optimiser does not repeat the work for each use of its result.
+        return byte_pairs.asNondeterministic()(argument)
 
-        return decode_ids.asNondeterministic()(ids.cast("array<int>"))
 
+def _valid(text: Column) -> Column:
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
-class _EncodedPieces(dict):
-    """Each piece's ids as packed 32-bit integers. Most pieces are common words, so a bounded number is remembered."""
 
-    def __init__(self, encoder: BacktrackingEncoder):
-        self._encode = encoder.encode
+class _Codec(dict):
+    """Maps a piece to its ids as packed 32-bit integers. Most pieces are common words, so some are remembered."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
+        self._encoder, self._split = BacktrackingEncoder(ranks), regex.compile(pattern).findall
+        tokens = {rank: token for token, rank in ranks.items()}
+        self._unknown = max(tokens) + 1
+        self._spelling = pa.array([tokens.get(rank) for rank in range(self._unknown + 1)], pa.binary())
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self._encode(piece.encode())).tobytes()
+        ids = array("i", self._encoder.encode(piece.encode())).tobytes()
         if len(self) >= _MOST_REMEMBERED_PIECES:
             self.clear()
         if len(piece) <= _LONGEST_REMEMBERED_PIECE:
             self[piece] = ids
         return ids
+
+    def encode(self, batch: pa.Array) -> Iterator[pa.Array]:
+        for texts in text_slices([batch]):
+            rows = [b"".join(map(self.__getitem__, self._split(text))) for text in texts.to_pylist()]
+            offsets = np.cumsum([0, *map(len, rows)]) // 4
+            yield pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
+
+    def decode(self, batch: pa.Array) -> Iterator[pa.Array]:
+        sizes = pc.list_value_length(batch).fill_null(0).to_numpy()
+        for part in chunks(sizes, _IDS_PER_SLICE):
+            flat = batch[part].flatten().fill_null(self._unknown).to_numpy().astype(np.uint32)
+            offsets = np.append(0, np.cumsum(sizes[part])).astype(np.int32)
+            spelt = self._spelling.take(np.minimum(flat, self._unknown))
+            yield pc.binary_join(pa.ListArray.from_arrays(offsets, spelt, mask=batch[part].is_null()), b"")
+
+    def round_trip(self, batch: pa.Array) -> Iterator[pa.Array]:
+        for ids in self.encode(batch):
+            yield pa.StructArray.from_arrays([ids, pa.concat_arrays(self.decode(ids))], ["ids", "decoded"])
