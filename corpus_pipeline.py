@@ -38,11 +38,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and whether they decode to its text again. A null text has none."""
-    tokenizer = standard_tokenizer(spark)
-    encoded = docs.select("doc_id", "source", "text", tokenizer.encode(F.col("text")).alias("token_ids"))
-    restored = tokenizer.decode(F.col("token_ids")) == text().cast("binary")
-    n_tokens = F.size("token_ids").cast("long")
-    return encoded.select("doc_id", "source", n_tokens.alias("n_tokens"), "token_ids", restored.alias("round_trips"))
+    encoded = docs.select("doc_id", "source", "text", standard_tokenizer(spark).round_trip(text()).alias("tokens"))
+    return encoded.select(
+        "doc_id",
+        "source",
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.col("tokens.ids").alias("token_ids"),
+        (F.col("tokens.decoded") == text().cast("binary")).alias("round_trips"),
+    )
 
 
 STAGES = [
