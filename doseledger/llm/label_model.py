@@ -39,15 +39,20 @@ def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, s
 
     The search starts from the belief that every vote makes label 1 likelier, which settles which class is which.
     Voters that mostly fire together start with one vote between them, or they could pass for the label itself.
+
+    A tree cannot hold every dependency, so later steps may explain the votes better and the labels worse. The result
+    is therefore the step that predicts the known labels best, or without any the last.
     """
     together = (votes.T * counts) @ votes
     agreement = together / np.maximum(np.add.outer(together.diagonal(), together.diagonal()) - together, 1)
     belief = 1 - 0.99 * 0.4 ** (votes @ (1 / np.maximum((agreement**4).sum(axis=1), 1)))
+    known, tried = ~np.isnan(labels), []
     for _ in range(steps):
-        belief = np.where(np.isnan(labels), belief, labels)
+        belief = np.where(known, labels, belief)
         model = _most_likely(votes, counts * np.stack([1 - belief, belief]))
         belief = model.posterior(votes)
-    return model
+        tried.append((counts[known] @ (belief - labels)[known] ** 2, model))
+    return min(reversed(tried), key=lambda step: step[0])[1]
 
 
 def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
