@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from doseledger.llm.batches import expand_ranges
 from doseledger.llm.words import TermCounts
 
-SHARD_SCHEMA = "doc_ids array<long>, lengths array<long>, terms array<string>, df array<int>, docs binary, tf binary"
+SHARD_SCHEMA = "doc_ids array<long>, lengths array<long>, terms string, df array<int>, docs binary, tf binary"
 _BLOCK = 16
 _LONG_LISTS = 128
 # Lists may lag while their upper bounds together stay below this share of the threshold.
@@ -16,11 +16,11 @@ _LAGGING_SHARE = 0.8
 
 
 def build_shard(doc_ids: np.ndarray, slices: Sequence[TermCounts]) -> pa.RecordBatch:
-    """One row of ``SHARD_SCHEMA``: term by term, the ``df`` documents that hold it and how often they do."""
+    """One row of ``SHARD_SCHEMA``: for each of the space-separated terms, its ``df`` documents and their counts."""
     vocabulary = pa.concat_arrays([part.terms for part in slices]).dictionary_encode()
     term_offsets = np.cumsum([0, *[len(part.terms) for part in slices]])
     row_offsets = np.cumsum([0, *[len(part.lengths) for part in slices]])
-    renumbered = vocabulary.indices.to_numpy()
+    spellings, renumbered = vocabulary.dictionary, vocabulary.indices.to_numpy()
     term = np.concatenate([renumbered[part.term + offset] for part, offset in zip(slices, term_offsets)])
     docs = np.concatenate([(part.row + offset).astype(np.uint16) for part, offset in zip(slices, row_offsets)])
     order = np.sort(term.astype(np.int64) << 32 | np.arange(len(term))) & 0xFFFFFFFF
@@ -28,8 +28,8 @@ def build_shard(doc_ids: np.ndarray, slices: Sequence[TermCounts]) -> pa.RecordB
         {
             "doc_ids": [doc_ids],
             "lengths": [np.concatenate([part.lengths for part in slices])],
-            "terms": pa.ListArray.from_arrays([0, len(vocabulary.dictionary)], vocabulary.dictionary),
-            "df": [np.bincount(term, minlength=len(vocabulary.dictionary)).astype(np.int32)],
+            "terms": pc.binary_join(pa.ListArray.from_arrays([0, len(spellings)], spellings), " "),
+            "df": [np.bincount(term, minlength=len(spellings)).astype(np.int32)],
             "docs": [docs[order].tobytes()],
             "tf": [np.concatenate([part.count.astype(np.uint32) for part in slices])[order].tobytes()],
         }
@@ -37,7 +37,7 @@ def build_shard(doc_ids: np.ndarray, slices: Sequence[TermCounts]) -> pa.RecordB
 
 
 class ShardSearcher:
-    """A shard's postings as BM25 impacts under the whole corpus's mean length, with their list and block maxima.
+    """A shard's postings as BM25 gains under the whole corpus's statistics, with their list and block maxima.
 
     WAND advances the cursors of rare terms and lets those of common terms lag, counting only their upper bounds.
     A document is a pivot if that could reach the threshold, and is evaluated if the maxima of its block agree. Here
@@ -46,56 +46,50 @@ class ShardSearcher:
     order of adding, and equal texts tie exactly in whichever shards they lie.
     """
 
-    def __init__(self, shard: pa.RecordBatch, mean_length: float, k1: float, b: float):
-        self.terms = shard["terms"].flatten()
-        self._doc_ids = shard["doc_ids"].flatten().to_numpy()
-        self._df = shard["df"].flatten().to_numpy()
-        self._starts = np.cumsum(self._df) - self._df
-        self._docs = np.frombuffer(shard["docs"][0].as_buffer(), np.uint16)
+    def __init__(self, shard: pa.RecordBatch, idf: np.ndarray, mean_length: float, k1: float, b: float):
+        self._doc_ids, df = shard["doc_ids"].flatten().to_numpy(), shard["df"].flatten().to_numpy()
+        offsets = np.append(0, np.cumsum(df))
+        docs = np.frombuffer(shard["docs"][0].as_buffer(), np.uint16)
         tf = np.frombuffer(shard["tf"][0].as_buffer(), np.uint32)
         damping = k1 * (1 - b + b * shard["lengths"].flatten().to_numpy() / mean_length)
-        self._impacts = tf * (k1 + 1) / (tf + damping[self._docs])
+        gains = np.rint(tf / (damping.take(docs) + tf) * (idf * (k1 + 1)).repeat(df))
+        self._docs, self._gains = _Lists(docs, offsets), _Lists(gains, offsets)
 
-        longest = np.argsort(self._df)[-_LONG_LISTS:]
-        self._long_list = np.full(len(self._df), -1, np.int16)
+        longest = np.argpartition(df, max(len(df) - _LONG_LISTS, 0))[-_LONG_LISTS:]
+        self._long_list = np.full(len(df), -1, np.int16)
         self._long_list[longest] = np.arange(len(longest))
-        postings = expand_ranges(self._starts[longest], self._df[longest])
         blocks = -(-len(self._doc_ids) // _BLOCK)
         self._dense = np.zeros((len(longest), blocks * _BLOCK))
-        self._dense[np.arange(len(longest)).repeat(self._df[longest]), self._docs[postings]] = self._impacts[postings]
+        self._dense[np.arange(len(longest)).repeat(df[longest]), self._docs.of(longest)] = self._gains.of(longest)
         self._block_max = self._dense.reshape(len(longest), blocks, _BLOCK).max(axis=2)
         self._list_max = self._block_max.max(axis=1)
         self.evaluated = 0
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, terms: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best documents that reach ``threshold``, ties going to the smaller id."""
-        is_long = self._long_list[terms] >= 0
-        short = terms[~is_long]
-        postings = expand_ranges(self._starts[short], self._df[short])
-        gains = np.rint(self._impacts[postings] * weights[~is_long].repeat(self._df[short]))
-        known = np.bincount(self._docs[postings], gains, minlength=self._dense.shape[1]).astype(float, copy=False)
-        lists, weights = self._long_list[terms[is_long]], weights[is_long]
+        lists = self._long_list[terms]
+        short, lists = terms[lists < 0], lists[lists >= 0].astype(np.int64)
+        known = np.zeros(self._dense.shape[1])
+        np.add.at(known, self._docs.of(short), self._gains.of(short))
 
         promising = np.flatnonzero(known >= threshold / 2)
         if len(promising) >= k:
             promising = promising[np.argpartition(-known[promising], k - 1)[:k]]
-            threshold = max(threshold, (known[promising] + self._jump(lists, weights, promising)).min())
-        ceilings = weights * self._list_max[lists] + 1
-        by_ceiling = np.argsort(ceilings)
-        may_lag = ceilings[by_ceiling].cumsum() < _LAGGING_SHARE * threshold
-        lagging, advanced = by_ceiling[may_lag], by_ceiling[~may_lag]
-        for index in advanced:
-            known += np.rint(self._dense[lists[index]] * weights[index])
-        lists, weights = lists[lagging], weights[lagging]
-
-        pivots = np.flatnonzero(known >= threshold - ceilings[lagging].sum())
-        bounds = known[pivots] + (weights @ self._block_max[lists] + len(lists))[pivots // _BLOCK]
+            threshold = max(threshold, (known[promising] + self._jump(lists, promising)).min())
+        lists = lists[self._list_max[lists].argsort()]
+        may_lag = self._list_max[lists].cumsum() < _LAGGING_SHARE * threshold
+        for advanced in lists[~may_lag].tolist():
+            known += self._dense[advanced]
+        lagging = lists[may_lag]
+
+        pivots = np.flatnonzero(known >= threshold - self._list_max[lagging].sum())
+        bounds = known[pivots] + self._block_max[lagging].sum(axis=0)[pivots // _BLOCK]
         best, scores, stride = pivots[:0], bounds[:0], 4 * k
         while len(live := np.flatnonzero(bounds >= threshold)):
             if len(live) > stride:
                 live = live[np.argpartition(-bounds[live], stride)]
             now, pivots, bounds = pivots[live[:stride]], pivots[live[stride:]], bounds[live[stride:]]
-            full = known[now] + self._jump(lists, weights, now)
+            full = known[now] + self._jump(lagging, now)
             good = full >= threshold
             best, scores = np.append(best, self._doc_ids[now[good]]), np.append(scores, full[good])
             top = np.lexsort([best, -scores])[:k]
@@ -104,7 +98,18 @@ class ShardSearcher:
             stride *= 8
         return best, scores
 
-    def _jump(self, lists: np.ndarray, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    def _jump(self, lists: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """What the long ``lists`` add to the scores of ``docs``."""
         self.evaluated += len(docs)
-        return np.rint(self._dense[lists[:, None], docs] * weights[:, None]).sum(axis=0)
+        return self._dense.take(lists[:, None] * self._dense.shape[1] + docs).sum(axis=0)
+
+
+class _Lists:
+    """An array cut into lists at ``offsets``. Seen as byte strings, any choice of them is gathered by block copies."""
+
+    def __init__(self, values: np.ndarray, offsets: np.ndarray):
+        buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+        self._bytes, self._kind = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers), values.dtype
+
+    def of(self, lists: np.ndarray) -> np.ndarray:
+        return np.frombuffer(self._bytes.take(lists).buffers()[2], self._kind)

@@ -43,7 +43,7 @@ class SearchIndex:
     words: int
 
     def search(
-        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 400_000
+        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 1_000_000
     ) -> DataFrame:
         """The ``k`` best documents for each of ``queries`` (``query_id``, ``text``), with ``rank`` and ``score``.
 
@@ -53,7 +53,7 @@ class SearchIndex:
         one are joined.
         """
         weighted = stage(self._weigh(queries), "weighted-queries")
-        blocks = (weighted.agg(F.sum(F.size("terms"))).first()[0] or 0) // block_terms + 1
+        blocks = (weighted.agg(F.sum(F.size("weights"))).first()[0] or 0) // block_terms + 1
         search = partial(_search_shards, k=k, mean_length=max(self.words, 1) / max(self.documents, 1), k1=k1, b=b)
         best = queries.sparkSession.createDataFrame([], f"{_HITS}, place int")
         for wave in self._waves():
@@ -68,15 +68,16 @@ class SearchIndex:
         return best.select("query_id", F.col("place").alias("rank"), "doc_id", score.alias("score"))
 
     def _weigh(self, queries: DataFrame) -> DataFrame:
-        """Each query's ``terms`` that the corpus knows, with their idf in points."""
+        """Each query's space-separated ``terms`` that the corpus knows, and as ``weights`` their idf in points."""
         texts = queries.select(F.col("query_id").cast("long"), valid_text().alias("text")).dropna()
         asked = texts.mapInArrow(_query_terms, "query_id long, term string")
-        per_shard = self.shards.select(F.inline(F.arrays_zip("terms", "df"))).toDF("term", "df")
+        per_shard = self.shards.select(F.inline(F.arrays_zip(F.split("terms", " "), "df"))).toDF("term", "df")
         df = F.sum("df")
         idf = F.log1p((self.documents - df + 0.5) / (df + 0.5))
         weights = per_shard.groupBy("term").agg((idf * _POINTS_PER_UNIT).alias("weight"))
-        terms = F.collect_set(F.struct("term", "weight")).alias("terms")
-        return skew_join(asked, weights, "term").groupBy("query_id").agg(terms)
+        known = F.collect_set(F.struct("term", "weight")).alias("known")
+        weighed = skew_join(asked, weights, "term").groupBy("query_id").agg(known)
+        return weighed.selectExpr("query_id", "array_join(known.term, ' ') AS terms", "known.weight AS weights")
 
     def _waves(self) -> list[DataFrame]:
         """The shards in the random order of their ``lot``, cut so that each wave multiplies the number searched."""
@@ -130,17 +131,16 @@ def _search_shards(
 ) -> Iterator[pa.RecordBatch]:
     """For each row of a shard and a block of queries, the hits that beat a query's k-th best so far."""
     for pair in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        searcher, queries = ShardSearcher(pair, mean_length, k1, b), pair["queries"].flatten()
-        asked = queries.field("terms").flatten()
-        terms = pc.index_in(asked.field("term"), searcher.terms).fill_null(-1).to_numpy()
-        present = np.flatnonzero(terms >= 0)
-        terms, weights = terms[present].astype(np.int64), asked.field("weight").to_numpy()[present]
-        ends = np.searchsorted(present, np.cumsum(queries.field("terms").value_lengths()))
+        queries, vocabulary = pair["queries"].flatten(), pc.split_pattern(pair["terms"], " ").flatten()
+        terms = pc.index_in(pc.split_pattern(queries.field("terms"), " ").flatten(), vocabulary)
+        present, terms = np.flatnonzero(terms.is_valid()), terms.drop_null().to_numpy().astype(np.int64)
+        idf = np.zeros(len(vocabulary))
+        idf[terms] = queries.field("weights").flatten().to_numpy()[present]
+        searcher = ShardSearcher(pair, idf, mean_length, k1, b)
+
+        per_query = np.split(terms, np.searchsorted(present, np.cumsum(queries.field("weights").value_lengths())))
         to_beat, holder = queries.field("points").to_numpy(), queries.field("doc_id").to_numpy()
-        hits = [
-            searcher.search(terms[start:end], weights[start:end], k, threshold)
-            for (start, end), threshold in zip(pairwise([0, *ends]), to_beat)
-        ]
+        hits = [searcher.search(own, k, threshold) for own, threshold in zip(per_query, to_beat)]
         query = np.arange(len(hits)).repeat([len(ids) for ids, _ in hits])
         ids, points = (np.concatenate(column) for column in zip(*hits))
         found = pa.record_batch({"query_id": queries.field("query_id").take(query), "doc_id": ids, "points": points})

@@ -71,9 +71,8 @@ def test_pruning_spares_most_documents():
     chance = random.Random(9)
     words = count_words(pa.array([corpora.prose(chance, 60, vocabulary=50_000) for _ in range(4000)]))
     shard = build_shard(np.arange(4000), [words])
-    searcher, terms = ShardSearcher(shard, 60, 1.2, 0.75), words.term[words.row == 7]
-    weights = np.log(4000 / shard["df"].flatten().to_numpy()[terms]) * 2**30
-    assert searcher.search(terms, weights, 10, 0.5)[0][0] == 7
+    searcher = ShardSearcher(shard, np.log(4000 / shard["df"].flatten().to_numpy()) * 2**30, 60, 1.2, 0.75)
+    assert searcher.search(words.term[words.row == 7], 10, 0.5)[0][0] == 7
     assert searcher.evaluated < 1000
 
 
