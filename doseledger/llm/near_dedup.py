@@ -23,6 +23,7 @@ from xxhash import xxh3_128_digest
 
 from doseledger.llm.batches import byte_sizes, chunks, expand_ranges, run_starts, text_slices
 from doseledger.llm.corpus import TEXT_KEY, packed_row, text, text_key, unpack_row
+from doseledger.llm.forests import find_roots
 from doseledger.llm.odd_sketch import SKETCH_BITS, Sketcher, sketch_distances
 from doseledger.operators.components import label_components
 from doseledger.operators.joins import skew_join
@@ -108,7 +109,7 @@ def _signature(sketcher: Sketcher, texts: Column) -> Column:
 
 
 def _connect_closest(entries: DataFrame, candidates: DataFrame, sketcher: Sketcher, block: int) -> DataFrame:
-    """Each candidate's ``component`` after checking it against its closest earlier node."""
+    """Each candidate's ``component`` after checking it against its closest earlier node. Such links form a forest."""
 
     @F.arrow_udf("boolean")
     def linked(texts: pa.Array, others: pa.Array) -> pa.Array:
@@ -122,7 +123,8 @@ def _connect_closest(entries: DataFrame, candidates: DataFrame, sketcher: Sketch
     pairs = keep_first(offers, ["node"], ["distance", "other"]).join(texts, "node")
     pairs = skew_join(pairs, texts.toDF("other", "other_text"), "other")
     links = stage(pairs.where(linked.asNondeterministic()("text", "other_text")).select("node", "other"), "links")
-    return stage(label_components(candidates.select("node"), links, "node", "component"), "components")
+    trees = candidates.select("node").join(find_roots(links), "node", "left")
+    return trees.select("node", F.coalesce("root", "node").alias("component"))
 
 
 def _closest_earlier(batches: Iterator[pa.RecordBatch], sketcher: Sketcher) -> Iterator[pa.RecordBatch]:
@@ -167,6 +169,8 @@ def _connect_rest(
 
     tiles = _tiles(members, block * _SHINGLES_PER_SIDE)
     links = stage(tiles.mapInArrow(partial(_link_tiles, sketcher=sketcher), "one long, other long"), "links")
+    if links.isEmpty():
+        return labels
     merged = label_components(labels, links, "component", "merged")
     return merged.select("node", F.col("merged").alias("component"))
 
