@@ -31,11 +31,11 @@ OUTCOMES = {
 _FIELDS = ("first_name", "last_name", "birth_date", "card", "postcode", "street")
 
 # Two records are compared if they agree on one of these and have nearly the same name, or agree on one of the latter.
-_RULES_WITH_NAME = (("birth_date",), ("card", "postcode"), ("postcode", "street"))
+_RULES_WITH_NAME = (("birth_date",), ("card",), ("postcode", "street"))
 _RULES_WITHOUT_NAME = tuple(
-    ("birth_date", name, *place)
+    ("birth_date", name, *evidence)
     for name in ("first_name", "last_name")
-    for place in (("card", "postcode"), ("postcode", "street"))
+    for evidence in (("card",), ("postcode", "street"))
 )
 
 # For a pair with the same card, the whole part of the binary logarithm of how many other ids hold it.
@@ -112,7 +112,7 @@ def fit_linkage(patients: DataFrame) -> LinkageModel:
     distinct = distinct.select(records.columns)
     originals = distinct.select(*_FIELDS, F.struct("*").alias("a"))
     copies = null_safe_join(records.select(*_FIELDS, F.struct("*").alias("b")), originals, _FIELDS).select("a", "b")
-    full_name = F.concat("first_name", F.lit(" "), "last_name")
+    full_name = blank_to_null(F.concat_ws(" ", "first_name", "last_name"))
     candidates = candidate_pairs(distinct, full_name, _RULES_WITH_NAME, _RULES_WITHOUT_NAME)
     compared = cut_lineage(_compare(candidates.union(copies)))
     # Distinct records hashed into as many blocks as there are records: each meets one stranger on average.
