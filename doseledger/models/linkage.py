@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.functions.text import blank_to_null
-from doseledger.operators.blocking import candidate_pairs, pairs_within_blocks
+from doseledger.operators.blocking import candidate_pairs
+from doseledger.operators.edit_distance import similar_texts
 from doseledger.operators.joins import null_safe_join, skew_join
 from doseledger.session import cut_lineage
 
@@ -29,13 +30,13 @@ OUTCOMES = {
 }
 
 _FIELDS = ("first_name", "last_name", "birth_date", "card", "postcode", "street")
+_NAMES = ("first_name", "last_name")
+_CLOSE_EDITS = 2
 
 # Two records are compared if they agree on one of these and have nearly the same name, or agree on one of the latter.
 _RULES_WITH_NAME = (("birth_date",), ("card",), ("postcode", "street"))
 _RULES_WITHOUT_NAME = tuple(
-    ("birth_date", name, *evidence)
-    for name in ("first_name", "last_name")
-    for evidence in (("card",), ("postcode", "street"))
+    ("birth_date", name, *evidence) for name in _NAMES for evidence in (("card",), ("postcode", "street"))
 )
 
 # For a pair with the same card, the whole part of the binary logarithm of how many other ids hold it.
@@ -115,10 +116,7 @@ def fit_linkage(patients: DataFrame) -> LinkageModel:
     full_name = blank_to_null(F.concat_ws(" ", "first_name", "last_name"))
     candidates = candidate_pairs(distinct, full_name, _RULES_WITH_NAME, _RULES_WITHOUT_NAME)
     compared = cut_lineage(_compare(candidates.union(copies)))
-    # Distinct records hashed into as many blocks as there are records: each meets one stranger on average.
-    shuffled = records.select(F.struct("*").alias("record"), F.pmod(F.xxhash64("*"), F.lit(size + 1)).alias("block"))
-    by_chance = _pattern_counts(_compare(pairs_within_blocks(shuffled)))
-    learned = _maximise_expectation(_pattern_counts(compared), by_chance, size * (size - 1) / 2, ids)
+    learned = _maximise_expectation(_pattern_counts(compared), _chance_counts(records), size * (size - 1) / 2, ids)
     return LinkageModel(compared, ids, *learned)
 
 
@@ -140,7 +138,7 @@ def _compare(pairs: DataFrame) -> DataFrame:
     """The position in ``OUTCOMES`` of each comparison, for pairs of records with different ids."""
 
     def name(field: str) -> str:
-        distance = f"levenshtein(a.{field}, b.{field}, 2)"
+        distance = f"levenshtein(a.{field}, b.{field}, {_CLOSE_EDITS})"
         return f"CASE sign({distance}) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN -1 THEN 2 END AS {field}"
 
     return pairs.where("a.patient_id != b.patient_id").selectExpr(
@@ -156,6 +154,47 @@ def _compare(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _chance_counts(records: DataFrame) -> dict[str, np.ndarray]:
+    """How often ``_compare`` would give each outcome over all pairs of records, from the frequencies of values."""
+    plain = (*_NAMES, "birth_date", "card", "postcode")
+    placed = F.isnotnull("postcode") & F.isnotnull("street")
+    keyed = records.select(
+        "patient_id",
+        *[F.col(field).cast("string") for field in _FIELDS],
+        *[F.when(F.isnotnull(field), "").alias(f"any_{field}") for field in plain],
+        F.when(placed, F.col("street")).alias("placed_street"),
+        F.when(placed, F.to_json(F.array("postcode", "street"))).alias("address"),
+    )
+    held = keyed.unpivot("patient_id", None, "field", "text").dropna().groupBy("field", "text", "patient_id").count()
+    equal = dict.fromkeys(keyed.columns[1:], 0) | _equal_pairs(held)
+    close = _close_pairs(held.where(F.col("field").isin(*_NAMES)))
+    unequal = {field: equal[f"any_{field}"] - equal[field] for field in plain}
+    counts = {name: (equal[name], close.get(name, 0), unequal[name] - close.get(name, 0)) for name in _NAMES}
+    counts |= {field: (equal[field], unequal[field]) for field in ("birth_date", "card")}
+    # Equal streets are one address unless both records have a postcode and these differ.
+    same_address = equal["street"] - equal["placed_street"] + equal["address"]
+    counts["address"] = (same_address, equal["postcode"] - equal["address"], unequal["postcode"])
+    return {name: np.array(counts[name], dtype=float) for name in OUTCOMES}
+
+
+def _equal_pairs(held: DataFrame) -> dict[str, int]:
+    """Per ``field``, the pairs of records with the same ``text`` and different ids. ``held`` counts each id's own."""
+    values = held.groupBy("field", "text").agg(F.expr("(sum(count) * sum(count) - sum(count * count)) div 2 AS pairs"))
+    return dict(values.groupBy("field").sum("pairs").collect())
+
+
+def _close_pairs(held: DataFrame) -> dict[str, int]:
+    """Like ``_equal_pairs`` for texts a few edits apart: the pairs in the whole register, less those within an id."""
+    blocks = held.withColumn("block", F.explode(F.array(F.array("field"), F.array("field", "patient_id"))))
+    texts = blocks.groupBy("block", "text").agg(F.sum("count").alias("records"))
+    varied = texts.groupBy("block").count().where("count > 1")
+    texts = cut_lineage(skew_join(texts, varied, "block", "left_semi"))
+    close = similar_texts(texts.select("block", "text"), _CLOSE_EDITS).where("distance > 0")
+    for side in ("a", "b"):
+        close = skew_join(close, texts.toDF("block", f"text_{side}", side), ["block", f"text_{side}"])
+    return dict(close.groupBy(F.col("block")[0]).agg(F.expr("sum(if(size(block) = 1, a * b, -a * b))")).collect())
+
+
 def _pattern_counts(compared: DataFrame) -> np.ndarray:
     """One row per pattern: its outcomes and its card's spread, -1 for none, and then how many pairs show it."""
     rows = compared.fillna(-1).groupBy(*OUTCOMES, _SPREAD).count().collect()
@@ -175,11 +214,11 @@ def _shares(counts: np.ndarray) -> np.ndarray:
 
 
 def _maximise_expectation(
-    candidates: np.ndarray, by_chance: np.ndarray, all_pairs: float, ids: int, passes: int = 100
+    candidates: np.ndarray, by_chance: dict[str, np.ndarray], all_pairs: float, ids: int, passes: int = 100
 ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Pairs that are no candidates count as strangers, whose chances stay as measured on the random pairs."""
+    """Pairs that are no candidates count as strangers, whose chances stay as counted over all pairs."""
     shown, spread, counts = _indicators(candidates), candidates[:, [-2]], candidates[:, [-1]]
-    strangers = {name: by_chance[:, -1] @ outcomes + 0.5 for name, outcomes in _indicators(by_chance).items()}
+    strangers = {name: outcomes + 0.5 for name, outcomes in by_chance.items()}
     expected = np.zeros((len(candidates), 2))
     related = np.full(2, counts.sum() / 4)
     for _ in range(passes):

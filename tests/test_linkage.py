@@ -1,5 +1,10 @@
 """Which records linkage compares, and what it weighs them against. All people and card numbers are made up."""
 
+import random
+
+import numpy as np
+import pytest
+
 from doseledger.models import linkage
 from tests.compare import rows_of
 from tests.records import patient, register
@@ -22,3 +27,29 @@ def test_a_person_who_moved_is_compared_despite_a_gap_in_name_or_birth_date(spar
     pairs = linkage.fit_linkage(register(spark, people).patients()).scored_pairs()
     expected = [(f"A{number}", f"B{number}") for number in range(len(gaps))]
     assert sorted(rows_of(pairs.select("patient_id_a", "patient_id_b"))) == expected
+
+
+def test_chance_agreement_is_that_of_comparing_all_pairs(spark):
+    chance = random.Random(6)
+
+    def name() -> str:
+        return "".join(chance.choices("abé", k=chance.randrange(9)))
+
+    def anyone() -> dict:
+        values = {
+            "date_of_birth": ["1980-01-01", "1990-05-06", "2001-02-03", "unknown"],
+            "medicare_number": ["0000", "0000", name(), None],
+            "postcode": ["2000", "2001", "6000", None],
+            "address_line1": ["1 Old Road", "2 New Road", name(), None],
+        }
+        drawn = {field: chance.choice(choices) for field, choices in values.items()}
+        return patient(f"P{chance.randrange(120)}", first_name=name(), last_name=name(), **drawn)
+
+    patients = register(spark, [anyone() for _ in range(250)]).patients()
+    records = linkage._records(patients)
+    everyone = records.selectExpr("struct(*) AS a").crossJoin(records.selectExpr("struct(*) AS b")).where("a < b")
+    compared = linkage._compare(everyone).toArrow()
+    learned = {row[:2]: row.u_probability for row in linkage.fit_linkage(patients).weights().collect()}
+    for comparison, outcomes in linkage.OUTCOMES.items():
+        counts = np.bincount(compared[comparison].drop_null().to_numpy()) + 0.5
+        assert [learned[comparison, outcome] for outcome in outcomes] == pytest.approx(counts / counts.sum(), rel=1e-9)
