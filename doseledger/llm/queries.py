@@ -21,7 +21,6 @@ from doseledger.llm.sharding import assign_shards
 from doseledger.llm.suffix_dedup import remove_repeated_strings
 from doseledger.llm.tokenizer import BytePairTokenizer, read_ranks
 from doseledger.llm.toxicity import fit_toxicity
-from doseledger.session import stage
 
 SOURCE_WEIGHTS = (1, 2, 3)
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -104,14 +103,11 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feistel_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 24 shards whose row counts are at most one apart. Copies are placed one by one."""
-    described = read_table(spark, data_dir, "documents").select(
-        "doc_id",
-        (F.octet_length(text()).cast("long") + _ID_BYTES).alias("size"),
-        F.crc32(text().cast("binary")).alias("text_crc32"),
-    )
-    placed = assign_shards(stage(described, "document-digests"), shards=24)
+    placed = assign_shards(read_table(spark, data_dir, "documents"), shards=24)
+    size = (F.octet_length(text()).cast("long") + _ID_BYTES).alias("size")
+    text_crc32 = F.crc32(text().cast("binary")).alias("text_crc32")
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "row_number")
+    return placed.select("doc_id", size, text_crc32, law, "shard", "slot", grown_shard, "row_number")
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,16 @@ def test_the_query_describes_and_places_every_document(spark, small_sample):
     assert_even_and_gapless(placed, len(encoded), 24)
 
 
+def test_the_query_shards_whole_documents_and_describes_what_comes_out(spark, small_sample, monkeypatch):
+    def overwriting(documents, shards):
+        assert documents.columns == queries.read_table(spark, small_sample, "documents").columns
+        return assign_shards(documents, shards).withColumn("text", F.lit("damaged"))  # made up for the test
+
+    monkeypatch.setattr(queries, "assign_shards", overwriting)
+    digests = queries.feistel_shards(spark, small_sample).select("size", "text_crc32")
+    assert set(rows_of(digests)) == {(len("damaged") + 8, zlib.crc32(b"damaged"))}
+
+
 def test_places_follow_from_ids_and_seed_alone(spark):
     rows = spark.range(-300, 700).toDF("doc_id")
     placed = assign_shards(rows, 7, seed=1)
