@@ -2,16 +2,17 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doseledger.llm.batches import byte_sizes, chunks, text_slices
+from doseledger.llm.batches import byte_sizes, chunks
 from doseledger.llm.words import count_words, count_words_and_stems, stems_of
+from doseledger.operators.joins import skew_join
+from doseledger.session import stage
 
 # Everyday abusive words by kind and language. A star marks a stem of three, four or six letters.
 LEXICONS = {
@@ -82,12 +83,13 @@ class Voters:
         return (ballots[:, None] >> np.arange(len(self.names)) & 1).astype(np.int8)
 
 
-def mine_lexicons(labelled: DataFrame, max_terms: int = 20_000) -> dict[str, list[str]]:
-    """Lexicons of a corpus's own abuse, from all rows of ``labelled`` (``text``, ``toxic``); ``max_terms`` in all.
+def mine_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
+    """Lexicons of a corpus's own abuse, from all rows of ``labelled`` (``text``, ``toxic``).
 
     A word or stem is a candidate if nearly all its uses are in toxic texts. A text counts for a few uses at most, and
     a long one for less, since it holds many rare words by chance. Candidates still include the harmless words of a
     toxic text that was copied, so each toxic text nominates only its strongest, and a term needs two nominations.
+    Every such term is kept, which makes at most three for every two toxic texts.
     """
     base_rate = labelled.agg(F.avg("toxic")).first()[0]
     if base_rate in (None, 0, 1):
@@ -95,13 +97,13 @@ def mine_lexicons(labelled: DataFrame, max_terms: int = 20_000) -> dict[str, lis
     uses = labelled.mapInArrow(_term_uses, "term string, uses int, toxic int").groupBy("term")
     uses = uses.agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
     precision = F.col("toxic") / (F.col("uses") + _USUAL_WORDS)
-    strongest = uses.where(precision >= (3 + base_rate) / 4)
-    strongest = strongest.orderBy(F.desc(F.col("toxic") * precision**4), "term").limit(max_terms)
-    candidates = pa.array([row.term for row in strongest.collect()], pa.string())
+    candidates = uses.where(precision >= (3 + base_rate) / 4)
+    candidates = stage(candidates.select("term", (-F.col("toxic") * precision**4).alias("rank")), "candidate-terms")
 
-    nominations = labelled.where("toxic = 1").mapInArrow(partial(_nominate, candidates=candidates), "place int")
-    places = sorted(row.place for row in nominations.groupBy("place").count().where("count >= 2").collect())
-    terms = [candidates[place].as_py() for place in places]
+    toxic = labelled.where("toxic = 1").select(F.monotonically_increasing_id().alias("text_id"), "text")
+    forms = skew_join(toxic.mapInArrow(_word_forms, "text_id long, word long, term string"), candidates, "term")
+    nominated = _nominations(forms).groupBy("rank", "term").count().where("count >= 2").toArrow()
+    terms = nominated.sort_by([("rank", "ascending"), ("term", "ascending")])["term"].to_pylist()
     return {f"mined {turn + 1}": terms[turn::_MINED_LEXICONS] for turn in range(min(_MINED_LEXICONS, len(terms)))}
 
 
@@ -117,12 +119,19 @@ def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([counts.terms, *sums], ["term", "uses", "toxic"])
 
 
-def _nominate(batches: Iterator[pa.RecordBatch], candidates: pa.Array) -> Iterator[pa.RecordBatch]:
-    """The places among ``candidates`` of each text's strongest words, each word in its strongest form."""
-    for texts in text_slices(batch["text"] for batch in batches):
-        words = count_words(texts)
-        places = [pc.index_in(forms, candidates) for forms in [words.terms, *stems_of(words.terms)]]
-        place = pc.min_element_wise(*places).fill_null(-1).to_numpy()[words.term]
-        held = np.unique((words.row << 32 | place)[place >= 0])
-        best = np.arange(len(held)) - np.searchsorted(held, held >> 32 << 32) < _NOMINATIONS_PER_TEXT
-        yield pa.record_batch({"place": held[best].astype(np.int32)})
+def _word_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct words and their stems. Within a text, the forms of one word share its number."""
+    for batch in batches:
+        for part in chunks(byte_sizes(batch["text"]), 2**21):
+            words = count_words(batch["text"][part])
+            text_id, word = batch["text_id"][part].take(words.row), pa.array(words.term, pa.int64())
+            for forms in [words.terms, *stems_of(words.terms)]:
+                yield pa.record_batch({"text_id": text_id, "word": word, "term": forms.take(word)}).drop_null()
+
+
+def _nominations(forms: DataFrame) -> DataFrame:
+    """Each text's strongest words, each word in its strongest form. The strongest has the lowest ``rank``."""
+    words = forms.groupBy("text_id", "word").agg(F.min(F.struct("rank", "term")).alias("form"))
+    held = words.select("text_id", "form.*").distinct()
+    place = F.row_number().over(Window.partitionBy("text_id").orderBy("rank", "term"))
+    return held.withColumn("place", place).where(F.col("place") <= _NOMINATIONS_PER_TEXT)

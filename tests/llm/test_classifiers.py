@@ -12,6 +12,7 @@ from doseledger.llm.label_model import fit_label_model
 from doseledger.llm.ordinal import Features, fit_ordinal
 from doseledger.llm.quality import fit_quality
 from doseledger.llm.toxicity import fit_toxicity
+from doseledger.llm.voters import mine_lexicons
 from tests.compare import assert_same, rows_of
 from tests.llm import corpora
 from tests.records import frame
@@ -79,6 +80,18 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     assert_same(model.drop_toxic(rows), rows.where("NOT doc_id <=> 7"))
 
 
+@pytest.mark.parametrize("words_per_text", [3, 300])
+def test_a_rare_insult_is_mined_however_many_terms_are_stronger(spark, words_per_text):
+    words = [np.base_repr(number, 36).lower().zfill(3) for number in range(21_000)]
+    copied = [words[start : start + words_per_text] for start in range(0, len(words), words_per_text)]
+    toxic = [" ".join(text) for text in copied] * 12 + ["zzz"] * 9
+    rows = [(text, 1) for text in toxic] + [("hello", 0)] * len(toxic)
+    mined = mine_lexicons(frame(spark, "text string, toxic int", rows))
+    terms = sorted(term for lexicon in mined.values() for term in lexicon)
+    assert terms[-1] == "zzz"
+    assert terms[:-1] == [word for text in copied for word in text[:3]]
+
+
 def test_quality_is_recognised_in_held_out_rows(spark, medium_sample):
     judged = held_out_rows(queries.quality_grades(spark, medium_sample), medium_sample)
     assert judged.kept[judged.quality == 1].mean() >= 0.97
