@@ -4,11 +4,13 @@ import contextlib
 import io
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from doseledger import session
 from doseledger.jobs import housekeeping
+from doseledger.sources import tables
 from tests.compare import rows_of
 from tests.records import frame
 
@@ -54,3 +56,18 @@ def test_comparing_tables_tells_apart_rows_whose_values_run_together(spark):
     pairs = [(one, other) for one in ODD_TEXTS for other in ODD_TEXTS]
     before, after = (frame(spark, "a string, b string", rows) for rows in (pairs[::3] * 2, pairs[1::3] + pairs[:1]))
     assert rows_of(housekeeping.compare_tables({"t": before}, {"t": after})) == [("T", 132, 131, 65, 66)]
+
+
+def test_a_rebuild_deduplicates_the_raw_reports_once(warehouse, awkward, monkeypatch):
+    deploy.attach_history(warehouse, awkward)
+    staged = staged_by(housekeeping, monkeypatch)
+    assert len(housekeeping.rebuild(warehouse)) == 9
+    assert sum("raw_vaccinations" in file for rows in staged for file in rows.inputFiles()) == 1
+
+
+def test_a_table_of_a_few_buckets_is_written_compactly_by_the_tasks_that_hold_its_rows(spark, warehouse, tmp_path):
+    rows = spark.range(600, numPartitions=2).selectExpr("string(id) AS key")
+    warehouse.table("silver.things").replace(rows, sorted_by="key", size=3 * tables.BUCKET_BYTES)
+    groups = [pq.read_metadata(file).row_group(0) for file in tmp_path.rglob("_bucket=*/*.parquet")]
+    assert [group.column(0).compression for group in groups] == ["ZSTD"] * 6
+    assert sum(group.num_rows for group in groups) == 600
