@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from doseledger import session
+from doseledger import Warehouse, session
 from doseledger.jobs import housekeeping
 from doseledger.sources import tables
-from tests.compare import rows_of
+from tests.compare import assert_same, rows_of
 from tests.records import frame
 
 # Made-up texts that contain, or look like, the marks of a packed row.
@@ -71,3 +71,15 @@ def test_a_table_of_a_few_buckets_is_written_compactly_by_the_tasks_that_hold_it
     groups = [pq.read_metadata(file).row_group(0) for file in tmp_path.rglob("_bucket=*/*.parquet")]
     assert [group.column(0).compression for group in groups] == ["ZSTD"] * 6
     assert sum(group.num_rows for group in groups) == 600
+
+
+@pytest.mark.parametrize("few_bytes", [0, 2**20])
+def test_reading_a_table_does_not_shuffle_the_rows_that_no_withdrawal_names(large, tmp_path, monkeypatch, few_bytes):
+    monkeypatch.setattr(tables, "FEW_WITHDRAWN_BYTES", few_bytes)
+    rows = large.range(5000).selectExpr("string(nullif(id, 0)) AS key", "id AS value")
+    table = Warehouse(large, str(tmp_path)).table("silver.things")
+    table.replace(rows)
+    changes = rows.where("value < 50").selectExpr("*", "-1 AS copies")
+    table.append(changes.union(rows.where("value < 10").selectExpr("*", "1")), key=["key"])
+    assert_same(table.read(), rows.where("value < 10 OR value >= 50"))
+    assert 0 < shuffled(table.read())[0] < 500
