@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from doseledger import Warehouse, session
-from doseledger.jobs import housekeeping
+from doseledger import Register, Warehouse, schemas, session
+from doseledger.jobs import deploy, housekeeping
+from doseledger.jobs.refresh import refresh
+from doseledger.operators import id_set, joins
 from doseledger.sources import tables
 from tests.compare import assert_same, rows_of
 from tests.records import frame
@@ -83,3 +85,28 @@ def test_reading_a_table_does_not_shuffle_the_rows_that_no_withdrawal_names(larg
     table.append(changes.union(rows.where("value < 10").selectExpr("*", "1")), key=["key"])
     assert_same(table.read(), rows.where("value < 10 OR value >= 50"))
     assert 0 < shuffled(table.read())[0] < 500
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_looking_up_many_ids_does_not_shuffle_the_rows_of_the_others(large, exact):
+    rows = large.range(40_000).selectExpr("id", "string(id) AS key")
+    wanted = id_set.IdSet(rows.where("id % 100 = 0").select("key"), exact=exact)
+    found = wanted.narrow(rows, "key")
+    assert found.where("id % 100 = 0").count() == 400
+    assert_same(found.union(wanted.exclude(rows, "key")), rows)
+    assert 0 < shuffled(found)[0] < 4000
+
+
+def test_tables_stay_exact_when_lookups_let_many_other_rows_through(spark, warehouse, awkward, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+    monkeypatch.setattr(id_set, "MOST_LISTED", 0)
+    monkeypatch.setattr(tables, "FEW_WITHDRAWN_BYTES", 0)
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 20_000)
+    whole = Register.from_folder(spark, awkward)
+    dealt = [whole.raw(feed).selectExpr("*", "pmod(hash(*), 8) = 0 AS late") for feed in schemas.FEEDS]
+    for wave in ("NOT late", "late"):
+        deploy.import_history(warehouse, Register(*[rows.where(wave).drop("late") for rows in dealt]))
+        refresh(warehouse)
+    housekeeping.roll_back_load(warehouse, whole.latest_load().date())
+    rebuilt = Register.from_warehouse(warehouse).derived_tables()
+    session.map_concurrently(spark, lambda name: assert_same(warehouse.read(name), rebuilt[name]), rebuilt)
