@@ -81,7 +81,7 @@ STAGES = (
         ),
         tables.PERFORMANCE: _by_provider(
             _WITH_TALLIES,
-            _from_events(gold.provider_performance),
+            gold_changes.performance,
             gold_changes.performance_changes,
             gold.PERFORMANCE_KEY,
             adjusts_itself=True,

@@ -79,6 +79,22 @@ def trends_after(stored: Snapshot, events: Change, tallies: Change) -> DataFrame
     return gold.with_trend_rates(counts.where("doses_administered > 0"))
 
 
+def performance(events: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The rows of ``gold.provider_performance``, with antigens and dates taken from the providers' tallies."""
+    per_provider = gold.performance_events(events).groupBy(*gold.PERFORMANCE_KEY)
+    patients = F.count_distinct("patient_id").alias("unique_patients_served")
+    return _with_active_periods(per_provider.agg(*gold.named(gold.performance_sums()), patients), tallies)
+
+
+def _with_active_periods(counts: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The provider table from its other ``counts``. One shuffle of the tallies serves days and antigens alike."""
+    key = gold.PERFORMANCE_KEY
+    days = gold.performance_events(tallies.withColumnRenamed("events", COPIES)).repartition("provider_id", "antigen")
+    ranges = _remaining(days, *key, "antigen", "administration_date").groupBy(*key)
+    ranges = ranges.agg(*gold.active_period(), F.count_distinct("antigen").alias("distinct_vaccines_given"))
+    return gold.with_performance_rates(null_safe_join(counts, ranges, key))
+
+
 def performance_changes(stored: Snapshot, events: Change, tallies: Change) -> DataFrame:
     """Withdraw the rows of the providers that gained or lost events, and add them restated."""
     key, changed, providers = gold.PERFORMANCE_KEY, gold.performance_events(events.rows), events.ids("provider_id")
@@ -90,10 +106,7 @@ def performance_changes(stored: Snapshot, events: Change, tallies: Change) -> Da
         changed.groupBy(*key).agg(*gold.named(gold.performance_sums())),
         _distinct_steps(of_patients, changed, key, "patient_id", "unique_patients_served"),
     )
-    days = gold.performance_events(tallies.after.rows(provider_id=providers).withColumnRenamed("events", COPIES))
-    ranges = _remaining(days, *key, "antigen", "administration_date").groupBy(*key)
-    ranges = ranges.agg(*gold.active_period(), F.count_distinct("antigen").alias("distinct_vaccines_given"))
-    restated = gold.with_performance_rates(null_safe_join(counts, ranges, key))
+    restated = _with_active_periods(counts, tallies.after.rows(provider_id=providers))
     return former.withColumn(COPIES, F.lit(-1)).unionByName(weighted(restated))
 
 

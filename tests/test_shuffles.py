@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from doseledger import Register, Warehouse, schemas, session
 from doseledger.jobs import deploy, housekeeping
-from doseledger.jobs.refresh import refresh
+from doseledger.jobs.refresh import DERIVATIONS, refresh
 from doseledger.operators import id_set, joins
+from doseledger.plans import gold
 from doseledger.sources import tables
 from tests.compare import assert_same, rows_of
 from tests.records import frame
@@ -110,3 +111,21 @@ def test_tables_stay_exact_when_lookups_let_many_other_rows_through(spark, wareh
     housekeeping.roll_back_load(warehouse, whole.latest_load().date())
     rebuilt = Register.from_warehouse(warehouse).derived_tables()
     session.map_concurrently(spark, lambda name: assert_same(warehouse.read(name), rebuilt[name]), rebuilt)
+
+
+@pytest.fixture
+def events(large) -> DataFrame:
+    """Eight events in a row for each of 500 patients, who all have a provider of their own."""
+    return large.range(4000, numPartitions=2).selectExpr(
+        *[f"string(id div 8) AS {name}" for name in ("patient_id", "provider_id", "practice_name")],
+        *[f"'Y' AS {name}" for name in ("provider_type", "provider_state", "patient_state", "nip_funded")],
+        "string(id % 8) AS antigen",
+        "DATE '2024-01-01' + int(id % 50) AS administration_date",
+        "id % 20 AS reporting_lag_days",
+    )
+
+
+def test_provider_figures_take_antigens_and_dates_from_the_tallies(events):
+    tallies = DERIVATIONS[schemas.PROVIDER_TALLIES].build(events)
+    built = DERIVATIONS[schemas.PERFORMANCE].build(events.drop("antigen", "administration_date"), tallies)
+    assert_same(built, gold.provider_performance(events))
