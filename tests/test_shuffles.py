@@ -12,6 +12,7 @@ from doseledger import Register, Warehouse, schemas, session
 from doseledger.jobs import deploy, housekeeping
 from doseledger.jobs.refresh import DERIVATIONS, refresh
 from doseledger.operators import id_set, joins
+from doseledger.operators.edit_distance import similar_texts
 from doseledger.plans import gold
 from doseledger.sources import tables
 from tests.compare import assert_same, rows_of
@@ -129,3 +130,11 @@ def test_provider_figures_take_antigens_and_dates_from_the_tallies(events):
     tallies = DERIVATIONS[schemas.PROVIDER_TALLIES].build(events)
     built = DERIVATIONS[schemas.PERFORMANCE].build(events.drop("antigen", "administration_date"), tallies)
     assert_same(built, gold.provider_performance(events))
+
+
+def test_names_cost_no_more_each_when_hundreds_share_a_block(large):
+    def cost(per_block: int) -> float:
+        texts = large.range(2000).selectExpr(f"id div {per_block} AS block", "left(md5(string(id)), 14) AS text")
+        return shuffled(similar_texts(texts, 2))[0]
+
+    assert 0 < cost(1000) <= cost(10)
