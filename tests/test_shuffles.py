@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from doseledger import Register, Warehouse, schemas, session
 from doseledger.jobs import deploy, housekeeping
 from doseledger.jobs.refresh import DERIVATIONS, refresh
-from doseledger.operators import id_set, joins
+from doseledger.operators import blocking, id_set, joins
 from doseledger.operators.edit_distance import similar_texts
 from doseledger.plans import gold
 from doseledger.sources import tables
@@ -138,3 +138,10 @@ def test_names_cost_no_more_each_when_hundreds_share_a_block(large):
         return shuffled(similar_texts(texts, 2))[0]
 
     assert 0 < cost(1000) <= cost(10)
+
+
+def test_records_that_are_alone_in_their_block_are_not_shuffled(large):
+    records = large.range(2000).selectExpr("id", "string(greatest(id, 1)) AS card", "repeat(string(id), 300) AS notes")
+    pairs = blocking.candidate_pairs(records, records.card, [["card"]], [["card"]])
+    assert rows_of(pairs.selectExpr("a.id AS a", "b.id AS b")) == [(0, 1)]
+    assert 0 < shuffled(pairs)[1] < 2000 * 100
