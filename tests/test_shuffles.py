@@ -15,6 +15,7 @@ from doseledger.operators import blocking, id_set, joins
 from doseledger.operators.edit_distance import similar_texts
 from doseledger.plans import gold
 from doseledger.sources import tables
+from doseledger.streaming import gold_changes
 from tests.compare import assert_same, rows_of
 from tests.records import frame
 
@@ -145,3 +146,9 @@ def test_records_that_are_alone_in_their_block_are_not_shuffled(large):
     pairs = blocking.candidate_pairs(records, records.card, [["card"]], [["card"]])
     assert rows_of(pairs.selectExpr("a.id AS a", "b.id AS b")) == [(0, 1)]
     assert 0 < shuffled(pairs)[1] < 2000 * 100
+
+
+def test_only_distinct_counts_that_move_are_passed_on(events):
+    earlier, changed = gold.trend_events(events), gold.trend_events(events.where("patient_id = '7'"))
+    steps = gold_changes._distinct_steps(earlier.where("patient_id != '7'"), changed, ["state"], "patient_id", "n")
+    assert rows_of(steps) == [("Y", 1)]
