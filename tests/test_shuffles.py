@@ -152,3 +152,10 @@ def test_only_distinct_counts_that_move_are_passed_on(events):
     earlier, changed = gold.trend_events(events), gold.trend_events(events.where("patient_id = '7'"))
     steps = gold_changes._distinct_steps(earlier.where("patient_id != '7'"), changed, ["state"], "patient_id", "n")
     assert rows_of(steps) == [("Y", 1)]
+
+
+@pytest.mark.parametrize("name", [schemas.COVERAGE, schemas.MILESTONES])
+def test_coverage_shuffles_a_row_per_patient_rather_than_per_antigen(large, events, name):
+    details = "'NSW' AS state", "false AS is_indigenous", "DATE '2020-01-01' AS date_of_birth"
+    patients = large.range(500).selectExpr("string(id) AS patient_id", *details)
+    assert 0 < shuffled(DERIVATIONS[name].build(events, patients))[0] < 500 * 5
