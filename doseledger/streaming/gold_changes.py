@@ -52,7 +52,7 @@ def _affected_patients(events: Change, patients: Change, *, with_days: bool) ->
     Each patient appears under two ids: as they were, with records that count negatively, and as they are now.
     Counting both gives the amount by which every group moves. Leaving out the days of doses saves a shuffle.
     """
-    affected = IdSet(events.rows.select("patient_id"), patients.rows.select("patient_id"))
+    affected = IdSet(events.rows.select("patient_id"), patients.rows.select("patient_id"), exact=False)
 
     def then_and_now(change: Change) -> DataFrame:
         earlier = weighted(change.before.rows(patient_id=affected)).withColumn("sign", F.explode(F.lit([-1, 1])))
@@ -61,7 +61,8 @@ def _affected_patients(events: Change, patients: Change, *, with_days: bool) ->
 
     day = F.col("administration_date") if with_days else F.lit(None).cast("date")
     remaining = _remaining(then_and_now(events), "patient_id", "antigen", day.alias("administration_date"))
-    return gold.patient_totals(remaining), then_and_now(patients).withColumn(COPIES, F.col(COPIES) * F.col("sign"))
+    records = then_and_now(patients).withColumn(COPIES, F.col(COPIES) * F.col("sign"))
+    return gold.patient_totals(remaining, one_shuffle=True), records
 
 
 def trends_after(stored: Snapshot, events: Change, tallies: Change) -> DataFrame:

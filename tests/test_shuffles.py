@@ -159,3 +159,13 @@ def test_coverage_shuffles_a_row_per_patient_rather_than_per_antigen(large, even
     details = "'NSW' AS state", "false AS is_indigenous", "DATE '2020-01-01' AS date_of_birth"
     patients = large.range(500).selectExpr("string(id) AS patient_id", *details)
     assert 0 < shuffled(DERIVATIONS[name].build(events, patients))[0] < 500 * 5
+
+
+def test_adjusting_milestones_shuffles_only_the_events_of_affected_patients(large, events, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_set, "MOST_LISTED", 0)
+    table = Warehouse(large, str(tmp_path)).table(schemas.EVENTS)
+    table.replace(events)
+    change = tables.Change(0, table.append(events.where("patient_id = '7'")))
+    totals, _ = gold_changes._affected_patients(change, change, with_days=True)
+    assert sorted(rows_of(totals.drop("latest_dose"))) == [("-1:7", 8, 8), ("1:7", 16, 8)]
+    assert 0 < shuffled(totals)[0] < 400
