@@ -9,15 +9,16 @@ import pytest
 from pyspark.sql import DataFrame
 
 from doseledger import Register, Warehouse, schemas, session
+from doseledger.functions.packing import packed, unpack
 from doseledger.jobs import deploy, housekeeping
 from doseledger.jobs.refresh import DERIVATIONS, refresh
 from doseledger.operators import blocking, id_set, joins
 from doseledger.operators.edit_distance import similar_texts
-from doseledger.plans import gold
+from doseledger.plans import gold, silver
 from doseledger.sources import tables
 from doseledger.streaming import gold_changes
 from tests.compare import assert_same, rows_of
-from tests.records import frame
+from tests.records import dose, frame, register
 
 # Made-up texts that contain, or look like, the marks of a packed row.
 ODD_TEXTS = (None, "", " ", "~", "=", "a", "a\0", "a\0=b", "a\1", "a\1\2", "a\1\3", "a\2", "\0~", "é😀")
@@ -169,3 +170,14 @@ def test_adjusting_milestones_shuffles_only_the_events_of_affected_patients(larg
     totals, _ = gold_changes._affected_patients(change, change, with_days=True)
     assert sorted(rows_of(totals.drop("latest_dose"))) == [("-1:7", 8, 8), ("1:7", 16, 8)]
     assert 0 < shuffled(totals)[0] < 400
+
+
+def test_packed_rows_sort_like_their_fields_and_unpack_unchanged(spark):
+    rows = frame(spark, "a string, b string", [(one, other) for one in ODD_TEXTS for other in ODD_TEXTS])
+    restored = unpack(rows.select(packed(rows.columns).alias("row")).orderBy("row"), "row", rows.schema)
+    assert_same(restored, rows.orderBy(rows.a.asc_nulls_last(), rows.b.asc_nulls_last()), in_order=True)
+
+
+def test_whole_reports_are_deduplicated_in_packed_form(large):
+    raw = register(large, doses=[dose(patient_id=f"P{number}") for number in range(500)]).raw_vaccinations
+    assert 0 < shuffled(silver.vaccinations(raw))[1] < 500 * 160
