@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from doseledger.functions.weights import COPIES, difference
 from doseledger.operators.id_set import IdSet
-from doseledger.operators.joins import null_safe_join
+from doseledger.operators.joins import is_small, null_safe_join
 from doseledger.operators.ranking import keep_first
 from doseledger.plans import silver
 from doseledger.schemas import PATIENT_FEED, VACCINATION_FEED, Feed
@@ -73,7 +73,8 @@ def event_changes(doses: Change, patients: Change, providers: Change) -> DataFra
         standing = records.standing(**{f"{entity}_id": IdSet(concerned.select(f"{entity}_id"), exact=False)})
         return silver.record_details(standing.union(records.rows), entity, F.col(COPIES).alias(entity))
 
-    combinations = silver.join_details(concerned, details(patients, "patient"), details(providers, "provider"))
+    sides = details(patients, "patient"), details(providers, "provider")
+    combinations = silver.join_whole_doses(concerned, *sides, few_providers=is_small(providers.after.rows()))
     fate = F.greatest(COPIES, "patient", "provider", F.lit(0)) + F.least(COPIES, "patient", "provider", F.lit(0))
     return combinations.where(fate != 0).select(*silver.EVENT_COLUMNS, *silver.EVENT_KEY[1:], fate.alias(COPIES))
 

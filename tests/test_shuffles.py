@@ -17,8 +17,8 @@ from doseledger.operators.edit_distance import similar_texts
 from doseledger.plans import gold, silver
 from doseledger.sources import tables
 from doseledger.streaming import gold_changes
-from tests.compare import assert_same, rows_of
-from tests.records import dose, frame, register
+from tests.compare import assert_same, defined, rows_of
+from tests.records import dose, frame, patient, provider, register, write_tables
 
 # Made-up texts that contain, or look like, the marks of a packed row.
 ODD_TEXTS = (None, "", " ", "~", "=", "a", "a\0", "a\0=b", "a\1", "a\1\2", "a\1\3", "a\2", "\0~", "é😀")
@@ -181,3 +181,15 @@ def test_packed_rows_sort_like_their_fields_and_unpack_unchanged(spark):
 def test_whole_reports_are_deduplicated_in_packed_form(large):
     raw = register(large, doses=[dose(patient_id=f"P{number}") for number in range(500)]).raw_vaccinations
     assert 0 < shuffled(silver.vaccinations(raw))[1] < 500 * 160
+
+
+@pytest.mark.parametrize(("small_bytes", "shuffles"), [(2**20, 2), (0, 3)])
+def test_doses_are_shuffled_to_their_providers_only_if_those_are_many(
+    large, tmp_path, monkeypatch, small_bytes, shuffles
+):
+    monkeypatch.setattr(joins, "SMALL_LOOKUP_BYTES", small_bytes)
+    doses = [dose(dose_number=str(number), vial_serial_number=text) for number, text in enumerate(ODD_TEXTS * 20)]
+    folder = write_tables(tmp_path, [patient(), patient(state="WA")], [provider()], doses)
+    built = Register.from_folder(large, folder).events()
+    assert shuffled(built)[0] // len(doses) == shuffles
+    assert_same(built, defined("vaccination_events", folder))
