@@ -12,7 +12,7 @@ from doseledger.operators.partitioning import spread
 from doseledger.plans import silver
 from doseledger.plans.register import Register
 from doseledger.schemas import FEEDS, LOADED_AT, Feed
-from doseledger.session import cut_lineage
+from doseledger.session import cut_lineage, set_aside, small_tasks
 
 _OBSTACLES = ("bad_date", "unknown_patient", "unknown_provider")
 _DOSE_IDENTITY = ("vaccination_id", "patient_id", "provider_id", "antigen", "dose_number", "administration_date")
@@ -183,7 +183,7 @@ def raw_column_profile(register: Register) -> DataFrame:
         .agg(count_copies().alias(COPIES))
     )
     trimmed = F.trim("value")
-    return values.groupBy("table_name", "column_name").agg(
+    profile = values.groupBy("table_name", "column_name").agg(
         count_copies().alias("row_count"),
         count_copies(F.isnull("value")).alias("null_count"),
         count_copies(trimmed == "").alias("blank_count"),
@@ -191,3 +191,5 @@ def raw_column_profile(register: Register) -> DataFrame:
         F.count("value").alias("distinct_count"),
         F.max(F.length("value")).cast("bigint").alias("max_length"),
     )
+    with small_tasks(profile.sparkSession):
+        return set_aside(profile, "profile")

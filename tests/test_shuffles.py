@@ -14,7 +14,7 @@ from doseledger.jobs import deploy, housekeeping
 from doseledger.jobs.refresh import DERIVATIONS, refresh
 from doseledger.operators import blocking, id_set, joins
 from doseledger.operators.edit_distance import similar_texts
-from doseledger.plans import gold, silver
+from doseledger.plans import audits, gold, silver
 from doseledger.sources import tables
 from doseledger.streaming import gold_changes
 from tests.compare import assert_same, defined, rows_of
@@ -193,3 +193,20 @@ def test_doses_are_shuffled_to_their_providers_only_if_those_are_many(
     built = Register.from_folder(large, folder).events()
     assert shuffled(built)[0] // len(doses) == shuffles
     assert_same(built, defined("vaccination_events", folder))
+
+
+def most_tasks(report, large, data_dir: str, monkeypatch) -> int:
+    """The tasks in the widest stage of a report, if a task should read 8 kB and the session would have it read all."""
+    monkeypatch.setitem(session.TASK_BYTES, "spark.sql.files.maxPartitionBytes", 8000)
+    settings = [large.conf.get(setting) for setting in session.TASK_BYTES]
+    context, tracker = large.sparkContext, large.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", report.__name__)
+    report(Register.from_folder(large, data_dir)).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert [large.conf.get(setting) for setting in session.TASK_BYTES] == settings
+    stages = [stage for job in tracker.getJobIdsForGroup(report.__name__) for stage in tracker.getJobInfo(job).stageIds]
+    return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
+def test_profiling_bounds_what_one_task_reads(large, medium_sample, monkeypatch):
+    assert most_tasks(audits.raw_column_profile, large, medium_sample, monkeypatch) > 50
