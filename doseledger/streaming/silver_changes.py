@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from doseledger.functions.weights import COPIES, difference
 from doseledger.operators.id_set import IdSet
-from doseledger.operators.joins import is_small, null_safe_join
-from doseledger.operators.ranking import keep_first
+from doseledger.operators.joins import is_small, null_safe_join, sift
+from doseledger.operators.ranking import keep_first, keep_first_in_key_order
 from doseledger.plans import silver
 from doseledger.schemas import PATIENT_FEED, VACCINATION_FEED, Feed
 from doseledger.session import set_aside
@@ -46,15 +46,25 @@ def _winner_changes(
 ) -> DataFrame:
     """New rows only have to beat the stored winner, so raw history is read only to find runners-up for withdrawn rows.
 
-    A row that is sent again unchanged loses to itself and changes nothing.
+    A row that is sent again unchanged loses to itself and changes nothing. Hashes of the keys tell which stored
+    winners are challenged at all; the others are not shuffled.
     """
     patients, order = raw.ids("patient_id"), silver.precedence(feed)
     holders = usable(silver.as_sent(stored.rows(patient_id=patients), feed))
+    batch = usable(raw.rows)
     if any(folder.withdraws for folder in raw.folders):
-        return difference(holders, keep_first(usable(raw.after.rows(patient_id=patients)), key, order))
-    finalists = holders.withColumn(COPIES, F.lit(-1)).unionByName(keep_first(usable(raw.rows), key, order))
+        history = sift(usable(raw.after.rows(patient_id=patients)), batch, key)
+        return difference(sift(holders, batch, key), keep_first(history, key, order))
+    holders, batch = (rows.withColumn("code", F.xxhash64(*key)) for rows in (holders, batch))
+    challenged = set_aside(holders.select("code").join(batch.select("code").distinct(), "code"), "challenged-keys")
+    challengers, unopposed = (
+        keep_first_in_key_order(sift(batch, challenged, ["code"], how).drop("code"), key[::-1], order)
+        for how in ("left_semi", "left_anti")
+    )
+    defenders = sift(holders, challenged, ["code"]).drop("code").withColumn(COPIES, F.lit(-1))
     final = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order, COPIES)
-    return finalists.withColumn("winner", F.first(COPIES).over(final)).where(F.col("winner") > 0)
+    finalists = defenders.unionByName(challengers).withColumn("winner", F.first(COPIES).over(final))
+    return finalists.where(F.col("winner") > 0).drop("winner").unionByName(unopposed)
 
 
 def event_changes(doses: Change, patients: Change, providers: Change) -> DataFrame:

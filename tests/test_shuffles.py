@@ -16,7 +16,7 @@ from doseledger.operators import blocking, id_set, joins
 from doseledger.operators.edit_distance import similar_texts
 from doseledger.plans import audits, gold, silver
 from doseledger.sources import tables
-from doseledger.streaming import gold_changes
+from doseledger.streaming import gold_changes, silver_changes
 from tests.compare import assert_same, defined, rows_of
 from tests.records import dose, frame, patient, provider, register, write_tables
 
@@ -210,3 +210,15 @@ def most_tasks(report, large, data_dir: str, monkeypatch) -> int:
 
 def test_profiling_bounds_what_one_task_reads(large, medium_sample, monkeypatch):
     assert most_tasks(audits.raw_column_profile, large, medium_sample, monkeypatch) > 50
+
+
+def test_a_delivery_shuffles_only_the_stored_doses_that_it_challenges(large, tmp_path):
+    warehouse = Warehouse(large, str(tmp_path))
+    raw = warehouse.table(schemas.VACCINATION_FEED.table)
+    raw.append(register(large, doses=[dose(dose_number=str(number)) for number in range(500)]).raw_vaccinations)
+    stored = refresh(warehouse, [schemas.VACCINATIONS])[schemas.VACCINATIONS]
+    delivery = [dose("newer", load=1), dose("older", load=-1, dose_number="2"), dose("other", antigen="Hib")]
+    loaded = tables.Change(1, raw.append(register(large, doses=delivery).raw_vaccinations))
+    changes = silver_changes.dose_changes(stored, loaded)
+    assert sorted(rows_of(changes.select("vaccination_id", "copies"))) == [("V1", -1), ("newer", 1), ("other", 1)]
+    assert 0 < shuffled(changes)[0] < 50
