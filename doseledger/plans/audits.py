@@ -12,7 +12,7 @@ from doseledger.operators.partitioning import spread
 from doseledger.plans import silver
 from doseledger.plans.register import Register
 from doseledger.schemas import FEEDS, LOADED_AT, Feed
-from doseledger.session import cut_lineage, set_aside, small_tasks
+from doseledger.session import set_aside, small_tasks
 
 _OBSTACLES = ("bad_date", "unknown_patient", "unknown_provider")
 _DOSE_IDENTITY = ("vaccination_id", "patient_id", "provider_id", "antigen", "dose_number", "administration_date")
@@ -147,7 +147,11 @@ def near_duplicate_doses(register: Register, within_days: int = 3) -> DataFrame:
 def dose_validation(register: Register) -> DataFrame:
     """One row per cleansed dose and rule that it breaks. A rule that lacks its facts is not broken."""
     shown = [*_DOSE_IDENTITY, "reporting_date", "vial_serial_number"]
-    doses = cut_lineage(register.doses(*shown))
+    with small_tasks(register.raw_vaccinations.sparkSession):
+        return set_aside(_broken_rules(register, set_aside(register.doses(*shown), "doses")), "broken-rules")
+
+
+def _broken_rules(register: Register, doses: DataFrame) -> DataFrame:
     rules = {
         "bad_dose_number": F.isnull("dose_number") | (F.col("dose_number") < 1),
         "reported_before_given": F.col("reporting_date") < F.col("administration_date"),
@@ -155,7 +159,7 @@ def dose_validation(register: Register) -> DataFrame:
     }
     broken = F.array(*[F.when(is_broken, rule) for rule, is_broken in rules.items()])
     with_birth = skew_join(doses, register.current_patients("patient_id", "date_of_birth"), "patient_id", "left")
-    on_their_own = with_birth.select(F.explode(broken).alias("rule"), *shown).dropna(subset="rule")
+    on_their_own = with_birth.select(F.explode(broken).alias("rule"), *doses.columns).dropna(subset="rule")
 
     vials = doses.dropna(subset="vial_serial_number")
     shared_vials = (

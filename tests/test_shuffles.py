@@ -222,3 +222,7 @@ def test_a_delivery_shuffles_only_the_stored_doses_that_it_challenges(large, tmp
     changes = silver_changes.dose_changes(stored, loaded)
     assert sorted(rows_of(changes.select("vaccination_id", "copies"))) == [("V1", -1), ("newer", 1), ("other", 1)]
     assert 0 < shuffled(changes)[0] < 50
+
+
+def test_validating_doses_bounds_what_one_task_reads(large, medium_sample, monkeypatch):
+    assert most_tasks(audits.dose_validation, large, medium_sample, monkeypatch) > 50
