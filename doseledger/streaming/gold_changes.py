@@ -12,10 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doseledger.functions.packing import packed, unpack
 from doseledger.functions.weights import COPIES, count_copies, weighted
 from doseledger.operators.id_set import IdSet
-from doseledger.operators.joins import null_safe_join
+from doseledger.operators.joins import null_safe_join, sift
 from doseledger.plans import gold
+from doseledger.session import set_aside
 from doseledger.sources.tables import Change, Snapshot
 
 _PROVIDER = ("provider_id", "practice_name", "provider_type", "provider_state")
@@ -26,8 +28,13 @@ def provider_tallies(events: DataFrame) -> DataFrame:
     """The number of ``events`` per provider, day, patient state, antigen and funding.
 
     However busy a provider is, the calendar bounds its rows. The tallies of changed events are simply appended.
+    Ranges keep a provider's tallies together, so that they compress and add up where they lie, and split a busy one.
     """
-    return weighted(events).groupBy(*_TALLIED).agg(count_copies().alias("events")).where(F.col("events") != 0)
+    day = "provider_id", "administration_date"
+    facts = events.select(*_TALLIED).drop(*day).schema
+    compact = weighted(events).select(COPIES, *day, packed(facts.names).alias("facts"))
+    tallied = compact.repartitionByRange(*day, "facts").groupBy(*day, "facts").agg(count_copies().alias("events"))
+    return unpack(tallied.where(F.col("events") != 0), "facts", facts).select(*_TALLIED, "events")
 
 
 def tally_changes(events: Change) -> DataFrame:
@@ -60,7 +67,8 @@ def _affected_patients(events: Change, patients: Change, *, with_days: bool) ->
         return both.withColumn("patient_id", F.concat_ws(":", "sign", "patient_id"))
 
     day = F.col("administration_date") if with_days else F.lit(None).cast("date")
-    remaining = _remaining(then_and_now(events), "patient_id", "antigen", day.alias("administration_date"))
+    dated = then_and_now(events).withColumn("administration_date", day)
+    remaining = _remaining(dated, "patient_id", "antigen", "administration_date")
     records = then_and_now(patients).withColumn(COPIES, F.col(COPIES) * F.col("sign"))
     return gold.patient_totals(remaining, one_shuffle=True), records
 
@@ -82,31 +90,36 @@ def trends_after(stored: Snapshot, events: Change, tallies: Change) -> DataFrame
 
 def performance(events: DataFrame, tallies: DataFrame) -> DataFrame:
     """The rows of ``gold.provider_performance``, with antigens and dates taken from the providers' tallies."""
-    per_provider = gold.performance_events(events).groupBy(*gold.PERFORMANCE_KEY)
-    patients = F.count_distinct("patient_id").alias("unique_patients_served")
-    return _with_active_periods(per_provider.agg(*gold.named(gold.performance_sums()), patients), tallies)
+    return _with_active_periods(_provider_moves(events.limit(0), events), tallies)
+
+
+def _provider_moves(earlier: DataFrame, changed: DataFrame) -> DataFrame:
+    """What changed events add to each provider's counts. Ranges let one task total a provider, unless it is busy."""
+    pair, details = ("provider_id", "patient_id"), gold.PERFORMANCE_KEY[1:]
+    sides = [gold.performance_events(rows).withColumn("details", packed(details)) for rows in (earlier, changed)]
+    support = _support(*sides, ["patient_id", "provider_id", "details"], "reporting_lag_days", "nip_funded")
+    figures = {**gold.performance_sums(), "unique_patients_served": _step(), "moved": F.bool_or(F.col(COPIES) != 0)}
+    moves = support.repartitionByRange(*pair).groupBy(*pair, "details").agg(*gold.named(figures)).where("moved")
+    per_provider = _summed(["provider_id", "details"], moves.drop("patient_id", "moved"))
+    return unpack(per_provider, "details", sides[1].select(*details).schema)
 
 
 def _with_active_periods(counts: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The provider table from its other ``counts``. One shuffle of the tallies serves days and antigens alike."""
+    """The provider table from its other ``counts``. Each task sends one row per provider for days and antigens."""
     key = gold.PERFORMANCE_KEY
-    days = gold.performance_events(tallies.withColumnRenamed("events", COPIES)).repartition("provider_id", "antigen")
-    ranges = _remaining(days, *key, "antigen", "administration_date").groupBy(*key)
-    ranges = ranges.agg(*gold.active_period(), F.count_distinct("antigen").alias("distinct_vaccines_given"))
+    days = gold.performance_events(tallies.withColumnRenamed("events", COPIES))
+    antigens = F.size(F.collect_set("antigen")).cast("bigint").alias("distinct_vaccines_given")
+    ranges = _remaining(days, *key, "antigen", "administration_date").groupBy(*key).agg(*gold.active_period(), antigens)
     return gold.with_performance_rates(null_safe_join(counts, ranges, key))
 
 
 def performance_changes(stored: Snapshot, events: Change, tallies: Change) -> DataFrame:
     """Withdraw the rows of the providers that gained or lost events, and add them restated."""
-    key, changed, providers = gold.PERFORMANCE_KEY, gold.performance_events(events.rows), events.ids("provider_id")
+    of_patients = events.before.rows(**events.lookup("patient_id"))
+    moves = set_aside(_provider_moves(of_patients, events.rows), "provider-moves")
+    providers = IdSet(moves.select("provider_id"), exact=False)
     former = stored.rows(provider_id=providers)
-    of_patients = gold.performance_events(events.before.rows(patient_id=events.ids("patient_id")))
-    counts = _adjusted(
-        former,
-        key,
-        changed.groupBy(*key).agg(*gold.named(gold.performance_sums())),
-        _distinct_steps(of_patients, changed, key, "patient_id", "unique_patients_served"),
-    )
+    counts = _adjusted(former, gold.PERFORMANCE_KEY, moves)
     restated = _with_active_periods(counts, tallies.after.rows(provider_id=providers))
     return former.withColumn(COPIES, F.lit(-1)).unionByName(weighted(restated))
 
@@ -119,19 +132,41 @@ def quality_after(stored: Snapshot, patients: Change, doses: Change) -> DataFram
 
 def _adjusted(stored: DataFrame, key: Sequence[str], *adjustments: DataFrame) -> DataFrame:
     """The stored counts plus the adjustments."""
-    moves = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), adjustments)
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in moves.columns if name not in key]
-    return stored.select(*moves.columns).union(moves).groupBy(*key).agg(*totals)
+    columns = dict.fromkeys(name for moves in adjustments for name in moves.columns)
+    return _summed(key, stored.select(*columns), *adjustments)
+
+
+def _summed(key: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """The total per ``key`` of every other column that any of the parts has."""
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*totals)
 
 
 def _distinct_steps(earlier: DataFrame, changed: DataFrame, key: Sequence[str], counted: str, figure: str) -> DataFrame:
     """+1 for each value of ``counted`` that gains its first event in a group, and -1 for each that loses its last."""
-    support = earlier.select(*key, counted, F.col(COPIES).alias("before"), COPIES)
-    support = support.union(changed.select(*key, counted, F.lit(0), COPIES))
-    step = (F.sum(COPIES) > 0).cast("bigint") - (F.sum("before") > 0).cast("bigint")
-    return support.groupBy(*key, counted).agg(step.alias(figure)).where(F.col(figure) != 0).drop(counted)
+    values = _support(earlier, changed, [*key, counted]).groupBy(*key, counted)
+    return values.agg(_step().alias(figure)).where(F.col(figure) != 0).drop(counted)
 
 
-def _remaining(signed: DataFrame, *columns: Column | str) -> DataFrame:
-    """The combinations of ``columns`` that withdrawals have not cancelled, with the number of ``copies`` left."""
-    return signed.groupBy(*columns).agg(count_copies().alias(COPIES)).where(F.col(COPIES) > 0)
+def _support(earlier: DataFrame, changed: DataFrame, columns: Sequence[str], *facts: str) -> DataFrame:
+    """Earlier events, counted in ``before``, and changed ones, counted in ``copies`` and with their ``facts``."""
+    earlier = earlier.select(*columns, F.col(COPIES).alias("before"), F.lit(0).alias(COPIES))
+    changed = changed.select(*columns, F.lit(0).alias("before"), COPIES, *facts)
+    return earlier.unionByName(changed, allowMissingColumns=True)
+
+
+def _step() -> Column:
+    """Whether a group of ``_support`` rows gains its first event (1), loses its last (-1) or neither (0)."""
+    return (F.sum("before") + F.sum(COPIES) > 0).cast("bigint") - (F.sum("before") > 0).cast("bigint")
+
+
+def _remaining(signed: DataFrame, *columns: str) -> DataFrame:
+    """The combinations of ``columns`` that withdrawals have not cancelled, in rows that add up to the ``copies`` left.
+
+    Only those that may have a withdrawal are shuffled.
+    """
+    signed = signed.select(*columns, COPIES)
+    withdrawals = signed.where(F.col(COPIES) < 0)
+    netted = sift(signed, withdrawals, columns).groupBy(*columns).agg(count_copies().alias(COPIES))
+    return sift(signed, withdrawals, columns, "left_anti").union(netted).where(F.col(COPIES) > 0)

@@ -226,3 +226,35 @@ def test_a_delivery_shuffles_only_the_stored_doses_that_it_challenges(large, tmp
 
 def test_validating_doses_bounds_what_one_task_reads(large, medium_sample, monkeypatch):
     assert most_tasks(audits.dose_validation, large, medium_sample, monkeypatch) > 50
+
+
+def test_tallies_keep_each_provider_together_but_split_a_busy_one(large, events):
+    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    busy = events.selectExpr("'hub' AS provider_id", *events.drop("provider_id").columns)
+    tallies = gold_changes.provider_tallies(events.unionByName(busy).unionByName(busy))
+    places = set(rows_of(tallies.selectExpr("provider_id", "spark_partition_id() AS part")))
+    assert sum(provider_id == "hub" for provider_id, _ in places) > 1
+    assert len(places) < 510
+
+
+def test_active_periods_shuffle_only_the_tallies_that_withdrawals_may_cancel(events):
+    gone = "patient_id = '7' AND antigen = '0'"
+    added, withdrawn = map(gold_changes.provider_tallies, (events, events.where(gone).selectExpr("*", "-1 AS copies")))
+    tallies = session.set_aside(added.union(withdrawn), "tallies")
+    expected = session.set_aside(gold.provider_performance(events.where(f"NOT ({gone})")), "expected")
+    counts = expected.drop("first_vaccination_date", "last_vaccination_date", "distinct_vaccines_given")
+    restated = gold_changes._with_active_periods(counts, tallies)
+    assert_same(restated, expected)
+    assert 0 < shuffled(restated)[0] < 2000
+
+
+def test_tables_stay_exact_when_a_large_change_skips_the_lookups(spark, warehouse, awkward, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_CHANGE_BYTES", 0)
+    whole = Register.from_folder(spark, awkward)
+    dealt = [whole.raw(feed).selectExpr("*", "pmod(hash(*), 2) = 0 AS late") for feed in schemas.FEEDS]
+    for wave in ("NOT late", "late"):
+        deploy.import_history(warehouse, Register(*[rows.where(wave).drop("late") for rows in dealt]))
+        events = refresh(warehouse)[schemas.EVENTS]
+    assert [list(tables.Change(since, events).lookup("patient_id")) for since in (0, 1)] == [[], ["patient_id"]]
+    rebuilt = whole.derived_tables()
+    session.map_concurrently(spark, lambda name: assert_same(warehouse.read(name), rebuilt[name]), rebuilt)
