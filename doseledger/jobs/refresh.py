@@ -33,11 +33,6 @@ class Derivation:
     is_summary: bool = False  # whether `update` returns all rows instead of changes
 
 
-def _from_events(build: Callable[[DataFrame], DataFrame]) -> Callable[..., DataFrame]:
-    """The provider tallies serve only updates; a full build counts the events themselves."""
-    return lambda events, tallies: build(events)
-
-
 _by_patient = partial(Derivation, sorted_by="patient_id")
 _by_provider = partial(Derivation, sorted_by="provider_id")
 _winners = partial(_by_patient, adjusts_itself=True)
@@ -76,9 +71,7 @@ STAGES = (
         ),
     },
     {
-        tables.TRENDS: _summary(
-            _WITH_TALLIES, _from_events(gold.monthly_vaccination_trends), gold_changes.trends_after
-        ),
+        tables.TRENDS: _summary(_WITH_TALLIES, gold_changes.trends, gold_changes.trends_after),
         tables.PERFORMANCE: _by_provider(
             _WITH_TALLIES,
             gold_changes.performance,

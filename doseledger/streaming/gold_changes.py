@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from doseledger.functions.packing import packed, unpack
 from doseledger.functions.weights import COPIES, count_copies, weighted
 from doseledger.operators.id_set import IdSet
-from doseledger.operators.joins import null_safe_join, sift
+from doseledger.operators.joins import is_small, null_safe_join, sift
 from doseledger.plans import gold
 from doseledger.session import set_aside
 from doseledger.sources.tables import Change, Snapshot
@@ -73,19 +73,37 @@ def _affected_patients(events: Change, patients: Change, *, with_days: bool) ->
     return gold.patient_totals(remaining, one_shuffle=True), records
 
 
+def trends(events: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The rows of ``gold.monthly_vaccination_trends``, with the providers counted from their tallies."""
+    return gold.with_trend_rates(_trend_moves(events.limit(0), events, tallies.limit(0), tallies))
+
+
 def trends_after(stored: Snapshot, events: Change, tallies: Change) -> DataFrame:
     """Restate the months that late reports and corrections fall in."""
-    key, changed = gold.TREND_KEY, gold.trend_events(events.rows)
-    of_patients = events.before.rows(patient_id=events.ids("patient_id"))
-    of_providers = tallies.before.rows(provider_id=events.ids("provider_id")).withColumnRenamed("events", COPIES)
-    counts = _adjusted(
-        stored.rows(),
-        key,
-        changed.groupBy(*key).agg(*gold.named(gold.trend_sums())),
-        _distinct_steps(gold.trend_events(of_patients), changed, key, "patient_id", "unique_patients"),
-        _distinct_steps(gold.trend_events(of_providers), changed, key, "provider_id", "active_providers"),
-    )
-    return gold.with_trend_rates(counts.where("doses_administered > 0"))
+    of_patients = events.before.rows(**events.lookup("patient_id"))
+    of_providers = tallies.before.rows(**tallies.lookup("provider_id"))
+    moves = _trend_moves(of_patients, events.rows, of_providers, tallies.rows.drop(COPIES))
+    return gold.with_trend_rates(_adjusted(stored.rows(), gold.TREND_KEY, moves).where("doses_administered > 0"))
+
+
+def _trend_moves(earlier: DataFrame, changed: DataFrame, earlier_tallies: DataFrame, tallies: DataFrame) -> DataFrame:
+    """What changed events and their ``tallies`` add to the trend counts.
+
+    The groups they fall in are numbered first. Patients and providers are shuffled with that number in place of the
+    group's key, and those of other groups are not shuffled at all.
+    """
+    key = gold.TREND_KEY
+    sums = gold.trend_events(changed).groupBy(*key).agg(*gold.named(gold.trend_sums()))
+    sums = set_aside(sums.withColumn("group", F.monotonically_increasing_id()), "trend-groups")
+    numbers = (F.broadcast(sums) if is_small(sums) else sums).select(*key, "group")
+
+    def steps(sides: Sequence[DataFrame], counted: str, figure: str) -> DataFrame:
+        recent = [gold.trend_events(rows.withColumnRenamed("events", COPIES)) for rows in sides]
+        return _distinct_steps(*[null_safe_join(rows, numbers, key) for rows in recent], ["group"], counted, figure)
+
+    patients = steps([earlier, changed], "patient_id", "unique_patients")
+    providers = steps([earlier_tallies, tallies], "provider_id", "active_providers")
+    return _summed(["group"], sums.drop(*key), patients, providers).join(numbers, "group").drop("group")
 
 
 def performance(events: DataFrame, tallies: DataFrame) -> DataFrame:
@@ -130,10 +148,9 @@ def quality_after(stored: Snapshot, patients: Change, doses: Change) -> DataFram
     return gold.with_quality_rates(_adjusted(stored.rows(), gold.QUALITY_KEY, moves))
 
 
-def _adjusted(stored: DataFrame, key: Sequence[str], *adjustments: DataFrame) -> DataFrame:
-    """The stored counts plus the adjustments."""
-    columns = dict.fromkeys(name for moves in adjustments for name in moves.columns)
-    return _summed(key, stored.select(*columns), *adjustments)
+def _adjusted(stored: DataFrame, key: Sequence[str], moves: DataFrame) -> DataFrame:
+    """The stored counts plus the amounts by which they move."""
+    return _summed(key, stored.select(*moves.columns), moves)
 
 
 def _summed(key: Sequence[str], *parts: DataFrame) -> DataFrame:
@@ -144,8 +161,11 @@ def _summed(key: Sequence[str], *parts: DataFrame) -> DataFrame:
 
 
 def _distinct_steps(earlier: DataFrame, changed: DataFrame, key: Sequence[str], counted: str, figure: str) -> DataFrame:
-    """+1 for each value of ``counted`` that gains its first event in a group, and -1 for each that loses its last."""
-    values = _support(earlier, changed, [*key, counted]).groupBy(*key, counted)
+    """+1 for each value of ``counted`` that gains its first event in a group, and -1 for each that loses its last.
+
+    Stored rows lie together by that value. Ranges keep them so in the shuffle, where they then compress well.
+    """
+    values = _support(earlier, changed, [counted, *key]).repartitionByRange(counted, *key).groupBy(counted, *key)
     return values.agg(_step().alias(figure)).where(F.col(figure) != 0).drop(counted)
 
 

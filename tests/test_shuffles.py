@@ -258,3 +258,11 @@ def test_tables_stay_exact_when_a_large_change_skips_the_lookups(spark, warehous
     assert [list(tables.Change(since, events).lookup("patient_id")) for since in (0, 1)] == [[], ["patient_id"]]
     rebuilt = whole.derived_tables()
     session.map_concurrently(spark, lambda name: assert_same(warehouse.read(name), rebuilt[name]), rebuilt)
+
+
+def test_trends_shuffle_an_id_and_a_group_number_per_event(events):
+    visits = events.drop("antigen").selectExpr("*", "string(NULL) AS antigen")
+    tallies = session.set_aside(gold_changes.provider_tallies(visits), "tallies")
+    built = DERIVATIONS[schemas.TRENDS].build(visits, tallies)
+    assert_same(built, gold.monthly_vaccination_trends(visits))
+    assert 0 < shuffled(built)[1] < 4000 * 2 * 56
