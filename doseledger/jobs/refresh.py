@@ -47,7 +47,9 @@ STAGES = (
         tables.PROVIDERS: _by_provider(
             _RAW_PROVIDERS, silver.providers, silver_changes.provider_changes, tables.LOAD_KEY
         ),
-        tables.VACCINATIONS: _winners(_RAW_DOSES, silver.vaccinations, silver_changes.dose_changes, silver.DOSE_KEY),
+        tables.VACCINATIONS: _winners(
+            _RAW_DOSES, silver_changes.all_doses, silver_changes.dose_changes, silver.DOSE_KEY
+        ),
         tables.CURRENT_PATIENTS: _winners(
             _RAW_PATIENTS, silver.current_patients, silver_changes.current_patient_changes, ["patient_id"]
         ),

@@ -6,7 +6,7 @@ the batch names, and writes only what changes. There is no watermark: a correcti
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseledger.functions.weights import COPIES, difference
@@ -35,6 +35,28 @@ def current_patient_changes(stored: Snapshot, raw: Change) -> DataFrame:
     return changes.select(*silver.cleansed(silver.current_patient_rules()), COPIES)
 
 
+def all_doses(raw_vaccinations: DataFrame) -> DataFrame:
+    """The rows of ``silver.vaccinations``. Most doses were reported once, and are cleansed without being shuffled."""
+    reports = silver.dose_reports(raw_vaccinations)
+    contested, alone = _split(reports, silver.DOSE_KEY, _repeated_codes(reports, silver.DOSE_KEY))
+    latest = silver.vaccinations(contested.select(raw_vaccinations.columns))
+    return latest.unionByName(alone.select(silver.cleansed(silver.dose_rules())))
+
+
+def _code(key: Sequence[str]) -> Column:
+    """Forty bits of a key's hash. Different keys that share them only cost a comparison in full."""
+    return F.shiftrightunsigned(F.xxhash64(*key), 24).alias("code")
+
+
+def _repeated_codes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return set_aside(rows.groupBy(_code(key)).count().where("count > 1").select("code"), "repeated-keys")
+
+
+def _split(rows: DataFrame, key: Sequence[str], codes: DataFrame) -> list[DataFrame]:
+    """The rows whose key may have one of the ``codes``, and all the others."""
+    return [sift(rows.select("*", _code(key)), codes, ["code"], how).drop("code") for how in ("left_semi", "left_anti")]
+
+
 def dose_changes(stored: Snapshot, raw: Change) -> DataFrame:
     """The reports that have become a dose's latest, and those that no longer are."""
     changes = _winner_changes(stored, raw, VACCINATION_FEED, silver.dose_reports, silver.DOSE_KEY)

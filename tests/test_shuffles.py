@@ -266,3 +266,11 @@ def test_trends_shuffle_an_id_and_a_group_number_per_event(events):
     built = DERIVATIONS[schemas.TRENDS].build(visits, tallies)
     assert_same(built, gold.monthly_vaccination_trends(visits))
     assert 0 < shuffled(built)[1] < 4000 * 2 * 56
+
+
+def test_a_full_build_does_not_shuffle_the_doses_that_were_reported_once(large):
+    reports = [*[dose(dose_number=str(number)) for number in range(500)], dose("newer", load=1), dose(dose_number="2")]
+    raw = register(large, doses=reports + [dose(antigen=None, given=None)] * 2).raw_vaccinations
+    built = DERIVATIONS[schemas.VACCINATIONS].build(raw)
+    assert_same(built, silver.vaccinations(raw))
+    assert 0 < shuffled(built)[0] < 50
