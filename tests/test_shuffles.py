@@ -274,3 +274,13 @@ def test_a_full_build_does_not_shuffle_the_doses_that_were_reported_once(large):
     built = DERIVATIONS[schemas.VACCINATIONS].build(raw)
     assert_same(built, silver.vaccinations(raw))
     assert 0 < shuffled(built)[0] < 50
+
+
+def test_sent_values_are_stored_only_where_cleansing_altered_them_and_all_come_back(spark):
+    fields = "batch_number", "administration_date", "reporting_date", "vial_serial_number"
+    texts = "2024-01-05", " 2024-01-05", "2024-1-5", "2024-02-30", "0001-01-01", "1582-10-10", *ODD_TEXTS
+    reports = [dose(patient_id=f"P{number}", **dict.fromkeys(fields, text)) for number, text in enumerate(texts)]
+    raw = register(spark, doses=reports).raw_vaccinations
+    stored = silver.vaccinations(raw)
+    assert rows_of(stored.where("patient_id = 'P0'").select([f"__sent_{name}" for name in fields])) == [(None,) * 4]
+    assert_same(silver.as_sent(stored, schemas.VACCINATION_FEED), raw)
