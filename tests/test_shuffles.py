@@ -284,3 +284,14 @@ def test_sent_values_are_stored_only_where_cleansing_altered_them_and_all_come_b
     stored = silver.vaccinations(raw)
     assert rows_of(stored.where("patient_id = 'P0'").select([f"__sent_{name}" for name in fields])) == [(None,) * 4]
     assert_same(silver.as_sent(stored, schemas.VACCINATION_FEED), raw)
+
+
+def test_affected_patients_are_totalled_before_the_shuffle(large, events, tmp_path):
+    table = Warehouse(large, str(tmp_path)).table(schemas.EVENTS)
+    table.replace(events.where("antigen < '6'"))
+    changes = events.where("antigen >= '5'").selectExpr("*", "if(antigen = '5', -1, 1) AS copies")
+    change = tables.Change(0, table.append(changes, key=["antigen"]))
+    totals, _ = gold_changes._affected_patients(change, change, with_days=True)
+    expected = [(f"{sign}:{number}", count, count) for sign, count in ((-1, 6), (1, 7)) for number in range(500)]
+    assert sorted(rows_of(totals.drop("latest_dose"))) == sorted(expected)
+    assert 0 < shuffled(totals)[0] < 4000
