@@ -98,11 +98,15 @@ def event_changes(doses: Change, patients: Change, providers: Change) -> DataFra
     changed_patients = patients.ids("patient_id")
     by_patient = doses.standing(patient_id=changed_patients)
     by_provider = changed_patients.exclude(doses.standing(provider_id=providers.ids("provider_id")), "patient_id")
-    concerned = doses.rows.unionByName(by_patient).unionByName(by_provider).dropna(subset="administration_date")
-    concerned = set_aside(concerned.select(*silver.EVENT_DOSE_COLUMNS, *silver.DOSE_KEY[1:], COPIES), "concerned-doses")
+    changed, unchanged = (
+        rows.dropna(subset="administration_date").select(*silver.EVENT_DOSE_COLUMNS, *silver.DOSE_KEY[1:], COPIES)
+        for rows in (doses.rows, by_patient.unionByName(by_provider))
+    )
+    concerned = changed.union(set_aside(unchanged, "concerned-doses"))
 
     def details(records: Change, entity: str) -> DataFrame:
-        standing = records.standing(**{f"{entity}_id": IdSet(concerned.select(f"{entity}_id"), exact=False)})
+        ids = IdSet(concerned.select(f"{entity}_id"), exact=False)
+        standing = records.standing() if doses.is_large else records.standing(**{f"{entity}_id": ids})
         return silver.record_details(standing.union(records.rows), entity, F.col(COPIES).alias(entity))
 
     sides = details(patients, "patient"), details(providers, "provider")

@@ -295,3 +295,17 @@ def test_affected_patients_are_totalled_before_the_shuffle(large, events, tmp_pa
     expected = [(f"{sign}:{number}", count, count) for sign, count in ((-1, 6), (1, 7)) for number in range(500)]
     assert sorted(rows_of(totals.drop("latest_dose"))) == sorted(expected)
     assert 0 < shuffled(totals)[0] < 4000
+
+
+def test_a_delivery_does_not_store_its_doses_again_on_their_way_to_the_events(spark, warehouse, monkeypatch):
+    deploy.import_history(warehouse, register(spark, [patient()], [provider()], [dose("early", patient_id="P2")]))
+    refresh(warehouse, [schemas.EVENTS])
+    deploy.import_history(warehouse, register(spark, [patient("P2")], [], [dose("new", reporting_date="2023-12-30")]))
+    refresh(warehouse, [schemas.VACCINATIONS])
+    staged = staged_by(silver_changes, monkeypatch)
+    added = tables.Change(0, refresh(warehouse, [schemas.EVENTS])[schemas.EVENTS]).rows
+    assert dict(rows_of(added.selectExpr("vaccination_id", "string(reporting_date)"))) == {
+        "early": None,
+        "new": "2023-12-30",
+    }
+    assert [rows_of(rows.select("vaccination_id")) for rows in staged] == [[("early",)]]
