@@ -68,24 +68,21 @@ def _winner_changes(
 ) -> DataFrame:
     """New rows only have to beat the stored winner, so raw history is read only to find runners-up for withdrawn rows.
 
-    A row that is sent again unchanged loses to itself and changes nothing. Hashes of the keys tell which stored
-    winners are challenged at all; the others are not shuffled.
+    A row that is sent again unchanged loses to itself and changes nothing. Hashes of the keys tell which rows, stored
+    or new, have a rival at all; the others are not shuffled.
     """
-    patients, order = raw.ids("patient_id"), silver.precedence(feed)
-    holders = usable(silver.as_sent(stored.rows(patient_id=patients), feed))
+    patients, order = raw.lookup("patient_id"), silver.precedence(feed)
+    holders = usable(silver.as_sent(stored.rows(**patients), feed))
     batch = usable(raw.rows)
     if any(folder.withdraws for folder in raw.folders):
-        history = sift(usable(raw.after.rows(patient_id=patients)), batch, key)
+        history = sift(usable(raw.after.rows(**patients)), batch, key)
         return difference(sift(holders, batch, key), keep_first(history, key, order))
-    holders, batch = (rows.withColumn("code", F.xxhash64(*key)) for rows in (holders, batch))
-    challenged = set_aside(holders.select("code").join(batch.select("code").distinct(), "code"), "challenged-keys")
-    challengers, unopposed = (
-        keep_first_in_key_order(sift(batch, challenged, ["code"], how).drop("code"), key[::-1], order)
-        for how in ("left_semi", "left_anti")
-    )
-    defenders = sift(holders, challenged, ["code"]).drop("code").withColumn(COPIES, F.lit(-1))
+    repeated = _repeated_codes(holders.select(*key).union(batch.select(*key)), key)
+    (defenders, _), (contested, unopposed) = _split(holders, key, repeated), _split(batch, key, repeated)
+    challengers = keep_first_in_key_order(contested, key[::-1], order)
     final = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order, COPIES)
-    finalists = defenders.unionByName(challengers).withColumn("winner", F.first(COPIES).over(final))
+    finalists = defenders.withColumn(COPIES, F.lit(-1)).unionByName(challengers)
+    finalists = finalists.withColumn("winner", F.first(COPIES).over(final))
     return finalists.where(F.col("winner") > 0).drop("winner").unionByName(unopposed)
 
 

@@ -309,3 +309,16 @@ def test_a_delivery_does_not_store_its_doses_again_on_their_way_to_the_events(sp
         "new": "2023-12-30",
     }
     assert [rows_of(rows.select("vaccination_id")) for rows in staged] == [[("early",)]]
+
+
+def test_a_delivery_does_not_shuffle_the_new_reports_that_have_no_rival(large, tmp_path):
+    warehouse = Warehouse(large, str(tmp_path))
+    raw = warehouse.table(schemas.VACCINATION_FEED.table)
+    raw.append(register(large, doses=[dose()]).raw_vaccinations)
+    stored = refresh(warehouse, [schemas.VACCINATIONS])[schemas.VACCINATIONS]
+    delivery = [dose("alone", patient_id="P2", dose_number=str(number)) for number in range(500)]
+    delivery += [dose(), dose("first", antigen="Hib"), dose("second", antigen="Hib", load=1)]
+    loaded = tables.Change(1, raw.append(register(large, doses=delivery).raw_vaccinations))
+    changes = silver_changes.dose_changes(stored, loaded)
+    assert sorted(rows_of(changes.select("vaccination_id", "copies"))) == [("alone", 1)] * 500 + [("second", 1)]
+    assert 0 < shuffled(changes)[0] < 50
